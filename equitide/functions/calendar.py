@@ -46,6 +46,13 @@ def window_start(timestamp: Column, minutes: Column | int) -> Column:
     return F.timestamp_add("MINUTE", minute_of_day - minute_of_day % minutes, day_start)
 
 
+def in_range(day: Column, start: date | None, end: date | None) -> Column:
+    """Whether ``day`` lies from ``start`` through ``end``; None leaves that side open."""
+    condition = day.isNotNull()
+    condition = condition & (day >= start) if start else condition
+    return condition & (day <= end) if end else condition
+
+
 def covers(start: Column | str, end: Column | str, day: Column) -> Column:
     """Whether ``day`` lies in the half-open interval; a null end leaves it open."""
     start, end = (F.col(edge) if isinstance(edge, str) else edge for edge in (start, end))

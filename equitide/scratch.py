@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from equitide.sources.folders import Folder
@@ -37,7 +37,14 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def counted(rows: DataFrame) -> tuple[DataFrame, Observation]:
+def counted(rows: DataFrame, only: Column | None = None) -> tuple[DataFrame, Observation]:
     """Count rows as they pass; ``observation.get["rows"]`` holds the count after one action."""
     observation = Observation()
-    return rows.observe(observation, F.count(F.lit(1)).alias("rows")), observation
+    count = F.count(F.lit(1)) if only is None else F.count_if(only)
+    return rows.observe(observation, count.alias("rows")), observation
+
+
+def checkpoint_counted(rows: DataFrame) -> tuple[DataFrame, int]:
+    """Checkpoint ``rows`` and count them in the same pass."""
+    rows, observation = counted(rows)
+    return checkpoint(rows), observation.get["rows"]

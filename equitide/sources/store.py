@@ -24,10 +24,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from equitide.functions.calendar import in_range
 from equitide.operators.keys import without
-from equitide.scratch import checkpoint, counted, scratch_folder
+from equitide.scratch import checkpoint_counted, counted, scratch_folder
 from equitide.sources.folders import Folder
-from equitide.sources.literals import one_row, utc_now
+from equitide.sources.literals import literal, one_row, utc_now
 
 # The folder label that Spark gives to rows whose partition value is null.
 NULL_PART = "__HIVE_DEFAULT_PARTITION__"
@@ -107,10 +108,10 @@ class Snapshot:
             return one_row(self.spark, schema).limit(0)
         return self.spark.read.schema(schema).parquet(*paths)
 
-    def read_between(self, table: Table, start: date, end: date) -> DataFrame:
+    def read_between(self, table: Table, start: date | None, end: date | None) -> DataFrame:
         """The rows dated from ``start`` through ``end``, read from their periods' files only."""
         rows = self.read(table, self._parts_between(table, start, end))
-        return rows.where(F.col(table.split_by).cast("date").between(start, end))
+        return rows.where(in_range(F.col(table.split_by).cast("date"), start, end))
 
     def _entry(self, table: Table) -> dict | None:
         return self.entries.get(table.name)
@@ -118,10 +119,11 @@ class Snapshot:
     def _folders(self, table: Table) -> list[str]:
         return self.entries.get(table.name, {}).get("folders", [])
 
-    def _parts_between(self, table: Table, start: date, end: date) -> set[str]:
+    def _parts_between(self, table: Table, start: date | None, end: date | None) -> set[str]:
         digits = PERIOD_DIGITS[table.part]
-        first, last = start.isoformat()[:digits], end.isoformat()[:digits]
-        return {label for label in map(_label, self._folders(table)) if first <= label[:digits] <= last}
+        first, last = (str(day)[:digits] for day in (start or date.min, end or date.max))
+        labels = map(_label, self._folders(table))
+        return {label for label in labels if first <= label[:digits] <= last}
 
 
 class Transaction(Snapshot):
@@ -137,6 +139,11 @@ class Transaction(Snapshot):
         self._added: dict[str, list[str]] = {}
         self._relied_on: set[str] = set()
 
+    def stamped(self, rows: DataFrame, time_column: str = "recorded_at") -> DataFrame:
+        """Add the job's name, the run's id and its start time, to trace rows to their run."""
+        stamps = {"job_name": self.job_name, "run_id": self.run_id, time_column: self.started_at}
+        return rows.withColumns({name: literal(value) for name, value in stamps.items()})
+
     def append(self, table: Table, rows: DataFrame) -> int:
         """Add rows and return their number."""
         return self._write(table, self._conformed(table, rows), keep=self._folders(table))
@@ -146,17 +153,18 @@ class Transaction(Snapshot):
         self._relied_on.add(table.name)
         if parts is None:
             return self._write(table, rows, keep=[])
-        keep = [folder for folder in self._folders(table) if _label(folder) not in parts]
-        return self._write(table, self._conformed(table, rows), keep)
+        return self._write(table, self._conformed(table, rows), self._folders_outside(table, parts))
 
-    def replace_between(self, table: Table, rows: DataFrame, start: date, end: date) -> None:
+    def replace_between(
+        self, table: Table, rows: DataFrame, start: date | None, end: date | None
+    ) -> int:
         """Put ``rows`` in place of exactly the dates from ``start`` through ``end``."""
-        in_range = F.col(table.split_by).cast("date").between(start, end)
-        rows = rows.where(in_range)
+        is_replaced = in_range(F.col(table.split_by).cast("date"), start, end)
+        rows = self._conformed(table, rows.where(is_replaced))
         parts = self._parts_between(table, start, end)
-        if parts:
-            rows = rows.unionByName(self.read(table, parts).where(~in_range))
-        self.replace(table, rows, parts)
+        if self.has(table):
+            rows = rows.unionByName(self.read(table, parts).where(~is_replaced))
+        return self._write(table, rows, self._folders_outside(table, parts), counting=is_replaced)
 
     def upsert(self, table: Table, rows: DataFrame, keys: Sequence[str]) -> None:
         """Put ``rows`` in place of the stored rows with their keys, rewriting only their parts.
@@ -166,9 +174,8 @@ class Transaction(Snapshot):
         if not self.has(table):
             self.replace(table, rows)
             return
-        rows, observation = counted(rows)
-        rows = checkpoint(rows)
-        if observation.get["rows"]:
+        rows, count = checkpoint_counted(rows)
+        if count:
             parts = table.parts_of(rows)
             kept = without(self.read(table, parts), rows, keys)
             self.replace(table, kept.unionByName(rows), parts)
@@ -194,6 +201,9 @@ class Transaction(Snapshot):
         self._relied_on.add(table.name)
         return super()._entry(table)
 
+    def _folders_outside(self, table: Table, parts: Collection[str]) -> list[str]:
+        return [folder for folder in self._folders(table) if _label(folder) not in parts]
+
     def _conformed(self, table: Table, rows: DataFrame) -> DataFrame:
         if table.name not in self.entries:
             return rows
@@ -203,7 +213,9 @@ class Transaction(Snapshot):
             raise ValueError(f"Rows do not fit {table.name}: {sorted(differences)}")
         return rows.select(*schema.names)
 
-    def _write(self, table: Table, rows: DataFrame, keep: list[str]) -> int:
+    def _write(
+        self, table: Table, rows: DataFrame, keep: list[str], counting: Column | None = None
+    ) -> int:
         schema = rows.schema.jsonValue()
         name = f"write={uuid.uuid4().hex}"
         split = [table.part] if table.split_by else []
@@ -214,7 +226,7 @@ class Transaction(Snapshot):
         elif split:
             # Few files per part, while a part that is too large for one task is cut up.
             rows = rows.hint("rebalance", table.part)
-        rows, observation = counted(rows)
+        rows, observation = counted(rows, counting)
         if table.clustered_by:
             rows = rows.sortWithinPartitions(*split, *table.clustered_by)
         rows.write.partitionBy(*split).parquet(f"{self.store.root.location}/{table.folder}/{name}")

@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 # accept exponents and partial dates.
 FIELD_FORMATS = {
     "date": r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}",
+    "int": r"-?[0-9]+",
     "bigint": r"-?[0-9]+",
+    "double": r"-?[0-9]+(\.[0-9]+)?",
     "decimal": r"-?[0-9]+(\.[0-9]+)?",
     "boolean": r"(?i:true|false)",
 }

@@ -19,7 +19,7 @@ from equitide.functions.fields import parse_field
 QUOTED = r'"(?:[^"]++|"")*+"'
 FIELD = rf"(?:{QUOTED})?+(?:[^,\r\n]++|\r(?!\n|\z))*+"
 RECORD = rf"(?!\r?(?:\n|\z)){FIELD}(?:,{FIELD})*+"
-BYTE_ORDER_MARK = "﻿"
+BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 
 
 @dataclass(frozen=True)

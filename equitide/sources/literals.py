@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
-from datetime import datetime, timezone
+from datetime import date, datetime, timezone
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,3 +30,9 @@ def one_row(spark: SparkSession, schema: str | StructType, **values: object) ->
     return spark.range(0, 1, 1, 1).select(
         *[literal(values.get(f.name)).cast(f.dataType).alias(f.name) for f in fields]
     )
+
+
+def days_between(spark: SparkSession, start: date, end: date) -> DataFrame:
+    """A ``date_key`` for every day from ``start`` through ``end``."""
+    offsets = spark.range(0, (end - start).days + 1, 1, 1)
+    return offsets.select(F.date_add(F.lit(start), F.col("id").cast("int")).alias("date_key"))

@@ -23,17 +23,15 @@ DEFAULT_MAX_GROUP_ROWS = 250_000
 PROBE_ROWS = 400
 
 
-def max_group_rows(rows: DataFrame) -> int:
-    """The most rows of one group that a single task should be given."""
-    return int(rows.sparkSession.conf.get(MAX_GROUP_ROWS_SETTING, str(DEFAULT_MAX_GROUP_ROWS)))
+def hot_groups(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The keys with more rows than one task should be given.
 
-
-def has_hot_group(rows: DataFrame, keys: Sequence[str]) -> bool:
-    """Whether some group is over the limit. The estimate picks a plan and never affects results."""
-    limit = max_group_rows(rows)
+    Sizes are estimated from a sample. They only choose a plan and never affect a result.
+    """
+    limit = int(rows.sparkSession.conf.get(MAX_GROUP_ROWS_SETTING, str(DEFAULT_MAX_GROUP_ROWS)))
     share = min(1.0, PROBE_ROWS / limit)
     sizes = rows.select(*keys).sample(share, seed=0).groupBy(*keys).count()
-    return not sizes.where(F.col("count") > limit * share).isEmpty()
+    return sizes.where(F.col("count") > limit * share).drop("count")
 
 
 @dataclass(frozen=True)
@@ -47,7 +45,7 @@ class OrderedGroups:
     @classmethod
     def sized_for(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> OrderedGroups:
         """Split only if ``rows``, which may be any cheap superset of the input, call for it."""
-        return cls(keys, order, split=has_hot_group(rows, keys))
+        return cls(keys, order, split=not hot_groups(rows, keys).isEmpty())
 
     def previous(self, rows: DataFrame, value: Column, name: str) -> DataFrame:
         """Add ``value`` of the row before in the group, like ``lag``."""

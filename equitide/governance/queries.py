@@ -11,16 +11,6 @@ from equitide.sources.tables import Tables
 CACHE_HITS = Table("control.query_cache_hits")
 CACHE_HIT_RATE = Table("control.query_cache_hit_rate")
 
-# The input tables that feed registered warehouse tables.
-COUNTED_SOURCES = (
-    "daily_prices",
-    "quarterly_financials",
-    "institutional_flows",
-    "corporate_actions",
-    "security_master",
-    "index_constituents",
-)
-
 
 def query_temporal_lint(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every logged query checked for look-ahead bias."""
@@ -62,10 +52,8 @@ def masked_audit_extract(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def metadata_catalog_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """The catalog of queryable tables after refreshing the registry's row counts."""
-    tables = Tables(spark, data_dir)
     with Store.temporary(spark).job("metadata_catalog_refresh") as run:
-        sources = {name: tables[name] for name in COUNTED_SOURCES}
-        registry.refresh_row_counts(run, tables["metadata_registry"], sources)
+        registry.refresh_row_counts(run, Tables(spark, data_dir))
     return registry.catalog(run.read(registry.REGISTRY))
 
 

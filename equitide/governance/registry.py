@@ -2,25 +2,35 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from equitide.operators.keys import union_all
 from equitide.sources.store import Table, Transaction
+from equitide.sources.tables import Tables
 
 REGISTRY = Table("control.metadata_registry")
 
+# The input tables that feed registered warehouse tables.
+COUNTED_SOURCES = (
+    "daily_prices",
+    "quarterly_financials",
+    "institutional_flows",
+    "corporate_actions",
+    "security_master",
+    "index_constituents",
+)
+
 
-def refresh_row_counts(run: Transaction, registry: DataFrame, sources: Mapping[str, DataFrame]) -> int:
+def refresh_row_counts(run: Transaction, inputs: Tables) -> int:
     """Store the registry with each table's source counted afresh in ``new_estimate``.
 
     That count also becomes ``row_count_estimate``; a table without a source keeps its old one.
     """
+    registry = inputs["metadata_registry"]
     counts = union_all(
-        rows.agg(F.lit(name).alias("source_table"), F.count("*").alias("new_estimate"))
-        for name, rows in sources.items()
+        inputs[name].agg(F.lit(name).alias("source_table"), F.count("*").alias("new_estimate"))
+        for name in COUNTED_SOURCES
     )
     refreshed = registry.join(counts, "source_table", "left").select(
         *registry.columns, F.col("row_count_estimate").alias("old_estimate"), "new_estimate"

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from equitide.functions.hashing import digest
 from equitide.functions.numeric import percent
-from equitide.operators.ordered import OrderedGroups, hot_groups
+from equitide.operators.ordered import SlicedGroups, hot_groups
 from equitide.scratch import checkpoint, checkpoint_counted
 
 
@@ -61,8 +61,8 @@ def hit_rate(hits: DataFrame) -> DataFrame:
 
 
 def _stores(successes: DataFrame, lifetime: Column) -> DataFrame:
-    hot, hot_count = checkpoint_counted(hot_groups(successes, ["text"]))
-    if not hot_count:
+    hot = hot_groups(successes, ["text"])
+    if hot is None:
         return _chains_by_walking(successes, lifetime)
     rare, frequent = (successes.join(hot, "text", how) for how in ("left_anti", "left_semi"))
     return _chains_by_walking(rare, lifetime).unionByName(_chains_by_doubling(frequent, lifetime))
@@ -87,14 +87,15 @@ def _chains_by_doubling(successes: DataFrame, lifetime: Column) -> DataFrame:
     themselves doubles their stride, so ten years of daily entries take twelve passes.
     """
     node = ["text", "node"]
-    numbered = OrderedGroups(["text"], ["at", "query_id"]).position(successes, "node")
+    in_order = SlicedGroups(["text"], ["at", "query_id"]).annotate(successes, position=True)
+    numbered = in_order.withColumnRenamed("_position", "node")
 
     # Among expiries and successes in time order, the n-th expiry has n - 1 expiries before it, so
     # its place tells how many successes came before it.
     expiries = numbered.withColumns({"at": F.col("at") + lifetime, "is_success": F.lit(False)})
     events = numbered.withColumn("is_success", F.lit(True)).unionByName(expiries)
-    placed = OrderedGroups(["text"], ["at", "is_success", "node"]).position(events, "place")
-    jumps = placed.where(~F.col("is_success")).selectExpr(*node, "place - node + 1 AS target")
+    placed = SlicedGroups(["text"], ["at", "is_success", "node"]).annotate(events, position=True)
+    jumps = placed.where(~F.col("is_success")).selectExpr(*node, "_position - node + 1 AS target")
 
     chain = checkpoint(numbered.where(F.col("node") == 1).select(*node))
     while True:

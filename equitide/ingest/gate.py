@@ -13,6 +13,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from equitide.concurrency import together
 from equitide.functions.logic import all_of, any_null, labels_where
 from equitide.ingest import feeds
 from equitide.quality import conditions
@@ -88,12 +89,15 @@ class Gate:
             "errors",
             F.concat(F.lit(folder), name).alias("quarantine_path"),
         )
-        if not run.append(DEAD_LETTERS, run.stamped(letters)):
-            return
-        rejected = files.join(invalid, "file_path", "left_semi")
-        write_files(rejected.withColumn("file_path", name), folder)
+        copies = files.join(invalid, "file_path", "left_semi").withColumn("file_path", name)
         message = F.concat(F.lit("Upload rejected: "), F.array_join("errors", ", "))
-        raise_alerts(run, invalid, self.feed.name, F.col("file_path"), F.lit("HIGH"), message)
+        subject, level = F.col("file_path"), F.lit("HIGH")
+        together(
+            run.spark,
+            lambda: write_files(copies, folder),
+            lambda: run.append(DEAD_LETTERS, run.stamped(letters)),
+            lambda: raise_alerts(run, invalid, self.feed.name, subject, level, message),
+        )
 
 
 def _price_errors(as_of: date) -> dict[str, Column]:

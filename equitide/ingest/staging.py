@@ -57,17 +57,18 @@ def stage_files(
 
     is_wanted = F.col("line_number").isNotNull() & (F.lit(True) if wanted is None else wanted)
     found = {code: F.bool_or(is_wanted & error) for code, error in (errors or {}).items()}
+    records = feed.records(files)
     outcomes = (
-        feed.records(files)
-        .groupBy("file_path")
+        records.groupBy("file_path")
         .agg(F.count_if(is_wanted).alias("row_count"), labels_where(found).alias("reasons"))
         .withColumn("status", F.when(F.size("reasons") == 0, "PROCESSED").otherwise("FAILED"))
     )
     run.append(ledger, run.stamped(outcomes))
 
-    processed = run.written(ledger).where(F.col("status") == "PROCESSED")
-    rows = feed.rows(files.join(processed, "file_path", "left_semi")).where(is_wanted)
-    staged = rows.select(
+    if errors:
+        failed = run.written(ledger).where(F.col("status") == "FAILED")
+        records = records.join(failed, "file_path", "left_anti")
+    staged = records.where(is_wanted).select(
         *feed.columns,
         *[value.alias(name) for name, value in (derived or {}).items()],
         F.col("file_path").alias("source_file"),

@@ -37,7 +37,8 @@ def nl_request_answers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each request translated into checked and costed SQL, answered, and explained."""
     market = Market(spark, data_dir)
     with Store.temporary(spark).transaction("nl_request_answers") as run:
-        return answers.answer_requests(run, market["query_audit_log"], market)
+        answers.answer_requests(run, market["query_audit_log"], market)
+    return run.read(answers.ANSWERS)
 
 
 def nl_intent_classifier(spark: SparkSession, data_dir: str) -> DataFrame:

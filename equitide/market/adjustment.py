@@ -6,7 +6,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from equitide.functions.numeric import as_double
-from equitide.operators.asof import asof_join
 
 
 def factor_steps(actions: DataFrame) -> DataFrame:
@@ -28,10 +27,19 @@ def factor_steps(actions: DataFrame) -> DataFrame:
 
 
 def with_factor(prices: DataFrame, actions: DataFrame) -> DataFrame:
-    """Add ``cumulative_factor``, the product over the actions that go ex after the price's date."""
-    stepped = asof_join(prices, factor_steps(actions), ["security_id"], "price_date", "step_from")
-    factor = F.when(F.col("price_date") < F.col("step_until"), F.col("step_factor")).otherwise(1.0)
-    return stepped.select(*prices.columns, factor.alias("cumulative_factor"))
+    """Add ``cumulative_factor``, the product over the actions that go ex after the price's date.
+
+    Steps do not overlap, so a price joins at most one. Unlike a running product over the prices,
+    the join lets a filter on dates reach the scan.
+    """
+    steps = factor_steps(actions).withColumnRenamed("security_id", "issuer")
+    is_within = F.expr(
+        "issuer = security_id AND price_date < step_until"
+        " AND (step_from IS NULL OR step_from <= price_date)"
+    )
+    stepped = prices.join(steps, is_within, "left")
+    factor = F.coalesce("step_factor", F.lit(1.0))
+    return stepped.withColumn("cumulative_factor", factor).drop(*steps.columns)
 
 
 def adjusted_columns() -> dict[str, Column]:

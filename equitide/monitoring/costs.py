@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from equitide.functions.calendar import midnight, since
 from equitide.functions.logic import first_label, holds
 from equitide.functions.numeric import as_double, percent, percent_change
-from equitide.operators.ordered import OrderedGroups
+from equitide.operators.ordered import with_row_number
 
 BYTES_PER_GB = 1024**3
 USD_PER_GB_MONTH = 0.023
@@ -29,8 +29,8 @@ def cost_by_service(points: DataFrame, as_of: date, days: int = 30) -> DataFrame
     """Each service's cost over the whole days before ``as_of``, ranked, beside the total."""
     in_period = since("observed_at", as_of, days) & (F.col("observed_at") < midnight(as_of))
     costs = charges(points).where(in_period).groupBy("service").agg(F.sum("cost_usd").alias("cost_usd"))
-    dearest_first = OrderedGroups([], ["_negated", "service"])
-    ranked = dearest_first.position(costs.withColumn("_negated", -F.col("cost_usd")), "cost_rank")
+    costs = costs.withColumn("_negated", -F.col("cost_usd"))
+    ranked = with_row_number(costs, ["_negated", "service"], "cost_rank")
     return ranked.select(
         "service",
         "cost_usd",

@@ -1,21 +1,20 @@
 """Window functions that stay exact when a group is too large for one task.
 
-Spark evaluates each window partition in a single task. ``OrderedGroups`` measures the groups
-first. If all are small it uses a plain window. Otherwise it sorts the rows into even slices, which
-cuts a hot group across many tasks, and joins the slices up through a table of their edges that has
-a row or two per slice.
+Spark evaluates each window partition in a single task. ``in_ordered_groups`` measures the groups
+first and gives the small ones a plain window. The rows of hot groups are sorted into even slices
+for many tasks, and the slices are joined up through a table with a row or so per slice.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from equitide.operators.keys import join_null_safe
-from equitide.scratch import checkpoint
+from equitide.operators.keys import join_null_safe, matching, without
+from equitide.scratch import checkpoint, checkpoint_counted
 
 MAX_GROUP_ROWS_SETTING = "spark.equitide.maxGroupRows"
 DEFAULT_MAX_GROUP_ROWS = 250_000
@@ -23,106 +22,131 @@ DEFAULT_MAX_GROUP_ROWS = 250_000
 PROBE_ROWS = 400
 
 
-def hot_groups(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The keys with more rows than one task should be given.
-
-    Sizes are estimated from a sample. They only choose a plan and never affect a result.
-    """
-    limit = int(rows.sparkSession.conf.get(MAX_GROUP_ROWS_SETTING, str(DEFAULT_MAX_GROUP_ROWS)))
-    share = min(1.0, PROBE_ROWS / limit)
-    sizes = rows.select(*keys).sample(share, seed=0).groupBy(*keys).count()
-    return sizes.where(F.col("count") > limit * share).drop("count")
-
-
 @dataclass(frozen=True)
-class OrderedGroups:
+class Groups:
     """Rows grouped by ``keys``, each group ascending by ``order`` with nulls first."""
 
     keys: Sequence[str]
     order: Sequence[str]
-    split: bool = True
-
-    @classmethod
-    def sized_for(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> OrderedGroups:
-        """Split only if ``rows``, which may be any cheap superset of the input, call for it."""
-        return cls(keys, order, split=not hot_groups(rows, keys).isEmpty())
-
-    def previous(self, rows: DataFrame, value: Column, name: str) -> DataFrame:
-        """Add ``value`` of the row before in the group, like ``lag``."""
-        if not self.split:
-            return rows.withColumn(name, F.lag(value).over(self._window()))
-        return self._neighbour(rows, value, name, step=F.lag, edge=F.max_by)
-
-    def following(self, rows: DataFrame, value: Column, name: str) -> DataFrame:
-        """Add ``value`` of the row after in the group, like ``lead``."""
-        if not self.split:
-            return rows.withColumn(name, F.lead(value).over(self._window()))
-        return self._neighbour(rows, value, name, step=F.lead, edge=F.min_by)
-
-    def position(self, rows: DataFrame, name: str) -> DataFrame:
-        """Add the row's place in its group from 1, like ``row_number`` but as a long."""
-        if not self.split:
-            return rows.withColumn(name, F.row_number().over(self._window()).cast("long"))
-        sliced = self._sliced(rows)
-        piece = ["_slice", *self.keys]
-        through_here = F.sum("_rows").over(Window.partitionBy(*self.keys).orderBy("_slice"))
-        shifts = (
-            sliced.groupBy(*piece)
-            .agg(F.count("*").alias("_rows"), F.max("_ordinal").alias("_last"))
-            .select(*piece, (through_here - F.col("_last")).alias("_shift"))
-        )
-        placed = join_null_safe(sliced, shifts, piece)
-        return placed.select(*rows.columns, (F.col("_ordinal") + F.col("_shift")).alias(name))
+
+    def annotate(
+        self,
+        rows: DataFrame,
+        *,
+        previous: Column | None = None,
+        following: Column | None = None,
+        position: bool = False,
+    ) -> DataFrame:
+        """Add what is asked for: a value of the row before as ``_previous``, a value of the row
+        after as ``_following``, and the row's place from 1 as ``_position``.
+        """
+        window = Window.partitionBy(*self.keys).orderBy(*self.order)
+        added = {"_position": F.row_number().over(window).cast("long")} if position else {}
+        if previous is not None:
+            added["_previous"] = F.lag(previous).over(window)
+        if following is not None:
+            added["_following"] = F.lead(following).over(window)
+        return rows.withColumns(added)
 
     def percent_rank(self, rows: DataFrame, name: str) -> DataFrame:
         """Add ``percent_rank`` by the first order column; the others only spread out ties."""
-        value = self.order[0]
-        if not self.split:
-            window = Window.partitionBy(*self.keys).orderBy(value)
-            return rows.withColumn(name, F.percent_rank().over(window))
-        placed = self.position(rows, "_position")
-        tie = [*self.keys, value]
+        window = Window.partitionBy(*self.keys).orderBy(self.order[0])
+        return rows.withColumn(name, F.percent_rank().over(window))
+
+
+class SlicedGroups(Groups):
+    """The same results for groups of any size, also for all rows as one group without keys."""
+
+    def annotate(
+        self,
+        rows: DataFrame,
+        *,
+        previous: Column | None = None,
+        following: Column | None = None,
+        position: bool = False,
+    ) -> DataFrame:
+        # Slice bounds come from a random sample, so they are pinned before being used twice.
+        marks = {"_slice": F.spark_partition_id(), "_ordinal": F.monotonically_increasing_id()}
+        sliced = checkpoint(rows.orderBy(*self.keys, *self.order).withColumns(marks))
+
+        piece = ["_slice", *self.keys]
+        across = Window.partitionBy(*self.keys).orderBy("_slice")
+        within = Window.partitionBy(*piece).orderBy("_ordinal")
+        links, inside, joined_up = {}, {}, {}
+        for name, value, step, edge in (
+            ("_previous", previous, F.lag, F.max_by),
+            ("_following", following, F.lead, F.min_by),
+        ):
+            if value is not None:
+                # Wrapped in a struct, a neighbour whose value is null differs from no neighbour.
+                wrapped = F.struct(value.alias("value"))
+                links[f"{name}_link"] = step(edge(wrapped, "_ordinal")).over(across)
+                inside[name] = step(wrapped).over(within)
+                joined_up[name] = F.coalesce(name, f"{name}_link")["value"]
+        if position:
+            links["_shift"] = F.sum(F.count("*")).over(across) - F.max("_ordinal")
+            joined_up["_position"] = F.col("_ordinal") + F.col("_shift")
+
+        pieces = sliced.groupBy(*piece).agg(*[link.alias(name) for name, link in links.items()])
+        if inside:
+            # Hashing so few slice numbers would pile several slices onto one task.
+            one_per_task = sliced.repartitionById(max(sliced.rdd.getNumPartitions(), 1), "_slice")
+            sliced = one_per_task.withColumns(inside)
+        return join_null_safe(sliced, pieces, piece).withColumns(joined_up).drop(*marks, *links)
+
+    def percent_rank(self, rows: DataFrame, name: str) -> DataFrame:
+        placed = self.annotate(rows, position=True)
+        tie = [*self.keys, self.order[0]]
         lower = placed.groupBy(*tie).agg((F.min("_position") - 1).alias("_lower"))
         others = placed.groupBy(*self.keys).agg((F.count("*") - 1).alias("_others"))
         share = F.coalesce(F.try_divide("_lower", "_others"), F.lit(0.0))
         shares = join_null_safe(lower, others, self.keys).select(*tie, share.alias(name))
         return join_null_safe(placed, shares, tie).drop("_position")
 
-    def _window(self) -> WindowSpec:
-        return Window.partitionBy(*self.keys).orderBy(*self.order)
 
-    def _sliced(self, rows: DataFrame) -> DataFrame:
-        # Slice bounds come from a random sample, so they are pinned before being used twice.
-        marks = {"_slice": F.spark_partition_id(), "_ordinal": F.monotonically_increasing_id()}
-        return checkpoint(rows.orderBy(*self.keys, *self.order).withColumns(marks))
-
-    def _neighbour(self, rows: DataFrame, value: Column, name: str, step, edge) -> DataFrame:
-        sliced = self._sliced(rows)
-        group = F.struct(*self.keys)
-        tagged = F.struct(group.alias("group"), value.alias("value"))
-        edges = (
-            sliced.groupBy("_slice")
-            .agg(edge(tagged, "_ordinal").alias("_edge"))
-            .select("_slice", step("_edge").over(Window.orderBy("_slice")).alias("_across"))
-        )
-        within = step(tagged).over(Window.partitionBy("_slice", *self.keys).orderBy("_ordinal"))
-        neighbour = F.col("_neighbour")
-        return (
-            sliced.withColumn("_within", within)
-            .join(F.broadcast(edges), "_slice")
-            .withColumn("_neighbour", F.coalesce("_within", "_across"))
-            .select(*rows.columns, F.when(neighbour["group"] == group, neighbour["value"]).alias(name))
-        )
+def hot_groups(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
+    """The keys with more rows than one task should be given; None if there are none.
+
+    Sizes are estimated from a sample. They only choose a plan and never affect a result.
+    """
+    limit = int(rows.sparkSession.conf.get(MAX_GROUP_ROWS_SETTING, str(DEFAULT_MAX_GROUP_ROWS)))
+    share = min(1.0, PROBE_ROWS / limit)
+    sizes = rows.select(*keys).sample(share, seed=0).groupBy(*keys).count()
+    hot, count = checkpoint_counted(sizes.where(F.col("count") > limit * share).drop("count"))
+    return hot if count else None
+
+
+def in_ordered_groups(
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    compute: Callable[[DataFrame, Groups], DataFrame],
+    sized_by: DataFrame | None = None,
+) -> DataFrame:
+    """``compute(rows, groups)`` with the kind of groups that the size of each calls for.
+
+    If ``rows`` are dear to compute, ``sized_by`` is a cheap superset to measure in their place.
+    """
+    hot = hot_groups(rows if sized_by is None else sized_by, keys)
+    if hot is None:
+        return compute(rows, Groups(keys, order))
+    small = compute(without(rows, hot, keys), Groups(keys, order))
+    return small.unionByName(compute(matching(rows, hot, keys), SlicedGroups(keys, order)))
+
+
+def with_row_number(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:
+    """Number all rows from 1 in ``order`` without sorting them in one task."""
+    return SlicedGroups([], order).annotate(rows, position=True).withColumnRenamed("_position", name)
 
 
 def with_tile(rows: DataFrame, order: Sequence[str], tiles: int, name: str) -> DataFrame:
     """Add ``ntile(tiles)`` over all rows without sorting them in one task."""
-    placed = OrderedGroups([], order).position(rows, "_position")
+    placed = with_row_number(rows, order, "_number")
     placed = placed.withColumn("_total", placed.agg(F.count("*")).scalar())
     # The first ``_total % tiles`` tiles hold one row more than the others.
     size, larger = f"(_total DIV {tiles:d})", f"(_total % {tiles:d})"
     tile = F.expr(
-        f"""CASE WHEN _position <= {larger} * ({size} + 1) THEN (_position - 1) DIV ({size} + 1)
-            ELSE (_position - 1 - {larger}) DIV {size} END + 1"""
+        f"""CASE WHEN _number <= {larger} * ({size} + 1) THEN (_number - 1) DIV ({size} + 1)
+            ELSE (_number - 1 - {larger}) DIV {size} END + 1"""
     )
     return placed.select(*rows.columns, tile.cast("int").alias(name))

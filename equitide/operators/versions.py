@@ -3,42 +3,38 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from equitide.operators.ordered import OrderedGroups
+from equitide.operators.ordered import Groups
 
 
-def mark_changes(rows: DataFrame, groups: OrderedGroups, tracked: Sequence[str]) -> DataFrame:
-    """Add ``is_change``: the row is its key's first or differs from the one before it.
+def with_versions(rows: DataFrame, groups: Groups, tracked: Sequence[str], opened_at: str) -> DataFrame:
+    """Add ``version_number``, ``valid_from``, ``valid_to`` and ``is_current``.
 
-    Only the ``tracked`` columns are compared, and null equals only null.
+    A row opens a version if it is its key's first or differs from the row before it in a
+    ``tracked`` column; null equals only null. Other rows are repeats and get no number and no
+    interval. Intervals are half-open, and empty where the next version bears no later time.
     """
-    state = F.struct(*tracked)
-    compared = groups.previous(rows, state, "_before")
-    return compared.withColumn("is_change", ~state.eqNullSafe(F.col("_before"))).drop("_before")
-
-
-def close_intervals(versions: DataFrame, groups: OrderedGroups, opened_at: str) -> DataFrame:
-    """Add the half-open interval ``valid_from`` to ``valid_to``, and ``is_current`` for the last.
-
-    A version whose successor bears an earlier time gets an empty interval, never a negative one.
-    """
-    chained = groups.following(versions, F.col(opened_at), "_next")
-    is_current = F.col("_next").isNull()
-    return chained.withColumns(
-        {
-            "valid_from": F.col(opened_at),
-            "valid_to": F.when(~is_current, F.greatest(opened_at, "_next")),
-            "is_current": is_current,
-        }
-    ).drop("_next")
-
-
-def versions_of(
-    rows: DataFrame, groups: OrderedGroups, tracked: Sequence[str], opened_at: str
-) -> DataFrame:
-    """One row per version: repeats are skipped, and each version ends where the next begins."""
-    changes = mark_changes(rows, groups, tracked).where("is_change").drop("is_change")
-    return close_intervals(changes, groups, opened_at)
+    state, is_change = F.struct(*tracked), F.col("_is_change")
+    compared = groups.annotate(rows, previous=state)
+    marked = compared.withColumn("_is_change", ~state.eqNullSafe(F.col("_previous"))).drop("_previous")
+
+    # Changes and repeats are chained apart, so that a version ends at the next version.
+    by_kind = replace(groups, keys=[*groups.keys, "_is_change"])
+    chained = by_kind.annotate(marked, following=F.col(opened_at), position=True)
+    is_last = F.col("_following").isNull()
+    return chained.select(
+        *rows.columns,
+        F.when(is_change, F.col("_position")).alias("version_number"),
+        F.when(is_change, F.col(opened_at)).alias("valid_from"),
+        F.when(is_change & ~is_last, F.greatest(opened_at, "_following")).alias("valid_to"),
+        (is_change & is_last).alias("is_current"),
+    )
+
+
+def versions_of(rows: DataFrame, groups: Groups, tracked: Sequence[str], opened_at: str) -> DataFrame:
+    """Like ``with_versions``, without the repeats."""
+    return with_versions(rows, groups, tracked, opened_at).where("version_number IS NOT NULL")

@@ -8,6 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from equitide.concurrency import together
 from equitide.functions.logic import labels_where
 from equitide.functions.numeric import percent
 from equitide.operators.keys import union_all
@@ -52,7 +53,7 @@ def check(
     """Evaluate the rules, quarantine the rows that fail, log the results and raise alerts."""
     outcome = evaluate(rows, rules, scope)
     failing = [rule.name for rule in rules if rule.severity == FAIL]
-    quarantine(run, source, outcome.findings.where(F.col("rule_name").isin(failing)))
+    rejected = outcome.findings.where(F.col("rule_name").isin(failing))
 
     subject = F.concat_ws("/", *scope) if scope else F.lit(source)
     details = outcome.results.select(
@@ -60,15 +61,18 @@ def check(
         subject.alias("subject"),
         *[name for name in outcome.results.columns if name not in scope],
     )
-    run.append(RULE_LOG, run.stamped(details))
     summaries = summarise(details, ["source", "subject"])
-    run.append(SUMMARY_LOG, run.stamped(summaries))
-
     message = F.format_string(
         "Pass rate %.2f%%; failed rules: %s", "pass_rate", F.array_join("failed_rules", ", ")
     )
     alarming = summaries.where(must_notify(F.col("pass_rate"), F.col("failed")))
-    raise_alerts(run, alarming, source, F.col("subject"), F.col("alert_level"), message)
+    together(
+        run.spark,
+        lambda: quarantine(run, source, rejected),
+        lambda: run.append(RULE_LOG, run.stamped(details)),
+        lambda: run.append(SUMMARY_LOG, run.stamped(summaries)),
+        lambda: raise_alerts(run, alarming, source, F.col("subject"), F.col("alert_level"), message),
+    )
     return outcome
 
 

@@ -7,6 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from equitide.concurrency import for_each
 from equitide.dates import AS_OF
 from equitide.ingest import feeds
 from equitide.market import Market
@@ -85,30 +86,35 @@ def dq_orphan_references(spark: SparkSession, data_dir: str) -> DataFrame:
     """The security ids in each feed that the master does not know. Their rows are quarantined."""
     market = Market(spark, data_dir)
     names = (*NATURAL_KEYS, "corporate_actions", "index_constituents")
-    master = market["security_master"]
-    orphans = checkpoint(_by_table({n: audits.orphan_counts(market[n], master) for n in names}))
+
+    def audit(name: str) -> DataFrame:
+        orphans = checkpoint(audits.orphan_counts(market[name], market["security_master"]))
+        rows = matching(market[name], orphans, ["security_id"])
+        quarantine(run, name, rows, "ReferentialIntegrity")
+        return orphans
+
     with Store.temporary(spark).transaction("dq_orphan_references") as run:
-        for name in names:
-            rows = matching(market[name], orphans.where(F.col("table_name") == name), ["security_id"])
-            quarantine(run, name, rows, "ReferentialIntegrity")
-    return orphans
+        return _by_table(for_each(spark, audit, names))
 
 
 def dq_duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The natural keys delivered more than once, and which conflict. Their rows are quarantined."""
-    market, reports = Market(spark, data_dir), {}
+    market = Market(spark, data_dir)
+
+    def audit(name: str) -> DataFrame:
+        keys, compared = NATURAL_KEYS[name]
+        repeated = checkpoint(audits.repeated_keys(market[name], keys, compared))
+        quarantine(run, name, matching(market[name], repeated, keys), "DuplicateCheck")
+        publication = F.col("publication_date") if "publication_date" in keys else F.lit(None)
+        return repeated.select(
+            "security_id",
+            F.col(keys[1]).alias("key_date"),
+            publication.cast("date").alias("publication_date"),
+            *repeated.columns[len(keys) :],
+        )
+
     with Store.temporary(spark).transaction("dq_duplicate_keys") as run:
-        for name, (keys, compared) in NATURAL_KEYS.items():
-            repeated = checkpoint(audits.repeated_keys(market[name], keys, compared))
-            quarantine(run, name, matching(market[name], repeated, keys), "DuplicateCheck")
-            publication = F.col("publication_date") if "publication_date" in keys else F.lit(None)
-            reports[name] = repeated.select(
-                "security_id",
-                F.col(keys[1]).alias("key_date"),
-                publication.cast("date").alias("publication_date"),
-                *repeated.columns[len(keys) :],
-            )
-    return _by_table(reports)
+        return _by_table(for_each(spark, audit, NATURAL_KEYS))
 
 
 def dq_unexplained_price_jumps(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,7 +17,7 @@ from equitide.functions.fields import parse_field
 from equitide.functions.logic import any_null, holds
 from equitide.functions.numeric import differs_by_over
 from equitide.operators.keys import matching, without
-from equitide.operators.ordered import OrderedGroups
+from equitide.operators.ordered import in_ordered_groups
 from equitide.quality import conditions
 
 PASS, FAIL, WARNING, ERROR = "PASS", "FAIL", "WARNING", "ERROR"
@@ -191,8 +191,12 @@ def _with_previous(rows: DataFrame, scope: Sequence[str], dated_by: str, column:
     """Add ``_previous``: ``column`` of the security's row before, by date and load sequence."""
     keyed = rows.where(~any_null(["security_id", dated_by]))
     sequence = [name for name in ("row_id", "line_number") if name in rows.columns]
-    series = OrderedGroups.sized_for(keyed, [*scope, "security_id"], [dated_by, *sequence])
-    return series.previous(keyed, F.col(column), "_previous")
+    return in_ordered_groups(
+        keyed,
+        [*scope, "security_id"],
+        [dated_by, *sequence],
+        lambda part, series: series.annotate(part, previous=F.col(column)),
+    )
 
 
 @dataclass(eq=False)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from equitide.functions.calendar import last_trading_day_of_month
 from equitide.functions.numeric import denoised, percent_change, ratio
-from equitide.operators.ordered import OrderedGroups
+from equitide.operators.ordered import in_ordered_groups
 from equitide.sources.tables import PRICE_KEY
 
 # Return horizons in trading days. They count a security's prices, whatever the calendar gap.
@@ -48,26 +48,20 @@ def with_daily_change(adjusted: DataFrame) -> DataFrame:
     return adjusted.withColumn("daily_change", F.try_divide("adjusted_close", previous) - 1)
 
 
-def with_rolling_statistics(adjusted: DataFrame) -> DataFrame:
-    """Add the volatility of daily changes and the mean volume over the last 20 prices."""
-    recent = price_history().rowsBetween(1 - ROLLING_DAYS, Window.currentRow)
-    statistics = {
-        "volatility_20d": F.stddev_samp("daily_change").over(recent),
-        "avg_volume_20d": F.avg("adjusted_volume").over(recent),
-    }
-    rolled = with_daily_change(adjusted).withColumns(statistics)
-    return rolled.withColumn("volatility_20d", denoised(F.col("volatility_20d")))
-
-
 def rolling_returns(adjusted: DataFrame) -> DataFrame:
-    """Returns over every horizon, volatility and average volume for each price."""
-    return with_rolling_statistics(with_returns(adjusted)).select(
+    """Returns over every horizon, and volatility and mean volume over the last 20 prices.
+
+    Returns are in percent; the volatility is that of daily changes as ratios.
+    """
+    recent = price_history().rowsBetween(1 - ROLLING_DAYS, Window.currentRow)
+    rolled = with_returns(adjusted).select(
         *PRICE_KEY,
         F.col("adjusted_close").alias("close_price"),
         *HORIZONS,
-        "volatility_20d",
-        "avg_volume_20d",
+        F.stddev_samp("return_1d_pct").over(recent).alias("volatility_20d"),
+        F.avg("adjusted_volume").over(recent).alias("avg_volume_20d"),
     )
+    return rolled.withColumn("volatility_20d", denoised(F.col("volatility_20d") / 100))
 
 
 def return_percentiles(adjusted: DataFrame, deliveries: DataFrame) -> DataFrame:
@@ -76,13 +70,18 @@ def return_percentiles(adjusted: DataFrame, deliveries: DataFrame) -> DataFrame:
     A date has as many rows as there are securities. The raw ``deliveries`` are a cheap way to tell
     whether that is too many to rank in one task.
     """
-    dates = OrderedGroups.sized_for(deliveries, ["price_date"], ["_ranked_by", "security_id"])
     returns = (
         with_returns(adjusted, ["return_1m_pct"])
         .dropna(subset="return_1m_pct")
         .select(*PRICE_KEY, "return_1m_pct", F.round("return_1m_pct", 8).alias("_ranked_by"))
     )
-    return dates.percent_rank(returns, "percentile").drop("_ranked_by")
+    return in_ordered_groups(
+        returns,
+        ["price_date"],
+        ["_ranked_by", "security_id"],
+        lambda part, dates: dates.percent_rank(part, "percentile").drop("_ranked_by"),
+        sized_by=deliveries,
+    )
 
 
 def beta_and_risk(adjusted: DataFrame, min_returns: int = 60) -> DataFrame:

@@ -2,27 +2,44 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from equitide.functions.numeric import as_double
+from equitide.functions.numeric import as_double, denoised, percent_change
 from equitide.market import Market
 from equitide.operators.keys import top
 from equitide.operators.ordered import with_tile
 from equitide.research.fundamentals import latest_trends
-from equitide.research.returns import with_returns, with_rolling_statistics
+from equitide.research.returns import HORIZONS, ROLLING_DAYS, price_history, with_daily_change
+from equitide.scratch import checkpoint
 
 
 def latest_momentum(market: Market) -> DataFrame:
-    """Six-month return and volatility on the latest date on which a known security has a price."""
-    last_prices = market.prices.groupBy("security_id").agg(F.max("price_date").alias("last_date"))
-    latest_date = market.known(last_prices).agg(F.max("last_date")).scalar()
-    return (
-        with_rolling_statistics(with_returns(market.adjusted, ["return_6m_pct"]))
-        .where(F.col("price_date") == latest_date)
-        .dropna(subset="return_6m_pct")
-        .select("security_id", "price_date", "return_6m_pct", "volatility_20d")
+    """Six-month return and volatility on the latest date on which a known security has a price.
+
+    Only each security's last figures are needed, so they are aggregated and not rolled.
+    """
+    history = price_history()
+    whole = history.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    age = F.col("age")
+
+    def close_at(rows_back: int) -> Column:
+        return F.max(F.when(age == rows_back, F.col("adjusted_close")))
+
+    last_figures = (
+        with_daily_change(market.adjusted)
+        .withColumn("age", F.count("*").over(whole) - F.row_number().over(history))
+        .groupBy("security_id")
+        .agg(
+            F.max("price_date").alias("price_date"),
+            percent_change(close_at(0), close_at(HORIZONS["return_6m_pct"])).alias("return_6m_pct"),
+            F.stddev_samp(F.when(age < ROLLING_DAYS, F.col("daily_change"))).alias("volatility_20d"),
+        )
+        .withColumn("return_6m_pct", denoised(F.col("return_6m_pct")))
     )
+    known = checkpoint(market.known(last_figures))
+    is_latest = F.col("price_date") == known.agg(F.max("price_date")).scalar()
+    return known.where(is_latest & F.col("return_6m_pct").isNotNull())
 
 
 def top_performers(market: Market, count: int = 20) -> DataFrame:

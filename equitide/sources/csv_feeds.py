@@ -56,28 +56,26 @@ class CsvFeed:
         """
         body = F.col("body")
         text = F.when(body.startswith(BYTE_ORDER_MARK), F.substr(body, F.lit(2))).otherwise(body)
-        places = F.struct(*[self._place(field).alias(field.name) for field in self.fields])
-        texts = [
-            _unquoted(F.get("cells", F.col("places")[name])).alias(name) for name in self.columns
-        ]
-        file = ["file_path", "received_at"]
+        places = F.array(*map(self._place, self.fields))
         data_lines = F.slice("lines", 2, F.size("lines"))
+        file = ["file_path", "received_at"]
         lines = (
             files.select(*file, F.regexp_extract_all(text, F.lit(RECORD), 0).alias("lines"))
-            .withColumn("header", F.transform(_cells(F.get("lines", 0)), _unquoted))
+            .withColumn("header", _cells(F.get("lines", 0)))
             .withColumn("places", places)
             .select(*file, "places", F.posexplode_outer(data_lines).alias("index", "line"))
-            .withColumn("cells", _cells(F.col("line")))
-            .select(*file, "places", (F.col("index") + 1).alias("line_number"), *texts)
+            # As a generator's output, a line is split once however many filters look at it.
+            .withColumn("cells", F.explode(F.array(_cells(F.col("line")))))
         )
-        filled = {name: F.when(F.col(name) != "", F.col(name)) for name in self.columns}
-        in_header = [F.col("places")[name].isNotNull().alias(name) for name in self.columns]
+        place = {name: f"places[{index}]" for index, name in enumerate(self.columns)}
+        texts = {name: F.expr(f"nullif(get(cells, {at}), '')") for name, at in place.items()}
+        in_header = [F.expr(f"{at} IS NOT NULL").alias(name) for name, at in place.items()]
         return lines.select(
             *file,
-            "line_number",
+            (F.col("index") + 1).alias("line_number"),
             F.struct(*in_header).alias("in_header"),
-            F.struct(*[value.alias(name) for name, value in filled.items()]).alias("text"),
-            *[parse_field(filled[f.name], f.data_type).alias(f.name) for f in self.fields],
+            F.struct(*[value.alias(name) for name, value in texts.items()]).alias("text"),
+            *[parse_field(texts[f.name], f.data_type).alias(f.name) for f in self.fields],
         )
 
     @staticmethod
@@ -88,8 +86,8 @@ class CsvFeed:
 
 
 def _cells(line: Column) -> Column:
-    with_quotes = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({FIELD}),"), 1)
-    return F.when(line.contains('"'), with_quotes).otherwise(F.split(line, ","))
+    written = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({FIELD}),"), 1)
+    return F.when(line.contains('"'), F.transform(written, _unquoted)).otherwise(F.split(line, ","))
 
 
 def _unquoted(cell: Column) -> Column:

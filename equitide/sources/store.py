@@ -19,19 +19,22 @@ from collections.abc import Collection, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import date
+from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from equitide.functions.calendar import in_range
 from equitide.operators.keys import without
-from equitide.scratch import checkpoint_counted, counted, scratch_folder
+from equitide.scratch import checkpoint, counted, scratch_folder
 from equitide.sources.folders import Folder
 from equitide.sources.literals import literal, one_row, utc_now
 
 # The folder label that Spark gives to rows whose partition value is null.
 NULL_PART = "__HIVE_DEFAULT_PARTITION__"
+# The label of the only part of a table that is not split.
+WHOLE = ""
 # Calendar periods a table can be split by, and how much of an ISO date tells them apart.
 PERIOD_DIGITS = {"day": 10, "month": 7, "year": 4}
 
@@ -58,17 +61,27 @@ class Table:
         return self.name.replace(".", "/")
 
     def part_value(self) -> Column:
+        if not self.split_by:
+            return F.lit(WHOLE)
         if self.part not in PERIOD_DIGITS:
             return F.col(self.split_by)
         day = F.col(self.split_by).cast("date")
         return day if self.part == "day" else F.trunc(day, self.part)
 
-    def parts_of(self, rows: DataFrame) -> set[str] | None:
-        """The labels of the folders that ``rows`` belong in; None if the table is not split."""
-        if not self.split_by:
-            return None
-        values = rows.select(self.part_value().alias("value")).distinct()
-        return {row[0] or NULL_PART for row in values.selectExpr("string(value)").collect()}
+    def parts_of(self, rows: DataFrame) -> set[str]:
+        """The labels of the folders that ``rows`` belong in."""
+        return set(rows.agg(self._labels()).first()[0])
+
+    def checkpoint_with_parts(self, rows: DataFrame) -> tuple[DataFrame, set[str]]:
+        """Checkpoint ``rows`` and find their parts in the same pass; no rows, no parts."""
+        observation = Observation()
+        pinned = checkpoint(rows.observe(observation, self._labels().alias("labels")))
+        return pinned, set(observation.get["labels"])
+
+    def _labels(self) -> Column:
+        # Inside a struct, a null value is collected too.
+        values = F.collect_set(F.struct(self.part_value().alias("value")))
+        return F.transform(values, lambda part: F.nvl(part["value"].cast("string"), F.lit(NULL_PART)))
 
 
 JOB_LOG = Table("control.job_log")
@@ -78,7 +91,8 @@ JOB_LOG_SCHEMA = """
 
 
 def _label(folder: str) -> str:
-    return folder.rpartition("=")[2]
+    """The part label in a folder name such as ``write=<id>/month=2024-01-01``."""
+    return unquote(folder.partition("/")[2].partition("=")[2])
 
 
 class Snapshot:
@@ -113,6 +127,12 @@ class Snapshot:
         rows = self.read(table, self._parts_between(table, start, end))
         return rows.where(in_range(F.col(table.split_by).cast("date"), start, end))
 
+    def register_views(self) -> None:
+        """Make every table a temporary view ``layer_table``; published ones drop their layer."""
+        for name in self.entries:
+            view = name.removeprefix("presentation.").replace(".", "_")
+            self.read(Table(name)).createOrReplaceTempView(view)
+
     def _entry(self, table: Table) -> dict | None:
         return self.entries.get(table.name)
 
@@ -174,9 +194,8 @@ class Transaction(Snapshot):
         if not self.has(table):
             self.replace(table, rows)
             return
-        rows, count = checkpoint_counted(rows)
-        if count:
-            parts = table.parts_of(rows)
+        rows, parts = table.checkpoint_with_parts(rows)
+        if parts:
             kept = without(self.read(table, parts), rows, keys)
             self.replace(table, kept.unionByName(rows), parts)
 
@@ -216,7 +235,7 @@ class Transaction(Snapshot):
     def _write(
         self, table: Table, rows: DataFrame, keep: list[str], counting: Column | None = None
     ) -> int:
-        schema = rows.schema.jsonValue()
+        schema = rows.schema.toNullable().jsonValue()
         name = f"write={uuid.uuid4().hex}"
         split = [table.part] if table.split_by else []
         if split:
@@ -266,9 +285,10 @@ class Store:
     @contextmanager
     def transaction(self, job_name: str) -> Iterator[Transaction]:
         """Publish everything written inside the block when it ends, or nothing if it fails."""
-        transaction = Transaction(self.snapshot(), job_name)
+        before = self.snapshot()
+        transaction = Transaction(before, job_name)
         yield transaction
-        if transaction.counts:
+        if transaction.entries != before.entries:
             self._commit(transaction)
 
     @contextmanager

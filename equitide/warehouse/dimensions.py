@@ -15,7 +15,7 @@ from equitide.functions.calendar import across_calendar
 from equitide.functions.logic import first_label, holds
 from equitide.market.records import master_snapshots
 from equitide.operators.keys import first_per_key
-from equitide.operators.ordered import OrderedGroups
+from equitide.operators.ordered import Groups, with_row_number
 from equitide.operators.versions import versions_of
 from equitide.sources.store import Snapshot, Table, Transaction
 from equitide.sources.tables import SECURITY_ATTRIBUTES
@@ -28,13 +28,13 @@ SECURITY_SATELLITE = Table("integration.sat_security")
 CHANGE_LOG = Table("control.security_change_log")
 
 # One row per snapshot date cannot make a hot group.
-SNAPSHOT_HISTORY = OrderedGroups(["security_id"], ["snapshot_date"], split=False)
+SNAPSHOT_HISTORY = Groups(["security_id"], ["snapshot_date"])
 INTERVAL = ("valid_from", "valid_to", "is_current")
 
 
 def with_surrogate_key(rows: DataFrame, name: str, order: Sequence[str]) -> DataFrame:
     """Number the rows in a unique ``order``, so that the same input always gets the same keys."""
-    return OrderedGroups([], order).position(rows, name).select(name, *rows.columns)
+    return with_row_number(rows, order, name).select(name, *rows.columns)
 
 
 def security_dimension(
@@ -169,6 +169,11 @@ def sector_dimension(snapshots: DataFrame) -> DataFrame:
     return with_surrogate_key(industries, "sector_key", ["first_seen", "sector", "industry"])
 
 
+def build_sector_dimension(run: Transaction, deliveries: DataFrame) -> int:
+    """Rebuild the sector dimension from all master rows."""
+    return run.replace(DIM_SECTOR, sector_dimension(master_snapshots(deliveries)))
+
+
 def index_dimension(spells: DataFrame, security_keys: DataFrame) -> DataFrame:
     """The membership spells of known securities, with overlapping and adjoining ones merged.
 
@@ -197,3 +202,8 @@ def index_dimension(spells: DataFrame, security_keys: DataFrame) -> DataFrame:
         .select(*member, "security_key", "effective_date", "exit_date", "weight")
         .withColumn("is_current", F.isnull("exit_date"))
     )
+
+
+def build_index_dimension(run: Transaction, spells: DataFrame) -> int:
+    """Rebuild the membership dimension against the stored security dimension."""
+    return run.replace(DIM_INDEX_CONSTITUENTS, index_dimension(spells, current_keys(run)))

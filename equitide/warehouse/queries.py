@@ -11,13 +11,14 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from equitide.concurrency import for_each
 from equitide.dates import AS_OF, UPLOADS_AS_OF
 from equitide.functions.calendar import midnight
 from equitide.market import Market, records
 from equitide.operators.keys import matching, union_all
 from equitide.scratch import checkpoint
 from equitide.sources.store import Snapshot, Store
-from equitide.sources.tables import CORE_AMOUNTS, FILING_KEY, FLOW_KEY, PRICE_KEY, SCHEMAS
+from equitide.sources.tables import CORE_AMOUNTS, FILING_KEY, PRICE_KEY, SCHEMAS
 from equitide.warehouse import adjustments, date_dimension, dimensions, facts, reloads, upkeep, vault
 
 # Deliveries loaded before this day are the history; later ones are the increment.
@@ -123,7 +124,7 @@ def load_fact_institutional_flows(spark: SparkSession, data_dir: str) -> DataFra
     market = Market(spark, data_dir)
     store = _store_with_securities(market)
     with store.transaction("vault_flows") as run:
-        vault.FLOW_VAULT.merge(run, market["institutional_flows"].dropna(subset=list(FLOW_KEY)))
+        vault.merge_flows(run, market["institutional_flows"])
     flows = vault.FLOW_VAULT.current(run)
     for start, end in ((None, date(2024, 1, 31)), (date(2024, 1, 1), None)):
         with store.job("load_fact_institutional_flows") as run:
@@ -164,17 +165,16 @@ def dim_security_apply_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 def dim_sector_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dimension of sectors and industries, with how many listed securities each has."""
     with Store.temporary(spark).transaction("dim_sector") as run:
-        run.replace(dimensions.DIM_SECTOR, dimensions.sector_dimension(Market(spark, data_dir).snapshots))
+        dimensions.build_sector_dimension(run, Market(spark, data_dir)["security_master"])
     return run.read(dimensions.DIM_SECTOR)
 
 
 def dim_index_constituents_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """The index membership dimension, with overlapping spells merged into disjoint intervals."""
-    market, table = Market(spark, data_dir), dimensions.DIM_INDEX_CONSTITUENTS
+    market = Market(spark, data_dir)
     with _store_with_securities(market).transaction("dim_index_constituents") as run:
-        keys = dimensions.current_keys(run)
-        run.replace(table, dimensions.index_dimension(market["index_constituents"], keys))
-    return run.read(table)
+        dimensions.build_index_dimension(run, market["index_constituents"])
+    return run.read(dimensions.DIM_INDEX_CONSTITUENTS)
 
 
 def security_hub_satellite(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -225,9 +225,12 @@ def cluster_price_table(spark: SparkSession, data_dir: str) -> DataFrame:
 def retention_prune(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many rows each zone's retention period keeps and how many it sends to the archive."""
     market = Market(spark, data_dir)
+
+    def prune(policy: upkeep.Retention) -> DataFrame:
+        return upkeep.prune(run, market[policy.table_name], policy, AS_OF)
+
     with Store.temporary(spark).transaction("retention_prune") as run:
-        reports = [upkeep.prune(run, market[p.table_name], p, AS_OF) for p in upkeep.RETENTION]
-    return union_all(reports)
+        return union_all(for_each(spark, prune, upkeep.RETENTION).values())
 
 
 def landing_file_lifecycle(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -31,10 +31,11 @@ class Retention:
     table_name: str
     dated_by: str
     period: str
+    identified_by: str = "row_id"
 
     @property
     def table(self) -> Table:
-        return Table(f"{self.zone}.{self.table_name}")
+        return Table(f"{self.zone}.retained_{self.table_name}")
 
     @property
     def archive(self) -> Table:
@@ -48,18 +49,21 @@ RETENTION = (
     Retention("staging", "institutional_flows", "load_timestamp", "7 DAYS"),
     Retention("integration", "quarterly_financials", "reporting_period_end", "2 YEARS"),
     Retention("presentation", "daily_prices", "price_date", "5 YEARS"),
-    Retention("audit", "query_audit_log", "query_timestamp", "7 YEARS"),
+    Retention("audit", "query_audit_log", "query_timestamp", "7 YEARS", "query_id"),
 )
 
 
 def prune(run: Transaction, rows: DataFrame, policy: Retention, as_of: date) -> DataFrame:
     """Store the kept rows as the table's new version, archive the others and report on both.
 
-    Rows without a date are kept.
+    Rows without a date are kept, and no row is archived twice.
     """
     day, cutoff = F.col(policy.dated_by), policy.cutoff(as_of)
     limit = cutoff.cast(rows.schema[policy.dated_by].dataType)
-    expired = run.append(policy.archive, rows.where(day < limit))
+    expiring = rows.where(day < limit)
+    if run.has(policy.archive):
+        expiring = expiring.join(run.read(policy.archive), policy.identified_by, "left_anti")
+    expired = run.append(policy.archive, expiring)
     run.replace(policy.table, rows.where(day.isNull() | (day >= limit)))
     return run.read(policy.table).agg(
         F.lit(policy.zone).alias("zone"),

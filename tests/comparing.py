@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from equitide.equivalent_sql import equivalent_sql
@@ -59,3 +62,24 @@ def assert_matches_sql(query: Callable, spark: SparkSession, data_dir: str) -> i
     assert result.dtypes == columns, f"{result.dtypes} != {columns}"
     assert_same_rows(result, expected)
     return len(expected)
+
+
+def check_query(query: Callable, spark: SparkSession, data_dir: str) -> int:
+    """Run a query, against its SQL if it has any. Gives the number of rows."""
+    if equivalent_sql(query) is None:
+        return len(query(spark, data_dir).collect())
+    return assert_matches_sql(query, spark, data_dir)
+
+
+@contextmanager
+def running_ahead(request: pytest.FixtureRequest, run: Callable) -> Iterator[dict[str, Future]]:
+    """Start ``run(**parameters)`` for the selected tests of a module, several at a time.
+
+    On small data a query spends its time planning, so one alone leaves most cores idle.
+    """
+    tests = [test for test in request.session.items if test.module is request.module]
+    pool = ThreadPoolExecutor(6)
+    try:
+        yield {t.name: pool.submit(run, **t.callspec.params) for t in tests if hasattr(t, "callspec")}
+    finally:
+        pool.shutdown(cancel_futures=True)

@@ -200,8 +200,8 @@ def load_price_fact(run: Transaction, call: Call) -> None:
 
 @logged_job
 def load_statement_fact(run: Transaction, call: Call) -> None:
-    """Replace a range of periods of the statement fact. Needs the vaults and dimensions."""
-    facts.load_statement_fact(run, vault.STATEMENT_VAULT.current(run), call.start, call.end)
+    """Replace a range of periods of the statement fact. Needs the dimensions."""
+    facts.load_statement_fact(run, call.inputs.filings, call.start, call.end)
 
 
 @logged_job

@@ -11,7 +11,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 Query = Callable[[SparkSession, str], DataFrame]
 
-AREAS = ("ingest", "warehouse", "plans", "research", "quality", "governance", "language", "monitoring")
+AREAS = (
+    "ingest",
+    "warehouse",
+    "plans",
+    "research",
+    "quality",
+    "governance",
+    "language",
+    "monitoring",
+)
 
 
 def named_queries(module: ModuleType) -> dict[str, Query]:

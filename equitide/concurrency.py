@@ -1,4 +1,4 @@
-"""Submitting independent Spark jobs at the same time, so that small ones do not idle the cluster."""
+"""Submitting independent Spark jobs together, so that small ones do not idle the cluster."""
 
 from __future__ import annotations
 

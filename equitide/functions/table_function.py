@@ -33,7 +33,9 @@ class Parameter:
 
     def declaration(self) -> str:
         default = "NULL" if self.default is None else repr(self.default)
-        return f"{self.name} {self.sql_type}" + ("" if self.default is REQUIRED else f" DEFAULT {default}")
+        return f"{self.name} {self.sql_type}" + (
+            "" if self.default is REQUIRED else f" DEFAULT {default}"
+        )
 
     def checked_in(self, function: str) -> str:
         value = f"{function}.{self.name}"

@@ -16,7 +16,9 @@ def _productive(stages: DataFrame) -> DataFrame:
 
 def links(stages: DataFrame) -> DataFrame:
     """A row (input, output) for each dataset that a stage read to write another."""
-    pairs = _productive(stages).selectExpr("explode(input_datasets) AS input", "output_dataset AS output")
+    pairs = _productive(stages).selectExpr(
+        "explode(input_datasets) AS input", "output_dataset AS output"
+    )
     return pairs.dropna()
 
 

@@ -46,7 +46,9 @@ def query_cache_hits(spark: SparkSession, data_dir: str) -> DataFrame:
 def masked_audit_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     """A shareable copy of the query log with user names and literal values hidden."""
     with Store.temporary(spark).transaction("masked_audit_extract") as run:
-        run.replace(masking.MASKED_LOG, masking.masked_log(Tables(spark, data_dir)["query_audit_log"]))
+        run.replace(
+            masking.MASKED_LOG, masking.masked_log(Tables(spark, data_dir)["query_audit_log"])
+        )
     return run.read(masking.MASKED_LOG)
 
 

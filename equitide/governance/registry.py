@@ -62,7 +62,10 @@ def valid_joins(registry: DataFrame) -> DataFrame:
         .join(children, "child_table", "left_semi")
         .withColumn("ends", F.explode(both_ways))
         .selectExpr(
-            "ends[0] AS table_name", "ends[1] AS related_table", "join_condition", "temporal_constraint"
+            "ends[0] AS table_name",
+            "ends[1] AS related_table",
+            "join_condition",
+            "temporal_constraint",
         )
         .distinct()
     )
@@ -74,7 +77,10 @@ def glossary(registry: DataFrame) -> DataFrame:
     return (
         registry.select(F.inline("column_list"))
         .dropna(subset="column_name")
-        .select("column_name", F.explode(F.array_append(synonyms, F.col("business_term"))).alias("phrase"))
+        .select(
+            "column_name",
+            F.explode(F.array_append(synonyms, F.col("business_term"))).alias("phrase"),
+        )
         .withColumn("phrase", F.trim(F.lower("phrase")))
         .where(F.col("phrase") != "")
         .distinct()

@@ -77,7 +77,9 @@ def _chains_by_walking(successes: DataFrame, lifetime: Column) -> DataFrame:
 
     in_order = F.sort_array(F.collect_list(F.struct("at", "query_id")))
     chain = F.aggregate("successes", F.slice("successes", 1, 1), step)
-    return successes.groupBy("text").agg(in_order.alias("successes")).select("text", F.inline(chain))
+    return successes.groupBy("text").agg(in_order.alias("successes")).select(
+        "text", F.inline(chain)
+    )
 
 
 def _chains_by_doubling(successes: DataFrame, lifetime: Column) -> DataFrame:
@@ -100,7 +102,9 @@ def _chains_by_doubling(successes: DataFrame, lifetime: Column) -> DataFrame:
     chain = checkpoint(numbered.where(F.col("node") == 1).select(*node))
     while True:
         jumps = checkpoint(jumps)
-        further, count = checkpoint_counted(chain.join(jumps, node).selectExpr("text", "target AS node"))
+        further, count = checkpoint_counted(
+            chain.join(jumps, node).selectExpr("text", "target AS node")
+        )
         if not count:
             return numbered.join(chain, node, "left_semi").drop("node")
         chain = chain.unionByName(further)

@@ -87,7 +87,9 @@ def category_flows_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def macro_feed_union(spark: SparkSession, data_dir: str) -> DataFrame:
     """Macro uploads of both formats combined into one staging table without repeated keys."""
-    return _loaded(spark, data_dir, "macro_feed_union", reshaping.load_macro, reshaping.STAGED_MACRO)
+    return _loaded(
+        spark, data_dir, "macro_feed_union", reshaping.load_macro, reshaping.STAGED_MACRO
+    )
 
 
 def financials_long_pivot(spark: SparkSession, data_dir: str) -> DataFrame:

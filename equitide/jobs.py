@@ -303,5 +303,7 @@ def stream_resource_alarms(call: Call) -> StreamingQuery:
 @job
 def stream_failure_alarms(call: Call) -> StreamingQuery:
     """Evaluate alarms on the arriving logs of queries and loads."""
-    points = alarms.failure_points(call.arriving("query_audit_log"), call.arriving("etl_job_metrics"))
+    points = alarms.failure_points(
+        call.arriving("query_audit_log"), call.arriving("etl_job_metrics")
+    )
     return alarms.FAILURE_ALARMS.stream(points, call.store, call.every)

@@ -31,7 +31,9 @@ def _with_features(requests: DataFrame) -> DataFrame:
     words = F.regexp_extract_all("text", F.lit(r"[\p{L}\p{M}]+|\d+"), 0)
     pairs = F.transform("words", lambda word, i: F.concat_ws(" ", F.get("words", i - 1), word))
     terms = requests.withColumn("words", words).withColumn("terms", F.concat("words", pairs))
-    hashing = HashingTF(inputCol="terms", outputCol="features", numFeatures=FEATURE_COUNT, binary=True)
+    hashing = HashingTF(
+        inputCol="terms", outputCol="features", numFeatures=FEATURE_COUNT, binary=True
+    )
     return hashing.transform(terms)
 
 

@@ -23,7 +23,9 @@ INTENT_ACCURACY = Table("control.intent_model_accuracy")
 def nl_request_routing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each request classified by keyword rules, with its index and screen criteria."""
     texts = requests.request_texts(Tables(spark, data_dir)["query_audit_log"])
-    return requests.with_routes(texts).select("query_id", "route", "index_name", "criteria", "intent")
+    return requests.with_routes(texts).select(
+        "query_id", "route", "index_name", "criteria", "intent"
+    )
 
 
 def nl_glossary_matches(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,7 +44,7 @@ def nl_request_answers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def nl_intent_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The last week's requests classified by a model of the earlier ones. Its accuracy is stored."""
+    """Last week's requests classified by a model of the earlier ones. Its accuracy is stored."""
     texts = requests.request_texts(Tables(spark, data_dir)["query_audit_log"])
     is_earlier = F.col("query_timestamp") < midnight(HELD_OUT_FROM)
     model = intent_model.IntentModel.train(texts.where(is_earlier))

@@ -22,13 +22,17 @@ MAD_TO_SIGMA = 1.4826
 def charges(points: DataFrame) -> DataFrame:
     """Each distinct charge or refund as ``service``, ``observed_at`` and ``cost_usd``."""
     distinct = points.where("metric_name = 'cost_usd' AND metric_value IS NOT NULL").distinct()
-    return distinct.selectExpr("resource_name AS service", "observed_at", "metric_value AS cost_usd")
+    return distinct.selectExpr(
+        "resource_name AS service", "observed_at", "metric_value AS cost_usd"
+    )
 
 
 def cost_by_service(points: DataFrame, as_of: date, days: int = 30) -> DataFrame:
     """Each service's cost over the whole days before ``as_of``, ranked, beside the total."""
     in_period = since("observed_at", as_of, days) & (F.col("observed_at") < midnight(as_of))
-    costs = charges(points).where(in_period).groupBy("service").agg(F.sum("cost_usd").alias("cost_usd"))
+    costs = charges(points).where(in_period).groupBy("service").agg(
+        F.sum("cost_usd").alias("cost_usd")
+    )
     costs = costs.withColumn("_negated", -F.col("cost_usd"))
     ranked = with_row_number(costs, ["_negated", "service"], "cost_rank")
     return ranked.select(
@@ -81,7 +85,9 @@ def cost_anomalies(
     does not hide the next. The spread counts as at least 5% of the usual cost and at least a cent,
     or a flat bill would alarm on any change. No day is scored by itself or by later days.
     """
-    earlier = Window.partitionBy("service").orderBy(F.unix_date("usage_date")).rangeBetween(-history_days, -1)
+    earlier = Window.partitionBy("service").orderBy(F.unix_date("usage_date")).rangeBetween(
+        -history_days, -1
+    )
     usual, score = F.col("usual_cost_usd"), F.col("score")
     deviation = _median(F.transform("history", lambda cost: F.abs(cost - usual)))
     spread = F.greatest(deviation * MAD_TO_SIGMA, F.abs(usual) * 0.05, F.lit(0.01))
@@ -91,10 +97,14 @@ def cost_anomalies(
         .agg(F.sum("cost_usd").alias("cost_usd"))
         .withColumn("history", F.collect_list(as_double("cost_usd")).over(earlier))
         .withColumn("history_days", F.size("history"))
-        .withColumn("usual_cost_usd", F.when(F.size("history") >= min_history, _median(F.col("history"))))
+        .withColumn(
+            "usual_cost_usd", F.when(F.size("history") >= min_history, _median(F.col("history")))
+        )
         .withColumn("score", (as_double("cost_usd") - usual) / spread)
         .withColumn("is_anomaly", holds(F.abs(score) > threshold))
-        .withColumn("direction", first_label({"SPIKE": score > threshold, "DROP": score < -threshold}))
+        .withColumn(
+            "direction", first_label({"SPIKE": score > threshold, "DROP": score < -threshold})
+        )
         .drop("history")
     )
 
@@ -107,6 +117,8 @@ def budget_use(points: DataFrame, monthly_budget_usd: float, alert_pct: float =
         .groupBy(F.col("observed_at").cast("date").alias("usage_date"))
         .agg(F.sum("cost_usd").alias("cost_usd"))
         .withColumn("month_to_date_usd", F.sum("cost_usd").over(month_so_far).cast("decimal(28,4)"))
-        .withColumn("budget_used_pct", percent("month_to_date_usd", F.lit(float(monthly_budget_usd))))
+        .withColumn(
+            "budget_used_pct", percent("month_to_date_usd", F.lit(float(monthly_budget_usd)))
+        )
         .withColumn("is_alert", F.col("budget_used_pct") > alert_pct)
     )

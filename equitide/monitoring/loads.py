@@ -23,7 +23,9 @@ def performance_dashboard(stages: DataFrame, as_of: date, days: int = 7) -> Data
     return (
         stages.where(since("start_time", as_of, days))
         .distinct()
-        .groupBy(window_start(F.col("start_time"), 60).alias("hour_start"), "job_name", "data_source")
+        .groupBy(
+            window_start(F.col("start_time"), 60).alias("hour_start"), "job_name", "data_source"
+        )
         .agg(
             F.count("*").alias("job_runs"),
             F.avg(seconds).alias("avg_duration_seconds"),
@@ -44,7 +46,9 @@ def quality_dashboard(stages: DataFrame, as_of: date, days: int = 30) -> DataFra
     return (
         stages.where(since("start_time", as_of, days) & (F.size("checks") > 0))
         .distinct()
-        .select(F.col("start_time").cast("date").alias("check_date"), "data_source", F.explode("checks"))
+        .select(
+            F.col("start_time").cast("date").alias("check_date"), "data_source", F.explode("checks")
+        )
         .where(F.col("col").isNotNull())
         .select("check_date", "data_source", "col.*")
         .groupBy("check_date", "data_source")

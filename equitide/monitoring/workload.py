@@ -108,10 +108,11 @@ def longest_waits(log: DataFrame, as_of: date, days: int = 7, count: int = 50) -
 def burst_costs(log: DataFrame, as_of: date, days: int = 30, hourly: bool = False) -> DataFrame:
     """The use and cost of burst capacity per day, or per hour."""
     started = F.col("query_timestamp")
-    period = window_start(started, 60).alias("hour_start") if hourly else started.cast("date").alias("usage_date")
+    hour = window_start(started, 60).alias("hour_start")
+    day = started.cast("date").alias("usage_date")
     return (
         log.where(since("query_timestamp", as_of, days) & F.col("charged_seconds").isNotNull())
-        .groupBy(period)
+        .groupBy(hour if hourly else day)
         .agg(
             F.count("*").alias("queries_scaled"),
             (F.sum("charged_seconds") / 3600).alias("charged_hours"),

@@ -136,7 +136,9 @@ def in_ordered_groups(
 
 def with_row_number(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:
     """Number all rows from 1 in ``order`` without sorting them in one task."""
-    return SlicedGroups([], order).annotate(rows, position=True).withColumnRenamed("_position", name)
+    return SlicedGroups([], order).annotate(rows, position=True).withColumnRenamed(
+        "_position", name
+    )
 
 
 def with_tile(rows: DataFrame, order: Sequence[str], tiles: int, name: str) -> DataFrame:

@@ -50,11 +50,13 @@ def exact_quantiles(
             "_total": F.sum("_count").over(group),
         }
     )
-    return ranked.groupBy(*keys).agg(*[_interpolated(p).alias(name) for name, p in quantiles.items()])
+    return ranked.groupBy(*keys).agg(
+        *[_interpolated(p).alias(name) for name, p in quantiles.items()]
+    )
 
 
 def _squeezed(bracket_count: int) -> Column:
-    """A value inside a bracket, or of a small group, as it is; any other at the nearest end below."""
+    """The value if it lies in a bracket or its group has none, else an adjacent bracket's end."""
     value, ends = F.col("_value"), F.col("_ends")
     pairs = [(ends[2 * i], ends[2 * i + 1]) for i in range(bracket_count)]
     inside = any_of(value.between(low, high) for low, high in pairs)

@@ -11,7 +11,9 @@ from pyspark.sql import functions as F
 from equitide.operators.ordered import Groups
 
 
-def with_versions(rows: DataFrame, groups: Groups, tracked: Sequence[str], opened_at: str) -> DataFrame:
+def with_versions(
+    rows: DataFrame, groups: Groups, tracked: Sequence[str], opened_at: str
+) -> DataFrame:
     """Add ``version_number``, ``valid_from``, ``valid_to`` and ``is_current``.
 
     A row opens a version if it is its key's first or differs from the row before it in a
@@ -20,7 +22,8 @@ def with_versions(rows: DataFrame, groups: Groups, tracked: Sequence[str], opene
     """
     state, is_change = F.struct(*tracked), F.col("_is_change")
     compared = groups.annotate(rows, previous=state)
-    marked = compared.withColumn("_is_change", ~state.eqNullSafe(F.col("_previous"))).drop("_previous")
+    differs = ~state.eqNullSafe(F.col("_previous"))
+    marked = compared.withColumn("_is_change", differs).drop("_previous")
 
     # Changes and repeats are chained apart, so that a version ends at the next version.
     by_kind = replace(groups, keys=[*groups.keys, "_is_change"])
@@ -35,6 +38,8 @@ def with_versions(rows: DataFrame, groups: Groups, tracked: Sequence[str], opene
     )
 
 
-def versions_of(rows: DataFrame, groups: Groups, tracked: Sequence[str], opened_at: str) -> DataFrame:
+def versions_of(
+    rows: DataFrame, groups: Groups, tracked: Sequence[str], opened_at: str
+) -> DataFrame:
     """Like ``with_versions``, without the repeats."""
     return with_versions(rows, groups, tracked, opened_at).where("version_number IS NOT NULL")

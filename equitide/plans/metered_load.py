@@ -38,12 +38,14 @@ class StageMeter:
 
     def __exit__(self, *_: object) -> None:
         if self.stages:
-            rows = union_all(one_row(self.store.spark, METRICS_SCHEMA, **row) for row in self.stages)
+            rows = union_all(
+                one_row(self.store.spark, METRICS_SCHEMA, **row) for row in self.stages
+            )
             with self.store.transaction(self.job_name) as run:
                 run.append(STAGE_METRICS, rows.coalesce(1))
 
     def measure(self, name: str, work: Callable[[], tuple[DataFrame, int]]) -> DataFrame:
-        """Run a stage that gives its rows and their number. Its input is the last stage's output."""
+        """Run a stage, which gives its rows and their number and takes the last one's output."""
         taken = self.stages[-1]["output_records"] if self.stages else None
         row = {
             "stage_number": len(self.stages) + 1,
@@ -88,7 +90,11 @@ def load_prices_metered(store: Store, deliveries: DataFrame, master: DataFrame)
 
     with StageMeter(store, JOB_NAME) as meter:
         extracted = meter.measure("EXTRACT", lambda: checkpoint_counted(bars))
-        valid = meter.measure("VALIDATE", lambda: checkpoint_counted(records.usable_prices(extracted)))
-        current = meter.measure("TRANSFORM", lambda: checkpoint_counted(records.current_prices(valid)))
+        valid = meter.measure(
+            "VALIDATE", lambda: checkpoint_counted(records.usable_prices(extracted))
+        )
+        current = meter.measure(
+            "TRANSFORM", lambda: checkpoint_counted(records.current_prices(valid))
+        )
         meter.measure("LOAD", lambda: load(current))
     return meter.run_id

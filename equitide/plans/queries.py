@@ -24,7 +24,12 @@ def daily_prices_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     published = tables.read(views.ROLLING_RETURNS).join(origins, list(PRICE_KEY))
     return published.select(
-        *PRICE_KEY, "unadjusted_close", "close_price", "return_1d_pct", "return_1m_pct", "from_upload"
+        *PRICE_KEY,
+        "unadjusted_close",
+        "close_price",
+        "return_1d_pct",
+        "return_1m_pct",
+        "from_upload",
     )
 
 
@@ -36,7 +41,13 @@ def financials_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
     origins = end_to_end.ALL_STATEMENTS.current(tables).select(*FILING_KEY, "from_upload")
     published = tables.read(end_to_end.FILING_RATIOS).join(origins, list(FILING_KEY))
     return published.select(
-        *FILING_KEY, "revenue", "net_income", "net_margin_pct", "roe_pct", "is_restated", "from_upload"
+        *FILING_KEY,
+        "revenue",
+        "net_income",
+        "net_margin_pct",
+        "roe_pct",
+        "is_restated",
+        "from_upload",
     )
 
 

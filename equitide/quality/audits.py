@@ -67,7 +67,9 @@ def approximate_coverage(deliveries: DataFrame, sketch_bits: int = 15) -> DataFr
     )
     # The total has its row even if there is no year.
     nothing = deliveries.sparkSession.sql("SELECT 'ALL' AS period, 0L AS rows")
-    periods = yearly.withColumn("period", F.explode(F.array(F.col("year").cast("string"), F.lit("ALL"))))
+    periods = yearly.withColumn(
+        "period", F.explode(F.array(F.col("year").cast("string"), F.lit("ALL")))
+    )
     estimates = [
         F.hll_sketch_estimate(F.hll_union_agg(name, True)).alias(f"approx_{name}")
         for name in ("securities", "security_days")
@@ -170,7 +172,9 @@ def column_type_report(files: DataFrame, feed: CsvFeed) -> DataFrame:
         )
 
     reports = F.array(*map(report, feed.fields)).alias("reports")
-    return feed.records(files).groupBy("file_path").agg(reports).select("file_path", F.inline("reports"))
+    return feed.records(files).groupBy("file_path").agg(reports).select(
+        "file_path", F.inline("reports")
+    )
 
 
 def daily_record_counts(
@@ -186,7 +190,9 @@ def daily_record_counts(
 
     def events(rows: DataFrame, dated_by: str, listings: int, prices: int) -> DataFrame:
         dated = rows.where(F.col(dated_by) <= end)
-        return dated.select(dated_by, F.lit(listings), F.lit(prices)).toDF("price_date", "listings", "prices")
+        return dated.select(dated_by, F.lit(listings), F.lit(prices)).toDF(
+            "price_date", "listings", "prices"
+        )
 
     timeline = union_all(
         [

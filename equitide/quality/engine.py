@@ -24,7 +24,7 @@ STATUS_COUNTS = {"passed": PASS, "failed": FAIL, "warnings": WARNING, "errors":
 
 @dataclass(frozen=True)
 class Outcome:
-    """``results`` has a row per scope and rule; ``findings`` one per input row and rule it broke."""
+    """``results`` has a row per scope and rule; ``findings`` one per row and rule it broke."""
 
     results: DataFrame
     findings: DataFrame
@@ -71,7 +71,9 @@ def check(
         lambda: quarantine(run, source, rejected),
         lambda: run.append(RULE_LOG, run.stamped(details)),
         lambda: run.append(SUMMARY_LOG, run.stamped(summaries)),
-        lambda: raise_alerts(run, alarming, source, F.col("subject"), F.col("alert_level"), message),
+        lambda: raise_alerts(
+            run, alarming, source, F.col("subject"), F.col("alert_level"), message
+        ),
     )
     return outcome
 
@@ -84,7 +86,9 @@ def summarise(results: DataFrame, keys: Sequence[str]) -> DataFrame:
         .agg(
             F.count("*").alias("total_rules"),
             *[F.count_if(status == value).alias(name) for name, value in STATUS_COUNTS.items()],
-            F.sort_array(F.collect_set(F.when(status == FAIL, F.col("rule_name")))).alias("failed_rules"),
+            F.sort_array(F.collect_set(F.when(status == FAIL, F.col("rule_name")))).alias(
+                "failed_rules"
+            ),
         )
         .withColumn("pass_rate", percent("passed", "total_rules"))
         .withColumn("alert_level", alert_level(F.col("pass_rate"), F.col("warnings")))
@@ -113,8 +117,10 @@ def _evaluate(
     def totals(rule: Rule) -> Column:
         if rule.name in errors:
             failed, total = F.lit(None), F.lit(None)
+        elif isinstance(rule, TotalRule):
+            failed, total = rule.counts(rows)
         else:
-            failed, total = rule.counts(rows) if isinstance(rule, TotalRule) else (F.lit(0), F.count("*"))
+            failed, total = F.lit(0), F.count("*")
         return F.struct(
             F.lit(rule.name).alias("rule_name"),
             failed.cast("long").alias("failed_count"),

@@ -42,7 +42,9 @@ NATURAL_KEYS = {
 
 
 def _by_table(reports: dict[str, DataFrame]) -> DataFrame:
-    return union_all(rows.select(F.lit(name).alias("table_name"), "*") for name, rows in reports.items())
+    return union_all(
+        rows.select(F.lit(name).alias("table_name"), "*") for name, rows in reports.items()
+    )
 
 
 def dq_engine_run(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -138,7 +140,10 @@ def dq_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nulls, and values too long for the warehouse, in the text columns of master and prices."""
     market = Market(spark, data_dir)
     return _by_table(
-        {name: audits.text_column_profile(market[name], limits) for name, limits in LENGTH_LIMITS.items()}
+        {
+            name: audits.text_column_profile(market[name], limits)
+            for name, limits in LENGTH_LIMITS.items()
+        }
     )
 
 
@@ -151,4 +156,6 @@ def dq_column_types(spark: SparkSession, data_dir: str) -> DataFrame:
 def dq_daily_record_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each trading day of the history has about as many prices as listed securities."""
     market = Market(spark, data_dir)
-    return audits.daily_record_counts(market["daily_prices"], market.master, date(2019, 1, 1), AS_OF)
+    return audits.daily_record_counts(
+        market["daily_prices"], market.master, date(2019, 1, 1), AS_OF
+    )

@@ -70,7 +70,9 @@ class ColumnRule(TotalRule):
 
     def counts(self, rows: DataFrame) -> tuple[Column, Column]:
         failures = self.failures(rows)
-        return sum((holds(failed).cast("long") for failed in failures), F.lit(0)), F.lit(len(failures))
+        return sum((holds(failed).cast("long") for failed in failures), F.lit(0)), F.lit(
+            len(failures)
+        )
 
 
 @dataclass(eq=False)
@@ -218,7 +220,9 @@ class PriceChange(GroupRule):
     max_change_pct: float = conditions.MAX_PRICE_MOVE_PCT
 
     def broken_rows(self, rows: DataFrame, scope: Sequence[str]) -> DataFrame:
-        is_jump = conditions.price_jump(F.col("close_price"), F.col("_previous"), self.max_change_pct)
+        is_jump = conditions.price_jump(
+            F.col("close_price"), F.col("_previous"), self.max_change_pct
+        )
         jumps = _with_previous(rows, scope, "price_date", "close_price").where(is_jump)
         if self.actions is None:
             return jumps

@@ -30,7 +30,9 @@ def statement_rules(as_of: date) -> list[Rule]:
     return [
         rules.BalanceSheetBalance(),
         Forbidden(conditions.published_early(), name="PublicationOrder"),
-        rules.RangeCheck("reporting_period_end", conditions.EARLIEST_PERIOD, as_of, name="PeriodBounds"),
+        rules.RangeCheck(
+            "reporting_period_end", conditions.EARLIEST_PERIOD, as_of, name="PeriodBounds"
+        ),
         rules.RangeCheck("revenue", 0, conditions.MAX_AMOUNT),
         Forbidden(conditions.extreme_amount(), name="ExtremeValue", severity=WARNING),
         Forbidden(conditions.negative_balance(), name="NegativeBalance", severity=WARNING),

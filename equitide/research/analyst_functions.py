@@ -127,8 +127,8 @@ revenue_cagr = TableFunction(
     -- if the history is shorter. in_index marks the members of an index on that date.
     WITH versions AS (
         SELECT security_id, reporting_period_end, revenue,
-               if(reporting_period_end >= date_sub(:as_of, 365 * :years), reporting_period_end, NULL)
-                   AS period_in_span,
+               CASE WHEN reporting_period_end >= date_sub(:as_of, 365 * :years)
+                    THEN reporting_period_end END AS period_in_span,
                row_number() OVER (
                    PARTITION BY security_id, reporting_period_end
                    ORDER BY publication_date DESC, row_id DESC) AS recency
@@ -204,7 +204,8 @@ stock_screen = TableFunction(
               FROM {v_prices} WHERE price_date <= :prices_through GROUP BY security_id)
         JOIN {v_securities} USING (security_id)),
     last_prices AS (
-        SELECT security_id, close_price, if(market_date IS NULL, NULL, return_6m_pct) AS return_6m_pct
+        SELECT security_id, close_price,
+               if(market_date IS NULL, NULL, return_6m_pct) AS return_6m_pct
         FROM {v_price_momentum} LEFT JOIN latest_day ON price_date = market_date
         WHERE price_date <= :prices_through
           AND (next_price_date IS NULL OR next_price_date > :prices_through)),

@@ -14,7 +14,9 @@ from equitide.research.returns import price_history
 def with_prior_close(actions: DataFrame, prices: DataFrame) -> DataFrame:
     """Add ``prior_close``, the last unadjusted close before the ex-date, however old."""
     closes = prices.select("security_id", "price_date", F.col("close_price").alias("prior_close"))
-    paired = asof_join(actions, closes, ["security_id"], "ex_date", "price_date", strictly_before=True)
+    paired = asof_join(
+        actions, closes, ["security_id"], "ex_date", "price_date", strictly_before=True
+    )
     return paired.drop("price_date")
 
 
@@ -69,7 +71,9 @@ def rights_ex_prices(actions: DataFrame, prices: DataFrame) -> DataFrame:
     terp = F.when((held > 0) & (offered > 0), paid / (held + offered))
     return (
         with_prior_close(actions.where(F.col("action_type") == "RIGHTS"), prices)
-        .select("action_id", "security_id", "ex_date", "prior_close", "rights_price", terp.alias("terp"))
+        .select(
+            "action_id", "security_id", "ex_date", "prior_close", "rights_price", terp.alias("terp")
+        )
         .withColumn("implied_factor", ratio("terp", "prior_close"))
     )
 

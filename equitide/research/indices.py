@@ -81,7 +81,9 @@ def momentum_backtest(
         month_end_prices(adjusted.withColumn("momentum", F.try_divide("adjusted_close", earlier)))
         .withColumns({"rebalance_date": F.last_day("price_date"), "_next": next_close})
         .where(F.col("rebalance_date").between(start, end) & F.col("momentum").isNotNull())
-        .select("rebalance_date", "security_id", "momentum", earning.otherwise(0.0).alias("earning"))
+        .select(
+            "rebalance_date", "security_id", "momentum", earning.otherwise(0.0).alias("earning")
+        )
     )
     members = spells.where(F.col("index_name") == index_name).select(
         F.col("security_id").alias("member_id"), "effective_date", "exit_date"

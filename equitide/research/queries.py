@@ -54,7 +54,9 @@ def monthly_price_bars(spark: SparkSession, data_dir: str) -> DataFrame:
 def price_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """The last year's daily bars of all known securities, both adjusted and as traded."""
     market = Market(spark, data_dir)
-    return analyst_functions.price_series(market, None, date(2023, 7, 1), AS_OF, "ADJUSTED,UNADJUSTED")
+    return analyst_functions.price_series(
+        market, None, date(2023, 7, 1), AS_OF, "ADJUSTED,UNADJUSTED"
+    )
 
 
 def financial_ratios(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -170,7 +172,9 @@ def momentum_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fii_flow_during_drawdowns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Foreign flows by month while the leading index stood at least 10% below its peak."""
-    return analyst_functions.fii_flow_during_drawdowns(Market(spark, data_dir), "APEX_LEADERS", AS_OF)
+    return analyst_functions.fii_flow_during_drawdowns(
+        Market(spark, data_dir), "APEX_LEADERS", AS_OF
+    )
 
 
 def top_performers(spark: SparkSession, data_dir: str) -> DataFrame:

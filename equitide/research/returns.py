@@ -85,7 +85,7 @@ def return_percentiles(adjusted: DataFrame, deliveries: DataFrame) -> DataFrame:
 
 
 def beta_and_risk(adjusted: DataFrame, min_returns: int = 60) -> DataFrame:
-    """Beta against the equally weighted market, volatility and annualised return, on log returns."""
+    """Beta to the equally weighted market, volatility and annualised return, on log returns."""
     previous = F.lag("adjusted_close").over(price_history())
     returns = adjusted.select(
         *PRICE_KEY, F.log(F.try_divide("adjusted_close", previous)).alias("own")
@@ -106,7 +106,7 @@ def beta_and_risk(adjusted: DataFrame, min_returns: int = 60) -> DataFrame:
 
 
 def drawdown_episodes(adjusted: DataFrame, threshold_pct: float = -10.0) -> DataFrame:
-    """Every unbroken run of prices at or below ``threshold_pct`` from the security's peak so far."""
+    """Every unbroken run of prices at or below ``threshold_pct`` from their peak so far."""
     so_far = price_history().rowsBetween(Window.unboundedPreceding, Window.currentRow)
     is_down = F.col("is_down")
     return (

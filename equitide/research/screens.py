@@ -33,7 +33,9 @@ def latest_momentum(market: Market) -> DataFrame:
         .agg(
             F.max("price_date").alias("price_date"),
             percent_change(close_at(0), close_at(HORIZONS["return_6m_pct"])).alias("return_6m_pct"),
-            F.stddev_samp(F.when(age < ROLLING_DAYS, F.col("daily_change"))).alias("volatility_20d"),
+            F.stddev_samp(F.when(age < ROLLING_DAYS, F.col("daily_change"))).alias(
+                "volatility_20d"
+            ),
         )
         .withColumn("return_6m_pct", denoised(F.col("return_6m_pct")))
     )

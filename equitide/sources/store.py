@@ -81,7 +81,9 @@ class Table:
     def _labels(self) -> Column:
         # Inside a struct, a null value is collected too.
         values = F.collect_set(F.struct(self.part_value().alias("value")))
-        return F.transform(values, lambda part: F.nvl(part["value"].cast("string"), F.lit(NULL_PART)))
+        return F.transform(
+            values, lambda part: F.nvl(part["value"].cast("string"), F.lit(NULL_PART))
+        )
 
 
 JOB_LOG = Table("control.job_log")
@@ -213,7 +215,10 @@ class Transaction(Snapshot):
         for name, added in self._added.items():
             entries[name] = self.entries[name]
             if name in changed:
-                entries[name] = {**entries[name], "folders": latest.entries[name]["folders"] + added}
+                entries[name] = {
+                    **entries[name],
+                    "folders": latest.entries[name]["folders"] + added,
+                }
         return entries
 
     def _entry(self, table: Table) -> dict | None:
@@ -256,7 +261,8 @@ class Transaction(Snapshot):
             parts = self.store.root.names(f"{table.folder}/{name}", f"{table.part}=")
             folders = [f"{name}/{part}" for part in parts]
         self.entries[table.name] = {"schema": schema, "folders": keep + folders}
-        self._added[table.name] = [f for f in self._added.get(table.name, []) if f in keep] + folders
+        still_live = set(self._added.get(table.name, [])).intersection(keep)
+        self._added[table.name] = sorted(still_live) + folders
         self.counts[table.name] = self.counts.get(table.name, 0) + count
         return count
 
@@ -301,11 +307,13 @@ class Store:
             self._commit(run)
         except Exception as error:
             with self.transaction(job_name) as log:
-                log.append(JOB_LOG, self._log_entry(run, "FAILED", f"{type(error).__name__}: {error}"))
+                log.append(
+                    JOB_LOG, self._log_entry(run, "FAILED", f"{type(error).__name__}: {error}")
+                )
             raise
 
     def unused_folders(self, table: Table) -> list[str]:
-        """Writes that the latest commit does not use, for the storage lifecycle policy to expire."""
+        """Writes that the latest commit does not use, for a lifecycle policy to expire."""
         live = {folder.partition("/")[0] for folder in self.snapshot()._folders(table)}
         unused = set(self.root.names(table.folder, "write=")) - live
         return [f"{self.root.location}/{table.folder}/{name}" for name in sorted(unused)]

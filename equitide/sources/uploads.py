@@ -56,7 +56,9 @@ def _files_below(reader, root: Folder, prefix: str) -> DataFrame:
     epoch = F.lit("1970-01-01").cast("timestamp_ntz")
     return files.select(
         F.substr("path", F.lit(len(root.location) + 2)).alias("file_path"),
-        F.timestamp_add("MICROSECOND", F.unix_micros("modificationTime"), epoch).alias("received_at"),
+        F.timestamp_add("MICROSECOND", F.unix_micros("modificationTime"), epoch).alias(
+            "received_at"
+        ),
         F.col("content").cast("string").alias("body"),
     )
 
@@ -80,8 +82,10 @@ def write_files(files: DataFrame, folder: str) -> None:
     def write_batches(batches):
         from pyarrow import fs
 
-        is_local = location.startswith("/")
-        system, root = (fs.LocalFileSystem(), location) if is_local else fs.FileSystem.from_uri(location)
+        if location.startswith("/"):
+            system, root = fs.LocalFileSystem(), location
+        else:
+            system, root = fs.FileSystem.from_uri(location)
         for batch in batches:
             for name, body in zip(batch["file_path"].to_pylist(), batch["body"].to_pylist()):
                 if ".." in name.split("/"):

@@ -74,14 +74,22 @@ class Alarms:
         added = run.append(self.point_table, new)
 
         gains = self._totalled(
-            run.written(self.point_table).selectExpr(*WINDOW_KEY, "1L AS point_count", "value AS total")
+            run.written(self.point_table).selectExpr(
+                *WINDOW_KEY, "1L AS point_count", "value AS total"
+            )
         )
         if not run.has(self.window_table):
             run.replace(self.window_table, self._evaluated(gains))
         elif added:
             context = self._shifted(gains, backwards_too=True)
-            stored = matching(run.read(self.window_table, self.window_table.parts_of(context)), context, WINDOW_KEY)
-            windows = self._evaluated(self._totalled(stored.select(*gains.columns).unionByName(gains)))
+            stored = matching(
+                run.read(self.window_table, self.window_table.parts_of(context)),
+                context,
+                WINDOW_KEY,
+            )
+            windows = self._evaluated(
+                self._totalled(stored.select(*gains.columns).unionByName(gains))
+            )
             affected = matching(windows, self._shifted(gains, backwards_too=False), WINDOW_KEY)
             run.upsert(self.window_table, affected, WINDOW_KEY)
 
@@ -92,7 +100,8 @@ class Alarms:
     @staticmethod
     def _totalled(parts: DataFrame) -> DataFrame:
         return parts.groupBy(*WINDOW_KEY).agg(
-            F.sum("point_count").alias("point_count"), F.sum("total").cast("decimal(38,4)").alias("total")
+            F.sum("point_count").alias("point_count"),
+            F.sum("total").cast("decimal(38,4)").alias("total"),
         )
 
     def _shifted(self, windows: DataFrame, backwards_too: bool) -> DataFrame:
@@ -115,7 +124,9 @@ class Alarms:
         def in_alarm(rule: AlarmRule) -> Column:
             run = series.rowsBetween(1 - rule.periods, Window.currentRow)
             span = F.lit((1 - rule.periods) * rule.minutes)
-            is_unbroken = F.min("window_start").over(run) == F.timestamp_add("MINUTE", span, F.col("window_start"))
+            is_unbroken = F.min("window_start").over(run) == F.timestamp_add(
+                "MINUTE", span, F.col("window_start")
+            )
             return is_unbroken & (F.count_if("is_breach").over(run) == rule.periods)
 
         return (
@@ -143,7 +154,9 @@ FAILURE_ALARMS = Alarms(
 )
 
 
-def _points(rows: DataFrame, alarm: Column, subject: Column, observed_at: str, value: Column) -> DataFrame:
+def _points(
+    rows: DataFrame, alarm: Column, subject: Column, observed_at: str, value: Column
+) -> DataFrame:
     return rows.select(
         alarm.alias("alarm_name"),
         subject.alias("subject"),
@@ -166,7 +179,11 @@ def failure_points(query_log: DataFrame, load_stages: DataFrame) -> DataFrame:
         "QUERY_FAILURE_RATE": F.when(is_aborted(), 100).otherwise(0),
         "QUERY_LATENCY": F.col("execution_time_ms"),
     }
-    points = [_points(queries, F.lit(n), F.lit("ALL"), "query_timestamp", v) for n, v in by_query.items()]
+    points = [
+        _points(queries, F.lit(n), F.lit("ALL"), "query_timestamp", v) for n, v in by_query.items()
+    ]
     failed = (F.col("status") == "FAILED").cast("int")
-    points.append(_points(load_stages, F.lit("JOB_FAILURE"), F.col("job_name"), "start_time", failed))
+    points.append(
+        _points(load_stages, F.lit("JOB_FAILURE"), F.col("job_name"), "start_time", failed)
+    )
     return union_all(points)

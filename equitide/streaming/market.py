@@ -17,8 +17,10 @@ LIVE_RETURNS = Table("presentation.live_returns", "price_date")
 LIVE_HORIZONS = ("return_1d_pct", "return_3y_pct")
 
 
-def statement_vault_stream(deliveries: DataFrame, store: Store, every: str | None = None) -> StreamingQuery:
-    """Merge statement deliveries into the vault, whatever their order and however often they come."""
+def statement_vault_stream(
+    deliveries: DataFrame, store: Store, every: str | None = None
+) -> StreamingQuery:
+    """Merge statement deliveries into the vault, in any order and however often they come."""
     return start(deliveries, store, "statement_vault", STATEMENT_VAULT.merge, every)
 
 
@@ -47,5 +49,7 @@ def update_returns(run: Transaction, batch: DataFrame) -> None:
     in_order = price_history().orderBy("price_date", "row_id", F.isnotnull("_stored"))
     is_superseded = F.lead("price_date").over(in_order).eqNullSafe(F.col("price_date"))
     winners = candidates.withColumn("_superseded", is_superseded).where(~F.col("_superseded"))
-    changed = with_returns(winners, LIVE_HORIZONS, "close_price").where(~state.eqNullSafe(F.col("_stored")))
+    changed = with_returns(winners, LIVE_HORIZONS, "close_price").where(
+        ~state.eqNullSafe(F.col("_stored"))
+    )
     run.upsert(LIVE_RETURNS, changed.drop("_stored", "_superseded"), PRICE_KEY)

@@ -79,7 +79,8 @@ def apply_security_changes(run: Transaction, snapshots: DataFrame) -> None:
         .select("security_id", *tracked, F.col("snapshot_date").alias("valid_from"))
     )
     last_key = stored.agg(F.zeroifnull(F.max("security_key"))).scalar()
-    opened = with_surrogate_key(incoming, "security_key", ["valid_from", "security_id"]).withColumns(
+    numbered = with_surrogate_key(incoming, "security_key", ["valid_from", "security_id"])
+    opened = numbered.withColumns(
         {
             "security_key": F.col("security_key") + last_key,
             "valid_to": F.lit(None).cast("date"),
@@ -114,8 +115,12 @@ def build_hub_and_satellite(
     run: Transaction, deliveries: DataFrame, tracked: Sequence[str] = ("security_name", "sector")
 ) -> None:
     """Write a hub of business keys and a satellite of attribute history, linked by ``hub_key``."""
-    securities = deliveries.groupBy("security_id").agg(F.min("load_timestamp").alias("first_loaded"))
-    run.replace(SECURITY_HUB, with_surrogate_key(securities, "hub_key", ["first_loaded", "security_id"]))
+    securities = deliveries.groupBy("security_id").agg(
+        F.min("load_timestamp").alias("first_loaded")
+    )
+    run.replace(
+        SECURITY_HUB, with_surrogate_key(securities, "hub_key", ["first_loaded", "security_id"])
+    )
     versions = versions_of(master_snapshots(deliveries), SNAPSHOT_HISTORY, tracked, "snapshot_date")
     linked = versions.join(run.read(SECURITY_HUB), "security_id")
     run.replace(SECURITY_SATELLITE, linked.select("hub_key", *tracked, "valid_from", "valid_to"))

@@ -19,7 +19,15 @@ from equitide.operators.keys import matching, union_all
 from equitide.scratch import checkpoint
 from equitide.sources.store import Snapshot, Store
 from equitide.sources.tables import CORE_AMOUNTS, FILING_KEY, PRICE_KEY, SCHEMAS
-from equitide.warehouse import adjustments, date_dimension, dimensions, facts, reloads, upkeep, vault
+from equitide.warehouse import (
+    adjustments,
+    date_dimension,
+    dimensions,
+    facts,
+    reloads,
+    upkeep,
+    vault,
+)
 
 # Deliveries loaded before this day are the history; later ones are the increment.
 INCREMENT_START = date(2024, 1, 1)
@@ -100,12 +108,14 @@ def load_fact_daily_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     store = _store_with_securities(market)
     for start, end in ((None, date(2023, 12, 31)), (date(2023, 12, 1), None)):
         with store.job("load_fact_daily_prices") as run:
-            facts.load_price_fact(run, market["daily_prices"], market["corporate_actions"], start, end)
+            facts.load_price_fact(
+                run, market["daily_prices"], market["corporate_actions"], start, end
+            )
     return store.read(facts.PRICE_FACT).drop("turnover", "security_key")
 
 
 def load_fact_quarterly_financials(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The statement fact's main amounts after loading periods through 2023 and then from 2023 on."""
+    """The statement fact's main amounts after loading through 2023 and then from 2023 on."""
     market = Market(spark, data_dir)
     store = _store_with_securities(market)
     for start, end in ((None, date(2023, 12, 31)), (date(2023, 1, 1), None)):
@@ -181,13 +191,17 @@ def security_hub_satellite(spark: SparkSession, data_dir: str) -> DataFrame:
     """The master split into a hub of business keys and a satellite of history, joined again."""
     with Store.temporary(spark).transaction("security_hub_satellite") as run:
         dimensions.build_hub_and_satellite(run, Market(spark, data_dir)["security_master"])
-    return run.read(dimensions.SECURITY_HUB).join(run.read(dimensions.SECURITY_SATELLITE), "hub_key")
+    return run.read(dimensions.SECURITY_HUB).join(
+        run.read(dimensions.SECURITY_SATELLITE), "hub_key"
+    )
 
 
 def security_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Inserts, updates and deletes between consecutive snapshots of the master."""
     with Store.temporary(spark).transaction("security_change_log") as run:
-        run.replace(dimensions.CHANGE_LOG, dimensions.change_counts(Market(spark, data_dir).snapshots))
+        run.replace(
+            dimensions.CHANGE_LOG, dimensions.change_counts(Market(spark, data_dir).snapshots)
+        )
     return run.read(dimensions.CHANGE_LOG)
 
 
@@ -235,7 +249,9 @@ def retention_prune(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def landing_file_lifecycle(spark: SparkSession, data_dir: str) -> DataFrame:
     """The landing zones' files by what is due to happen to them. The work list is stored."""
-    plan = checkpoint(upkeep.lifecycle_plan(Market(spark, data_dir)["landing_files"], UPLOADS_AS_OF))
+    plan = checkpoint(
+        upkeep.lifecycle_plan(Market(spark, data_dir)["landing_files"], UPLOADS_AS_OF)
+    )
     with Store.temporary(spark).transaction("landing_file_lifecycle") as run:
         run.replace(upkeep.LIFECYCLE_PLAN, plan.where(F.col("action") != "KEEP"))
     return upkeep.lifecycle_summary(plan)

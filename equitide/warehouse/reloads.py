@@ -1,4 +1,4 @@
-"""Two repeatable ways to load prices without a vault: reload whole dates, or insert only new keys."""
+"""Two repeatable ways to load prices without a vault: reload dates, or insert only new keys."""
 
 from __future__ import annotations
 
@@ -33,7 +33,9 @@ def reload_report(before: DataFrame, after: DataFrame, late: DataFrame) -> DataF
         F.count("*").alias("rows_after"), F.sum("close_price").alias("close_sum")
     )
     touched = touched_dates(late).withColumn("touched", F.lit(True))
-    outcome = first_label({"KEPT": F.isnull("touched"), "ADDED": F.isnull("rows_before")}, "REPLACED")
+    outcome = first_label(
+        {"KEPT": F.isnull("touched"), "ADDED": F.isnull("rows_before")}, "REPLACED"
+    )
     dates = new.join(old, "price_date", "left").join(touched, "price_date", "left")
     return dates.select(
         "price_date",

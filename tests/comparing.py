@@ -80,6 +80,8 @@ def running_ahead(request: pytest.FixtureRequest, run: Callable) -> Iterator[dic
     tests = [test for test in request.session.items if test.module is request.module]
     pool = ThreadPoolExecutor(6)
     try:
-        yield {t.name: pool.submit(run, **t.callspec.params) for t in tests if hasattr(t, "callspec")}
+        yield {
+            t.name: pool.submit(run, **t.callspec.params) for t in tests if hasattr(t, "callspec")
+        }
     finally:
         pool.shutdown(cancel_futures=True)

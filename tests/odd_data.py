@@ -8,7 +8,7 @@ import json
 import random
 from datetime import date, datetime, timedelta
 
-from equitide.sources.tables import FLOW_AMOUNTS, STATEMENT_AMOUNTS
+from equitide.sources.tables import FILING_KEY, FLOW_AMOUNTS, STATEMENT_AMOUNTS
 from tests.building import PRICE_HEADER, STATEMENT_HEADER
 
 KNOWN = ["AAA", "BBB", "CCC", "DDD", "E&E", "ÜBER", "O'NEIL"]
@@ -115,8 +115,14 @@ class OddData:
 
     def statement(self) -> dict:
         period = self.mostly(self.one_of(*PERIODS), date(1984, 3, 31), date(2013, 12, 31))
-        balance = {"total_assets": 100, "total_liabilities": self.one_of(59, 60, 62), "total_equity": 40}
-        amounts = self.one_of(self.amounts(STATEMENT_AMOUNTS), self.amounts(STATEMENT_AMOUNTS), balance)
+        balance = {
+            "total_assets": 100,
+            "total_liabilities": self.one_of(59, 60, 62),
+            "total_equity": 40,
+        }
+        amounts = self.one_of(
+            self.amounts(STATEMENT_AMOUNTS), self.amounts(STATEMENT_AMOUNTS), balance
+        )
         return {
             "security_id": self.security(),
             "reporting_period_end": period,
@@ -130,8 +136,13 @@ class OddData:
         return {
             "security_id": self.security(),
             "action_type": self.one_of("DIVIDEND", "SPLIT", "BONUS", "RIGHTS", "MERGER", "split"),
-            "ex_date": self.one_of(self.day(), date(2024, 2, 4), date(2010, 1, 1), date(2025, 1, 1)),
-            **{f"{kind}_ratio_{side}": self.one_of(1, 2, 5, 0, None) for kind in kinds for side in sides},
+            "ex_date": self.one_of(
+                self.day(), date(2024, 2, 4), date(2010, 1, 1), date(2025, 1, 1)
+            ),
+            **{
+                f"{kind}_ratio_{side}": self.one_of(1, 2, 5, 0, None)
+                for kind in kinds for side in sides
+            },
             "dividend_amount": self.mostly(2.5, None, 0, 5000),
             "rights_price": self.mostly(40),
             "adjustment_factor": self.one_of(0.5, 0.99, 0.97, 1.25, 1, 0, -1, None),
@@ -148,7 +159,9 @@ class OddData:
             "industry": self.mostly("Software"),
             "market_cap_category": self.mostly("MIDCAP", "LARGECAP", None, share=0.3),
             "listing_date": self.mostly("2020-01-01", None, "2010-05-05", "2024-02-02", share=0.4),
-            "delisting_date": self.mostly(None, "2019-06-01", "2023-01-01", "2024-05-05", share=0.25),
+            "delisting_date": self.mostly(
+                None, "2019-06-01", "2023-01-01", "2024-05-05", share=0.25
+            ),
         }
 
     def spell(self) -> dict:
@@ -176,7 +189,7 @@ class OddData:
         headers = {
             "prices": PRICE_HEADER,
             "financials": STATEMENT_HEADER,
-            "financials_long": "security_id,reporting_period_end,publication_date,metric_name,metric_value",
+            "financials_long": ",".join([*FILING_KEY, "metric_name", "metric_value"]),
             "flows": "security_id,flow_date,fii_buy,fii_buy_value,fii_sell,dii_buy_value,dii_sell",
             "corporate_actions": "security_id,action_type,ex_date,adjustment_factor,details",
             "index_constituents": "index_name,security_id,effective_date,exit_date,is_current",
@@ -185,10 +198,15 @@ class OddData:
         feed = self.one_of(*headers, "prices", "prices", "financials", "quotes", "category_flows")
         is_csv = feed in headers and (feed != "macro" or self.one_of(True, False))
         name = f"{self.random.getrandbits(40):x} ü%.{'csv' if is_csv else 'json'}"
+        zone = self.mostly("raw", "processed", "quarantine")
         return {
-            "file_path": f"{self.mostly('raw', 'processed', 'quarantine')}/{feed}/2024/07/01/{name}",
-            "received_at": self.one_of("2024-02-02", "2024-07-01 23:59", "2024-07-15", "2024-07-20"),
-            "body": self.mostly(self.csv_body(headers[feed]) if is_csv else self.json_body(feed), ""),
+            "file_path": f"{zone}/{feed}/2024/07/01/{name}",
+            "received_at": self.one_of(
+                "2024-02-02", "2024-07-01 23:59", "2024-07-15", "2024-07-20"
+            ),
+            "body": self.mostly(
+                self.csv_body(headers[feed]) if is_csv else self.json_body(feed), ""
+            ),
         }
 
     def csv_body(self, header: str) -> str:
@@ -196,11 +214,15 @@ class OddData:
         self.random.shuffle(names)
         names = self.mostly(names, names[1:], [names[0].upper(), *names[1:]])
         dirt = self.one_of(0, 0, 0.15)
-        rows = [[self.field(name, dirt) for name in names] for _ in range(self.random.randint(0, 6))]
+        rows = [
+            [self.field(name, dirt) for name in names] for _ in range(self.random.randint(0, 6))
+        ]
         rows = [self.mostly(row, row[:2], [*row, "surplus"], [], share=dirt) for row in rows]
         text = io.StringIO()
         quoting = self.one_of(csv.QUOTE_MINIMAL, csv.QUOTE_ALL)
-        csv.writer(text, quoting=quoting, lineterminator=self.one_of("\n", "\r\n")).writerows([names, *rows])
+        csv.writer(text, quoting=quoting, lineterminator=self.one_of("\n", "\r\n")).writerows(
+            [names, *rows]
+        )
         return self.mostly("", "\N{ZERO WIDTH NO-BREAK SPACE}", "\n") + text.getvalue()
 
     def field(self, name: str, dirt: float) -> str:
@@ -217,7 +239,15 @@ class OddData:
         }
         if name.endswith(("_date", "_end")):
             usual = self.one_of(*texts.get(name, ["2024-06-28", "2024-07-01", "2024-07-31"]))
-            odd = ["", "2024-02-30", "01-07-2024", "2024-7-1", "2024-08-01", "1989-12-31", "2024-07-01 "]
+            odd = [
+                "",
+                "2024-02-30",
+                "01-07-2024",
+                "2024-7-1",
+                "2024-08-01",
+                "1989-12-31",
+                "2024-07-01 ",
+            ]
         else:
             usual = self.one_of(*texts.get(name, ["100", "150", "150.00005", "10.005", "99.5"]))
             odd = ["", "1,000", "1e3", " 5", "+5", ".5", "5.", "-0.004", "1000000.0001", "9" * 20]
@@ -239,7 +269,9 @@ class OddData:
         elements = self.mostly(self.some(element), {"not": "a list"})
         payload = [{"page": 1}, elements] if feed == "macro" else {"data": elements}
         text = json.dumps(payload, indent=self.one_of(None, 1))
-        return self.mostly(text, text[:-1], text + text, f"[{text}]", "<html>Busy</html>", share=0.25)
+        return self.mostly(
+            text, text[:-1], text + text, f"[{text}]", "<html>Busy</html>", share=0.25
+        )
 
     def words(self, pieces: list[str], most: int) -> str:
         return " ".join(self.random.choices(pieces, k=self.random.randint(0, most)))
@@ -248,7 +280,9 @@ class OddData:
         return {
             "user_name": self.mostly(self.one_of("ana", "Ana", "")),
             "query_timestamp": self.moment(),
-            "query_text": self.one_of(None, "SELECT 1", "select 1", *[self.words(SQL_PIECES, 14)] * 4),
+            "query_text": self.one_of(
+                None, "SELECT 1", "select 1", *[self.words(SQL_PIECES, 14)] * 4
+            ),
             "nl_query": self.mostly(self.words(REQUEST_PIECES, 5), share=0.4),
             "intent_label": self.one_of("COMPARE", "TREND", "trend", None),
             "as_of_date": self.one_of(None, "2023-05-05", "2024-03-31", "2024-06-23"),
@@ -294,16 +328,22 @@ class OddData:
     def point(self) -> dict:
         names = ["cpu_utilization", "disk_used_pct", "quality_pass_rate", "bucket_size_bytes"]
         name = self.one_of(*names, "cost_usd", "cost_usd", "CPU_UTILIZATION")
+        billed_on = str(self.day(date(2024, 5, 25), 38))
         return {
             "metric_name": name,
             "resource_name": self.mostly("main", "", "Main", share=0.3),
-            "observed_at": f"{self.day(date(2024, 5, 25), 38)}" if name == "cost_usd" else self.moment(),
+            "observed_at": billed_on if name == "cost_usd" else self.moment(),
             "metric_value": self.one_of(80, 85, 95, 99.5, 90, 1000, 0, -4, None),
             "received_at": self.one_of("2024-06-01", "2024-06-25", "2024-06-29", "2024-07-01"),
         }
 
     def registered_table(self) -> dict:
-        names = ["fact_daily_prices", "fact_quarterly_financials", "dim_security", "corporate_actions"]
+        names = [
+            "fact_daily_prices",
+            "fact_quarterly_financials",
+            "dim_security",
+            "corporate_actions",
+        ]
         names += ["dim_index_constituents", "mv_rolling_returns"]
 
         def column() -> dict:

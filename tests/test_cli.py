@@ -39,7 +39,8 @@ def test_jobs_build_a_warehouse_that_sql_can_query(spark, store, data, tmp_path,
 
     sql = """
         SELECT f.price_change FROM fact_daily_prices f
-        JOIN price_series('A', DATE '2024-01-03', DATE '2024-01-31') USING (security_id, price_date)"""
+        JOIN price_series('A', DATE '2024-01-03', DATE '2024-01-31')
+        USING (security_id, price_date)"""
     cli.main(["sql", sql, *where, "--output", str(tmp_path / "result")])
     assert values(spark.read.parquet(str(tmp_path / "result")), "price_change") == [1]
 
@@ -56,7 +57,14 @@ def test_every_job_runs(spark, data, tmp_path):
     in_order += ("load_price_fact", "load_statement_fact", "load_flow_fact")
 
     def run(names: tuple[str, ...]) -> None:
-        where = ["--store", str(tmp_path / names[0]), "--data", data, "--landing", str(tmp_path / "landing")]
+        where = [
+            "--store",
+            str(tmp_path / names[0]),
+            "--data",
+            data,
+            "--landing",
+            str(tmp_path / "landing"),
+        ]
         for name in names:
             cli.main(["job", name, *where, "--as-of", "2024-06-30"])
 

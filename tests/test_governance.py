@@ -32,7 +32,8 @@ def test_look_ahead_is_found_and_an_aligned_join_passes(logged):
         join + "f.publication_date > p.price_date WHERE price_date IN ('2024-02-30', '2024-01-16')",
         "SELECT LEAD (x) OVER (ROWS BETWEEN CURRENT ROW AND 1 FOLLOWING), now()",
     )
-    assert values(sql_checks.temporal_lint(market["query_audit_log"]), "query_id", "errors", "warnings") == [
+    findings = sql_checks.temporal_lint(market["query_audit_log"])
+    assert values(findings, "query_id", "errors", "warnings") == [
         (1, ["MISSING_FILTER"], []),
         (2, [], []),
         (3, ["FUTURE_DATE", "UNALIGNED_JOIN"], []),
@@ -75,7 +76,9 @@ def test_cache_hits_equal_a_replay_of_the_log(request, market_of, plan):
 
     hits = result_cache.cache_hits(market_of(query_audit_log=log)["query_audit_log"])
     assert_same_rows(hits, expected)
-    assert values(result_cache.hit_rate(hits), "hit_rate_pct") == [sum(row[1] for row in expected) / 4]
+    assert values(result_cache.hit_rate(hits), "hit_rate_pct") == [
+        sum(row[1] for row in expected) / 4
+    ]
 
 
 def test_literals_are_masked_also_across_lines_and_when_cut_off(logged):

@@ -18,7 +18,10 @@ from tests.comparing import assert_same_rows
 TODAY = date(2024, 6, 1)
 GOOD = upload("prices/good.csv", PRICE_HEADER, "AAA,2024-01-15,10,12,9,11,500")
 LATER = upload(
-    "prices/later.csv", PRICE_HEADER, "AAA,2024-01-15,10,12,9,12,500", "AAA,2024-01-16,11,12,9,12,70"
+    "prices/later.csv",
+    PRICE_HEADER,
+    "AAA,2024-01-15,10,12,9,12,500",
+    "AAA,2024-01-16,11,12,9,12,70",
 )
 BAD = upload(
     "prices/bad.csv",
@@ -36,8 +39,12 @@ def uploads(market_of):
 
 
 def test_price_verdicts_separate_errors_from_warnings(uploads):
-    jumpy = upload("prices/jumpy.csv", PRICE_HEADER, *[f"A,2024-01-15,1,99,1,{c},5" for c in (10, 15, 23)])
-    files = uploads(GOOD, BAD, jumpy, upload("prices/empty.csv"), upload("prices/head.csv", PRICE_HEADER))
+    jumpy = upload(
+        "prices/jumpy.csv", PRICE_HEADER, *[f"A,2024-01-15,1,99,1,{c},5" for c in (10, 15, 23)]
+    )
+    files = uploads(
+        GOOD, BAD, jumpy, upload("prices/empty.csv"), upload("prices/head.csv", PRICE_HEADER)
+    )
     verdicts = PRICE_GATE.verdicts(files, TODAY)
     faults = ["CLOSE_OUTSIDE_RANGE", "FUTURE_DATE", "HIGH_BELOW_LOW", "NON_POSITIVE", "NULL_FIELD"]
     assert values(verdicts, *verdicts.columns) == [
@@ -51,7 +58,9 @@ def test_price_verdicts_separate_errors_from_warnings(uploads):
 
 def test_a_sheet_may_be_off_by_exactly_one_percent_either_way(uploads):
     lines = [f"A,2023-12-31,2024-01-20,1,1,1,100,{debt},40" for debt in (58.99, 59, 61, 61.01, "")]
-    verdicts = STATEMENT_GATE.verdicts(uploads(upload("financials/f.csv", STATEMENT_HEADER, *lines)), TODAY)
+    verdicts = STATEMENT_GATE.verdicts(
+        uploads(upload("financials/f.csv", STATEMENT_HEADER, *lines)), TODAY
+    )
     assert values(verdicts, "imbalanced_rows", "duplicate_rows", "is_valid") == [(2, 4, True)]
 
 
@@ -69,7 +78,8 @@ def test_an_invalid_file_is_quarantined_unchanged_and_reported_once(store, uploa
 
 def test_prices_load_in_full_at_first_and_then_only_past_the_mark(store, uploads):
     table = staging.STAGED_PRICES
-    for files, staged, mark in (([GOOD, BAD], 1, 15), ([GOOD, LATER], 1, 16), ([GOOD, LATER], 0, 16)):
+    nights = [([GOOD, BAD], 1, 15), ([GOOD, LATER], 1, 16), ([GOOD, LATER], 0, 16)]
+    for files, staged, mark in nights:
         with store.job("nightly") as run:
             assert staging.load_prices(run, uploads(*files), TODAY) == staged
         assert marks.read_mark(store.snapshot(), table) == date(2024, 1, mark)

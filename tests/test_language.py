@@ -50,10 +50,18 @@ def test_answering_all_at_once_equals_running_each_generated_statement(spark, st
 
     answered = {row.question_id: row for row in store.read(answers.ANSWERS).collect()}
     results = store.read(answers.RESULTS).collect()
-    expected = for_each(spark, lambda key: spark.sql(answered[key].generated_sql).collect(), answered)
+    expected = for_each(
+        spark, lambda key: spark.sql(answered[key].generated_sql).collect(), answered
+    )
 
     assert len(answered) == 2 * len(QUESTIONS)
-    assert {row.subject for row in answered.values()} == {"APEX_MID", "ZORVANTEX", "Technology", "MIDCAP", None}
+    assert {row.subject for row in answered.values()} == {
+        "APEX_MID",
+        "ZORVANTEX",
+        "Technology",
+        "MIDCAP",
+        None,
+    }
     for key, answer in answered.items():
         assert answer.status == "ANSWERED" and answer.result_count == len(expected[key]) > 0
         assert_same_rows([row[1:] for row in results if row.question_id == key], expected[key])
@@ -63,13 +71,18 @@ def test_answering_all_at_once_equals_running_each_generated_statement(spark, st
 def test_forbidden_costly_and_unclear_requests_are_not_run(store, market_of, asked):
     registry = [
         {"table_name": "dim_security", "is_queryable": True},
-        {"table_name": "fact_quarterly_financials", "is_queryable": True, "row_count_estimate": 10**10},
+        {
+            "table_name": "fact_quarterly_financials",
+            "is_queryable": True,
+            "row_count_estimate": 10**10,
+        },
     ]
     log = asked("members of apex_mid", "revenue of everyone", "sing me a song")
     with store.transaction("answer") as run:
         answers.answer_requests(run, log, market_of(metadata_registry=registry))
 
-    assert values(store.read(answers.ANSWERS), "query_id", "status", "objections", "result_count") == [
+    outcomes = store.read(answers.ANSWERS)
+    assert values(outcomes, "query_id", "status", "objections", "result_count") == [
         (1, "REJECTED", ["NOT_QUERYABLE"], None),
         (2, "REJECTED", ["TOO_COSTLY"], None),
         (3, "UNSUPPORTED", None, None),
@@ -85,16 +98,24 @@ def test_the_model_gets_most_held_out_labels_right(spark, data_root, size):
 
 
 def test_predictions_ignore_letter_case_and_never_fail(sample, asked):
-    earlier = sample["query_audit_log"].where(F.col("query_timestamp") < midnight(date(2024, 6, 24)))
+    earlier = sample["query_audit_log"].where(
+        F.col("query_timestamp") < midnight(date(2024, 6, 24))
+    )
     model = intent_model.IntentModel.train(request_texts(earlier))
     texts = request_texts(asked("put AAA next to BBB", "PUT aaa NEXT TO bbb", "", "zzyzx 📈"))
 
-    lower, upper, *unseen = (row[1:] for row in values(model.predict(texts), "query_id", "predicted_intent", "confidence"))
+    lower, upper, *unseen = (
+        row[1:]
+        for row in values(model.predict(texts), "query_id", "predicted_intent", "confidence")
+    )
     assert lower == upper and lower[0] == "COMPARE"
-    assert all(intent in intent_model.INTENTS and 0 <= confidence <= 1 for intent, confidence in unseen)
+    assert all(
+        intent in intent_model.INTENTS and 0 <= confidence <= 1 for intent, confidence in unseen
+    )
 
 
 @pytest.mark.parametrize("label, expected", [("TREND", "TREND"), ("trend", "COMPARE")])
 def test_training_copes_with_one_intent_or_none(asked, label, expected):
     model = intent_model.IntentModel.train(request_texts(asked("plot it", intent_label=label)))
-    assert values(model.predict(request_texts(asked("a versus b"))), "predicted_intent") == [expected]
+    predictions = model.predict(request_texts(asked("a versus b")))
+    assert values(predictions, "predicted_intent") == [expected]

@@ -41,4 +41,5 @@ def test_estimated_latencies_are_real_values_near_their_rank(sample):
         assert (count, longest) == (len(found), found[-1])
         for share, estimate in ((0.5, median), (0.95, tail)):
             first, last = bisect_left(found, estimate) + 1, bisect_right(found, estimate)
-            assert first <= last and first - 1 - count / 100 <= share * count <= last + 1 + count / 100
+            assert first <= last
+            assert first - 1 - count / 100 <= share * count <= last + 1 + count / 100

@@ -29,7 +29,9 @@ def skewed(spark):
 
 
 def test_latest_delivery_keeps_the_winners_nulls(spark):
-    rows = spark.createDataFrame([("a", 1, 5), ("a", 2, None)], "key string, row_id long, value int")
+    rows = spark.createDataFrame(
+        [("a", 1, 5), ("a", 2, None)], "key string, row_id long, value int"
+    )
     assert values(latest_delivery(rows, ["key"]), "row_id", "value") == [(2, None)]
 
 
@@ -73,7 +75,9 @@ def test_only_groups_over_the_limit_are_hot(skewed, tiny_tasks):
 
 def test_sliced_neighbours_and_positions_equal_plain_windows(skewed, tiny_tasks):
     def annotate(rows, groups):
-        return groups.annotate(rows, previous=F.col("value"), following=F.col("value"), position=True)
+        return groups.annotate(
+            rows, previous=F.col("value"), following=F.col("value"), position=True
+        )
 
     expected = annotate(skewed, Groups(["key"], ["row_id"]))
     assert_same_rows(in_ordered_groups(skewed, ["key"], ["row_id"], annotate), expected)
@@ -109,7 +113,8 @@ def test_exact_quantiles_equal_numpy_even_with_a_coarse_sketch(spark, accuracy):
     frame = spark.createDataFrame([*rows, ("single", None), ("none", None)], "key string, x double")
     wanted = {"least": 0.0, "median": 0.5, "near": 0.51, "tail": 0.95}
     expected = [
-        (key, *map(float, np.quantile(members, list(wanted.values())))) for key, members in groups.items()
+        (key, *map(float, np.quantile(members, list(wanted.values()))))
+        for key, members in groups.items()
     ]
     assert_same_rows(exact_quantiles(frame, ["key"], F.col("x"), wanted, accuracy), expected)
 
@@ -121,7 +126,9 @@ def test_search_follows_cycles_and_finds_the_fewest_hops(spark):
 
     def found(nearest_only: bool) -> list[str]:
         reached = shortest_hops(edges, starts, nearest_only=nearest_only)
-        return [f"{start}{node}{hops}" for start, node, hops in values(reached, "start", "node", "hops")]
+        return [
+            f"{start}{node}{hops}" for start, node, hops in values(reached, "start", "node", "hops")
+        ]
 
     assert found(True) == ["aa0", "ab1", "ac1", "ad2", "qq0", "zz0"]
     assert found(False) == ["aa0", "ab1", "ac1", "ad2", "qq0", "za3", "zb4", "zc1", "zd2", "zz0"]

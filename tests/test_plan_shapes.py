@@ -31,7 +31,9 @@ def whole_plans(configure):
 @pytest.mark.parametrize("name", READ_ONLY)
 def test_every_join_has_a_key_even_when_nothing_is_small(spark, sample, configure, name):
     configure(NOTHING_IS_SMALL)
-    assert not re.search("Cartesian|NestedLoop|Python", plan_of(READ_ONLY[name](spark, sample.data_dir)))
+    assert not re.search(
+        "Cartesian|NestedLoop|Python", plan_of(READ_ONLY[name](spark, sample.data_dir))
+    )
 
 
 def test_deliveries_collapse_before_their_first_shuffle(sample):
@@ -51,9 +53,12 @@ def test_a_series_reads_only_its_security_range_and_metric(sample):
     days = (date(2024, 1, 1), date(2024, 1, 31))
     prices = plan_of(analyst_functions.price_series(sample, "ZORVANTEX", *days))
     scan = next(line for line in prices.splitlines() if "daily_prices" in line)
-    assert "EqualTo(security_id,ZORVANTEX)" in scan and "GreaterThanOrEqual(price_date,2024-01-01)" in scan
+    assert "EqualTo(security_id,ZORVANTEX)" in scan
+    assert "GreaterThanOrEqual(price_date,2024-01-01)" in scan
 
-    metric = plan_of(analyst_functions.financial_metric_series(sample, None, "ebitda", *days, days[1]))
+    metric = plan_of(
+        analyst_functions.financial_metric_series(sample, None, "ebitda", *days, days[1])
+    )
     assert "ebitda:decimal" in metric and "revenue" not in metric
 
 

@@ -11,7 +11,16 @@ from equitide.plans import end_to_end, metered_load, views
 from equitide.research import screens
 from equitide.sources.store import JOB_LOG
 from equitide.warehouse.facts import PRICE_FACT
-from tests.building import PRICE_HEADER, STATEMENT_HEADER, action, listing, price, statement, upload, values
+from tests.building import (
+    PRICE_HEADER,
+    STATEMENT_HEADER,
+    action,
+    listing,
+    price,
+    statement,
+    upload,
+    values,
+)
 
 TODAY = date(2024, 7, 31)
 
@@ -30,9 +39,16 @@ def market(market_of):
         corporate_actions=[action("A", "SPLIT", "2024-07-01", 0.5)],
         quarterly_financials=[statement("A", "2024-03-31", "2024-05-01", 100, net_income=10)],
         landing_files=[
-            upload("prices/1.csv", PRICE_HEADER, "A,2024-06-28,1,200,1,110,5", "A,2024-07-01,1,99,1,66,5"),
+            upload(
+                "prices/1.csv",
+                PRICE_HEADER,
+                "A,2024-06-28,1,200,1,110,5",
+                "A,2024-07-01,1,99,1,66,5",
+            ),
             upload("prices/2.csv", PRICE_HEADER, "A,2024-07-02,1,2,1,66,5"),
-            upload("financials/1.csv", STATEMENT_HEADER, "A,2024-03-31,2024-05-01,200,1,50,1,1,400"),
+            upload(
+                "financials/1.csv", STATEMENT_HEADER, "A,2024-03-31,2024-05-01,200,1,50,1,1,400"
+            ),
         ],
     )
 
@@ -41,12 +57,16 @@ def fail(*_):
     raise InterruptedError("lost the cluster")
 
 
-def test_a_failed_stage_is_retried_alone_and_a_second_run_changes_nothing(store, market, monkeypatch):
+def test_a_failed_stage_is_retried_alone_and_a_second_run_changes_nothing(
+    store, market, monkeypatch
+):
     def publish(*only: str) -> None:
         end_to_end.publish_prices(store, market, market["landing_files"], TODAY, only)
 
     def published() -> list:
-        return values(store.read(views.ROLLING_RETURNS), "price_date", "close_price", "return_1d_pct")
+        return values(
+            store.read(views.ROLLING_RETURNS), "price_date", "close_price", "return_1d_pct"
+        )
 
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         patch.setattr(end_to_end, "refresh_adjustments", fail)
@@ -103,7 +123,8 @@ def test_each_stage_is_metered_and_a_failing_one_is_logged_with_its_error(store,
 
     metrics = store.read(metered_load.STAGE_METRICS)
     first = metrics.where(F.col("job_run_id") == run_id)
-    assert values(first, "stage_number", "stage_name", "input_records", "output_records", "dropped_records") == [
+    counts = ["input_records", "output_records", "dropped_records"]
+    assert values(first, "stage_number", "stage_name", *counts) == [
         (1, "EXTRACT", 5, 5, 0),
         (2, "VALIDATE", 5, 4, 1),
         (3, "TRANSFORM", 4, 3, 1),

@@ -64,7 +64,9 @@ def test_every_kind_of_rule_counts_what_it_should(market):
 def test_rules_that_cannot_be_planned_or_run_do_not_stop_the_others(market):
     suite = [
         rules.BalanceSheetBalance(),
-        rules.Forbidden(F.assert_true(F.col("volume") > 0, "no volume").isNotNull(), name="Crashes"),
+        rules.Forbidden(
+            F.assert_true(F.col("volume") > 0, "no volume").isNotNull(), name="Crashes"
+        ),
         rules.NullCheck(["security_id"]),
     ]
     results = engine.evaluate(market["daily_prices"], suite).results
@@ -88,7 +90,9 @@ def test_failures_are_quarantined_logged_and_alerted_but_warnings_only_logged(st
 
     quarantined = store.read(quarantine_table("prices"))
     assert values(quarantined, "row_id", "run_id") == [(5, run.run_id), (6, run.run_id)]
-    assert all("/quarantine/prices/" in p and "rule=DuplicateCheck" in p for p in quarantined.inputFiles())
+    assert all(
+        "/quarantine/prices/" in p and "rule=DuplicateCheck" in p for p in quarantined.inputFiles()
+    )
     assert store.read(engine.RULE_LOG).count() == 4
     summaries = values(store.read(engine.SUMMARY_LOG), "subject", "failed", "warnings", "pass_rate")
     assert summaries == [("a.csv", 1, 1, 0), ("clean.csv", 0, 0, 100)]
@@ -96,7 +100,9 @@ def test_failures_are_quarantined_logged_and_alerted_but_warnings_only_logged(st
 
 
 def test_the_price_suite_is_right_when_hot_securities_are_sliced(spark, tmp_path, tiny_tasks):
-    assert_matches_sql(queries.dq_engine_run, spark, write_tables(tmp_path, OddData(seed=3).tables()))
+    assert_matches_sql(
+        queries.dq_engine_run, spark, write_tables(tmp_path, OddData(seed=3).tables())
+    )
 
 
 def test_estimated_coverage_is_close_and_ignores_repeats(sample):

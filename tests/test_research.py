@@ -42,7 +42,9 @@ def test_factors_follow_from_an_actions_terms(market_of):
             action("A", "SPLIT", day, 0.5, split_ratio_from=1, split_ratio_to=2),
             action("A", "BONUS", day, 0.52, bonus_ratio_from=1, bonus_ratio_to=1),
             action("A", "DIVIDEND", day, 0.91, dividend_amount=10),
-            action("A", "RIGHTS", day, None, rights_ratio_from=4, rights_ratio_to=1, rights_price=50),
+            action(
+                "A", "RIGHTS", day, None, rights_ratio_from=4, rights_ratio_to=1, rights_price=50
+            ),
         ],
     )
     audit = corporate_actions.factor_audit(market.actions, market.prices)
@@ -66,7 +68,13 @@ def test_a_restatement_shows_from_its_publication_and_displaces_no_newer_quarter
         ],
     )
     paired = point_in_time.with_latest_statement(market.prices, market.filings, ["revenue"])
-    assert [revenue for _, revenue in values(paired, "price_date", "revenue")] == [None, 1000, 950, None, None]
+    assert [revenue for _, revenue in values(paired, "price_date", "revenue")] == [
+        None,
+        1000,
+        950,
+        None,
+        None,
+    ]
 
 
 def test_later_filings_change_no_earlier_valuation(sample):
@@ -81,7 +89,9 @@ def test_later_filings_change_no_earlier_valuation(sample):
 def test_a_criterion_left_out_filters_nothing_and_thresholds_are_met_exactly(market_of):
     market = market_of(
         security_master=[listing("A", sector="Energy"), listing("B"), listing("SILENT")],
-        daily_prices=[price(s, AS_OF - timedelta(back), 200 - back) for s in "AB" for back in range(127)],
+        daily_prices=[
+            price(s, AS_OF - timedelta(back), 200 - back) for s in "AB" for back in range(127)
+        ],
         quarterly_financials=[
             statement("A", "2024-03-31", "2024-05-01", 1, net_income=0.57, total_equity=3.80),
             statement("B", "2023-12-31", "2024-02-01", 1, net_income=1, total_equity=10),
@@ -97,9 +107,14 @@ def test_a_criterion_left_out_filters_nothing_and_thresholds_are_met_exactly(mar
 
 
 def test_one_date_of_one_index_agrees_with_the_list_for_many(sample):
-    many = indices.constituents_on(sample["index_constituents"], sample.snapshots, [NEW_YEAR, AS_OF])
+    many = indices.constituents_on(
+        sample["index_constituents"], sample.snapshots, [NEW_YEAR, AS_OF]
+    )
     expected = many.where((F.col("as_of_date") == NEW_YEAR) & (F.col("index_name") == "APEX_MID"))
-    assert_same_rows(functions.index_constituents_as_of(sample, "APEX_MID", NEW_YEAR), expected.drop("as_of_date"))
+    assert_same_rows(
+        functions.index_constituents_as_of(sample, "APEX_MID", NEW_YEAR),
+        expected.drop("as_of_date"),
+    )
 
 
 def call_from_sql(spark, name: str, arguments: list) -> list:
@@ -118,7 +133,10 @@ def registered(sample):
     [
         (functions.index_constituents_as_of, ["APEX_BROAD", NEW_YEAR]),
         (functions.financials_as_of, [NEW_YEAR]),
-        (functions.financial_metric_series, ["ZORVANTEX", "ebit", date(2020, 1, 1), AS_OF, NEW_YEAR]),
+        (
+            functions.financial_metric_series,
+            ["ZORVANTEX", "ebit", date(2020, 1, 1), AS_OF, NEW_YEAR],
+        ),
         (functions.revenue_cagr, ["ZORVANTEX", 5, NEW_YEAR]),
         (functions.price_series, ["ZORVANTEX", NEW_YEAR, AS_OF, "UNADJUSTED"]),
         (functions.stock_screen, [AS_OF, 1000]),
@@ -152,5 +170,7 @@ def test_estimated_return_quantiles_are_within_one_percent_of_their_rank(spark,
         found = ordered[sector, year]
         assert count == len(found)
         for share, estimate in zip((0.05, 0.5, 0.95), quantiles):
-            lowest, highest = math.floor((share - 0.01) * count) - 1, math.ceil((share + 0.01) * count)
+            lowest, highest = math.floor((share - 0.01) * count) - 1, math.ceil(
+                (share + 0.01) * count
+            )
             assert found[max(lowest, 0)] <= estimate <= found[min(highest, count - 1)]

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import csv
 import io
+import json
 import random
 
 import pytest
@@ -66,7 +67,10 @@ def test_a_very_long_field_comes_through_whole(market_of):
     "data_type, readings",
     [
         ("date", {"2024-02-29": "2024-02-29", "2023-02-29": None, "2024-2-9": None, "2024": None}),
-        ("decimal(4,2)", {"1.005": 1.01, "-1.005": -1.01, "99.995": None, "1e1": None, "1\n": None}),
+        (
+            "decimal(4,2)",
+            {"1.005": 1.01, "-1.005": -1.01, "99.995": None, "1e1": None, "1\n": None},
+        ),
         ("bigint", {"-007": -7, "1.0": None, " 1": None, "9" * 19: None, "١": None}),
         ("boolean", {"TRUE": True, "false": False, "t": None, "1": None}),
     ],
@@ -78,17 +82,26 @@ def test_fields_are_read_strictly(spark, data_type, readings):
 
 
 def test_only_one_whole_payload_with_a_list_is_readable(market_of):
-    whole = '{"data": [{"symbol": "A", "open": 1.00005, "dayLow": "2", "totalTradedVolume": 9.9}, 3]}'
+    quote = {"symbol": "A", "open": 1.00005, "dayLow": "2", "totalTradedVolume": 9.9}
+    whole = json.dumps({"data": [quote, 3]})
     bodies = {"whole": whole, "cut": whole[:-2], "twice": whole + whole, "bare": '{"data": null}'}
     files = market_of(landing_files=[upload(*item) for item in bodies.items()])["landing_files"]
 
-    quotes = values(feeds.QUOTES.records(files), "position", "security_id", "open_price", "low_price", "volume")
+    quotes = values(
+        feeds.QUOTES.records(files), "position", "security_id", "open_price", "low_price", "volume"
+    )
     assert quotes == [(0, "A", 1.0001, None, 9), (1, None, None, None, None)]
     unreadable = dict(values(feeds.QUOTES.unreadable(files), "file_path", "reason"))
-    assert unreadable == {"raw/cut": "BROKEN_JSON", "raw/twice": "BROKEN_JSON", "raw/bare": "NO_LIST"}
+    assert unreadable == {
+        "raw/cut": "BROKEN_JSON",
+        "raw/twice": "BROKEN_JSON",
+        "raw/bare": "NO_LIST",
+    }
 
 
-def test_a_folder_of_files_reads_like_the_table_it_was_written_from(spark, sample, market_of, tmp_path):
+def test_a_folder_of_files_reads_like_the_table_it_was_written_from(
+    spark, sample, market_of, tmp_path
+):
     oddly_named = market_of(landing_files=[upload("prices/a b/ü%20.csv", "x")])["landing_files"]
     notices = sample["landing_files"].where("body != ''").distinct().unionByName(oddly_named)
     write_files(notices, str(tmp_path / "landing zone"))

@@ -30,7 +30,9 @@ def rows(spark):
 @pytest.fixture
 def filled(store, rows):
     with store.transaction("fill") as run:
-        run.replace(MONTHLY, rows(("2024-01-05", 1), ("2024-02-05", 2), ("2024-02-20", 3), (None, 4)))
+        run.replace(
+            MONTHLY, rows(("2024-01-05", 1), ("2024-02-05", 2), ("2024-02-20", 3), (None, 4))
+        )
     return store
 
 

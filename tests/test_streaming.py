@@ -15,7 +15,15 @@ from equitide.sources.uploads import stream_uploads
 from equitide.streaming import alarms, files, market
 from equitide.streaming.runner import stream_table
 from equitide.warehouse.vault import STATEMENT_VAULT
-from tests.building import PRICE_HEADER, STATEMENT_HEADER, price, statement, upload, values, write_table
+from tests.building import (
+    PRICE_HEADER,
+    STATEMENT_HEADER,
+    price,
+    statement,
+    upload,
+    values,
+    write_table,
+)
 
 
 @pytest.fixture
@@ -35,14 +43,16 @@ def test_the_gate_handles_a_file_once_however_often_its_notice_comes(store, deli
     bad = upload("prices/bad.csv", "made up: not a price file")
     filing = upload("financials/f.csv", STATEMENT_HEADER, "A,2023-12-31,2024-01-20,1,1,1,2,1,1")
     for notices in ([good, bad], [bad, good, filing]):
-        files.gate_stream(deliver("landing_files", *notices), store, date(2024, 6, 1)).awaitTermination()
+        arrivals = deliver("landing_files", *notices)
+        files.gate_stream(arrivals, store, date(2024, 6, 1)).awaitTermination()
 
     assert values(files.destinations(store.snapshot()), "feed", "destination") == [
         ("financials", "STAGING"),
         ("prices", "QUARANTINE"),
         ("prices", "STAGING"),
     ]
-    assert [store.read(table).count() for table in (STAGED_PRICES, STAGED_FINANCIALS, DEAD_LETTERS)] == [1, 1, 1]
+    for table in (STAGED_PRICES, STAGED_FINANCIALS, DEAD_LETTERS):
+        assert store.read(table).count() == 1
 
 
 def test_each_run_finds_only_new_files_even_if_they_look_old(spark, store, tmp_path):
@@ -92,12 +102,19 @@ def test_a_late_or_corrected_day_changes_the_returns_after_it(store, deliver):
 
 def test_late_points_raise_and_clear_an_alarm_across_a_month_end(store, deliver):
     def cpu(time: str, value: float) -> dict:
-        return {"metric_name": "cpu_utilization", "resource_name": "main", "observed_at": time, "metric_value": value}
+        return {
+            "metric_name": "cpu_utilization",
+            "resource_name": "main",
+            "observed_at": time,
+            "metric_value": value,
+        }
 
     def alarming_after(*points: dict) -> list[str]:
         stream = alarms.resource_points(deliver("platform_metrics", *points))
         alarms.RESOURCE_ALARMS.stream(stream, store).awaitTermination()
-        return values(alarms.RESOURCE_ALARMS.states(store.snapshot()).where("in_alarm"), "window_start")
+        return values(
+            alarms.RESOURCE_ALARMS.states(store.snapshot()).where("in_alarm"), "window_start"
+        )
 
     gap = cpu("2024-05-31 23:59:59", 90)
     assert alarming_after(cpu("2024-05-31 23:50", 90), cpu("2024-06-01 00:00", 90)) == []

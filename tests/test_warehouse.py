@@ -26,14 +26,17 @@ def corrections(market_of):
     return market_of(quarterly_financials=deliveries)["quarterly_financials"]
 
 
-@pytest.mark.parametrize("batches", [[[1, 2, 3, 4, 5]], [[1, 3, 4], [2, 5]], [[4, 5], [3, 4], [1, 2]]])
+@pytest.mark.parametrize(
+    "batches", [[[1, 2, 3, 4, 5]], [[1, 3, 4], [2, 5]], [[4, 5], [3, 4], [1, 2]]]
+)
 def test_the_vault_does_not_depend_on_how_deliveries_are_batched(store, corrections, batches):
     for row_ids in batches:
         with store.transaction("merge") as run:
             STATEMENT_VAULT.merge(run, corrections.where(F.col("row_id").isin(row_ids)))
 
     tables = store.snapshot()
-    assert values(STATEMENT_VAULT.versions(tables), "version_number", "revenue", "valid_from", "valid_to") == [
+    versions = STATEMENT_VAULT.versions(tables)
+    assert values(versions, "version_number", "revenue", "valid_from", "valid_to") == [
         (1, 100, "2024-02-01", "2024-02-02"),
         (2, 90, "2024-02-02", "2024-02-03"),
         (3, 100, "2024-02-03", "2024-02-05"),
@@ -96,7 +99,9 @@ def test_changes_keep_existing_keys_and_can_be_applied_twice(store, market_of):
 
 def test_the_calendar_knows_fiscal_years_and_holidays(market_of):
     days = date_dimension(market_of()["daily_prices"])
-    chosen = days.where(F.col("date_key").cast("string").isin("2024-01-25", "2024-03-31", "2024-04-01"))
+    chosen = days.where(
+        F.col("date_key").cast("string").isin("2024-01-25", "2024-03-31", "2024-04-01")
+    )
     assert days.count() == 11_323
     assert values(chosen, "date_key", "fiscal_year", "fiscal_quarter", "next_trading_day") == [
         ("2024-01-25", 2023, 4, "2024-01-29"),
@@ -105,9 +110,13 @@ def test_the_calendar_knows_fiscal_years_and_holidays(market_of):
     ]
 
 
-def test_a_range_load_measures_its_first_change_against_the_price_before_the_range(store, market_of):
+def test_a_range_load_measures_its_first_change_against_the_price_before_the_range(
+    store, market_of
+):
     bars = [price("A", "2023-11-30", 7), price("A", "2023-11-30", 8), price("A", "2024-02-01", 10)]
-    market = market_of(daily_prices=[*bars, price("X", "2024-02-01", 1)], security_master=[listing("A")])
+    market = market_of(
+        daily_prices=[*bars, price("X", "2024-02-01", 1)], security_master=[listing("A")]
+    )
     with store.transaction("build") as run:
         dimensions.build_security_dimension(run, market["security_master"])
     for _ in range(2):
@@ -115,7 +124,9 @@ def test_a_range_load_measures_its_first_change_against_the_price_before_the_ran
             inputs = (market["daily_prices"], market["corporate_actions"])
             assert facts.load_price_fact(run, *inputs, date(2024, 2, 1), date(2024, 2, 1)) == 1
 
-    stored = values(store.read(facts.PRICE_FACT), "security_key", "price_change", "price_change_pct")
+    stored = values(
+        store.read(facts.PRICE_FACT), "security_key", "price_change", "price_change_pct"
+    )
     assert stored == [(1, 2, 0.25)]
 
 
@@ -144,7 +155,9 @@ def test_readjusting_equals_a_full_recomputation(store, market_of):
 
 
 def test_inserting_a_batch_again_inserts_nothing(store, market_of):
-    batch = market_of(daily_prices=[price("A", "2024-01-05", 1), price("A", "2024-01-05", 2)])["daily_prices"]
+    batch = market_of(daily_prices=[price("A", "2024-01-05", 1), price("A", "2024-01-05", 2)])[
+        "daily_prices"
+    ]
     for expected_count in (1, 0):
         with store.transaction("insert") as run:
             assert reloads.insert_new(run, batch) == expected_count
@@ -164,7 +177,8 @@ def test_a_month_of_the_clustered_table_is_sorted_and_read_alone(store, sample):
     with store.transaction("cluster") as run:
         run.replace(upkeep.CLUSTERED_PRICES, sample["daily_prices"])
 
-    files = run.read_between(upkeep.CLUSTERED_PRICES, date(2023, 3, 1), date(2023, 3, 31)).inputFiles()
+    march = run.read_between(upkeep.CLUSTERED_PRICES, date(2023, 3, 1), date(2023, 3, 31))
+    files = march.inputFiles()
     assert files and all("month=2023-03-01" in path for path in files)
     for path in files:
         rows = pq.ParquetFile(path.removeprefix("file://")).read().to_pylist()
@@ -174,16 +188,22 @@ def test_a_month_of_the_clustered_table_is_sorted_and_read_alone(store, sample):
 
 def test_pruning_again_removes_nothing_and_archives_nothing_twice(store, market_of):
     policy = upkeep.Retention("presentation", "daily_prices", "price_date", "5 YEARS")
-    bars = market_of(daily_prices=[price("A", day, 1) for day in ("2019-06-29", "2019-06-30", None)])["daily_prices"]
-    for source, expired in ((lambda: bars, 1), (lambda: store.read(policy.table), 0), (lambda: bars, 0)):
+    days = ("2019-06-29", "2019-06-30", None)
+    bars = market_of(daily_prices=[price("A", day, 1) for day in days])["daily_prices"]
+    for reads_own_output, expired in ((False, 1), (True, 0), (False, 0)):
+        rows = store.read(policy.table) if reads_own_output else bars
         with store.transaction("prune") as run:
-            report = upkeep.prune(run, source(), policy, date(2024, 6, 30))
-        assert values(report, "rows_kept", "rows_expired", "oldest_kept") == [(2, expired, "2019-06-30")]
+            report = upkeep.prune(run, rows, policy, date(2024, 6, 30))
+        assert values(report, "rows_kept", "rows_expired", "oldest_kept") == [
+            (2, expired, "2019-06-30")
+        ]
     assert values(store.read(policy.archive), "price_date") == ["2019-06-29"]
 
 
 def test_table_sizes_are_those_on_disk(spark, sample, data_root):
-    sizes = values(queries.table_sizes(spark, sample.data_dir), "table_name", "row_count", "total_bytes")
+    sizes = values(
+        queries.table_sizes(spark, sample.data_dir), "table_name", "row_count", "total_bytes"
+    )
     for name, row_count, total_bytes in sizes:
         path = data_root / "sf0.01" / f"{name}.parquet"
         assert (row_count, total_bytes) == (pq.read_metadata(path).num_rows, path.stat().st_size)

@@ -3,15 +3,17 @@
 from __future__ import annotations
 
 import argparse
+import logging
 from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
 
 from equitide.catalog import ready_made_queries
+from equitide.governance import catalog_functions
 from equitide.jobs import JOBS, Call, MissingArgument
 from equitide.market import Market
-from equitide.research.analyst_functions import register_all
+from equitide.research import analyst_functions
 from equitide.session import build_session
 from equitide.sources.store import Store
 from equitide.sources.tables import SCHEMAS
@@ -23,6 +25,8 @@ STORE_HELP = "folder of the warehouse's own tables"
 def main(argv: Sequence[str] | None = None) -> None:
     parser = _parser()
     arguments = parser.parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logging.getLogger("equitide").setLevel(logging.INFO)
     try:
         arguments.command(arguments)
     except MissingArgument as error:
@@ -90,7 +94,8 @@ def _run_sql(arguments: argparse.Namespace) -> None:
         market = Market(spark, arguments.data)
         for name in SCHEMAS:
             market[name].createOrReplaceTempView(name)
-        register_all(market)
+        analyst_functions.register_all(market)
+        catalog_functions.register_all(market)
     if arguments.store:
         Store(spark, arguments.store).snapshot().register_views()
     _deliver(spark.sql(arguments.statement), arguments.output)

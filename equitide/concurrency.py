@@ -17,7 +17,7 @@ T = TypeVar("T")
 def together(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
     """Run the actions and return their results. A failure is raised once all have ended.
 
-    They may share a transaction as long as no two write the same table.
+    They may share a transaction, and may append to the same table.
     """
     with ThreadPoolExecutor(max(len(actions), 1)) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]

@@ -41,6 +41,11 @@ def denoised(value: Column) -> Column:
     return F.when(F.abs(value) <= NOISE, 0.0).otherwise(value)
 
 
+def varies(name: str) -> Column:
+    """An aggregate: whether values differ. The variance of equal values is not always exactly 0."""
+    return F.min(name) < F.max(name)
+
+
 def differs_by_over(value: Column, base: Column, limit_pct: float) -> Column:
     """Whether ``value`` is off ``base``, either way, by over ``limit_pct`` percent of its size.
 

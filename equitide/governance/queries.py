@@ -5,12 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from equitide.governance import lineage, masking, registry, result_cache, sql_checks
-from equitide.sources.store import Store, Table
+from equitide.sources.store import Store
 from equitide.sources.tables import Tables
 
-CACHE_HITS = Table("control.query_cache_hits")
-CACHE_HIT_RATE = Table("control.query_cache_hit_rate")
-
 
 def query_temporal_lint(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every logged query checked for look-ahead bias."""
@@ -36,11 +33,10 @@ def query_table_access(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def query_cache_hits(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The logged queries that a 24-hour result cache would have answered. The rate is stored."""
+    """The logged queries that a 24-hour result cache would have answered. The rate is logged."""
     with Store.temporary(spark).transaction("query_cache_hits") as run:
-        run.replace(CACHE_HITS, result_cache.cache_hits(Tables(spark, data_dir)["query_audit_log"]))
-        run.replace(CACHE_HIT_RATE, result_cache.hit_rate(run.read(CACHE_HITS)))
-    return run.read(CACHE_HITS)
+        result_cache.replay_cache(run, Tables(spark, data_dir)["query_audit_log"])
+    return run.read(result_cache.CACHE_HITS)
 
 
 def masked_audit_extract(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,6 +16,16 @@ from equitide.functions.hashing import digest
 from equitide.functions.numeric import percent
 from equitide.operators.ordered import SlicedGroups, hot_groups
 from equitide.scratch import checkpoint, checkpoint_counted
+from equitide.sources.store import Table, Transaction
+
+CACHE_HITS = Table("control.query_cache_hits")
+HIT_RATES = Table("control.query_cache_hit_rates")
+
+
+def replay_cache(run: Transaction, log: DataFrame) -> None:
+    """Store which queries would have been hits, and report the overall hit rate."""
+    run.replace(CACHE_HITS, cache_hits(log))
+    run.report(HIT_RATES, hit_rate(run.read(CACHE_HITS)))
 
 
 def cache_hits(log: DataFrame, lifetime: timedelta = timedelta(hours=24)) -> DataFrame:

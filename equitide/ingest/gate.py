@@ -21,7 +21,7 @@ from equitide.quality.outputs import raise_alerts
 from equitide.sources.csv_feeds import CsvFeed
 from equitide.sources.store import Snapshot, Table, Transaction
 from equitide.sources.tables import FILING_KEY, PRICE_KEY
-from equitide.sources.uploads import feed_files, write_files
+from equitide.sources.uploads import can_write_files, feed_files, write_files
 
 DEAD_LETTERS = Table("quarantine.dead_letters")
 QUARANTINED_FILES = "quarantine/files"
@@ -78,26 +78,31 @@ class Gate:
         return uploads.join(tables.read(self.verdict_table, {"true"}), "file_path", "left_semi")
 
     def _quarantine(self, run: Transaction, files: DataFrame, invalid: DataFrame) -> None:
+        """Write a dead letter, a copy and an alert for each invalid file.
+
+        A dead letter holds the whole file too, so nothing is lost where no copy can be written.
+        """
         folder = f"{run.store.root.location}/{QUARANTINED_FILES}/{self.feed.name}/"
+        is_copied = can_write_files(run.store.root)
         # Uploaders choose their paths, so a copy gets a name that is safe and still unique.
         base_name = F.right(F.substring_index("file_path", "/", -1), F.lit(100))
         name = F.concat_ws("_", F.md5("file_path"), F.regexp_replace(base_name, r"[^\w.-]", "_"))
-        letters = invalid.select(
+        letters = files.join(invalid, "file_path").select(
             F.lit(self.feed.name).alias("feed"),
-            "file_path",
+            *files.columns,
             "record_count",
             "errors",
-            F.concat(F.lit(folder), name).alias("quarantine_path"),
+            F.when(F.lit(is_copied), F.concat(F.lit(folder), name)).alias("quarantine_path"),
         )
-        copies = files.join(invalid, "file_path", "left_semi").withColumn("file_path", name)
         message = F.concat(F.lit("Upload rejected: "), F.array_join("errors", ", "))
         subject, level = F.col("file_path"), F.lit("HIGH")
-        together(
-            run.spark,
-            lambda: write_files(copies, folder),
+        writes = [
             lambda: run.append(DEAD_LETTERS, run.stamped(letters)),
             lambda: raise_alerts(run, invalid, self.feed.name, subject, level, message),
-        )
+        ]
+        if is_copied:
+            writes.append(lambda: write_files(letters.withColumn("file_path", name), folder))
+        together(run.spark, *writes)
 
 
 def _price_errors(as_of: date) -> dict[str, Column]:

@@ -2,99 +2,96 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from equitide.dates import UPLOADS_AS_OF
-from equitide.ingest import marks, reshaping, staging
-from equitide.ingest.gate import PRICE_GATE, STATEMENT_GATE
+from equitide.ingest import entry_points, marks, staging
+from equitide.ingest.entry_points import Ingest
 from equitide.scratch import checkpoint
-from equitide.sources.store import Store, Table
+from equitide.sources.store import Store
 from equitide.sources.tables import Tables
 
 # The last date of the price history; uploads continue from there.
 HISTORY_MARK = date(2024, 6, 28)
 
 
-def _loaded(
-    spark: SparkSession, data_dir: str, job_name: str, load: Callable, table: Table, *args: object
-) -> DataFrame:
-    with Store.temporary(spark).job(job_name) as run:
-        load(run, Tables(spark, data_dir)["landing_files"], *args)
-    return run.read(table).drop(*staging.LINEAGE_COLUMNS)
+def _ingested(store: Store, data_dir: str, job_name: str, job: Ingest) -> DataFrame:
+    landing = Tables(store.spark, data_dir).location("landing_files")
+    tables = job.run(store.spark, job_name, landing, store.root.location, UPLOADS_AS_OF)
+    return tables.read(job.table).drop(*staging.LINEAGE_COLUMNS)
 
 
 def validate_price_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The verdict on every uploaded price file; invalid ones are quarantined with an alert."""
-    gate = PRICE_GATE
-    return _loaded(spark, data_dir, "price_gate", gate.check, gate.verdict_table, UPLOADS_AS_OF)
+    store = Store.temporary(spark)
+    return _ingested(store, data_dir, "validate_price_files", entry_points.CHECK_PRICES)
 
 
 def validate_financial_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The verdict on every uploaded statement file; invalid ones are quarantined with an alert."""
-    gate = STATEMENT_GATE
-    return _loaded(spark, data_dir, "statement_gate", gate.check, gate.verdict_table, UPLOADS_AS_OF)
+    store = Store.temporary(spark)
+    return _ingested(store, data_dir, "validate_financial_files", entry_points.CHECK_STATEMENTS)
 
 
 def daily_prices_etl(spark: SparkSession, data_dir: str) -> DataFrame:
     """The uploaded prices staged past the end of the history, and the mark they moved on to."""
-    store, table = Store.temporary(spark), staging.STAGED_PRICES
+    store = Store.temporary(spark)
     with store.transaction("set_mark") as run:
-        marks.set_mark(run, table, HISTORY_MARK)
-    with store.job("daily_prices_etl") as run:
-        staging.load_prices(run, Tables(spark, data_dir)["landing_files"], UPLOADS_AS_OF)
-    staged = run.read(table).drop(*staging.LINEAGE_COLUMNS)
-    return staged.withColumn("high_water_mark", F.lit(marks.read_mark(run, table)))
+        marks.set_mark(run, staging.STAGED_PRICES, HISTORY_MARK)
+    staged = _ingested(store, data_dir, "daily_prices_etl", entry_points.PRICES)
+    mark = marks.read_mark(store.snapshot(), staging.STAGED_PRICES)
+    return staged.withColumn("high_water_mark", F.lit(mark))
 
 
 def quarterly_financials_etl(spark: SparkSession, data_dir: str) -> DataFrame:
     """The uploaded statements staged with a hash for detecting restatements."""
-    load, table = staging.load_financials, staging.STAGED_FINANCIALS
-    return _loaded(spark, data_dir, "quarterly_financials_etl", load, table)
+    store = Store.temporary(spark)
+    return _ingested(store, data_dir, "quarterly_financials_etl", entry_points.STATEMENTS)
+
+
+def financials_long_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Statement files with one metric per row turned into one wide row per filing."""
+    store = Store.temporary(spark)
+    return _ingested(store, data_dir, "financials_long_pivot", entry_points.LONG_STATEMENTS)
 
 
 def daily_flows_etl(spark: SparkSession, data_dir: str) -> DataFrame:
     """The uploaded institutional flows staged with net flows per class of investor."""
-    return _loaded(spark, data_dir, "daily_flows_etl", staging.load_flows, staging.STAGED_FLOWS)
+    store = Store.temporary(spark)
+    return _ingested(store, data_dir, "daily_flows_etl", entry_points.FLOWS)
 
 
 def corporate_actions_etl(spark: SparkSession, data_dir: str) -> DataFrame:
     """The uploaded corporate actions staged with their free-text details."""
-    load, table = staging.load_corporate_actions, staging.STAGED_ACTIONS
-    return _loaded(spark, data_dir, "corporate_actions_etl", load, table)
+    store = Store.temporary(spark)
+    return _ingested(store, data_dir, "corporate_actions_etl", entry_points.CORPORATE_ACTIONS)
 
 
 def index_constituents_etl(spark: SparkSession, data_dir: str) -> DataFrame:
     """The uploaded index membership spells, staged."""
-    load, table = staging.load_index_constituents, staging.STAGED_CONSTITUENTS
-    return _loaded(spark, data_dir, "index_constituents_etl", load, table)
+    store = Store.temporary(spark)
+    return _ingested(store, data_dir, "index_constituents_etl", entry_points.INDEX_CONSTITUENTS)
 
 
 def exchange_quotes_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exchange JSON payloads flattened to one price row per security and day."""
-    load, table = reshaping.load_quotes, reshaping.STAGED_QUOTES
-    return _loaded(spark, data_dir, "exchange_quotes_ingest", load, table)
+    store = Store.temporary(spark)
+    return _ingested(store, data_dir, "exchange_quotes_ingest", entry_points.QUOTES)
 
 
 def category_flows_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Market-wide flow reports as wide rows, with their reported nets reconciled."""
-    load, table = reshaping.load_market_flows, reshaping.STAGED_MARKET_FLOWS
-    return _loaded(spark, data_dir, "category_flows_ingest", load, table)
+    store = Store.temporary(spark)
+    return _ingested(store, data_dir, "category_flows_ingest", entry_points.MARKET_FLOWS)
 
 
 def macro_feed_union(spark: SparkSession, data_dir: str) -> DataFrame:
     """Macro uploads of both formats combined into one staging table without repeated keys."""
-    return _loaded(
-        spark, data_dir, "macro_feed_union", reshaping.load_macro, reshaping.STAGED_MACRO
-    )
-
-
-def financials_long_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Statement files with one metric per row turned into one wide row per filing."""
-    return reshaping.wide_filings(Tables(spark, data_dir)["landing_files"])
+    store = Store.temporary(spark)
+    return _ingested(store, data_dir, "macro_feed_union", entry_points.MACRO)
 
 
 def high_water_mark_replay(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,15 +7,15 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from equitide.governance import masking, registry
-from equitide.ingest import feeds, reshaping, staging
-from equitide.ingest.gate import PRICE_GATE, STATEMENT_GATE
+from equitide.governance import masking, registry, result_cache
+from equitide.ingest import entry_points, feeds
 from equitide.language.answers import answer_requests
+from equitide.language.intent_model import classify_requests
 from equitide.market import Market
 from equitide.plans import end_to_end, metered_load, views
 from equitide.quality import engine, suites
@@ -53,6 +53,10 @@ class Call:
     def inputs(self) -> Market:
         return Market(self.store.spark, self._location("data"))
 
+    def ingest(self, entry_point: entry_points.Ingest) -> None:
+        landing, target = self._location("landing"), self.store.root.location
+        entry_point.run(self.store.spark, self.job_name, landing, target, self.today)
+
     def uploads(self, feed: str) -> DataFrame:
         return read_uploads(self.store.spark, self._location("landing"), raw_prefix(feed))
 
@@ -89,64 +93,70 @@ def logged_job(function: Callable[[Transaction, Call], object]) -> Job:
     return job(run_logged)
 
 
-@logged_job
-def check_price_files(run: Transaction, call: Call) -> None:
+@job
+def check_price_files(call: Call) -> None:
     """Check new price uploads and quarantine the invalid ones."""
-    PRICE_GATE.check(run, call.uploads(feeds.PRICES.name), call.today)
+    call.ingest(entry_points.CHECK_PRICES)
 
 
-@logged_job
-def check_statement_files(run: Transaction, call: Call) -> None:
+@job
+def check_statement_files(call: Call) -> None:
     """Check new statement uploads and quarantine the invalid ones."""
-    STATEMENT_GATE.check(run, call.uploads(feeds.FINANCIALS.name), call.today)
+    call.ingest(entry_points.CHECK_STATEMENTS)
 
 
-@logged_job
-def stage_prices(run: Transaction, call: Call) -> None:
+@job
+def stage_prices(call: Call) -> None:
     """Stage uploaded prices past the high-water mark."""
-    staging.load_prices(run, call.uploads(feeds.PRICES.name), call.today)
+    call.ingest(entry_points.PRICES)
 
 
-@logged_job
-def stage_statements(run: Transaction, call: Call) -> None:
+@job
+def stage_statements(call: Call) -> None:
     """Stage new statement uploads."""
-    staging.load_financials(run, call.uploads(feeds.FINANCIALS.name))
+    call.ingest(entry_points.STATEMENTS)
 
 
-@logged_job
-def stage_flows(run: Transaction, call: Call) -> None:
+@job
+def stage_long_statements(call: Call) -> None:
+    """Stage statements that were uploaded with one metric per row."""
+    call.ingest(entry_points.LONG_STATEMENTS)
+
+
+@job
+def stage_flows(call: Call) -> None:
     """Stage new uploads of institutional flows."""
-    staging.load_flows(run, call.uploads(feeds.FLOWS.name))
+    call.ingest(entry_points.FLOWS)
 
 
-@logged_job
-def stage_corporate_actions(run: Transaction, call: Call) -> None:
+@job
+def stage_corporate_actions(call: Call) -> None:
     """Stage new uploads of corporate actions."""
-    staging.load_corporate_actions(run, call.uploads(feeds.CORPORATE_ACTIONS.name))
+    call.ingest(entry_points.CORPORATE_ACTIONS)
 
 
-@logged_job
-def stage_index_constituents(run: Transaction, call: Call) -> None:
+@job
+def stage_index_constituents(call: Call) -> None:
     """Stage new uploads of index membership."""
-    staging.load_index_constituents(run, call.uploads(feeds.INDEX_CONSTITUENTS.name))
+    call.ingest(entry_points.INDEX_CONSTITUENTS)
 
 
-@logged_job
-def stage_quotes(run: Transaction, call: Call) -> None:
+@job
+def stage_quotes(call: Call) -> None:
     """Stage exchange payloads and export them as price files."""
-    reshaping.load_quotes(run, call.uploads(feeds.QUOTES.name))
+    call.ingest(entry_points.QUOTES)
 
 
-@logged_job
-def stage_market_flows(run: Transaction, call: Call) -> None:
+@job
+def stage_market_flows(call: Call) -> None:
     """Stage market-wide flow reports."""
-    reshaping.load_market_flows(run, call.uploads(feeds.CATEGORY_FLOWS.name))
+    call.ingest(entry_points.MARKET_FLOWS)
 
 
-@logged_job
-def stage_macro(run: Transaction, call: Call) -> None:
+@job
+def stage_macro(call: Call) -> None:
     """Replace the macro staging table from all macro uploads."""
-    reshaping.load_macro(run, call.uploads(feeds.MACRO_CSV.name))
+    call.ingest(entry_points.MACRO)
 
 
 @logged_job
@@ -243,6 +253,13 @@ def cluster_prices(run: Transaction, call: Call) -> None:
     run.replace(upkeep.CLUSTERED_PRICES, call.inputs["daily_prices"])
 
 
+@logged_job
+def compact_tables(run: Transaction, _: Call) -> None:
+    """Merge the small files that many appends have left in any table."""
+    for table in run.tables():
+        upkeep.compact(run, table)
+
+
 @logged_job
 def apply_retention(run: Transaction, call: Call) -> None:
     """Keep what each zone's retention period allows and archive the rest."""
@@ -262,6 +279,18 @@ def export_masked_log(run: Transaction, call: Call) -> None:
     run.replace(masking.MASKED_LOG, masking.masked_log(call.inputs["query_audit_log"]))
 
 
+@logged_job
+def replay_result_cache(run: Transaction, call: Call) -> None:
+    """Work out which logged queries a result cache would have answered, and the hit rate."""
+    result_cache.replay_cache(run, call.inputs["query_audit_log"])
+
+
+@logged_job
+def classify_logged_requests(run: Transaction, call: Call) -> None:
+    """Classify the requests from the start date on, by default the last week's, and score that."""
+    classify_requests(run, call.inputs["query_audit_log"], call.start or call.today - timedelta(6))
+
+
 @logged_job
 def answer_logged_requests(run: Transaction, call: Call) -> None:
     """Answer and explain all plain-language requests in the query log."""

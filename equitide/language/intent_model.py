@@ -8,6 +8,7 @@ labels. Features are hashed, so the model's size does not grow with the log.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark.ml.classification import NaiveBayes, NaiveBayesModel
 from pyspark.ml.feature import HashingTF
@@ -15,8 +16,13 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from equitide.functions.calendar import midnight
 from equitide.functions.numeric import percent
-from equitide.language.requests import INTENT_WORDS, with_routes
+from equitide.language.requests import INTENT_WORDS, request_texts, with_routes
+from equitide.sources.store import Table, Transaction
+
+PREDICTIONS = Table("presentation.request_intents")
+ACCURACY = Table("control.intent_model_accuracy")
 
 INTENTS = tuple(INTENT_WORDS)
 FEATURE_COUNT = 1 << 15
@@ -77,3 +83,13 @@ def accuracy(predictions: DataFrame) -> DataFrame:
         correct.alias("correct"),
         percent(correct, F.count("*")).alias("accuracy_pct"),
     )
+
+
+def classify_requests(run: Transaction, log: DataFrame, held_out_from: date) -> None:
+    """Train on the requests before a day, classify those from then on, and report the accuracy."""
+    requests = request_texts(log)
+    is_earlier = F.col("query_timestamp") < midnight(held_out_from)
+    model = IntentModel.train(requests.where(is_earlier))
+    held_out = requests.where(~is_earlier).select("query_id", "text", "intent_label")
+    run.replace(PREDICTIONS, model.predict(held_out).drop("text"))
+    run.report(ACCURACY, accuracy(run.read(PREDICTIONS)))

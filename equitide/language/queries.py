@@ -5,19 +5,15 @@ from __future__ import annotations
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from equitide.functions.calendar import midnight
 from equitide.governance.registry import glossary
 from equitide.language import answers, intent_model, requests
 from equitide.market import Market
-from equitide.scratch import checkpoint
-from equitide.sources.store import Store, Table
+from equitide.sources.store import Store
 from equitide.sources.tables import Tables
 
 # Requests from this day on are held out of training.
 HELD_OUT_FROM = date(2024, 6, 24)
-INTENT_ACCURACY = Table("control.intent_model_accuracy")
 
 
 def nl_request_routing(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,12 +40,8 @@ def nl_request_answers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def nl_intent_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Last week's requests classified by a model of the earlier ones. Its accuracy is stored."""
-    texts = requests.request_texts(Tables(spark, data_dir)["query_audit_log"])
-    is_earlier = F.col("query_timestamp") < midnight(HELD_OUT_FROM)
-    model = intent_model.IntentModel.train(texts.where(is_earlier))
-    held_out = texts.where(~is_earlier).select("query_id", "text", "intent_label")
-    predictions = checkpoint(model.predict(held_out).drop("text"))
+    """Last week's requests classified by a model of the earlier ones. Its accuracy is logged."""
+    log = Tables(spark, data_dir)["query_audit_log"]
     with Store.temporary(spark).transaction("nl_intent_classifier") as run:
-        run.append(INTENT_ACCURACY, run.stamped(intent_model.accuracy(predictions)))
-    return predictions.drop("intent_label")
+        intent_model.classify_requests(run, log, HELD_OUT_FROM)
+    return run.read(intent_model.PREDICTIONS).drop("intent_label")

@@ -9,16 +9,28 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from equitide.concurrency import together
-from equitide.functions.logic import labels_where
+from equitide.functions.logic import any_null, labels_where
 from equitide.functions.numeric import percent
-from equitide.operators.keys import union_all
+from equitide.operators.keys import union_all, without
+from equitide.operators.ordered import in_ordered_groups
 from equitide.quality.outputs import alert_level, must_notify, quarantine, raise_alerts
-from equitide.quality.rules import ERROR, FAIL, PASS, WARNING, GroupRule, RowRule, Rule, TotalRule
+from equitide.quality.rules import (
+    ERROR,
+    FAIL,
+    PASS,
+    WARNING,
+    GroupRule,
+    RowRule,
+    Rule,
+    SeriesRule,
+    TotalRule,
+)
 from equitide.scratch import checkpoint
 from equitide.sources.store import Table, Transaction
 
 RULE_LOG = Table("control.data_quality_rule_details")
 SUMMARY_LOG = Table("control.data_quality_results")
+LOAD_SEQUENCE_COLUMNS = ("row_id", "line_number")
 STATUS_COUNTS = {"passed": PASS, "failed": FAIL, "warnings": WARNING, "errors": ERROR}
 
 
@@ -155,10 +167,39 @@ def _evaluate(
 
 def _findings(rows: DataFrame, rules: Sequence[Rule], scope: Sequence[str]) -> DataFrame:
     by_row = {rule.name: rule.is_broken() for rule in rules if isinstance(rule, RowRule)}
-    found = rows.withColumn("rule_name", F.explode(labels_where(by_row)))
-    by_group = [
-        rule.broken_rows(rows, scope).select(*rows.columns, F.lit(rule.name).alias("rule_name"))
-        for rule in rules
-        if isinstance(rule, GroupRule)
-    ]
-    return union_all([found if by_row else found.limit(0), *by_group])
+    found = [_breaking(rows if by_row else rows.limit(0), by_row)]
+
+    in_series = [rule for rule in rules if isinstance(rule, SeriesRule)]
+    for dated_by in sorted({rule.dated_by for rule in in_series}):
+        found.append(
+            _series_findings(rows, [r for r in in_series if r.dated_by == dated_by], scope)
+        )
+
+    for rule in rules:
+        if isinstance(rule, GroupRule):
+            found.append(rule.broken_rows(rows, scope).withColumn("rule_name", F.lit(rule.name)))
+    return union_all(part.select(*rows.columns, "rule_name") for part in found)
+
+
+def _series_findings(
+    rows: DataFrame, rules: Sequence[SeriesRule], scope: Sequence[str]
+) -> DataFrame:
+    dated_by = rules[0].dated_by
+    sequence = [name for name in LOAD_SEQUENCE_COLUMNS if name in rows.columns]
+    compared = F.struct(*sorted({rule.compared for rule in rules}))
+    paired = in_ordered_groups(
+        rows.where(~any_null(["security_id", dated_by])),
+        [*scope, "security_id"],
+        [dated_by, *sequence],
+        lambda part, series: series.annotate(part, previous=compared),
+    )
+    found = _breaking(paired, {r.name: r.is_broken(F.col("_previous")[r.compared]) for r in rules})
+    for rule in rules:
+        if (excused := rule.excused()) is not None:
+            excused = excused.withColumn("rule_name", F.lit(rule.name))
+            found = without(found, excused, excused.columns)
+    return found
+
+
+def _breaking(rows: DataFrame, conditions: dict[str, Column]) -> DataFrame:
+    return rows.withColumn("rule_name", F.explode(labels_where(conditions)))

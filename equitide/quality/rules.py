@@ -1,6 +1,6 @@
 """Data quality rules. A rule only describes a check; ``engine`` runs many of them together.
 
-There are three kinds, by what a rule needs to see: one row, a group of rows, or totals.
+There are four kinds, by what a rule must see: one row, the row before it, a group, or totals.
 ``scope`` names the columns, such as the source file, within which everything is checked alone.
 """
 
@@ -17,7 +17,6 @@ from equitide.functions.fields import parse_field
 from equitide.functions.logic import any_null, holds
 from equitide.functions.numeric import differs_by_over
 from equitide.operators.keys import matching, without
-from equitide.operators.ordered import in_ordered_groups
 from equitide.quality import conditions
 
 PASS, FAIL, WARNING, ERROR = "PASS", "FAIL", "WARNING", "ERROR"
@@ -43,6 +42,24 @@ class RowRule(Rule):
         """Whether a row breaks the rule; null counts as no."""
 
 
+class SeriesRule(Rule):
+    """Decided by a row and its security's row before, in order of ``dated_by`` and then of loading.
+
+    All such rules with the same date column share one sort.
+    """
+
+    dated_by: str
+    compared: str
+
+    @abstractmethod
+    def is_broken(self, previous: Column) -> Column:
+        """Whether a row breaks the rule, given the ``compared`` column of the row before."""
+
+    def excused(self) -> DataFrame | None:
+        """The keys of rows that may break the rule."""
+        return None
+
+
 class GroupRule(Rule):
     """Decided by comparing a row with others."""
 
@@ -189,42 +206,33 @@ class DuplicateCheck(GroupRule):
         return matching(keyed, keyed.groupBy(*keys).count().where(F.col("count") > 1), keys)
 
 
-def _with_previous(rows: DataFrame, scope: Sequence[str], dated_by: str, column: str) -> DataFrame:
-    """Add ``_previous``: ``column`` of the security's row before, by date and load sequence."""
-    keyed = rows.where(~any_null(["security_id", dated_by]))
-    sequence = [name for name in ("row_id", "line_number") if name in rows.columns]
-    return in_ordered_groups(
-        keyed,
-        [*scope, "security_id"],
-        [dated_by, *sequence],
-        lambda part, series: series.annotate(part, previous=F.col(column)),
-    )
-
-
 @dataclass(eq=False)
-class DateGap(GroupRule):
+class DateGap(SeriesRule):
     dated_by: str
     max_days: int = conditions.MAX_GAP_DAYS
     severity: str = field(default=WARNING, kw_only=True)
 
-    def broken_rows(self, rows: DataFrame, scope: Sequence[str]) -> DataFrame:
-        paired = _with_previous(rows, scope, self.dated_by, self.dated_by)
-        return paired.where(F.datediff(self.dated_by, "_previous") > self.max_days)
+    @property
+    def compared(self) -> str:
+        return self.dated_by
+
+    def is_broken(self, previous: Column) -> Column:
+        return F.datediff(self.dated_by, previous) > self.max_days
 
 
 @dataclass(eq=False)
-class PriceChange(GroupRule):
+class PriceChange(SeriesRule):
     """A large move of the close, unless one of ``actions`` goes ex on that very day."""
 
     actions: DataFrame | None = None
     max_change_pct: float = conditions.MAX_PRICE_MOVE_PCT
+    dated_by = "price_date"
+    compared = "close_price"
 
-    def broken_rows(self, rows: DataFrame, scope: Sequence[str]) -> DataFrame:
-        is_jump = conditions.price_jump(
-            F.col("close_price"), F.col("_previous"), self.max_change_pct
-        )
-        jumps = _with_previous(rows, scope, "price_date", "close_price").where(is_jump)
+    def is_broken(self, previous: Column) -> Column:
+        return conditions.price_jump(F.col(self.compared), previous, self.max_change_pct)
+
+    def excused(self) -> DataFrame | None:
         if self.actions is None:
-            return jumps
-        ex_days = self.actions.select("security_id", F.col("ex_date").alias("price_date"))
-        return without(jumps, ex_days, ex_days.columns)
+            return None
+        return self.actions.select("security_id", F.col("ex_date").alias(self.dated_by))

@@ -95,16 +95,21 @@ financial_metric_series = TableFunction(
         Parameter("start_date", "DATE"),
         Parameter("end_date", "DATE"),
         Parameter("as_of", "DATE"),
+        Parameter("latest_only", "BOOLEAN", True),
     ],
     f"""
     -- One value per period and metric, from the latest version published by the as-of date.
-    WITH versions AS (
-        SELECT *, row_number() OVER (
-            PARTITION BY security_id, reporting_period_end
-            ORDER BY publication_date DESC, row_id DESC) AS recency
+    -- Unless latest_only, a restated period appears once per publication.
+    WITH known AS (
+        SELECT *, if(:latest_only, NULL, publication_date) AS shown_version
         FROM {{v_statement_deliveries}}
         WHERE reporting_period_end BETWEEN :start_date AND :end_date
-          AND publication_date <= :as_of AND (:security IS NULL OR security_id = :security))
+          AND publication_date <= :as_of AND (:security IS NULL OR security_id = :security)),
+    versions AS (
+        SELECT *, row_number() OVER (
+            PARTITION BY security_id, reporting_period_end, shown_version
+            ORDER BY publication_date DESC, row_id DESC) AS recency
+        FROM known)
     SELECT security_id, metric_name, reporting_period_end, publication_date,
            CASE {_METRIC_BRANCHES} END AS metric_value
     FROM versions JOIN (SELECT security_id FROM {{v_securities}}) USING (security_id)

@@ -8,7 +8,7 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from equitide.functions.numeric import as_double, percent_change, ratio
+from equitide.functions.numeric import as_double, percent_change, ratio, varies
 from equitide.research.returns import with_returns
 from equitide.research.sectors import sector_changes
 
@@ -96,6 +96,7 @@ def rate_vs_returns(
         F.col("indicator_date").alias("price_date"), as_double("indicator_value").alias("rate")
     )
     spread = F.stddev_samp("rate") * F.stddev_samp("return_1m_pct")
+    correlation = ratio(F.covar_samp("rate", "return_1m_pct"), spread)
     return (
         with_returns(adjusted, ["return_1m_pct"])
         .dropna(subset="return_1m_pct")
@@ -106,7 +107,7 @@ def rate_vs_returns(
             F.count("*").alias("pair_count"),
             F.avg("rate").alias("avg_rate"),
             F.avg("return_1m_pct").alias("avg_return_pct"),
-            ratio(F.covar_samp("rate", "return_1m_pct"), spread).alias("correlation"),
+            F.when(varies("rate") & varies("return_1m_pct"), correlation).alias("correlation"),
         )
         .where(F.col("pair_count") >= min_pairs)
     )

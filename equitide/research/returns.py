@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from equitide.functions.calendar import last_trading_day_of_month
-from equitide.functions.numeric import denoised, percent_change, ratio
+from equitide.functions.numeric import denoised, percent_change, ratio, varies
 from equitide.operators.ordered import in_ordered_groups
 from equitide.sources.tables import PRICE_KEY
 
@@ -92,12 +92,13 @@ def beta_and_risk(adjusted: DataFrame, min_returns: int = 60) -> DataFrame:
     ).dropna(subset="own")
     # One row per date, so the calendar bounds this broadcast.
     market = F.broadcast(returns.groupBy("price_date").agg(F.avg("own").alias("market")))
+    beta = ratio(F.covar_samp("own", "market"), F.var_samp("market"))
     return (
         returns.join(market, "price_date")
         .groupBy("security_id")
         .agg(
             F.count("*").alias("return_count"),
-            ratio(F.covar_samp("own", "market"), F.var_samp("market")).alias("beta"),
+            F.when(varies("market"), beta).alias("beta"),
             F.stddev_samp("own").alias("volatility"),
             (100 * F.expm1(TRADING_DAYS_PER_YEAR * F.avg("own"))).alias("annualized_return_pct"),
         )

@@ -14,7 +14,10 @@ is overwritten or deleted.
 from __future__ import annotations
 
 import json
+import logging
+import threading
 import uuid
+from collections import Counter
 from collections.abc import Collection, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -31,6 +34,8 @@ from equitide.scratch import checkpoint, counted, scratch_folder
 from equitide.sources.folders import Folder
 from equitide.sources.literals import literal, one_row, utc_now
 
+logger = logging.getLogger(__name__)
+
 # The folder label that Spark gives to rows whose partition value is null.
 NULL_PART = "__HIVE_DEFAULT_PARTITION__"
 # The label of the only part of a table that is not split.
@@ -129,11 +134,22 @@ class Snapshot:
         rows = self.read(table, self._parts_between(table, start, end))
         return rows.where(in_range(F.col(table.split_by).cast("date"), start, end))
 
+    def tables(self) -> list[Table]:
+        """Every table that has been written."""
+        return [
+            Table(name, entry["split_by"], entry["part"], tuple(entry["clustered_by"]))
+            for name, entry in self.entries.items()
+        ]
+
+    def writes_per_part(self, table: Table) -> Counter[str]:
+        """The table's parts, and how many separate writes each is made of."""
+        return Counter(map(_label, self._folders(table)))
+
     def register_views(self) -> None:
         """Make every table a temporary view ``layer_table``; published ones drop their layer."""
-        for name in self.entries:
-            view = name.removeprefix("presentation.").replace(".", "_")
-            self.read(Table(name)).createOrReplaceTempView(view)
+        for table in self.tables():
+            view = table.name.removeprefix("presentation.").replace(".", "_")
+            self.read(table).createOrReplaceTempView(view)
 
     def _entry(self, table: Table) -> dict | None:
         return self.entries.get(table.name)
@@ -144,8 +160,7 @@ class Snapshot:
     def _parts_between(self, table: Table, start: date | None, end: date | None) -> set[str]:
         digits = PERIOD_DIGITS[table.part]
         first, last = (str(day)[:digits] for day in (start or date.min, end or date.max))
-        labels = map(_label, self._folders(table))
-        return {label for label in labels if first <= label[:digits] <= last}
+        return {part for part in self.writes_per_part(table) if first <= part[:digits] <= last}
 
 
 class Transaction(Snapshot):
@@ -160,6 +175,7 @@ class Transaction(Snapshot):
         self._base = base.entries
         self._added: dict[str, list[str]] = {}
         self._relied_on: set[str] = set()
+        self._lock = threading.Lock()
 
     def stamped(self, rows: DataFrame, time_column: str = "recorded_at") -> DataFrame:
         """Add the job's name, the run's id and its start time, to trace rows to their run."""
@@ -168,14 +184,14 @@ class Transaction(Snapshot):
 
     def append(self, table: Table, rows: DataFrame) -> int:
         """Add rows and return their number."""
-        return self._write(table, self._conformed(table, rows), keep=self._folders(table))
+        return self._write(table, self._conformed(table, rows))
 
     def replace(self, table: Table, rows: DataFrame, parts: Collection[str] | None = None) -> int:
         """Put ``rows`` in place of the whole table, or of the given parts only."""
         self._relied_on.add(table.name)
         if parts is None:
-            return self._write(table, rows, keep=[])
-        return self._write(table, self._conformed(table, rows), self._folders_outside(table, parts))
+            return self._write(table, rows, replacing=self.writes_per_part(table))
+        return self._write(table, self._conformed(table, rows), replacing=parts)
 
     def replace_between(
         self, table: Table, rows: DataFrame, start: date | None, end: date | None
@@ -186,7 +202,7 @@ class Transaction(Snapshot):
         parts = self._parts_between(table, start, end)
         if self.has(table):
             rows = rows.unionByName(self.read(table, parts).where(~is_replaced))
-        return self._write(table, rows, self._folders_outside(table, parts), counting=is_replaced)
+        return self._write(table, rows, replacing=parts, counting=is_replaced)
 
     def upsert(self, table: Table, rows: DataFrame, keys: Sequence[str]) -> None:
         """Put ``rows`` in place of the stored rows with their keys, rewriting only their parts.
@@ -201,6 +217,13 @@ class Transaction(Snapshot):
             kept = without(self.read(table, parts), rows, keys)
             self.replace(table, kept.unionByName(rows), parts)
 
+    def report(self, table: Table, summary: DataFrame) -> None:
+        """Append a summary of a few rows, stamped with this run, and show it in the log."""
+        self.append(table, self.stamped(summary))
+        if logger.isEnabledFor(logging.INFO):
+            for row in self.written(table).select(*summary.columns).toLocalIterator():
+                logger.info("%s: %s", table.name, row.asDict())
+
     def written(self, table: Table) -> DataFrame:
         """Only the rows that this transaction has written to ``table``."""
         entry = {**self.entries[table.name], "folders": self._added[table.name]}
@@ -215,19 +238,14 @@ class Transaction(Snapshot):
         for name, added in self._added.items():
             entries[name] = self.entries[name]
             if name in changed:
-                entries[name] = {
-                    **entries[name],
-                    "folders": latest.entries[name]["folders"] + added,
-                }
+                folders = latest.entries[name]["folders"] + added
+                entries[name] = {**entries[name], "folders": folders}
         return entries
 
     def _entry(self, table: Table) -> dict | None:
         self._relied_on.add(table.name)
         return super()._entry(table)
 
-    def _folders_outside(self, table: Table, parts: Collection[str]) -> list[str]:
-        return [folder for folder in self._folders(table) if _label(folder) not in parts]
-
     def _conformed(self, table: Table, rows: DataFrame) -> DataFrame:
         if table.name not in self.entries:
             return rows
@@ -238,10 +256,32 @@ class Transaction(Snapshot):
         return rows.select(*schema.names)
 
     def _write(
-        self, table: Table, rows: DataFrame, keep: list[str], counting: Column | None = None
+        self,
+        table: Table,
+        rows: DataFrame,
+        replacing: Collection[str] = (),
+        counting: Column | None = None,
     ) -> int:
-        schema = rows.schema.toNullable().jsonValue()
-        name = f"write={uuid.uuid4().hex}"
+        folders, count = self._write_files(table, rows, counting)
+
+        def updated(current: list[str]) -> list[str]:
+            return [folder for folder in current if _label(folder) not in replacing] + folders
+
+        entry = {
+            "schema": rows.schema.toNullable().jsonValue(),
+            "split_by": table.split_by,
+            "part": table.part,
+            "clustered_by": list(table.clustered_by),
+        }
+        with self._lock:
+            self.entries[table.name] = {**entry, "folders": updated(self._folders(table))}
+            self._added[table.name] = updated(self._added.get(table.name, []))
+            self.counts[table.name] = self.counts.get(table.name, 0) + count
+        return count
+
+    def _write_files(
+        self, table: Table, rows: DataFrame, counting: Column | None
+    ) -> tuple[list[str], int]:
         split = [table.part] if table.split_by else []
         if split:
             rows = rows.withColumn(table.part, table.part_value())
@@ -253,18 +293,14 @@ class Transaction(Snapshot):
         rows, observation = counted(rows, counting)
         if table.clustered_by:
             rows = rows.sortWithinPartitions(*split, *table.clustered_by)
-        rows.write.partitionBy(*split).parquet(f"{self.store.root.location}/{table.folder}/{name}")
 
+        root, name = self.store.root, f"write={uuid.uuid4().hex}"
+        rows.write.partitionBy(*split).parquet(f"{root.location}/{table.folder}/{name}")
         count = observation.get["rows"]
-        folders = [name] if count else []
-        if split:
-            parts = self.store.root.names(f"{table.folder}/{name}", f"{table.part}=")
-            folders = [f"{name}/{part}" for part in parts]
-        self.entries[table.name] = {"schema": schema, "folders": keep + folders}
-        still_live = set(self._added.get(table.name, [])).intersection(keep)
-        self._added[table.name] = sorted(still_live) + folders
-        self.counts[table.name] = self.counts.get(table.name, 0) + count
-        return count
+        if not split:
+            return [name] if count else [], count
+        parts = root.names(f"{table.folder}/{name}", f"{table.part}=")
+        return [f"{name}/{part}" for part in parts], count
 
 
 class Store:
@@ -306,14 +342,16 @@ class Store:
             run.append(JOB_LOG, self._log_entry(run, "SUCCESS"))
             self._commit(run)
         except Exception as error:
+            entry = self._log_entry(run, "FAILED", f"{type(error).__name__}: {error}")
             with self.transaction(job_name) as log:
-                log.append(
-                    JOB_LOG, self._log_entry(run, "FAILED", f"{type(error).__name__}: {error}")
-                )
+                log.append(JOB_LOG, entry)
             raise
 
     def unused_folders(self, table: Table) -> list[str]:
-        """Writes that the latest commit does not use, for a lifecycle policy to expire."""
+        """Writes that the latest commit does not use, for a lifecycle policy to expire.
+
+        A recent one may belong to a job that is still running, so expire them by age.
+        """
         live = {folder.partition("/")[0] for folder in self.snapshot()._folders(table)}
         unused = set(self.root.names(table.folder, "write=")) - live
         return [f"{self.root.location}/{table.folder}/{name}" for name in sorted(unused)]
@@ -341,6 +379,7 @@ class Store:
             draft = f"_drafts/{uuid.uuid4().hex}.json"
             self.root.write_text(draft, json.dumps(transaction.rebased_on(latest)))
             if self.root.rename_if_free(draft, self._commit_file(latest.version + 1)):
+                logger.info("%s committed %s", transaction.job_name, transaction.counts)
                 return
             if self.root.count("_commits") == latest.version:
                 raise OSError(f"Cannot commit to {self.root.location}")

@@ -127,14 +127,21 @@ SCHEMAS = {
 
 
 class Tables:
-    """A folder that holds each input table as ``<name>.parquet``: ``tables["daily_prices"]``."""
+    """A folder that holds each input table as ``<name>.parquet``: ``tables["daily_prices"]``.
+
+    A table's files are listed once, so all uses of it see the same rows.
+    """
 
     def __init__(self, spark: SparkSession, data_dir: str):
         self.spark = spark
         self.data_dir = str(data_dir).rstrip("/")
+        self._opened: dict[str, DataFrame] = {}
 
     def location(self, name: str) -> str:
         return f"{self.data_dir}/{name}.parquet"
 
     def __getitem__(self, name: str) -> DataFrame:
-        return self.spark.read.schema(SCHEMAS[name]).parquet(self.location(name))
+        if name not in self._opened:
+            rows = self.spark.read.schema(SCHEMAS[name]).parquet(self.location(name))
+            self._opened.setdefault(name, rows)
+        return self._opened[name]

@@ -9,6 +9,8 @@ from __future__ import annotations
 
 import re
 
+from pyarrow import ArrowException
+from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -69,14 +71,26 @@ def feed_files(uploads: DataFrame, feed: str) -> DataFrame:
     return of_feed.dropDuplicates(["file_path"])
 
 
+def _arrow_location(folder: Folder) -> str:
+    return re.sub(r"^s3[an]:", "s3:", folder.location).removeprefix("file:")
+
+
+def can_write_files(folder: Folder) -> bool:
+    """Whether PyArrow, on which ``write_files`` relies, can use the folder's file system."""
+    try:
+        FileSystem.from_uri(_arrow_location(folder))
+    except (ArrowException, OSError):
+        return False
+    return True
+
+
 def write_files(files: DataFrame, folder: str) -> None:
     """Write each ``body`` byte for byte to ``folder/file_path``, from the executors.
 
     Spark's own writers cannot do this, as they choose the names and end every row with a line
     break. A retried task writes the same bytes again.
     """
-    location = re.sub(r"^s3[an]:", "s3:", Folder(files.sparkSession, folder).location)
-    location = location.removeprefix("file:")
+    location = _arrow_location(Folder(files.sparkSession, folder))
 
     # Nested and self-contained, so that executors need not have this package installed.
     def write_batches(batches):

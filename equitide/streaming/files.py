@@ -8,16 +8,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from equitide.concurrency import for_each
 from equitide.functions.hashing import change_hash
 from equitide.ingest import feeds, staging
-from equitide.ingest.gate import PRICE_GATE, STATEMENT_GATE
+from equitide.ingest.gate import PRICE_GATE, STATEMENT_GATE, Gate
 from equitide.operators.keys import union_all
 from equitide.sources.store import JOB_LOG, Snapshot, Store, Table, Transaction
 from equitide.sources.tables import PRICE_KEY
 from equitide.streaming.runner import start
 
 RAW_PRICES = Table("staging.raw_prices")
-GATED_LOADS = ((PRICE_GATE, staging.load_gated_prices), (STATEMENT_GATE, staging.load_financials))
+GATED_LOADS = {PRICE_GATE: staging.load_gated_prices, STATEMENT_GATE: staging.load_financials}
 
 
 def gate_stream(
@@ -30,9 +31,11 @@ def gate_stream(
     """
 
     def route(run: Transaction, batch: DataFrame) -> None:
-        for gate, load in GATED_LOADS:
+        def route_feed(gate: Gate) -> None:
             if gate.check(run, batch, as_of or run.started_at.date()):
-                load(run, gate.accepted(run, batch))
+                GATED_LOADS[gate](run, gate.accepted(run, batch))
+
+        for_each(run.spark, route_feed, GATED_LOADS)
 
     return start(uploads, store, "file_gate", route, every)
 
@@ -44,7 +47,7 @@ def destinations(tables: Snapshot) -> DataFrame:
         tables.read(gate.verdict_table).select(
             "file_path", F.lit(gate.feed.name).alias("feed"), destination, "record_count"
         )
-        for gate, _ in GATED_LOADS
+        for gate in GATED_LOADS
     )
 
 

@@ -69,4 +69,4 @@ def calendar_summary(dimension: DataFrame) -> DataFrame:
 def build_date_dimension(run: Transaction, prices: DataFrame) -> None:
     """Write the dimension, and the summary by which to check it."""
     run.replace(DIM_DATE, date_dimension(prices))
-    run.replace(CALENDAR_SUMMARY, calendar_summary(run.read(DIM_DATE)))
+    run.report(CALENDAR_SUMMARY, calendar_summary(run.read(DIM_DATE)))

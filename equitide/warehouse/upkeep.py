@@ -1,4 +1,4 @@
-"""Keeping storage in shape: clustering, retention, the landing zones' lifecycle, skew and sizes."""
+"""Keeping storage in shape: clustering, compaction, retention, file lifecycle, skew and sizes."""
 
 from __future__ import annotations
 
@@ -75,6 +75,13 @@ def prune(run: Transaction, rows: DataFrame, policy: Retention, as_of: date) ->
     )
 
 
+def compact(run: Transaction, table: Table, max_writes: int = 20) -> None:
+    """Rewrite the parts that many small appends have scattered. The rows stay the same."""
+    scattered = {part for part, writes in run.writes_per_part(table).items() if writes > max_writes}
+    if scattered:
+        run.replace(table, run.read(table, scattered).hint("rebalance"), scattered)
+
+
 def monthly_contents(prices: DataFrame) -> DataFrame:
     """Counts, date range and a checksum of each month, to check a rewritten price table by."""
     return prices.groupBy(F.trunc("price_date", "month").alias("month_start")).agg(

@@ -8,7 +8,7 @@ from datetime import datetime, timedelta
 
 import pytest
 
-from equitide.governance import masking, result_cache, sql_checks
+from equitide.governance import catalog_functions, masking, result_cache, sql_checks
 from tests.building import values
 from tests.comparing import assert_same_rows
 
@@ -106,3 +106,16 @@ def test_tokens_tell_users_apart_but_cannot_be_looked_up(market_of, configure):
 
     configure({masking.SECRET_SETTING: "made up for this test"})
     assert tokens(log)[0] == tokens(log.where("query_id = 1"))[0] != first
+
+
+def test_catalog_lookups_work_from_sql(spark, sample):
+    catalog_functions.register_all(sample)
+
+    def ask(call: str) -> list:
+        return sorted(row[0] for row in spark.sql(f"SELECT * FROM {call}").collect())
+
+    assert ask("may_query('integration', 'corporate_actions')") == [True]
+    assert ask("may_query('staging', 'corporate_actions')") == [False]
+    assert ask("may_query('presentation', 'no_such_table')") == [False]
+    assert "dim_security" in ask("joins_of('fact_daily_prices')")
+    assert ask("columns_for_term('Gross Receipts')") == ["revenue"]

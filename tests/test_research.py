@@ -77,6 +77,22 @@ def test_a_restatement_shows_from_its_publication_and_displaces_no_newer_quarter
     ]
 
 
+def test_a_metric_series_shows_one_version_of_a_period_unless_asked_for_all(market_of):
+    market = market_of(
+        security_master=[listing("A")],
+        quarterly_financials=[
+            statement("A", "2023-03-31", "2023-04-15", 1),
+            statement("A", "2023-03-31", "2023-04-15", 1000),
+            statement("A", "2023-03-31", "2023-07-20", 950),
+            statement("A", "2023-03-31", "2024-02-01", 900),
+        ],
+    )
+    arguments = (market, "A", "revenue", date(2023, 1, 1), NEW_YEAR, NEW_YEAR)
+    assert values(functions.financial_metric_series(*arguments), "metric_value") == [950]
+    every_version = functions.financial_metric_series(*arguments, latest_only=False)
+    assert values(every_version, "metric_value") == [950, 1000]
+
+
 def test_later_filings_change_no_earlier_valuation(sample):
     prices = sample.prices.where(F.col("price_date").between(date(2022, 1, 1), date(2022, 3, 1)))
     known_then = sample.filings.where(F.col("publication_date") <= date(2022, 3, 1))

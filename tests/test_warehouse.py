@@ -186,6 +186,22 @@ def test_a_month_of_the_clustered_table_is_sorted_and_read_alone(store, sample):
         assert order == sorted(order)
 
 
+def test_compaction_rewrites_only_scattered_parts(store, market_of):
+    days = ["2024-01-01", "2024-01-02", "2024-01-03", "2024-02-01"]
+    bars = market_of(daily_prices=[price("A", day, 1) for day in days])["daily_prices"]
+    for row_id in range(1, 5):
+        with store.transaction("append") as run:
+            run.append(reloads.FIRST_PRICES, bars.where(F.col("row_id") == row_id))
+    before = set(store.read(reloads.FIRST_PRICES).inputFiles())
+
+    with store.transaction("compact") as run:
+        [table] = run.tables()
+        upkeep.compact(run, table, max_writes=2)
+    after = set(store.read(table).inputFiles())
+    assert (len(before), len(after), len(before & after)) == (4, 2, 1)
+    assert_same_rows(store.read(table), bars)
+
+
 def test_pruning_again_removes_nothing_and_archives_nothing_twice(store, market_of):
     policy = upkeep.Retention("presentation", "daily_prices", "price_date", "5 YEARS")
     days = ("2019-06-29", "2019-06-30", None)

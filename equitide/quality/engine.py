@@ -48,7 +48,7 @@ def evaluate(rows: DataFrame, rules: Sequence[Rule], scope: Sequence[str] = ())
     The rules run together. Only if that fails is each tried alone; those that cannot run get the
     status ERROR, and the others go on.
     """
-    if len({rule.name for rule in rules}) < max(len(rules), 1):
+    if not rules or len({rule.name for rule in rules}) < len(rules):
         raise ValueError("At least one rule is needed, and each must have its own name")
     try:
         return _evaluate(rows, rules, scope, errors={})
@@ -93,14 +93,13 @@ def check(
 def summarise(results: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Rule results counted by status, with the pass rate, alert level and names of failed rules."""
     status = F.col("status")
+    failed_rules = F.collect_set(F.when(status == FAIL, F.col("rule_name")))
     return (
         results.groupBy(*keys)
         .agg(
             F.count("*").alias("total_rules"),
             *[F.count_if(status == value).alias(name) for name, value in STATUS_COUNTS.items()],
-            F.sort_array(F.collect_set(F.when(status == FAIL, F.col("rule_name")))).alias(
-                "failed_rules"
-            ),
+            F.sort_array(failed_rules).alias("failed_rules"),
         )
         .withColumn("pass_rate", percent("passed", "total_rules"))
         .withColumn("alert_level", alert_level(F.col("pass_rate"), F.col("warnings")))
@@ -109,7 +108,12 @@ def summarise(results: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def severity_of(rules: Sequence[Rule]) -> Column:
     """The severity of the rule that a row's ``rule_name`` names."""
-    return F.coalesce(*[F.when(F.col("rule_name") == rule.name, rule.severity) for rule in rules])
+    return _by_rule({rule.name: rule.severity for rule in rules})
+
+
+def _by_rule(texts: dict[str, str]) -> Column:
+    choices = [F.when(F.col("rule_name") == name, text) for name, text in texts.items()]
+    return F.coalesce(*choices, F.lit(None).cast("string"))
 
 
 def _error_of(rule: Rule, rows: DataFrame, scope: Sequence[str]) -> str | None:
@@ -139,10 +143,6 @@ def _evaluate(
             total.cast("long").alias("total_count"),
         )
 
-    def by_rule(values: dict[str, str]) -> Column:
-        choices = [F.when(F.col("rule_name") == name, value) for name, value in values.items()]
-        return F.coalesce(*choices, F.lit(None).cast("string"))
-
     checked = rows.groupBy(*scope).agg(F.array(*map(totals, rules)).alias("_rules"))
     broken = findings.select(*scope, "rule_name", F.lit(1).alias("failed_count"))
     failed = F.col("failed_count")
@@ -157,8 +157,8 @@ def _evaluate(
         .withColumns(
             {
                 "pass_rate": F.round(passed * 100 / len(rules), 2),
-                "unit": by_rule({rule.name: rule.unit for rule in rules}),
-                "message": by_rule(errors),
+                "unit": _by_rule({rule.name: rule.unit for rule in rules}),
+                "message": _by_rule(errors),
             }
         )
     )
@@ -171,9 +171,8 @@ def _findings(rows: DataFrame, rules: Sequence[Rule], scope: Sequence[str]) -> D
 
     in_series = [rule for rule in rules if isinstance(rule, SeriesRule)]
     for dated_by in sorted({rule.dated_by for rule in in_series}):
-        found.append(
-            _series_findings(rows, [r for r in in_series if r.dated_by == dated_by], scope)
-        )
+        sharing = [rule for rule in in_series if rule.dated_by == dated_by]
+        found.append(_series_findings(rows, sharing, scope))
 
     for rule in rules:
         if isinstance(rule, GroupRule):

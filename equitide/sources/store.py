@@ -73,22 +73,17 @@ class Table:
         day = F.col(self.split_by).cast("date")
         return day if self.part == "day" else F.trunc(day, self.part)
 
-    def parts_of(self, rows: DataFrame) -> set[str]:
-        """The labels of the folders that ``rows`` belong in."""
-        return set(rows.agg(self._labels()).first()[0])
-
     def checkpoint_with_parts(self, rows: DataFrame) -> tuple[DataFrame, set[str]]:
         """Checkpoint ``rows`` and find their parts in the same pass; no rows, no parts."""
         observation = Observation()
-        pinned = checkpoint(rows.observe(observation, self._labels().alias("labels")))
+        pinned = checkpoint(rows.observe(observation, self.part_labels().alias("labels")))
         return pinned, set(observation.get["labels"])
 
-    def _labels(self) -> Column:
+    def part_labels(self) -> Column:
+        """An aggregate: the labels of the parts that rows belong in."""
         # Inside a struct, a null value is collected too.
-        values = F.collect_set(F.struct(self.part_value().alias("value")))
-        return F.transform(
-            values, lambda part: F.nvl(part["value"].cast("string"), F.lit(NULL_PART))
-        )
+        values = F.collect_set(F.struct(self.part_value().alias("value")))["value"]
+        return F.transform(values, lambda value: F.nvl(value.cast("string"), F.lit(NULL_PART)))
 
 
 JOB_LOG = Table("control.job_log")
@@ -134,6 +129,12 @@ class Snapshot:
         rows = self.read(table, self._parts_between(table, start, end))
         return rows.where(in_range(F.col(table.split_by).cast("date"), start, end))
 
+    def read_near(self, table: Table, rows: DataFrame) -> DataFrame:
+        """The stored rows that dated ``rows`` could match: in their parts and date range."""
+        dated = F.col(table.split_by)
+        parts, first, last = rows.agg(table.part_labels(), F.min(dated), F.max(dated)).first()
+        return self.read(table, parts).where(dated.between(literal(first), literal(last)))
+
     def tables(self) -> list[Table]:
         """Every table that has been written."""
         return [

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -19,6 +20,7 @@ from equitide.functions.hashing import row_digest
 from equitide.functions.numeric import ratio
 from equitide.monitoring.workload import is_aborted
 from equitide.operators.keys import matching, union_all
+from equitide.scratch import checkpoint
 from equitide.sources.store import Snapshot, Store, Table, Transaction
 from equitide.streaming.runner import start
 
@@ -69,29 +71,24 @@ class Alarms:
         points = points.withColumn("window_start", window).dropna(subset=["window_start", "value"])
         new = points.select(*WINDOW_KEY, "point_id", "value").distinct()
         if run.has(self.point_table):
-            seen = run.read(self.point_table, self.point_table.parts_of(points))
+            seen = run.read_near(self.point_table, points)
             new = new.join(seen, ["alarm_name", "point_id"], "left_anti")
         added = run.append(self.point_table, new)
 
-        gains = self._totalled(
-            run.written(self.point_table).selectExpr(
-                *WINDOW_KEY, "1L AS point_count", "value AS total"
-            )
-        )
+        unseen = run.written(self.point_table)
+        gains = self._totalled(unseen.selectExpr(*WINDOW_KEY, "1 AS point_count", "value AS total"))
         if not run.has(self.window_table):
             run.replace(self.window_table, self._evaluated(gains))
         elif added:
-            context = self._shifted(gains, backwards_too=True)
-            stored = matching(
-                run.read(self.window_table, self.window_table.parts_of(context)),
-                context,
-                WINDOW_KEY,
-            )
-            windows = self._evaluated(
-                self._totalled(stored.select(*gains.columns).unionByName(gains))
-            )
-            affected = matching(windows, self._shifted(gains, backwards_too=False), WINDOW_KEY)
-            run.upsert(self.window_table, affected, WINDOW_KEY)
+            self._add_to_windows(run, checkpoint(gains))
+
+    def _add_to_windows(self, run: Transaction, gains: DataFrame) -> None:
+        affected = self._shifted(gains, backwards_too=False)
+        context = self._shifted(gains, backwards_too=True)
+        stored = matching(run.read_near(self.window_table, context), context, WINDOW_KEY)
+        totals = self._totalled(stored.select(*gains.columns).unionByName(gains))
+        states = matching(self._evaluated(totals), affected, WINDOW_KEY)
+        run.upsert(self.window_table, states, WINDOW_KEY)
 
     def _of_rule(self, setting: Callable[[AlarmRule], object]) -> Column:
         """The setting of the rule that a row belongs to; null if there is no such rule."""
@@ -122,12 +119,10 @@ class Alarms:
             return F.col("total") < limit if rule.below else F.col("total") > limit
 
         def in_alarm(rule: AlarmRule) -> Column:
-            run = series.rowsBetween(1 - rule.periods, Window.currentRow)
-            span = F.lit((1 - rule.periods) * rule.minutes)
-            is_unbroken = F.min("window_start").over(run) == F.timestamp_add(
-                "MINUTE", span, F.col("window_start")
-            )
-            return is_unbroken & (F.count_if("is_breach").over(run) == rule.periods)
+            recent = series.rowsBetween(1 - rule.periods, Window.currentRow)
+            span = F.col("window_start") - F.min("window_start").over(recent)
+            is_unbroken = span == F.lit(timedelta(minutes=(rule.periods - 1) * rule.minutes))
+            return is_unbroken & (F.count_if("is_breach").over(recent) == rule.periods)
 
         return (
             windows.withColumn("metric_value", ratio("total", divisor))
@@ -175,15 +170,13 @@ def resource_points(metrics: DataFrame) -> DataFrame:
 def failure_points(query_log: DataFrame, load_stages: DataFrame) -> DataFrame:
     """Points for ``FAILURE_ALARMS`` from the query log and the log of load stages."""
     queries = query_log.select("query_id", "query_timestamp", "query_status", "execution_time_ms")
-    by_query = {
-        "QUERY_FAILURE_RATE": F.when(is_aborted(), 100).otherwise(0),
-        "QUERY_LATENCY": F.col("execution_time_ms"),
-    }
-    points = [
-        _points(queries, F.lit(n), F.lit("ALL"), "query_timestamp", v) for n, v in by_query.items()
-    ]
-    failed = (F.col("status") == "FAILED").cast("int")
-    points.append(
-        _points(load_stages, F.lit("JOB_FAILURE"), F.col("job_name"), "start_time", failed)
+    everyone, job, sent = F.lit("ALL"), F.col("job_name"), "query_timestamp"
+    aborted_pct = F.when(is_aborted(), 100).otherwise(0)
+    failures = (F.col("status") == "FAILED").cast("int")
+    return union_all(
+        [
+            _points(queries, F.lit("QUERY_FAILURE_RATE"), everyone, sent, aborted_pct),
+            _points(queries, F.lit("QUERY_LATENCY"), everyone, sent, F.col("execution_time_ms")),
+            _points(load_stages, F.lit("JOB_FAILURE"), job, "start_time", failures),
+        ]
     )
-    return union_all(points)

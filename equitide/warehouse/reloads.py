@@ -50,6 +50,6 @@ def insert_new(run: Transaction, batch: DataFrame) -> int:
     """Append the first delivery of each security and date that the table does not hold yet."""
     rows = first_delivery(batch, PRICE_KEY)
     if run.has(FIRST_PRICES):
-        held = run.read(FIRST_PRICES, FIRST_PRICES.parts_of(batch))
+        held = run.read_near(FIRST_PRICES, batch)
         rows = rows.join(held, list(PRICE_KEY), "left_anti")
     return run.append(FIRST_PRICES, rows)

@@ -50,6 +50,9 @@ def _parser() -> argparse.ArgumentParser:
     job.add_argument("--end", type=date.fromisoformat, help="last date of a range load")
     job.add_argument("--stages", nargs="+", default=(), help="run only these stages")
     job.add_argument("--every", help="keep a stream running, with a batch every e.g. '5 minutes'")
+    job.add_argument(
+        "--files-per-batch", type=int, help="the most new files a stream takes at once"
+    )
 
     query = commands.add_parser("query", help="run a ready-made query")
     query.set_defaults(command=_run_query)
@@ -76,7 +79,7 @@ def _list(_: argparse.Namespace) -> None:
 
 def _run_job(arguments: argparse.Namespace) -> None:
     job_name = arguments.job_name or arguments.name
-    options = ("data", "landing", "as_of", "start", "end", "stages", "every")
+    options = ("data", "landing", "as_of", "start", "end", "stages", "every", "files_per_batch")
     store = Store(build_session(job_name), arguments.store)
     call = Call(job_name, store, **{name: getattr(arguments, name) for name in options})
     if stream := JOBS[arguments.name](call):

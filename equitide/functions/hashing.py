@@ -14,6 +14,12 @@ def change_hash(names: Sequence[str]) -> Column:
     return F.md5(F.concat_ws("|", *parts))
 
 
+def fingerprint(names: Sequence[str]) -> Column:
+    """A 64-bit change hash that is cheap enough for every row of the largest tables."""
+    # The hash skips nulls, so it is also told where they are.
+    return F.xxhash64(*names, *map(F.isnull, names))
+
+
 def digest(text: Column) -> Column:
     """32 bytes that stand for a text of any length in joins and shuffles."""
     return F.unhex(F.sha2(text, 256))

@@ -41,6 +41,14 @@ def denoised(value: Column) -> Column:
     return F.when(F.abs(value) <= NOISE, 0.0).otherwise(value)
 
 
+def comparable(value: Column | str) -> Column:
+    """A double to eight decimals, so that noise decides no tie and no threshold.
+
+    ``round`` would take every value through a decimal, at many times the cost.
+    """
+    return F.rint(_column(value) * 1e8) / 1e8
+
+
 def varies(name: str) -> Column:
     """An aggregate: whether values differ. The variance of equal values is not always exactly 0."""
     return F.min(name) < F.max(name)

@@ -44,6 +44,7 @@ class Call:
     end: date | None = None
     stages: Sequence[str] = ()
     every: str | None = None
+    files_per_batch: int | None = None
 
     @property
     def today(self) -> date:
@@ -61,10 +62,12 @@ class Call:
         return read_uploads(self.store.spark, self._location("landing"), raw_prefix(feed))
 
     def arriving_uploads(self) -> DataFrame:
-        return stream_uploads(self.store.spark, self._location("landing"), "raw/")
+        landing = self._location("landing")
+        return stream_uploads(self.store.spark, landing, "raw/", self.files_per_batch)
 
     def arriving(self, table: str) -> DataFrame:
-        return stream_table(self.store.spark, table, self.inputs.location(table))
+        folder = self.inputs.location(table)
+        return stream_table(self.store.spark, table, folder, self.files_per_batch)
 
     def _location(self, name: str) -> str:
         if not getattr(self, name):

@@ -61,6 +61,12 @@ def scaling_costs(spark: SparkSession, data_dir: str) -> DataFrame:
     return workload.burst_costs(Tables(spark, data_dir)["query_audit_log"], AS_OF)
 
 
+def hourly_burst_usage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hourly use and cost of burst capacity for the last week, which shows when the peaks are."""
+    log = Tables(spark, data_dir)["query_audit_log"]
+    return workload.burst_costs(log, AS_OF, days=7, hourly=True)
+
+
 def cost_by_service(spark: SparkSession, data_dir: str) -> DataFrame:
     """The last thirty days' platform cost per service, marking the five dearest."""
     return costs.cost_by_service(Tables(spark, data_dir)["platform_metrics"], AS_OF)

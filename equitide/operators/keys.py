@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
@@ -71,3 +71,9 @@ def join_null_safe(
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of frames that have the same column names."""
     return reduce(lambda left, right: left.unionByName(right), frames)
+
+
+def by_table(reports: Mapping[str, DataFrame]) -> DataFrame:
+    """The same report on several tables as one, with ``table_name`` in front."""
+    named = (rows.select(F.lit(name).alias("table_name"), "*") for name, rows in reports.items())
+    return union_all(named)

@@ -11,7 +11,7 @@ from equitide.concurrency import for_each
 from equitide.dates import AS_OF
 from equitide.ingest import feeds
 from equitide.market import Market
-from equitide.operators.keys import matching, union_all
+from equitide.operators.keys import by_table, matching
 from equitide.quality import audits, engine, suites
 from equitide.quality.outputs import quarantine
 from equitide.scratch import checkpoint
@@ -41,12 +41,6 @@ NATURAL_KEYS = {
 }
 
 
-def _by_table(reports: dict[str, DataFrame]) -> DataFrame:
-    return union_all(
-        rows.select(F.lit(name).alias("table_name"), "*") for name, rows in reports.items()
-    )
-
-
 def dq_engine_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """The result of every price rule on every delivered file."""
     market = Market(spark, data_dir)
@@ -96,7 +90,7 @@ def dq_orphan_references(spark: SparkSession, data_dir: str) -> DataFrame:
         return orphans
 
     with Store.temporary(spark).transaction("dq_orphan_references") as run:
-        return _by_table(for_each(spark, audit, names))
+        return by_table(for_each(spark, audit, names))
 
 
 def dq_duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -116,7 +110,7 @@ def dq_duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
         )
 
     with Store.temporary(spark).transaction("dq_duplicate_keys") as run:
-        return _by_table(for_each(spark, audit, NATURAL_KEYS))
+        return by_table(for_each(spark, audit, NATURAL_KEYS))
 
 
 def dq_unexplained_price_jumps(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -133,13 +127,13 @@ def dq_date_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Holes of more than five days in each security's price and flow series."""
     market = Market(spark, data_dir)
     series = {"daily_prices": "price_date", "institutional_flows": "flow_date"}
-    return _by_table({name: audits.date_gaps(market[name], day) for name, day in series.items()})
+    return by_table({name: audits.date_gaps(market[name], day) for name, day in series.items()})
 
 
 def dq_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nulls, and values too long for the warehouse, in the text columns of master and prices."""
     market = Market(spark, data_dir)
-    return _by_table(
+    return by_table(
         {
             name: audits.text_column_profile(market[name], limits)
             for name, limits in LENGTH_LIMITS.items()

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from equitide.functions.logic import holds
-from equitide.functions.numeric import as_double, ratio
+from equitide.functions.numeric import as_double, comparable, ratio
 from equitide.operators.asof import asof_join
 from equitide.research.returns import price_history
 
@@ -100,7 +100,7 @@ def continuity_audit(
         .withColumns(
             {
                 "applied_factor": ratio("raw_ratio", "adjusted_ratio"),
-                "is_suspect": ~F.round("adjusted_ratio", 8).between(*smooth),
+                "is_suspect": ~comparable("adjusted_ratio").between(*smooth),
             }
         )
     )

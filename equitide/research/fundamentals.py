@@ -82,6 +82,24 @@ def financial_ratios(statements: DataFrame, master: DataFrame) -> DataFrame:
     )
 
 
+def free_cash_flow() -> Column:
+    return (F.col("operating_cash_flow") - F.col("capital_expenditure")).try_cast(AMOUNT)
+
+
+def earnings_growth(statements: DataFrame) -> DataFrame:
+    """Free cash flow, earnings per share and its growth against four statements earlier."""
+    year_ago = F.lag("eps", QUARTERS_PER_YEAR).over(statement_history())
+    return (
+        statements.select(
+            *FILING_KEY,
+            free_cash_flow().alias("free_cash_flow"),
+            ratio("net_income", "shares_outstanding").alias("eps"),
+        )
+        .withColumn("eps_4q_ago", year_ago)
+        .withColumn("eps_yoy_growth_pct", percent_change("eps", "eps_4q_ago"))
+    )
+
+
 def improving_margins(trends: DataFrame, since: date, count: int = 20) -> DataFrame:
     """The largest year-on-year gains in EBITDA margin among periods from ``since``."""
     improvement = F.col("ebitda_margin_pct") - F.col("margin_4q_ago_pct")

@@ -65,6 +65,12 @@ def financial_ratios(spark: SparkSession, data_dir: str) -> DataFrame:
     return fundamentals.financial_ratios(market.statements, market.master)
 
 
+def earnings_growth(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Free cash flow, earnings per share and its year-on-year growth for every statement."""
+    market = Market(spark, data_dir)
+    return market.known(fundamentals.earnings_growth(market.statements))
+
+
 def improving_margins(spark: SparkSession, data_dir: str) -> DataFrame:
     """The twenty largest year-on-year gains in operating margin since 2023."""
     market = Market(spark, data_dir)

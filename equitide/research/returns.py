@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from equitide.functions.calendar import last_trading_day_of_month
-from equitide.functions.numeric import denoised, percent_change, ratio, varies
+from equitide.functions.numeric import comparable, denoised, percent_change, ratio, varies
 from equitide.operators.ordered import in_ordered_groups
 from equitide.sources.tables import PRICE_KEY
 
@@ -73,7 +73,7 @@ def return_percentiles(adjusted: DataFrame, deliveries: DataFrame) -> DataFrame:
     returns = (
         with_returns(adjusted, ["return_1m_pct"])
         .dropna(subset="return_1m_pct")
-        .select(*PRICE_KEY, "return_1m_pct", F.round("return_1m_pct", 8).alias("_ranked_by"))
+        .select(*PRICE_KEY, "return_1m_pct", comparable("return_1m_pct").alias("_ranked_by"))
     )
     return in_ordered_groups(
         returns,
@@ -118,7 +118,7 @@ def drawdown_episodes(adjusted: DataFrame, threshold_pct: float = -10.0) -> Data
             F.lead("price_date").over(price_history()).isNull().alias("is_last"),
         )
         .withColumn("drawdown", percent_change("adjusted_close", "peak"))
-        .withColumn("is_down", F.round("drawdown", 8) <= threshold_pct)
+        .withColumn("is_down", comparable("drawdown") <= threshold_pct)
         # The number of prices outside any episode so far is constant within one.
         .withColumn("episode", F.count_if(~is_down).over(so_far))
         .where(is_down)

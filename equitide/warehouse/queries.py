@@ -15,7 +15,7 @@ from equitide.concurrency import for_each
 from equitide.dates import AS_OF, UPLOADS_AS_OF
 from equitide.functions.calendar import midnight
 from equitide.market import Market, records
-from equitide.operators.keys import matching, union_all
+from equitide.operators.keys import by_table, matching, union_all
 from equitide.scratch import checkpoint
 from equitide.sources.store import Snapshot, Store
 from equitide.sources.tables import CORE_AMOUNTS, FILING_KEY, PRICE_KEY, SCHEMAS
@@ -33,6 +33,13 @@ from equitide.warehouse import (
 INCREMENT_START = date(2024, 1, 1)
 VALIDITY = ("valid_from", "valid_to", "is_current")
 
+# The tables that grow fastest, and the column that dates their rows.
+LARGE_TABLES = {
+    "daily_prices": "price_date",
+    "institutional_flows": "flow_date",
+    "quarterly_financials": "reporting_period_end",
+}
+
 
 def _loaded_before(day: date = INCREMENT_START) -> Column:
     return F.col("load_timestamp") < midnight(day)
@@ -260,11 +267,23 @@ def landing_file_lifecycle(spark: SparkSession, data_dir: str) -> DataFrame:
 def key_skew_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """How unevenly each large table's rows are spread over securities."""
     market = Market(spark, data_dir)
-    names = ("daily_prices", "institutional_flows", "quarterly_financials")
-    return upkeep.key_skew({name: market[name] for name in names})
+    return upkeep.key_skew({name: market[name] for name in LARGE_TABLES})
 
 
 def table_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows, files and bytes of every input table that has rows."""
     market = Market(spark, data_dir)
     return upkeep.table_sizes({name: market[name] for name in SCHEMAS})
+
+
+def date_clustering_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each large table a one-day read touches, and how urgently it needs clustering."""
+    market = Market(spark, data_dir)
+    return by_table({t: upkeep.date_clustering(market[t], day) for t, day in LARGE_TABLES.items()})
+
+
+def storage_tiers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many rows of each large table are hot, warm or cold by their age."""
+    market = Market(spark, data_dir)
+    tiers = {t: upkeep.storage_tiers(market[t], day, AS_OF) for t, day in LARGE_TABLES.items()}
+    return by_table(tiers)

@@ -9,9 +9,10 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from equitide.functions.calendar import across_calendar
 from equitide.functions.logic import first_label
 from equitide.functions.numeric import percent, ratio
-from equitide.operators.keys import union_all
+from equitide.operators.keys import by_table
 from equitide.sources.store import Table, Transaction
 
 CLUSTERED_PRICES = Table(
@@ -21,6 +22,8 @@ LIFECYCLE_PLAN = Table("control.landing_lifecycle_plan")
 
 # What happens to the files of each landing zone, and from what age in days.
 LIFECYCLE = {"raw": ("ARCHIVE", 90), "processed": ("DELETE", 180), "quarantine": ("ARCHIVE", 30)}
+# The age in years beyond which rows belong on cheaper storage.
+TIERS = {"COLD": 5, "WARM": 2}
 
 
 @dataclass(frozen=True)
@@ -121,10 +124,7 @@ def lifecycle_summary(plan: DataFrame) -> DataFrame:
 
 def key_skew(tables: Mapping[str, DataFrame], key: str = "security_id") -> DataFrame:
     """How unevenly each table's rows are spread over the values of ``key``."""
-    keyed = union_all(
-        rows.where(F.col(key).isNotNull()).select(F.lit(name).alias("table_name"), key)
-        for name, rows in tables.items()
-    )
+    keyed = by_table({name: rows.select(key).dropna() for name, rows in tables.items()})
     size, skew = F.col("count"), F.col("skew_ratio")
     return (
         keyed.groupBy("table_name", key)
@@ -145,15 +145,57 @@ def key_skew(tables: Mapping[str, DataFrame], key: str = "security_id") -> DataF
 
 def table_sizes(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Rows, files and bytes of tables read straight from files. No data column is read."""
-    files = union_all(
-        rows.groupBy("_metadata.file_path", "_metadata.file_size")
-        .count()
-        .withColumn("table_name", F.lit(name))
-        for name, rows in tables.items()
-    )
+    file = ["_metadata.file_path", "_metadata.file_size"]
+    files = by_table({name: rows.groupBy(*file).count() for name, rows in tables.items()})
     return files.groupBy("table_name").agg(
         F.sum("count").alias("row_count"),
         F.count("*").alias("file_count"),
         F.sum("file_size").alias("total_bytes"),
         ratio(F.sum("file_size"), F.sum("count")).alias("bytes_per_row"),
     )
+
+
+def date_clustering(rows: DataFrame, dated_by: str, block_rows: int = 1_000) -> DataFrame:
+    """One row on how well a table read straight from files is ordered by date.
+
+    A reader skips a block of rows whose dates all lie before or after the day it wants.
+    ``blocks_read_pct`` is the share it cannot skip, on average over the days that have rows.
+    """
+    day = F.col(dated_by)
+    block = F.floor(F.col("_metadata.row_index") / block_rows)
+    blocks = (
+        rows.where(day.isNotNull())
+        .groupBy("_metadata.file_path", block)
+        .agg(F.min(day).alias("opens"), F.date_add(F.max(day), 1).alias("closes"))
+    )
+    edges = blocks.selectExpr("stack(2, opens, 1, closes, -1) AS (day, step)", "false AS has_rows")
+    days = rows.where(day.isNotNull()).select(day, F.lit(0), F.lit(True))
+    step, share = F.col("step"), F.col("blocks_read_pct")
+    # In a table of few blocks, even the one block that a day needs is a large share.
+    advice = {"OK": F.col("blocks_per_day") < 2, "HIGH": share > 20, "MEDIUM": share > 10}
+    return (
+        edges.union(days)
+        .groupBy("day")
+        .agg(
+            F.sum(F.sum(step)).over(across_calendar("day")).alias("open_blocks"),
+            F.count_if(step > 0).alias("opened"),
+            F.bool_or("has_rows").alias("has_rows"),
+        )
+        .agg(
+            F.zeroifnull(F.sum("opened")).alias("block_count"),
+            F.avg(F.when(F.col("has_rows"), F.col("open_blocks"))).alias("blocks_per_day"),
+        )
+        .withColumn("blocks_read_pct", percent("blocks_per_day", "block_count"))
+        .withColumn("advice", first_label(advice, "OK"))
+    )
+
+
+def storage_tiers(rows: DataFrame, dated_by: str, as_of: date) -> DataFrame:
+    """How many rows belong in each storage tier by their age. Rows without a date stay hot."""
+    day = F.col(dated_by)
+    older = {tier: day < F.add_months(F.lit(as_of), -12 * years) for tier, years in TIERS.items()}
+    return rows.groupBy(first_label(older, "HOT").alias("tier")).agg(
+        F.count("*").alias("row_count"),
+        F.min(day).alias("first_date"),
+        F.max(day).alias("last_date"),
+    )

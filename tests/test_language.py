@@ -23,7 +23,7 @@ QUESTIONS = (
     "Revenue for ZORVANTEX, please",
     "total revenue of technology companies",
     "the path of revenue",
-    "companies with a pulse",
+    "companies with ROE > 7.5",
     "stocks with high ROE and positive momentum",
     "midcap stocks with improving margins",
 )
@@ -77,7 +77,7 @@ def test_forbidden_costly_and_unclear_requests_are_not_run(store, market_of, ask
             "row_count_estimate": 10**10,
         },
     ]
-    log = asked("members of apex_mid", "revenue of everyone", "sing me a song")
+    log = asked("members of apex_mid", "revenue of everyone", "sing me a song", "stocks with soul")
     with store.transaction("answer") as run:
         answers.answer_requests(run, log, market_of(metadata_registry=registry))
 
@@ -86,6 +86,7 @@ def test_forbidden_costly_and_unclear_requests_are_not_run(store, market_of, ask
         (1, "REJECTED", ["NOT_QUERYABLE"], None),
         (2, "REJECTED", ["TOO_COSTLY"], None),
         (3, "UNSUPPORTED", None, None),
+        (4, "UNSUPPORTED", None, None),
     ]
 
 

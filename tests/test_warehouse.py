@@ -8,6 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from equitide.research.analyst_functions import stock_screen
 from equitide.warehouse import adjustments, dimensions, facts, queries, reloads, upkeep, vault
 from equitide.warehouse.date_dimension import date_dimension
 from equitide.warehouse.vault import STATEMENT_VAULT
@@ -154,6 +155,16 @@ def test_readjusting_equals_a_full_recomputation(store, market_of):
     assert all("month=2024-01-01" in path for path in rewritten)
 
 
+def test_research_gives_the_same_answers_from_the_stored_adjustments(store, sample):
+    with store.transaction("adjust") as run:
+        adjustments.refresh_adjustments(run, sample.prices, sample["corporate_actions"])
+    stored = adjustments.StoredMarket(store.snapshot(), sample.data_dir)
+
+    screened = stock_screen(stored, date(2023, 3, 31), min_roe=5)
+    assert not any("daily_prices" in path for path in screened.inputFiles())
+    assert_same_rows(screened, stock_screen(sample, date(2023, 3, 31), min_roe=5))
+
+
 def test_inserting_a_batch_again_inserts_nothing(store, market_of):
     batch = market_of(daily_prices=[price("A", "2024-01-05", 1), price("A", "2024-01-05", 2)])[
         "daily_prices"
@@ -186,6 +197,18 @@ def test_a_month_of_the_clustered_table_is_sorted_and_read_alone(store, sample):
         assert order == sorted(order)
 
 
+@pytest.mark.parametrize("step, advice", [(1, "OK"), (11, "HIGH")])
+def test_scattered_dates_call_for_clustering(market_of, step, advice):
+    days = [1 + number * step % 20 for number in range(20)]
+    bars = [price("A", date(2024, 1, day), 1) for day in days] + [price("A", None, 1)]
+    blocks = list(zip(days[::2], days[1::2]))
+    touched = [sum(min(block) <= day <= max(block) for block in blocks) for day in days]
+
+    report = upkeep.date_clustering(market_of(daily_prices=bars)["daily_prices"], "price_date", 2)
+    expected = (10, sum(touched) / len(days), advice)
+    assert values(report, "block_count", "blocks_per_day", "advice") == [expected]
+
+
 def test_compaction_rewrites_only_scattered_parts(store, market_of):
     days = ["2024-01-01", "2024-01-02", "2024-01-03", "2024-02-01"]
     bars = market_of(daily_prices=[price("A", day, 1) for day in days])["daily_prices"]

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -28,7 +30,7 @@ def percent(part: Column | str, whole: Column | str) -> Column:
     Amounts with two decimals are scaled to whole numbers before they become doubles, so equal
     proportions give equal results and exactly 15% passes a threshold of 15.
     """
-    return ratio(_column(part) * 10_000, _column(whole) * 100)
+    return ratio(_column(part) * Decimal(10_000), _column(whole) * Decimal(100))
 
 
 def percent_change(current: Column | str, earlier: Column | str) -> Column:

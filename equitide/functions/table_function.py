@@ -32,10 +32,10 @@ class Parameter:
             raise ValueError(f"{self.refusal}, not {value!r}")
 
     def declaration(self) -> str:
+        if self.default is REQUIRED:
+            return f"{self.name} {self.sql_type}"
         default = "NULL" if self.default is None else repr(self.default)
-        return f"{self.name} {self.sql_type}" + (
-            "" if self.default is REQUIRED else f" DEFAULT {default}"
-        )
+        return f"{self.name} {self.sql_type} DEFAULT {default}"
 
     def checked_in(self, function: str) -> str:
         value = f"{function}.{self.name}"

@@ -85,26 +85,23 @@ def cost_anomalies(
     does not hide the next. The spread counts as at least 5% of the usual cost and at least a cent,
     or a flat bill would alarm on any change. No day is scored by itself or by later days.
     """
-    earlier = Window.partitionBy("service").orderBy(F.unix_date("usage_date")).rangeBetween(
-        -history_days, -1
-    )
+    days = Window.partitionBy("service").orderBy(F.unix_date("usage_date"))
+    earlier = days.rangeBetween(-history_days, -1)
+    has_history = F.col("history_days") >= min_history
     usual, score = F.col("usual_cost_usd"), F.col("score")
     deviation = _median(F.transform("history", lambda cost: F.abs(cost - usual)))
     spread = F.greatest(deviation * MAD_TO_SIGMA, F.abs(usual) * 0.05, F.lit(0.01))
+    directions = {"SPIKE": score > threshold, "DROP": score < -threshold}
     return (
         charges(points)
         .groupBy("service", F.col("observed_at").cast("date").alias("usage_date"))
         .agg(F.sum("cost_usd").alias("cost_usd"))
         .withColumn("history", F.collect_list(as_double("cost_usd")).over(earlier))
         .withColumn("history_days", F.size("history"))
-        .withColumn(
-            "usual_cost_usd", F.when(F.size("history") >= min_history, _median(F.col("history")))
-        )
+        .withColumn("usual_cost_usd", F.when(has_history, _median(F.col("history"))))
         .withColumn("score", (as_double("cost_usd") - usual) / spread)
         .withColumn("is_anomaly", holds(F.abs(score) > threshold))
-        .withColumn(
-            "direction", first_label({"SPIKE": score > threshold, "DROP": score < -threshold})
-        )
+        .withColumn("direction", first_label(directions))
         .drop("history")
     )
 
@@ -117,8 +114,6 @@ def budget_use(points: DataFrame, monthly_budget_usd: float, alert_pct: float =
         .groupBy(F.col("observed_at").cast("date").alias("usage_date"))
         .agg(F.sum("cost_usd").alias("cost_usd"))
         .withColumn("month_to_date_usd", F.sum("cost_usd").over(month_so_far).cast("decimal(28,4)"))
-        .withColumn(
-            "budget_used_pct", percent("month_to_date_usd", F.lit(float(monthly_budget_usd)))
-        )
+        .withColumn("budget_used_pct", percent("month_to_date_usd", F.lit(monthly_budget_usd)))
         .withColumn("is_alert", F.col("budget_used_pct") > alert_pct)
     )

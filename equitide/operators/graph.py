@@ -1,4 +1,4 @@
-"""Breadth-first search over a table of edges, one hop per Spark job."""
+"""Breadth-first search over a table of edges."""
 
 from __future__ import annotations
 
@@ -7,40 +7,51 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from equitide.operators.keys import union_all
 from equitide.scratch import counted, scratch_folder
 
+# The hops of one pass share a single shuffle or broadcast of the edges and of the visited nodes.
+HOPS_PER_PASS = 4
+
 
 def shortest_hops(edges: DataFrame, starts: DataFrame, *, nearest_only: bool) -> DataFrame:
     """The fewest hops along ``edges`` (tail, head) from ``starts`` (node): (start, node, hops).
 
     There is a row for every start and node it reaches or, with ``nearest_only``, one per node for
     its nearest start, the smallest on a tie. The search runs until nothing new is reached, so
-    cycles and depth do not matter. Each hop writes only what it reached first to shared storage:
-    plans stay flat, a lost executor costs one hop at most, and Spark chooses joins by true sizes.
+    cycles and depth do not matter. Each pass writes only what it reached first to shared storage:
+    plans stay flat, a lost executor costs one pass at most, and Spark chooses joins by true sizes.
     """
     spark = edges.sparkSession
     folder = scratch_folder(spark, "search")
     identity = ["node"] if nearest_only else ["start", "node"]
 
+    def best(paths: DataFrame) -> DataFrame:
+        shortest = paths.groupBy(*identity).agg(F.min(F.struct("hops", "start")).alias("path"))
+        return shortest.select("path.start", "node", "path.hops")
+
     edges = edges.select("tail", "head").distinct()
     edges.write.parquet(f"{folder}/edges")
     edges = spark.read.schema(edges.schema).parquet(f"{folder}/edges")
-
-    frontier = starts.select(F.col("node").alias("start"), "node").distinct()
-    reader = spark.read.schema(frontier.withColumn("hops", F.lit(0)).schema)
-    levels = []
-    for hops in count():
-        levels.append(f"{folder}/hop-{hops}")
-        level, observation = counted(frontier.select("start", "node", F.lit(hops).alias("hops")))
-        level.write.parquet(levels[-1])
-        visited = reader.parquet(*levels)
-        if not observation.get["rows"]:
-            return visited
-
-        steps = reader.parquet(levels[-1]).join(edges, F.col("node") == F.col("tail"))
-        reached = steps.select("start", F.col("head").alias("node"))
-        if nearest_only:
-            reached = reached.groupBy("node").agg(F.min("start").alias("start"))
-        else:
-            reached = reached.distinct()
-        frontier = reached.join(visited, identity, "left_anti")
+    # Spark would add this filter to some hops only, and could then not reuse their exchanges.
+    edges = edges.where("tail IS NOT NULL AND head IS NOT NULL")
+
+    origins = starts.select(F.col("node").alias("start"), "node", F.lit(0).alias("hops")).distinct()
+    passes = [f"{folder}/starts"]
+    origins.write.parquet(passes[0])
+    reader = spark.read.schema(origins.schema)
+
+    for depth in count(0, HOPS_PER_PASS):
+        visited = reader.parquet(*passes)
+        levels = [reader.parquet(passes[-1]).where(F.col("hops") == depth)]
+        for _ in range(HOPS_PER_PASS):
+            steps = levels[-1].join(edges, F.col("node") == F.col("tail"))
+            reached = steps.selectExpr("start", "head AS node", "hops + 1 AS hops")
+            levels.append(best(reached).join(visited, identity, "left_anti"))
+
+        is_frontier = F.col("hops") == depth + HOPS_PER_PASS
+        found, frontier = counted(best(union_all(levels[1:])), only=is_frontier)
+        passes.append(f"{folder}/beyond-{depth}")
+        found.write.parquet(passes[-1])
+        if not frontier.get["rows"]:
+            return reader.parquet(*passes)

@@ -67,9 +67,7 @@ def approximate_coverage(deliveries: DataFrame, sketch_bits: int = 15) -> DataFr
     )
     # The total has its row even if there is no year.
     nothing = deliveries.sparkSession.sql("SELECT 'ALL' AS period, 0L AS rows")
-    periods = yearly.withColumn(
-        "period", F.explode(F.array(F.col("year").cast("string"), F.lit("ALL")))
-    )
+    periods = yearly.withColumn("period", F.expr("explode(array(string(year), 'ALL'))"))
     estimates = [
         F.hll_sketch_estimate(F.hll_union_agg(name, True)).alias(f"approx_{name}")
         for name in ("securities", "security_days")
@@ -172,9 +170,8 @@ def column_type_report(files: DataFrame, feed: CsvFeed) -> DataFrame:
         )
 
     reports = F.array(*map(report, feed.fields)).alias("reports")
-    return feed.records(files).groupBy("file_path").agg(reports).select(
-        "file_path", F.inline("reports")
-    )
+    by_file = feed.records(files).groupBy("file_path").agg(reports)
+    return by_file.select("file_path", F.inline("reports"))
 
 
 def daily_record_counts(
@@ -188,18 +185,17 @@ def daily_record_counts(
     listed = master.where(F.col("listing_date") < F.coalesce("delisting_date", F.lit(date.max)))
     priced = deliveries.where(day.between(start, end) & F.col("security_id").isNotNull())
 
-    def events(rows: DataFrame, dated_by: str, listings: int, prices: int) -> DataFrame:
+    def events(rows: DataFrame, dated_by: str, listings: int = 0, prices: int = 0) -> DataFrame:
         dated = rows.where(F.col(dated_by) <= end)
-        return dated.select(dated_by, F.lit(listings), F.lit(prices)).toDF(
-            "price_date", "listings", "prices"
-        )
+        counted = dated.select(dated_by, F.lit(listings), F.lit(prices))
+        return counted.toDF("price_date", "listings", "prices")
 
     timeline = union_all(
         [
-            events(days_between(deliveries.sparkSession, start, end), "date_key", 0, 0),
-            events(listed, "listing_date", 1, 0),
-            events(listed, "delisting_date", -1, 0),
-            events(priced.select(*PRICE_KEY).distinct(), "price_date", 0, 1),
+            events(days_between(deliveries.sparkSession, start, end), "date_key"),
+            events(listed, "listing_date", listings=1),
+            events(listed, "delisting_date", listings=-1),
+            events(priced.select(*PRICE_KEY).distinct(), "price_date", prices=1),
         ]
     )
     expected, actual = F.col("expected_count"), F.col("actual_count")

@@ -22,6 +22,7 @@ def latest_momentum(market: Market) -> DataFrame:
     history = price_history()
     whole = history.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     age = F.col("age")
+    recent_change = F.when(age < ROLLING_DAYS, F.col("daily_change"))
 
     def close_at(rows_back: int) -> Column:
         return F.max(F.when(age == rows_back, F.col("adjusted_close")))
@@ -33,9 +34,7 @@ def latest_momentum(market: Market) -> DataFrame:
         .agg(
             F.max("price_date").alias("price_date"),
             percent_change(close_at(0), close_at(HORIZONS["return_6m_pct"])).alias("return_6m_pct"),
-            F.stddev_samp(F.when(age < ROLLING_DAYS, F.col("daily_change"))).alias(
-                "volatility_20d"
-            ),
+            F.stddev_samp(recent_change).alias("volatility_20d"),
         )
         .withColumn("return_6m_pct", denoised(F.col("return_6m_pct")))
     )

@@ -17,8 +17,9 @@ def utc_now() -> datetime:
 
 def literal(value: object) -> Column:
     """Like ``lit``, but a datetime keeps its wall-clock time and a mapping becomes a map."""
-    if isinstance(value, datetime):
-        return F.lit(value.isoformat()).cast("timestamp_ntz")
+    if isinstance(value, date):
+        data_type = "timestamp_ntz" if isinstance(value, datetime) else "date"
+        return F.lit(value.isoformat()).cast(data_type)
     if isinstance(value, Mapping):
         return F.create_map(*[literal(part) for item in value.items() for part in item])
     return F.lit(value)

@@ -49,7 +49,6 @@ def update_returns(run: Transaction, batch: DataFrame) -> None:
     in_order = price_history().orderBy("price_date", "row_id", F.isnotnull("_stored"))
     is_superseded = F.lead("price_date").over(in_order).eqNullSafe(F.col("price_date"))
     winners = candidates.withColumn("_superseded", is_superseded).where(~F.col("_superseded"))
-    changed = with_returns(winners, LIVE_HORIZONS, "close_price").where(
-        ~state.eqNullSafe(F.col("_stored"))
-    )
+    recomputed = with_returns(winners, LIVE_HORIZONS, "close_price")
+    changed = recomputed.where(~state.eqNullSafe(F.col("_stored")))
     run.upsert(LIVE_RETURNS, changed.drop("_stored", "_superseded"), PRICE_KEY)

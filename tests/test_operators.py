@@ -132,3 +132,28 @@ def test_search_follows_cycles_and_finds_the_fewest_hops(spark):
 
     assert found(True) == ["aa0", "ab1", "ac1", "ad2", "qq0", "zz0"]
     assert found(False) == ["aa0", "ab1", "ac1", "ad2", "qq0", "za3", "zb4", "zc1", "zd2", "zz0"]
+
+
+@pytest.mark.parametrize("nearest_only", [False, True])
+def test_search_equals_a_plain_breadth_first_search_on_a_deep_graph(spark, nearest_only):
+    draw = random.Random(6)
+    links = [(node, node + 1) for node in range(40)]
+    links += [(node, node + draw.randint(-9, 3)) for node in draw.choices(range(40), k=40)]
+    starts = [0, 1, 23]
+
+    expected = []
+    for start in starts:
+        level, seen, hops = {start}, {start}, 0
+        while level:
+            expected += [(hops, start, node) for node in level]
+            level = {head for tail, head in links if tail in level} - seen
+            seen, hops = seen | level, hops + 1
+    if nearest_only:
+        expected = {path[2]: path for path in sorted(expected, reverse=True)}.values()
+
+    found = shortest_hops(
+        spark.createDataFrame(links, "tail int, head int"),
+        spark.createDataFrame([(start,) for start in starts], "node int"),
+        nearest_only=nearest_only,
+    )
+    assert_same_rows(found.select("hops", "start", "node"), expected)

@@ -33,5 +33,6 @@ def named_queries(module: ModuleType) -> dict[str, Query]:
 
 
 def ready_made_queries() -> dict[str, Query]:
+    """The queries of all areas."""
     modules = [import_module(f"equitide.{area}.queries") for area in AREAS]
     return {name: query for module in modules for name, query in named_queries(module).items()}

@@ -46,8 +46,8 @@ def _parser() -> argparse.ArgumentParser:
     job.add_argument("--landing", help="folder of uploads, or a .parquet table of arrival notices")
     job.add_argument("--job-name", help="name under which the run is logged and its rows stamped")
     job.add_argument("--as-of", type=date.fromisoformat, help="the day to take for today")
-    job.add_argument("--start", type=date.fromisoformat, help="first date of a range load")
-    job.add_argument("--end", type=date.fromisoformat, help="last date of a range load")
+    job.add_argument("--start", type=date.fromisoformat, help="first date to load or take in")
+    job.add_argument("--end", type=date.fromisoformat, help="last date to load or take in")
     job.add_argument("--stages", nargs="+", default=(), help="run only these stages")
     job.add_argument("--every", help="keep a stream running, with a batch every e.g. '5 minutes'")
     job.add_argument(

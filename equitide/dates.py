@@ -1,7 +1,6 @@
 """The dates that the ready-made queries take for "today".
 
-Jobs and analytics never read the clock: they take such dates as arguments, so that any result can
-be reproduced later.
+Loads and analytics take such dates as arguments, so that any result can be reproduced later.
 """
 
 from datetime import date

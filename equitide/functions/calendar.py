@@ -20,11 +20,13 @@ def is_weekend(day: Column) -> Column:
 
 
 def is_trading_day(day: Column) -> Column:
+    """Whether the day is a weekday other than a holiday."""
     month_and_day = F.month(day) * 100 + F.dayofmonth(day)
     return ~is_weekend(day) & ~month_and_day.isin([m * 100 + d for m, d in HOLIDAYS])
 
 
 def last_trading_day_of_month(day: Column) -> Column:
+    """The last trading day of the month that ``day`` lies in."""
     last_week = [F.date_sub(F.last_day(day), back) for back in range(7)]
     return F.coalesce(*[F.when(is_trading_day(candidate), candidate) for candidate in last_week])
 

@@ -33,6 +33,7 @@ LINEAGE_COLUMNS = ("line_number", "received_at", "job_name", "run_id", "load_tim
 
 
 def ledger_of(table: Table) -> Table:
+    """The table of the files that were processed, or failed, for a staging table."""
     return Table(f"{table.name}_files")
 
 

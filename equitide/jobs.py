@@ -8,15 +8,19 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import date, timedelta
+from functools import cached_property
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from equitide.functions.calendar import midnight
 from equitide.governance import masking, registry, result_cache
 from equitide.ingest import entry_points, feeds
 from equitide.language.answers import answer_requests
 from equitide.language.intent_model import classify_requests
 from equitide.market import Market
+from equitide.market.records import usable_prices
 from equitide.plans import end_to_end, metered_load, views
 from equitide.quality import engine, suites
 from equitide.sources.literals import utc_now
@@ -24,7 +28,15 @@ from equitide.sources.store import Store, Transaction
 from equitide.sources.uploads import raw_prefix, read_uploads, stream_uploads
 from equitide.streaming import alarms, files, market
 from equitide.streaming.runner import stream_table
-from equitide.warehouse import adjustments, date_dimension, dimensions, facts, upkeep, vault
+from equitide.warehouse import (
+    adjustments,
+    date_dimension,
+    dimensions,
+    facts,
+    reloads,
+    upkeep,
+    vault,
+)
 
 
 class MissingArgument(ValueError):
@@ -50,10 +62,17 @@ class Call:
     def today(self) -> date:
         return self.as_of or utc_now().date()
 
-    @property
+    @cached_property
     def inputs(self) -> Market:
         return Market(self.store.spark, self._location("data"))
 
+    def loaded(self, table: str) -> DataFrame:
+        """An input table's deliveries that were loaded from ``start`` through ``end``."""
+        rows, loaded_at = self.inputs[table], F.col("load_timestamp")
+        if self.start:
+            rows = rows.where(loaded_at >= midnight(self.start))
+        return rows.where(loaded_at < midnight(self.end + timedelta(1))) if self.end else rows
+
     def ingest(self, entry_point: entry_points.Ingest) -> None:
         landing, target = self._location("landing"), self.store.root.location
         entry_point.run(self.store.spark, self.job_name, landing, target, self.today)
@@ -172,15 +191,28 @@ def check_quality(run: Transaction, call: Call) -> None:
         "institutional_flows": suites.flow_rules(inputs["security_master"]),
     }
     for source, suite in rules.items():
-        engine.check(run, source, inputs[source], suite, ["source_file"])
+        engine.check(run, source, call.loaded(source), suite, ["source_file"])
 
 
 @logged_job
 def merge_vaults(run: Transaction, call: Call) -> None:
     """Merge price, statement and flow deliveries into their vaults."""
-    vault.merge_prices(run, call.inputs["daily_prices"])
-    vault.STATEMENT_VAULT.merge(run, call.inputs["quarterly_financials"])
-    vault.merge_flows(run, call.inputs["institutional_flows"])
+    vault.merge_prices(run, call.loaded("daily_prices"))
+    vault.STATEMENT_VAULT.merge(run, call.loaded("quarterly_financials"))
+    vault.close_out_metrics(run, call.loaded("quarterly_financials"))
+    vault.merge_flows(run, call.loaded("institutional_flows"))
+
+
+@logged_job
+def reload_price_dates(run: Transaction, call: Call) -> None:
+    """Rebuild the dates of the latest-price table that recent deliveries touch."""
+    reloads.reload_dates(run, call.inputs["daily_prices"], call.loaded("daily_prices"))
+
+
+@logged_job
+def insert_new_prices(run: Transaction, call: Call) -> None:
+    """Append the prices whose security and date the insert-only table does not hold yet."""
+    reloads.insert_new(run, usable_prices(call.loaded("daily_prices")))
 
 
 @logged_job
@@ -198,12 +230,25 @@ def apply_security_changes(run: Transaction, call: Call) -> None:
     dimensions.apply_security_changes(run, call.inputs.snapshots)
 
 
+@logged_job
+def trace_security_history(run: Transaction, call: Call) -> None:
+    """Rebuild the security hub, its satellite and the log of changes between snapshots."""
+    dimensions.build_hub_and_satellite(run, call.inputs["security_master"])
+    dimensions.build_change_log(run, call.inputs["security_master"])
+
+
 @logged_job
 def refresh_adjustments(run: Transaction, call: Call) -> None:
     """Recompute the adjusted bars of all securities."""
     adjustments.refresh_adjustments(run, call.inputs.prices, call.inputs["corporate_actions"])
 
 
+@logged_job
+def readjust_prices(run: Transaction, call: Call) -> None:
+    """Update the stored adjusted bars of just the securities with recent action notices."""
+    adjustments.readjust(run, call.inputs["corporate_actions"], call.loaded("corporate_actions"))
+
+
 @logged_job
 def load_price_fact(run: Transaction, call: Call) -> None:
     """Replace a date range of the price fact. Needs the dimensions."""

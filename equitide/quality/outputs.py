@@ -35,6 +35,7 @@ def raise_alerts(
 
 
 def alert_level(pass_rate: Column, warnings: Column) -> Column:
+    """CRITICAL or HIGH by the pass rate, else MEDIUM if any rule warned, else LOW."""
     levels = {
         "CRITICAL": pass_rate < CRITICAL_BELOW,
         "HIGH": pass_rate < HIGH_BELOW,
@@ -44,4 +45,5 @@ def alert_level(pass_rate: Column, warnings: Column) -> Column:
 
 
 def must_notify(pass_rate: Column, failed: Column) -> Column:
+    """Whether somebody has to be told about a validation run."""
     return (pass_rate < CRITICAL_BELOW) | (failed > 0)

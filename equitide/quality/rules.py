@@ -94,6 +94,8 @@ class ColumnRule(TotalRule):
 
 @dataclass(eq=False)
 class RequiredColumns(ColumnRule):
+    """Each of the columns exists."""
+
     columns: Sequence[str]
 
     def failures(self, rows: DataFrame) -> list[Column]:
@@ -118,6 +120,8 @@ class ColumnTypes(ColumnRule):
 
 @dataclass(eq=False)
 class NullCheck(ColumnRule):
+    """No column has more than ``max_null_pct`` percent of nulls."""
+
     columns: Sequence[str]
     max_null_pct: float = 0
 
@@ -128,6 +132,8 @@ class NullCheck(ColumnRule):
 
 @dataclass(eq=False)
 class StringLength(ColumnRule):
+    """No text is longer, in characters, than its column's limit."""
+
     limits: Mapping[str, int]
 
     def failures(self, rows: DataFrame) -> list[Column]:
@@ -136,6 +142,8 @@ class StringLength(ColumnRule):
 
 @dataclass(eq=False)
 class PositiveValue(ColumnRule):
+    """Every value of the columns is above zero, or at least zero if that is allowed."""
+
     columns: Sequence[str]
     allow_zero: bool = False
 
@@ -168,6 +176,8 @@ class Forbidden(RowRule):
 
 @dataclass(eq=False)
 class RangeCheck(RowRule):
+    """The column lies from ``lowest`` through ``highest``."""
+
     column: str
     lowest: object
     highest: object
@@ -178,6 +188,8 @@ class RangeCheck(RowRule):
 
 @dataclass(eq=False)
 class BalanceSheetBalance(RowRule):
+    """Assets equal liabilities plus equity, within the tolerance either way."""
+
     tolerance_pct: float = conditions.MAX_IMBALANCE_PCT
 
     def is_broken(self) -> Column:
@@ -208,6 +220,8 @@ class DuplicateCheck(GroupRule):
 
 @dataclass(eq=False)
 class DateGap(SeriesRule):
+    """A row follows its security's previous one within ``max_days``."""
+
     dated_by: str
     max_days: int = conditions.MAX_GAP_DAYS
     severity: str = field(default=WARNING, kw_only=True)

@@ -15,6 +15,7 @@ from equitide.sources.tables import FLOW_AMOUNTS, FLOW_KEY, PRICE_KEY
 
 
 def price_rules(actions: DataFrame) -> list[Rule]:
+    """The rules for price deliveries; ``actions`` excuse jumps on their ex-dates."""
     essential = [*PRICE_KEY, "close_price"]
     return [
         rules.RequiredColumns(essential),
@@ -27,6 +28,7 @@ def price_rules(actions: DataFrame) -> list[Rule]:
 
 
 def statement_rules(as_of: date) -> list[Rule]:
+    """The accounting, date and range rules for statements."""
     return [
         rules.BalanceSheetBalance(),
         Forbidden(conditions.published_early(), name="PublicationOrder"),
@@ -40,7 +42,7 @@ def statement_rules(as_of: date) -> list[Rule]:
 
 
 def flow_rules(master: DataFrame) -> list[Rule]:
-    """A flow with only one side cannot be netted, which silently drops it from every total."""
+    """The rules for flow reports. One that lacks a side has no net and drops out of totals."""
     one_sided = any_of(
         F.isnull(f"{investor}_buy_value") != F.isnull(f"{investor}_sell_value")
         for investor in (*INSTITUTIONS, "retail")

@@ -27,6 +27,7 @@ PERCENTAGES = {
 
 
 def statement_history() -> WindowSpec:
+    """A security's statements in period order."""
     return Window.partitionBy("security_id").orderBy("reporting_period_end")
 
 
@@ -83,6 +84,7 @@ def financial_ratios(statements: DataFrame, master: DataFrame) -> DataFrame:
 
 
 def free_cash_flow() -> Column:
+    """Operating cash flow less capital expenditure; null if either is."""
     return (F.col("operating_cash_flow") - F.col("capital_expenditure")).try_cast(AMOUNT)
 
 

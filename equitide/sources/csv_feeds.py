@@ -37,6 +37,8 @@ class Field:
 
 @dataclass(frozen=True)
 class CsvFeed:
+    """A feed of CSV files: its folder name in the landing area, and its columns."""
+
     name: str
     fields: tuple[Field, ...]
 

@@ -157,6 +157,11 @@ def change_counts(snapshots: DataFrame) -> DataFrame:
     )
 
 
+def build_change_log(run: Transaction, deliveries: DataFrame) -> int:
+    """Rebuild the log of changes between snapshots from all master rows."""
+    return run.replace(CHANGE_LOG, change_counts(master_snapshots(deliveries)))
+
+
 def sector_dimension(snapshots: DataFrame) -> DataFrame:
     """Every sector and industry ever used; active while a listed security belongs to it."""
     history = Window.partitionBy("security_id").orderBy("snapshot_date")

@@ -206,9 +206,7 @@ def security_hub_satellite(spark: SparkSession, data_dir: str) -> DataFrame:
 def security_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Inserts, updates and deletes between consecutive snapshots of the master."""
     with Store.temporary(spark).transaction("security_change_log") as run:
-        run.replace(
-            dimensions.CHANGE_LOG, dimensions.change_counts(Market(spark, data_dir).snapshots)
-        )
+        dimensions.build_change_log(run, Market(spark, data_dir)["security_master"])
     return run.read(dimensions.CHANGE_LOG)
 
 

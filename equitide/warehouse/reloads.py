@@ -16,6 +16,7 @@ FIRST_PRICES = Table("integration.first_prices", "price_date")
 
 
 def touched_dates(late: DataFrame) -> DataFrame:
+    """The dates on which ``late`` has a usable price."""
     return usable_prices(late).select("price_date").distinct()
 
 

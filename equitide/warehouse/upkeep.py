@@ -115,6 +115,7 @@ def lifecycle_plan(uploads: DataFrame, as_of: date) -> DataFrame:
 
 
 def lifecycle_summary(plan: DataFrame) -> DataFrame:
+    """The number, size and greatest age of the files per zone, feed and action."""
     return plan.groupBy("zone", "feed", "action").agg(
         F.count("*").alias("file_count"),
         F.sum("bytes").alias("total_bytes"),

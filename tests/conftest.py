@@ -21,7 +21,7 @@ def spark(tmp_path_factory) -> SparkSession:
         "spark.driver.memory": "6g",
         "spark.ui.showConsoleProgress": "false",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
-        "spark.sql.sources.parallelPartitionDiscovery.parallelism": "8",
+        "spark.stage.maxConsecutiveAttempts": "30",
         # A zone with daylight saving time exposes any result that depends on the session's zone.
         "spark.sql.session.timeZone": "America/Los_Angeles",
     }

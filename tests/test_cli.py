@@ -10,6 +10,7 @@ from equitide.jobs import JOBS
 from equitide.sources.store import JOB_LOG
 from equitide.sources.tables import SCHEMAS
 from equitide.warehouse.facts import PRICE_FACT
+from equitide.warehouse.reloads import FIRST_PRICES
 from tests.building import PRICE_HEADER, listing, price, statement, values, write_table
 
 
@@ -22,7 +23,10 @@ def use_test_session(spark, monkeypatch):
 def data(tmp_path) -> str:
     tables = {
         "security_master": [listing("A")],
-        "daily_prices": [price("A", f"2024-01-0{day}", day) for day in (1, 2, 3)],
+        "daily_prices": [
+            price("A", f"2024-01-0{day}", day, load_timestamp=f"2024-01-0{day} 18:00")
+            for day in (1, 2, 3)
+        ],
         "quarterly_financials": [statement("A", "2023-12-31", "2024-01-20", 100)],
     }
     for name in SCHEMAS:
@@ -53,8 +57,12 @@ def test_every_job_runs(spark, data, tmp_path):
     path.parent.mkdir(parents=True)
     path.write_text(f"{PRICE_HEADER}\nA,2024-01-04,4,4,4,4,5\n")
 
-    in_order = ("merge_vaults", "build_dimensions", "apply_security_changes")
-    in_order += ("load_price_fact", "load_statement_fact", "load_flow_fact")
+    chains = [
+        ("build_dimensions", "apply_security_changes", "load_price_fact", "load_statement_fact"),
+        ("merge_vaults", "build_dimensions", "load_flow_fact", "compact_tables"),
+        ("refresh_adjustments", "readjust_prices"),
+    ]
+    chains += [(name,) for name in JOBS if not any(name in chain for chain in chains)]
 
     def run(names: tuple[str, ...]) -> None:
         where = [
@@ -68,7 +76,13 @@ def test_every_job_runs(spark, data, tmp_path):
         for name in names:
             cli.main(["job", name, *where, "--as-of", "2024-06-30"])
 
-    for_each(spark, run, [in_order, *[(name,) for name in JOBS if name not in in_order]])
+    for_each(spark, run, chains)
+
+
+def test_a_job_takes_in_only_the_deliveries_loaded_in_its_range(store, data):
+    where = ["--store", store.root.location, "--data", data]
+    cli.main(["job", "insert_new_prices", *where, "--start", "2024-01-02", "--end", "2024-01-02"])
+    assert values(store.read(FIRST_PRICES), "close_price") == [2]
 
 
 def test_a_missing_location_is_named(store, capsys):

@@ -32,7 +32,10 @@ def deliver(spark, tmp_path):
     numbers = count()
 
     def drop(name: str, *rows: dict):
-        write_table(tmp_path / name / f"{next(numbers)}.parquet", name, list(rows))
+        # Spark ignores the file, because of its name, until it is complete.
+        unfinished = tmp_path / name / "_unfinished"
+        write_table(unfinished, name, list(rows))
+        unfinished.rename(unfinished.with_name(f"{next(numbers)}.parquet"))
         return stream_table(spark, name, str(tmp_path / name), files_per_batch=1)
 
     return drop
@@ -89,6 +92,18 @@ def test_a_stop_during_a_batch_neither_loses_nor_repeats_it(store, deliver, monk
     assert values(store.read(STATEMENT_VAULT.table), "revenue") == [100]
 
 
+def test_a_stream_left_running_picks_up_what_arrives(store, deliver):
+    stream = deliver("daily_prices", price("A", "2024-01-30", 100, row_id=1))
+    running = market.returns_stream(stream, store, every="100 milliseconds")
+    try:
+        running.processAllAvailable()
+        deliver("daily_prices", price("A", "2024-01-31", 110, row_id=2))
+        running.processAllAvailable()
+    finally:
+        running.stop()
+    assert values(store.read(market.LIVE_RETURNS), "return_1d_pct") == [None, 10]
+
+
 def test_a_late_or_corrected_day_changes_the_returns_after_it(store, deliver):
     first = [price("A", "2024-01-30", 100, row_id=1), price("A", "2024-02-01", 150, row_id=5)]
     late = [price("A", "2024-01-31", 120, row_id=6), price("A", "2024-02-01", 1, row_id=4)]

@@ -130,6 +130,8 @@ def in_ordered_groups(
     hot = hot_groups(rows if sized_by is None else sized_by, keys)
     if hot is None:
         return compute(rows, Groups(keys, order))
+    if sized_by is not None:
+        rows = checkpoint(rows)
     small = compute(without(rows, hot, keys), Groups(keys, order))
     return small.unionByName(compute(matching(rows, hot, keys), SlicedGroups(keys, order)))
 

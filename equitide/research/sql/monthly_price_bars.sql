@@ -1,7 +1,9 @@
--- uses: adjusted, trading_days
+-- uses: adjusted
 WITH months AS (
     SELECT date_trunc('month', day)::DATE AS month_start, max(day) AS last_trading_day
-    FROM trading_days GROUP BY 1)
+    FROM (SELECT DISTINCT last_day(price_date) - unnest(range(7))::INT AS day FROM adjusted)
+    WHERE isodow(day) <= 5 AND strftime(day, '%m-%d') NOT IN ('01-26', '08-15', '10-02')
+    GROUP BY 1)
 SELECT security_id, month_start, count(*) AS price_days,
        first(a.open_price::DOUBLE * factor ORDER BY price_date) AS open_price,
        max(a.high_price::DOUBLE * factor) AS high_price,

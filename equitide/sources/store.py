@@ -283,14 +283,18 @@ class Transaction(Snapshot):
     def _write_files(
         self, table: Table, rows: DataFrame, counting: Column | None
     ) -> tuple[list[str], int]:
-        split = [table.part] if table.split_by else []
+        # Spark leaves the folder column out of the files, so it must not be one of the table's own.
+        part = table.part
+        while part in map(str.lower, rows.columns):
+            part += "_"
+        split = [part] if table.split_by else []
         if split:
-            rows = rows.withColumn(table.part, table.part_value())
+            rows = rows.withColumn(part, table.part_value())
         if table.clustered_by:
             rows = rows.repartitionByRange(*table.clustered_by)
         elif split:
             # Few files per part, while a part that is too large for one task is cut up.
-            rows = rows.hint("rebalance", table.part)
+            rows = rows.hint("rebalance", part)
         rows, observation = counted(rows, counting)
         if table.clustered_by:
             rows = rows.sortWithinPartitions(*split, *table.clustered_by)
@@ -300,8 +304,8 @@ class Transaction(Snapshot):
         count = observation.get["rows"]
         if not split:
             return [name] if count else [], count
-        parts = root.names(f"{table.folder}/{name}", f"{table.part}=")
-        return [f"{name}/{part}" for part in parts], count
+        subfolders = root.names(f"{table.folder}/{name}", f"{part}=")
+        return [f"{name}/{subfolder}" for subfolder in subfolders], count
 
 
 class Store:

@@ -6,6 +6,7 @@ import csv
 import io
 import json
 import random
+from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
@@ -14,7 +15,7 @@ from equitide.functions.fields import parse_field
 from equitide.ingest import feeds
 from equitide.sources.csv_feeds import CsvFeed, Field
 from equitide.sources.tables import SCHEMAS
-from equitide.sources.uploads import read_uploads, write_files
+from equitide.sources.uploads import can_write_files, read_uploads, write_files
 from tests.building import upload, values
 from tests.comparing import assert_same_rows
 
@@ -112,6 +113,11 @@ def test_a_folder_of_files_reads_like_the_table_it_was_written_from(
     assert read_uploads(spark, str(tmp_path / "landing zone"), "raw/unused/").count() == 0
 
 
+def test_loose_files_are_written_only_where_pyarrow_can_go():
+    assert can_write_files(SimpleNamespace(location="file:/some where/ü%20"))
+    assert not can_write_files(SimpleNamespace(location="madeup://cluster/store"))
+
+
 def test_no_file_is_written_outside_its_folder(market_of, tmp_path):
     escaping = market_of(landing_files=[upload("../../escaped.csv", "x")])["landing_files"]
     with pytest.raises(Exception, match="outside"):

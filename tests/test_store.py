@@ -82,6 +82,22 @@ def test_upsert_replaces_by_key_also_in_the_part_without_a_date(filled, rows):
     assert values(filled.read(MONTHLY), "n") == [1, 3, 20, 40, 50]
 
 
+@pytest.mark.parametrize(
+    "table, parts",
+    [
+        (PLAIN, 1),
+        (Table("layer.daily", "day", "day"), 3),
+        (Table("layer.yearly", "day", "year"), 2),
+    ],
+)
+def test_upsert_works_however_a_table_is_split(store, rows, table, parts):
+    for batch in ([("2023-12-31", 1), ("2024-01-01", 2)], [("2024-01-01", 3), ("2024-01-02", 4)]):
+        with store.transaction("upsert") as run:
+            run.upsert(table, rows(*batch), ["day"])
+    assert values(store.read(table), "n") == [1, 3, 4]
+    assert len(store.snapshot().writes_per_part(table)) == parts
+
+
 def test_writing_no_rows_makes_no_commit(filled, rows):
     with filled.transaction("idle") as run:
         assert run.append(MONTHLY, rows(("2024-01-01", 0)).where("n > 0")) == 0

@@ -5,8 +5,18 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from equitide.llm import language_id, quality_classifier, simhash, substring_dedup
+from equitide.llm import (
+    decontamination,
+    language_id,
+    licenses,
+    packing,
+    quality_classifier,
+    search,
+    simhash,
+    substring_dedup,
+)
 from equitide.llm.tables import read_table
+from equitide.llm.vocabulary import Tokenizer
 
 
 def _in_fold(fold: int, folds: int) -> Column:
@@ -50,3 +60,26 @@ def repeated_passage_removal(spark: SparkSession, data_dir: str) -> DataFrame:
         F.size(spans).cast("long").alias("n_spans"),
         F.sha2(kept, 256).alias("kept_sha256"),
     )
+
+
+def most_similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the ten best BM25 matches among all documents for every hundredth document."""
+    documents = read_table(spark, data_dir, "documents")
+    queries = documents.where(F.col("doc_id") % 100 == 0).withColumnRenamed("doc_id", "query_id")
+    return search.search(search.build_index(documents), queries)
+
+
+def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the documents that contain at least four fifths of a benchmark item."""
+    documents, benchmark = (read_table(spark, data_dir, n) for n in ("documents", "benchmark"))
+    return decontamination.find_contamination(documents, benchmark)
+
+
+def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pack all documents into 2,048-token sequences that repeat no source and no text."""
+    return packing.pack_documents(read_table(spark, data_dir, "documents"), Tokenizer(spark))
+
+
+def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Name the licences whose text or notice each document is, or has as a paragraph or line."""
+    return licenses.scan_licenses(read_table(spark, data_dir, "documents"))

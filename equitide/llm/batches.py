@@ -70,6 +70,9 @@ class Tokens:
             parts.append(lists.flatten().dictionary_encode())
             counts.append(lists.value_lengths().fill_null(0).to_numpy())
         encoded = pa.chunked_array(parts).unify_dictionaries().combine_chunks()
+        # Arrow would keep its freed pages, on top of those that NumPy is about to take.
+        del parts, lists
+        pa.default_memory_pool().release_unused()
         offsets = offsets_of(np.concatenate(counts))
         return cls(encoded.dictionary, encoded.indices.to_numpy(), offsets)
 
@@ -92,7 +95,9 @@ def split_on_spaces(texts: pa.Array) -> pa.ListArray:
 def tokenize(texts: pa.Array, rewrite: Callable[[pa.Array], pa.Array]) -> Tokens:
     """Split texts on white space, rewrite the distinct parts, and split the results again."""
     parts = Tokens.of(texts, pc.ascii_split_whitespace)
-    return parts.replaced(split_on_spaces(rewrite(parts.vocabulary)))
+    parts = parts.replaced(split_on_spaces(rewrite(parts.vocabulary)))
+    pa.default_memory_pool().release_unused()
+    return parts
 
 
 def lowercase_words(texts: pa.Array, separators: str) -> Tokens:

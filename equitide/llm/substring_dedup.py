@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from equitide.llm.batches import joined_bytes, offsets_of, run_starts
-from equitide.llm.induced_sort import suffix_array
+from equitide.llm.induced_sort import MAX_CAP, suffix_array
 from equitide.llm.rows import ROW_KEY, join_side, keyed, let, row_key, written
 from equitide.llm.spill import Workspace
 from equitide.scratch import checkpoint, scratch_folder
@@ -276,6 +276,8 @@ def find_repeated_spans(
     mounted file system and no other is named, nothing spills, and a task needs about 40 times
     ``shard_bytes``.
     """
+    if not 0 < min_bytes <= MAX_CAP:
+        raise ValueError(f"min_bytes must be from 1 to {MAX_CAP}")
     folder = spill_folder or _mounted_scratch_folder(documents.sparkSession)
     finder = _Finder(min_bytes, shard_bytes, memory_bytes, folder)
     shortest = math.ceil(min_bytes / 4)

@@ -17,6 +17,7 @@ from equitide.research import analyst_functions
 from equitide.session import build_session
 from equitide.sources.store import Store
 from equitide.sources.tables import SCHEMAS
+from equitide.warehouse.stored_market import StoredMarket
 
 DATA_HELP = "folder that holds the input tables as <name>.parquet"
 STORE_HELP = "folder of the warehouse's own tables"
@@ -93,14 +94,15 @@ def _run_query(arguments: argparse.Namespace) -> None:
 
 def _run_sql(arguments: argparse.Namespace) -> None:
     spark = build_session()
+    stored = Store(spark, arguments.store).snapshot() if arguments.store else None
     if arguments.data:
         market = Market(spark, arguments.data)
         for name in SCHEMAS:
             market[name].createOrReplaceTempView(name)
-        analyst_functions.register_all(market)
+        analyst_functions.register_all(StoredMarket(stored, arguments.data) if stored else market)
         catalog_functions.register_all(market)
-    if arguments.store:
-        Store(spark, arguments.store).snapshot().register_views()
+    if stored:
+        stored.register_views()
     _deliver(spark.sql(arguments.statement), arguments.output)
 
 

@@ -26,8 +26,11 @@ def parse_field(text: Column, data_type: str) -> Column:
 
 
 def parse_member(member: Column, data_type: str) -> Column:
-    """A JSON member, held as a variant, as the given type. Quoted digits are not a number."""
-    value = F.try_variant_get(member, "$", data_type)
+    """A JSON member, held as a variant, as the given type.
+
+    Quoted digits are not a number, and an object or a list is not text.
+    """
+    value, kind = F.try_variant_get(member, "$", data_type), F.schema_of_variant(member)
     if data_type == "string":
-        return value
-    return F.when(F.schema_of_variant(member).rlike("^(BIGINT|DECIMAL|DOUBLE)"), value)
+        return F.when(~kind.rlike("^(OBJECT|ARRAY)"), value)
+    return F.when(kind.rlike("^(BIGINT|DECIMAL|DOUBLE)"), value)

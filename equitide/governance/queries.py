@@ -14,6 +14,12 @@ def query_temporal_lint(spark: SparkSession, data_dir: str) -> DataFrame:
     return sql_checks.temporal_lint(Tables(spark, data_dir)["query_audit_log"])
 
 
+def query_fix_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How to mend each look-ahead finding and each disallowed join in the query log."""
+    tables = Tables(spark, data_dir)
+    return sql_checks.fix_suggestions(tables["query_audit_log"], tables["metadata_registry"])
+
+
 def query_cost_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated rows scanned and cost of every logged query, flagging those to reject."""
     tables = Tables(spark, data_dir)

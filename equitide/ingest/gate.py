@@ -19,12 +19,14 @@ from equitide.ingest import feeds
 from equitide.quality import conditions
 from equitide.quality.outputs import raise_alerts
 from equitide.sources.csv_feeds import CsvFeed
+from equitide.sources.loose_files import is_reachable, write_files
 from equitide.sources.store import Snapshot, Table, Transaction
 from equitide.sources.tables import FILING_KEY, PRICE_KEY
-from equitide.sources.uploads import can_write_files, feed_files, write_files
+from equitide.sources.uploads import UPLOAD_COLUMNS, feed_files
 
 DEAD_LETTERS = Table("quarantine.dead_letters")
 QUARANTINED_FILES = "quarantine/files"
+NO_COPY = f". No copy can be written on this file system; the file is in {DEAD_LETTERS.name}"
 
 
 @dataclass(frozen=True)
@@ -81,20 +83,23 @@ class Gate:
         """Write a dead letter, a copy and an alert for each invalid file.
 
         A dead letter holds the whole file too, so nothing is lost where no copy can be written.
+        The alert then says so.
         """
         folder = f"{run.store.root.location}/{QUARANTINED_FILES}/{self.feed.name}/"
-        is_copied = can_write_files(run.store.root)
+        is_copied = is_reachable(run.store.root)
         # Uploaders choose their paths, so a copy gets a name that is safe and still unique.
         base_name = F.right(F.substring_index("file_path", "/", -1), F.lit(100))
         name = F.concat_ws("_", F.md5("file_path"), F.regexp_replace(base_name, r"[^\w.-]", "_"))
         letters = files.join(invalid, "file_path").select(
             F.lit(self.feed.name).alias("feed"),
-            *files.columns,
+            *UPLOAD_COLUMNS,
             "record_count",
             "errors",
             F.when(F.lit(is_copied), F.concat(F.lit(folder), name)).alias("quarantine_path"),
         )
         message = F.concat(F.lit("Upload rejected: "), F.array_join("errors", ", "))
+        if not is_copied:
+            message = F.concat(message, F.lit(NO_COPY))
         subject, level = F.col("file_path"), F.lit("HIGH")
         writes = [
             lambda: run.append(DEAD_LETTERS, run.stamped(letters)),

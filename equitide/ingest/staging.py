@@ -17,6 +17,7 @@ from equitide.functions.hashing import change_hash
 from equitide.functions.logic import any_null, holds, labels_where
 from equitide.ingest import feeds, marks
 from equitide.quality import conditions
+from equitide.scratch import checkpoint
 from equitide.sources.csv_feeds import CsvFeed
 from equitide.sources.store import Table, Transaction
 from equitide.sources.tables import CORE_AMOUNTS, FILING_KEY
@@ -24,6 +25,9 @@ from equitide.sources.uploads import feed_files
 
 STAGED_PRICES = Table("staging.daily_prices")
 STAGED_FINANCIALS = Table("staging.quarterly_financials")
+# Files that passed the gate have tables and ledgers of their own. Only these are published.
+CHECKED_PRICES = Table("staging.checked_prices")
+CHECKED_FINANCIALS = Table("staging.checked_financials")
 STAGED_FLOWS = Table("staging.institutional_flows")
 STAGED_ACTIONS = Table("staging.corporate_actions")
 STAGED_CONSTITUENTS = Table("staging.index_constituents")
@@ -58,7 +62,7 @@ def stage_files(
 
     is_wanted = F.col("line_number").isNotNull() & (F.lit(True) if wanted is None else wanted)
     found = {code: F.bool_or(is_wanted & error) for code, error in (errors or {}).items()}
-    records = feed.records(files)
+    records = checkpoint(feed.records(files).drop("in_header", "text"))
     outcomes = (
         records.groupBy("file_path")
         .agg(F.count_if(is_wanted).alias("row_count"), labels_where(found).alias("reasons"))
@@ -96,25 +100,30 @@ def load_prices(run: Transaction, uploads: DataFrame, as_of: date) -> int:
     return count
 
 
-def load_gated_prices(run: Transaction, uploads: DataFrame) -> int:
+def load_checked_prices(run: Transaction, uploads: DataFrame) -> int:
     """Stage all rows of price files that the gate has passed, backfills and corrections too."""
-    return stage_files(run, uploads, feeds.PRICES, STAGED_PRICES)
+    return stage_files(run, uploads, feeds.PRICES, CHECKED_PRICES)
 
 
-def load_financials(run: Transaction, uploads: DataFrame) -> int:
+def load_checked_financials(run: Transaction, uploads: DataFrame) -> int:
+    """Stage statement files that the gate has passed."""
+    return load_financials(run, uploads, CHECKED_FINANCIALS)
+
+
+def load_financials(run: Transaction, uploads: DataFrame, table: Table = STAGED_FINANCIALS) -> int:
     """Stage statements with a hash that tells corrections from repeats; count unbalanced sheets."""
     count = stage_files(
         run,
         uploads,
         feeds.FINANCIALS,
-        STAGED_FINANCIALS,
+        table,
         errors={"NULL_KEY": any_null(FILING_KEY), "PUBLISHED_EARLY": conditions.published_early()},
         derived={
             "hash_diff": change_hash(CORE_AMOUNTS),
             "is_imbalanced": holds(conditions.imbalanced()),
         },
     )
-    run.counts["unbalanced_sheets"] = run.written(STAGED_FINANCIALS).where("is_imbalanced").count()
+    run.counts["unbalanced_sheets"] = run.written(table).where("is_imbalanced").count()
     return count
 
 

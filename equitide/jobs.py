@@ -1,6 +1,7 @@
 """The jobs that a scheduler runs against a lasting store, by name.
 
 Each is a function of one ``Call``. Any of them can be run again after a failure or by mistake.
+Whatever is published comes from the vaults, so jobs that share a store cannot undo each other.
 """
 
 from __future__ import annotations
@@ -27,16 +28,19 @@ from equitide.sources.literals import utc_now
 from equitide.sources.store import Store, Transaction
 from equitide.sources.uploads import raw_prefix, read_uploads, stream_uploads
 from equitide.streaming import alarms, files, market
-from equitide.streaming.runner import stream_table
+from equitide.streaming.runner import start, stream_table
 from equitide.warehouse import (
     adjustments,
     date_dimension,
     dimensions,
     facts,
+    integration,
     reloads,
     upkeep,
     vault,
 )
+from equitide.warehouse.increments import take_new_rows
+from equitide.warehouse.stored_market import StoredMarket
 
 
 class MissingArgument(ValueError):
@@ -127,15 +131,23 @@ def check_statement_files(call: Call) -> None:
     call.ingest(entry_points.CHECK_STATEMENTS)
 
 
+@logged_job
+def stage_checked_files(run: Transaction, call: Call) -> None:
+    """Stage, for the vaults, the price and statement files that passed their check."""
+    for gate, load in files.GATED_LOADS.items():
+        if run.has(gate.verdict_table):
+            load(run, gate.accepted(run, call.uploads(gate.feed.name)))
+
+
 @job
 def stage_prices(call: Call) -> None:
-    """Stage uploaded prices past the high-water mark."""
+    """Stage uploaded prices past the high-water mark, without the gate and not for publishing."""
     call.ingest(entry_points.PRICES)
 
 
 @job
 def stage_statements(call: Call) -> None:
-    """Stage new statement uploads."""
+    """Stage new statement uploads, without the gate and not for publishing."""
     call.ingest(entry_points.STATEMENTS)
 
 
@@ -196,11 +208,12 @@ def check_quality(run: Transaction, call: Call) -> None:
 
 @logged_job
 def merge_vaults(run: Transaction, call: Call) -> None:
-    """Merge price, statement and flow deliveries into their vaults."""
-    vault.merge_prices(run, call.loaded("daily_prices"))
-    vault.STATEMENT_VAULT.merge(run, call.loaded("quarterly_financials"))
-    vault.close_out_metrics(run, call.loaded("quarterly_financials"))
-    vault.merge_flows(run, call.loaded("institutional_flows"))
+    """Merge what was newly loaded or staged into the vault of each feed."""
+    for feed in integration.FEEDS:
+        feed.merge(run, call.inputs)
+    statements = take_new_rows(run, vault.METRIC_VAULT.name, call.inputs["quarterly_financials"])
+    if statements is not None:
+        vault.close_out_metrics(run, statements)
 
 
 @logged_job
@@ -218,10 +231,11 @@ def insert_new_prices(run: Transaction, call: Call) -> None:
 @logged_job
 def build_dimensions(run: Transaction, call: Call) -> None:
     """Rebuild the date, security, sector and index membership dimensions."""
-    date_dimension.build_date_dimension(run, call.inputs["daily_prices"])
-    dimensions.build_security_dimension(run, call.inputs["security_master"])
-    dimensions.build_sector_dimension(run, call.inputs["security_master"])
-    dimensions.build_index_dimension(run, call.inputs["index_constituents"])
+    stored = StoredMarket(run, call.inputs.data_dir)
+    date_dimension.build_date_dimension(run, stored["daily_prices"])
+    dimensions.build_security_dimension(run, stored["security_master"])
+    dimensions.build_sector_dimension(run, stored["security_master"])
+    dimensions.build_index_dimension(run, stored["index_constituents"])
 
 
 @logged_job
@@ -237,35 +251,43 @@ def trace_security_history(run: Transaction, call: Call) -> None:
     dimensions.build_change_log(run, call.inputs["security_master"])
 
 
+def _adjust(run: Transaction, call: Call, rebuild: bool = False) -> None:
+    integration.PRICES.merge(run, call.inputs)
+    integration.ACTIONS.merge(run, call.inputs)
+    adjustments.update_adjustments(run, rebuild)
+
+
 @logged_job
 def refresh_adjustments(run: Transaction, call: Call) -> None:
     """Recompute the adjusted bars of all securities."""
-    adjustments.refresh_adjustments(run, call.inputs.prices, call.inputs["corporate_actions"])
+    _adjust(run, call, rebuild=True)
 
 
 @logged_job
 def readjust_prices(run: Transaction, call: Call) -> None:
-    """Update the stored adjusted bars of just the securities with recent action notices."""
-    adjustments.readjust(run, call.inputs["corporate_actions"], call.loaded("corporate_actions"))
+    """Update the stored adjusted bars of just the securities with new prices or actions."""
+    _adjust(run, call)
 
 
 @logged_job
 def load_price_fact(run: Transaction, call: Call) -> None:
     """Replace a date range of the price fact. Needs the dimensions."""
-    deliveries, notices = call.inputs["daily_prices"], call.inputs["corporate_actions"]
-    facts.load_price_fact(run, deliveries, notices, call.start, call.end)
+    _adjust(run, call)
+    facts.load_stored_prices(run, call.start, call.end)
 
 
 @logged_job
 def load_statement_fact(run: Transaction, call: Call) -> None:
     """Replace a range of periods of the statement fact. Needs the dimensions."""
-    facts.load_statement_fact(run, call.inputs.filings, call.start, call.end)
+    integration.STATEMENTS.merge(run, call.inputs)
+    facts.load_statement_fact(run, integration.STATEMENTS.vault.current(run), call.start, call.end)
 
 
 @logged_job
 def load_flow_fact(run: Transaction, call: Call) -> None:
-    """Replace a date range of the flow fact. Needs the vaults and dimensions."""
-    facts.load_flow_fact(run, vault.FLOW_VAULT.current(run), call.start, call.end)
+    """Replace a date range of the flow fact. Needs the dimensions."""
+    integration.FLOWS.merge(run, call.inputs)
+    facts.load_flow_fact(run, integration.FLOWS.vault.current(run), call.start, call.end)
 
 
 @job
@@ -285,7 +307,8 @@ def publish_statements(call: Call) -> None:
 @job
 def refresh_views(call: Call) -> None:
     """Rebuild the five precomputed analyst tables."""
-    views.refresh_views(call.store, call.inputs, call.today)
+    stored = StoredMarket(call.store.snapshot(), call.inputs.data_dir)
+    views.refresh_views(call.store, stored, call.today)
 
 
 @job
@@ -310,9 +333,10 @@ def compact_tables(run: Transaction, _: Call) -> None:
 
 @logged_job
 def apply_retention(run: Transaction, call: Call) -> None:
-    """Keep what each zone's retention period allows and archive the rest."""
-    for policy in upkeep.RETENTION:
-        upkeep.prune(run, call.inputs[policy.table_name], policy, call.today)
+    """Archive the rows of stored tables that their zone's retention period has expired."""
+    for table, dated_by, period in upkeep.STORED_RETENTION:
+        if run.has(table):
+            upkeep.expire(run, table, dated_by, period, call.today)
 
 
 @logged_job
@@ -360,8 +384,8 @@ def stream_new_price_files(call: Call) -> StreamingQuery:
 @job
 def stream_statements(call: Call) -> StreamingQuery:
     """Merge arriving statement deliveries into the vault."""
-    deliveries = call.arriving("quarterly_financials")
-    return market.statement_vault_stream(deliveries, call.store, call.every)
+    deliveries, merge = call.arriving("quarterly_financials"), integration.STATEMENTS.merge_batch
+    return start(deliveries, call.store, "statements", merge, call.every)
 
 
 @job

@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame
 
 from equitide.market import records
 from equitide.operators.keys import union_all
-from equitide.scratch import checkpoint_counted
 from equitide.sources.literals import one_row, utc_now
 from equitide.sources.store import Store, Table
 from equitide.sources.tables import BAR_PRICES, PRICE_KEY
@@ -76,10 +75,15 @@ class StageMeter:
         return rows
 
 
+def _counted(rows: DataFrame) -> tuple[DataFrame, int]:
+    return rows, rows.count()
+
+
 def load_prices_metered(store: Store, deliveries: DataFrame, master: DataFrame) -> str:
     """Extract, validate, transform and load prices; returns the run's id in ``STAGE_METRICS``.
 
-    Spark would fuse the stages into one job. Each is checkpointed so that its time is its own.
+    Nothing is copied between stages. Each of the first three is timed while it counts its rows,
+    which reads only the columns that decide them.
     """
     bars = deliveries.select("row_id", *PRICE_KEY, *BAR_PRICES, "volume", "turnover")
 
@@ -89,12 +93,8 @@ def load_prices_metered(store: Store, deliveries: DataFrame, master: DataFrame)
             return known, run.replace(LOADED_PRICES, known)
 
     with StageMeter(store, JOB_NAME) as meter:
-        extracted = meter.measure("EXTRACT", lambda: checkpoint_counted(bars))
-        valid = meter.measure(
-            "VALIDATE", lambda: checkpoint_counted(records.usable_prices(extracted))
-        )
-        current = meter.measure(
-            "TRANSFORM", lambda: checkpoint_counted(records.current_prices(valid))
-        )
+        extracted = meter.measure("EXTRACT", lambda: _counted(bars))
+        valid = meter.measure("VALIDATE", lambda: _counted(records.usable_prices(extracted)))
+        current = meter.measure("TRANSFORM", lambda: _counted(records.current_prices(valid)))
         meter.measure("LOAD", lambda: load(current))
     return meter.run_id

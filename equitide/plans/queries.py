@@ -12,6 +12,7 @@ from equitide.plans import end_to_end, metered_load, views
 from equitide.sources.literals import one_row
 from equitide.sources.store import Store
 from equitide.sources.tables import FILING_KEY, PRICE_KEY, Tables
+from equitide.warehouse import integration
 
 
 def daily_prices_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -19,7 +20,7 @@ def daily_prices_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs, store = Tables(spark, data_dir), Store.temporary(spark)
     end_to_end.publish_prices(store, inputs, inputs["landing_files"], UPLOADS_AS_OF)
     tables = store.snapshot()
-    origins = end_to_end.ALL_PRICES.current(tables).select(
+    origins = integration.PRICES.vault.current(tables).select(
         *PRICE_KEY, F.col("close_price").alias("unadjusted_close"), "from_upload"
     )
     published = tables.read(views.ROLLING_RETURNS).join(origins, list(PRICE_KEY))
@@ -38,7 +39,7 @@ def financials_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs, store = Tables(spark, data_dir), Store.temporary(spark)
     end_to_end.publish_statements(store, inputs, inputs["landing_files"], UPLOADS_AS_OF)
     tables = store.snapshot()
-    origins = end_to_end.ALL_STATEMENTS.current(tables).select(*FILING_KEY, "from_upload")
+    origins = integration.STATEMENTS.vault.current(tables).select(*FILING_KEY, "from_upload")
     published = tables.read(end_to_end.FILING_RATIOS).join(origins, list(FILING_KEY))
     return published.select(
         *FILING_KEY,

@@ -1,8 +1,8 @@
 """Reading CSV uploads against a feed's schema.
 
 Spark's CSV source matches a schema to columns by position, while every uploader orders and omits
-columns as they please. So each file's own header is consulted here, with built-in string functions
-and in the same pass that reads its rows.
+columns as they please. So each file's own header is consulted. Large files of a folder are grouped
+by header and go to Spark's reader. Small ones, and bodies in a table, are split where they are.
 """
 
 from __future__ import annotations
@@ -13,12 +13,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from equitide.functions.fields import parse_field
+from equitide.operators.keys import union_all
+from equitide.sources.large_csv import read_cells, splittable_files
 
 # Quotes are doubled inside a quoted field, which may hold commas and line breaks. All quantifiers
 # are possessive, so no field is too long for the matcher's stack.
 QUOTED = r'"(?:[^"]++|"")*+"'
 FIELD = rf"(?:{QUOTED})?+(?:[^,\r\n]++|\r(?!\n|\z))*+"
 RECORD = rf"(?!\r?(?:\n|\z)){FIELD}(?:,{FIELD})*+"
+FILE = ("file_path", "received_at")
 BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 
 
@@ -56,30 +59,46 @@ class CsvFeed:
         The structs ``in_header`` and ``text`` tell for each field whether the file has it and how
         it was written. A file without data rows keeps one row whose ``line_number`` is null.
         """
-        body = F.col("body")
-        text = F.when(body.startswith(BYTE_ORDER_MARK), F.substr(body, F.lit(2))).otherwise(body)
-        places = F.array(*map(self._place, self.fields))
-        data_lines = F.slice("lines", 2, F.size("lines"))
-        file = ["file_path", "received_at"]
-        lines = (
-            files.select(*file, F.regexp_extract_all(text, F.lit(RECORD), 0).alias("lines"))
-            .withColumn("header", _cells(F.get("lines", 0)))
-            .withColumn("places", places)
-            .select(*file, "places", F.posexplode_outer(data_lines).alias("index", "line"))
-            # As a generator's output, a line is split once however many filters look at it.
-            .withColumn("cells", F.explode(F.array(_cells(F.col("line")))))
-        )
+        groups = splittable_files(files)
+        parts = [self._read_lines(files, header, group) for header, group in groups.items()]
+        if large := [location for group in groups.values() for location in group]:
+            files = files.where(~F.col("location").isin(large))
+        lines = union_all([self._split_lines(files), *parts])
         place = {name: f"places[{index}]" for index, name in enumerate(self.columns)}
         texts = {name: F.expr(f"nullif(get(cells, {at}), '')") for name, at in place.items()}
         in_header = [F.expr(f"{at} IS NOT NULL").alias(name) for name, at in place.items()]
         return lines.select(
-            *file,
+            *FILE,
             (F.col("index") + 1).alias("line_number"),
             F.struct(*in_header).alias("in_header"),
             F.struct(*[value.alias(name) for name, value in texts.items()]).alias("text"),
             *[parse_field(texts[f.name], f.data_type).alias(f.name) for f in self.fields],
         )
 
+    def _split_lines(self, files: DataFrame) -> DataFrame:
+        """Each data row's ``index`` and ``cells``, and the ``places`` of the fields among those."""
+        body = F.col("body")
+        text = F.when(body.startswith(BYTE_ORDER_MARK), F.substr(body, F.lit(2))).otherwise(body)
+        data_lines = F.slice("lines", 2, F.size("lines"))
+        return (
+            files.select(*FILE, F.regexp_extract_all(text, F.lit(RECORD), 0).alias("lines"))
+            .withColumn("header", _cells(F.get("lines", 0)))
+            .withColumn("places", F.array(*map(self._place, self.fields)))
+            .select(*FILE, "places", F.posexplode_outer(data_lines).alias("index", "line"))
+            # As a generator's output, a line is split once however many filters look at it.
+            .withColumn("cells", F.explode(F.array(_cells(F.col("line")))))
+            .drop("line")
+        )
+
+    def _read_lines(self, files: DataFrame, header: tuple[str, ...], group: list[str]) -> DataFrame:
+        """The same for large files that share a header."""
+        found = [[header.index(n) for n in f.header_names if n in header] for f in self.fields]
+        wanted = [places[0] if places else None for places in found]
+        places = F.array([F.lit(at if own else None).cast("int") for at, own in enumerate(found)])
+        cells = read_cells(files.sparkSession, group, len(header), wanted)
+        named = cells.join(files.select(*FILE, "location"), "location")
+        return named.select(*FILE, places.alias("places"), "index", "cells")
+
     @staticmethod
     def _place(field: Field) -> Column:
         """The field's index in ``header``, or null."""

@@ -2,9 +2,16 @@
 
 from __future__ import annotations
 
+import re
 import threading
+from urllib.parse import unquote
 
-from pyspark.sql import SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from equitide.sources.literals import one_row
+
+FILE_SCHEMA = "path string, length bigint, modified_at timestamp"
 
 # HDFS refuses to rename onto a taken name. Local disks and object stores do not, so the threads
 # of one application take turns.
@@ -28,9 +35,14 @@ class Folder:
         path = self._path(name)
         return self._fs.listStatus(path) if self._fs.exists(path) else []
 
-    def count(self, name: str) -> int:
-        """The number of entries in a subfolder, 0 if it does not exist."""
-        return len(self._entries(name))
+    def exists(self, name: str) -> bool:
+        return self._fs.exists(self._path(name))
+
+    def count_files(self, name: str) -> int:
+        """The number of files anywhere below a subfolder, 0 if it does not exist."""
+        if not self.exists(name):
+            return 0
+        return self._fs.getContentSummary(self._path(name)).getFileCount()
 
     def names(self, name: str, prefix: str = "") -> list[str]:
         """The entries of a subfolder that start with ``prefix``, sorted."""
@@ -67,3 +79,17 @@ class Folder:
         self._fs.mkdirs(path)
         self._fs.deleteOnExit(path)
         return path.toString()
+
+
+def unescaped(path: str) -> Column:
+    """A path or name from ``_metadata``, which escapes it as a URL, as the file system has it."""
+    return F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B")))
+
+
+def files_of(rows: DataFrame) -> DataFrame:
+    """``path``, ``length`` and ``modified_at`` of the files under a table. None is opened."""
+    paths = [re.sub(r"[*?\[\]{}\\]", r"\\\g<0>", unquote(path)) for path in rows.inputFiles()]
+    if not paths:
+        return one_row(rows.sparkSession, FILE_SCHEMA).limit(0)
+    files = rows.sparkSession.read.load(paths, format="binaryFile")
+    return files.selectExpr("path", "length", "modificationTime AS modified_at")

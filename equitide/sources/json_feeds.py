@@ -1,7 +1,8 @@
 """Reading JSON payloads against a feed's schema.
 
 Payloads are parsed as variants. Unlike ``from_json`` they never yield part of a payload that was
-cut off, one odd member does not spoil its neighbours, and numbers keep all their digits.
+cut off, one odd member does not spoil its neighbours, and numbers keep all their digits. Of
+members with the same key, the last counts.
 """
 
 from __future__ import annotations
@@ -13,6 +14,9 @@ from pyspark.sql import functions as F
 
 from equitide.functions.fields import parse_member
 
+# Spark offers this only for a whole session. Without it, one repeated key spoils a payload.
+REPEATED_KEYS_SETTING = "spark.sql.variant.allowDuplicateKeys"
+
 
 @dataclass(frozen=True)
 class Member:
@@ -55,6 +59,7 @@ class JsonFeed:
         return failed.select("file_path", "received_at", reason.alias("reason"))
 
     def _payloads(self, files: DataFrame) -> DataFrame:
+        files.sparkSession.conf.set(REPEATED_KEYS_SETTING, "true")
         # The parser ignores whatever follows the first value. Inside a list it cannot.
         wrapped = F.try_parse_json(F.concat(F.lit("["), F.col("body"), F.lit(',"end"]')))
         is_whole = F.try_variant_get("wrapped", "$[1]", "string") == "end"

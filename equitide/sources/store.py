@@ -8,7 +8,7 @@ up each table::
     <root>/presentation/fact_daily_prices/write=<id>/month=2024-01-01/*.parquet
 
 A job that stops halfway leaves folders that no commit names, and readers never see them. Nothing
-is overwritten or deleted.
+is overwritten or deleted. A store has one writer at a time: of two, the later commit is refused.
 """
 
 from __future__ import annotations
@@ -45,7 +45,7 @@ PERIOD_DIGITS = {"day": 10, "month": 7, "year": 4}
 
 
 class ConflictError(RuntimeError):
-    """Another job changed a table that this one depends on. Run the job again."""
+    """Another job committed while this one ran. Run the job again."""
 
 
 @dataclass(frozen=True)
@@ -107,11 +107,11 @@ class Snapshot:
         self.entries = entries
 
     def has(self, table: Table) -> bool:
-        return self._entry(table) is not None
+        return table.name in self.entries
 
     def read(self, table: Table, parts: Collection[str] | None = None) -> DataFrame:
         """The whole table, or only the given parts; other folders are not even listed."""
-        entry = self._entry(table)
+        entry = self.entries.get(table.name)
         if entry is None:
             raise LookupError(f"{table.name} has not been written to {self.store.root.location}")
         schema = StructType.fromJson(entry["schema"])
@@ -152,9 +152,6 @@ class Snapshot:
             view = table.name.removeprefix("presentation.").replace(".", "_")
             self.read(table).createOrReplaceTempView(view)
 
-    def _entry(self, table: Table) -> dict | None:
-        return self.entries.get(table.name)
-
     def _folders(self, table: Table) -> list[str]:
         return self.entries.get(table.name, {}).get("folders", [])
 
@@ -173,9 +170,7 @@ class Transaction(Snapshot):
         self.run_id = uuid.uuid4().hex
         self.started_at = utc_now()
         self.counts: dict[str, int] = {}
-        self._base = base.entries
         self._added: dict[str, list[str]] = {}
-        self._relied_on: set[str] = set()
         self._lock = threading.Lock()
 
     def stamped(self, rows: DataFrame, time_column: str = "recorded_at") -> DataFrame:
@@ -189,7 +184,6 @@ class Transaction(Snapshot):
 
     def replace(self, table: Table, rows: DataFrame, parts: Collection[str] | None = None) -> int:
         """Put ``rows`` in place of the whole table, or of the given parts only."""
-        self._relied_on.add(table.name)
         if parts is None:
             return self._write(table, rows, replacing=self.writes_per_part(table))
         return self._write(table, self._conformed(table, rows), replacing=parts)
@@ -230,23 +224,6 @@ class Transaction(Snapshot):
         entry = {**self.entries[table.name], "folders": self._added[table.name]}
         return Snapshot(self.store, self.version, {table.name: entry}).read(table)
 
-    def rebased_on(self, latest: Snapshot) -> dict[str, dict]:
-        """The tables after this transaction, keeping whatever others committed meanwhile."""
-        changed = {name for name, entry in latest.entries.items() if entry != self._base.get(name)}
-        if conflicts := changed & self._relied_on:
-            raise ConflictError(f"{', '.join(sorted(conflicts))} changed during {self.job_name}")
-        entries = dict(latest.entries)
-        for name, added in self._added.items():
-            entries[name] = self.entries[name]
-            if name in changed:
-                folders = latest.entries[name]["folders"] + added
-                entries[name] = {**entries[name], "folders": folders}
-        return entries
-
-    def _entry(self, table: Table) -> dict | None:
-        self._relied_on.add(table.name)
-        return super()._entry(table)
-
     def _conformed(self, table: Table, rows: DataFrame) -> DataFrame:
         if table.name not in self.entries:
             return rows
@@ -320,9 +297,13 @@ class Store:
         """An empty store on shared storage that lasts until the application ends."""
         return cls(spark, scratch_folder(spark, "store"))
 
-    def snapshot(self, version: int | None = None) -> Snapshot:
-        """The tables as of the latest commit, or of an earlier one."""
-        version = self.root.count("_commits") if version is None else version
+    def snapshot(self) -> Snapshot:
+        """The tables as of the latest commit."""
+        # Commits are numbered without gaps, so a few probes find the last and nothing is listed.
+        version, step = 0, 1
+        while step:
+            found = self.root.exists(self._commit_file(version + step))
+            version, step = (version + step, 2 * step) if found else (version, step // 2)
         entries = json.loads(self.root.read_text(self._commit_file(version))) if version else {}
         return Snapshot(self, version, entries)
 
@@ -379,12 +360,11 @@ class Store:
         return f"_commits/{version:010d}.json"
 
     def _commit(self, transaction: Transaction) -> None:
-        while True:
-            latest = self.snapshot()
-            draft = f"_drafts/{uuid.uuid4().hex}.json"
-            self.root.write_text(draft, json.dumps(transaction.rebased_on(latest)))
-            if self.root.rename_if_free(draft, self._commit_file(latest.version + 1)):
-                logger.info("%s committed %s", transaction.job_name, transaction.counts)
-                return
-            if self.root.count("_commits") == latest.version:
-                raise OSError(f"Cannot commit to {self.root.location}")
+        draft = f"_drafts/{uuid.uuid4().hex}.json"
+        final = self._commit_file(transaction.version + 1)
+        self.root.write_text(draft, json.dumps(transaction.entries))
+        if not self.root.rename_if_free(draft, final):
+            if self.root.exists(final):
+                raise ConflictError(f"{self.root.location} changed during {transaction.job_name}")
+            raise OSError(f"Cannot commit to {self.root.location}")
+        logger.info("%s committed %s", transaction.job_name, transaction.counts)

@@ -2,53 +2,90 @@
 
 A landing area is either a folder of files laid out as ``zone/feed/yyyy/MM/dd/name`` or, if its
 location ends in ``.parquet``, a table of arrival notices that carry the files' contents. Both
-read the same way, and one job handles any number of files.
+read the same way, and one job handles any number of files. Rows from a folder also have ``size``
+and ``location``.
 """
 
 from __future__ import annotations
 
-import re
-
-from pyarrow import ArrowException
-from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from equitide.scratch import checkpoint
 from equitide.sources.folders import Folder
 from equitide.sources.literals import one_row
+from equitide.sources.loose_files import file_content, is_reachable, list_files
 from equitide.sources.tables import SCHEMAS
 
 UPLOAD_SCHEMA = SCHEMAS["landing_files"]
+UPLOAD_COLUMNS = ("file_path", "received_at", "body")
 BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
 
+class HiddenUploads(RuntimeError):
+    """A landing folder holds files that cannot be read on its file system."""
+
+
 def raw_prefix(feed: str) -> str:
     return f"raw/{feed}/"
 
 
 def read_uploads(spark: SparkSession, location: str, prefix: str = "") -> DataFrame:
-    """The uploads whose path starts with ``prefix``. In a folder, Spark skips empty files."""
+    """All uploads whose path starts with ``prefix``, whatever their names and sizes.
+
+    On a file system that only Spark can open, files that Spark hides raise ``HiddenUploads``.
+    """
     if location.endswith(".parquet"):
         notices = spark.read.schema(UPLOAD_SCHEMA).parquet(location)
         return notices.where(F.col("file_path").startswith(prefix))
     root = Folder(spark, location)
-    if root.count("") and not root.count(prefix):
+    if not root.exists(""):
+        raise FileNotFoundError(root.location)
+    if is_reachable(root):
+        return with_bodies(_listing(spark.range(0, 1, 1, 1), root, prefix))
+    if not (present := root.count_files(prefix)):
         return one_row(spark, UPLOAD_SCHEMA).limit(0)
-    return _files_below(spark.read, root, prefix)
+    files = _files_below(spark.read, root, prefix)
+    if (hidden := present - len(files.inputFiles())) > 0:
+        raise HiddenUploads(f"{hidden} files in {root.location} are empty or start with _ or .")
+    return files
 
 
 def stream_uploads(
     spark: SparkSession, location: str, prefix: str = "", files_per_batch: int | None = None
 ) -> DataFrame:
-    """Like ``read_uploads``, as a stream that discovers new files in nested folders."""
+    """Like ``read_uploads``, as a stream. Pass each batch through ``with_bodies``.
+
+    Every batch of a folder is its whole listing, and a job's ledger tells which files are new.
+    ``files_per_batch`` applies only where Spark's file source does the listing.
+    """
     reader = spark.readStream
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     if location.endswith(".parquet"):
         notices = reader.schema(UPLOAD_SCHEMA).parquet(location, recursiveFileLookup=True)
         return notices.where(F.col("file_path").startswith(prefix))
+    root = Folder(spark, location)
+    if is_reachable(root):
+        ticks = spark.readStream.load(format="rate-micro-batch", rowsPerBatch=1, numPartitions=1)
+        return _listing(ticks, root, prefix)
+    read_uploads(spark, location, prefix)
     # A backfill copied in with its old modification time must not be taken for an old file.
-    return _files_below(reader.option("maxFileAge", "36500d"), Folder(spark, location), prefix)
+    return _files_below(reader.option("maxFileAge", "36500d"), root, prefix)
+
+
+def with_bodies(uploads: DataFrame) -> DataFrame:
+    """Pin a folder's listing and add ``body``, which is read only for the files that need it."""
+    if "body" in uploads.columns:
+        return uploads
+    content = file_content(uploads.schema["location"].metadata["root"], "file_path")
+    return checkpoint(uploads).withColumn("body", content.cast("string"))
+
+
+def _listing(triggers: DataFrame, root: Folder, prefix: str) -> DataFrame:
+    files = list_files(triggers, root, prefix).withColumnRenamed("modified_at", "received_at")
+    location = F.concat(F.lit(f"{root.location}/"), "file_path")
+    return files.select("*", location.alias("location", metadata={"root": root.location}))
 
 
 def _files_below(reader, root: Folder, prefix: str) -> DataFrame:
@@ -68,47 +105,4 @@ def _files_below(reader, root: Folder, prefix: str) -> DataFrame:
 def feed_files(uploads: DataFrame, feed: str) -> DataFrame:
     """One row per file in a feed's raw zone, however often its notice came."""
     of_feed = uploads.where(F.col("file_path").startswith(raw_prefix(feed)))
-    return of_feed.dropDuplicates(["file_path"])
-
-
-def _arrow_location(folder: Folder) -> str:
-    return re.sub(r"^s3[an]:", "s3:", folder.location).removeprefix("file:")
-
-
-def can_write_files(folder: Folder) -> bool:
-    """Whether PyArrow, on which ``write_files`` relies, can use the folder's file system."""
-    try:
-        FileSystem.from_uri(_arrow_location(folder))
-    except (ArrowException, OSError):
-        return False
-    return True
-
-
-def write_files(files: DataFrame, folder: str) -> None:
-    """Write each ``body`` byte for byte to ``folder/file_path``, from the executors.
-
-    Spark's own writers cannot do this, as they choose the names and end every row with a line
-    break. A retried task writes the same bytes again.
-    """
-    location = _arrow_location(Folder(files.sparkSession, folder))
-
-    # Nested and self-contained, so that executors need not have this package installed.
-    def write_batches(batches):
-        from pyarrow import fs
-
-        if location.startswith("/"):
-            system, root = fs.LocalFileSystem(), location
-        else:
-            system, root = fs.FileSystem.from_uri(location)
-        for batch in batches:
-            for name, body in zip(batch["file_path"].to_pylist(), batch["body"].to_pylist()):
-                if ".." in name.split("/"):
-                    raise ValueError(f"{name} would lie outside {location}")
-                path = f"{root}/{name}"
-                system.create_dir(path.rpartition("/")[0])
-                with system.open_output_stream(path, compression=None) as stream:
-                    stream.write(body)
-            yield batch.select(["file_path"])
-
-    contents = files.select("file_path", F.col("body").cast("binary"))
-    contents.mapInArrow(write_batches, "file_path string").write.save(format="noop", mode="append")
+    return of_feed if "location" in uploads.columns else of_feed.dropDuplicates(["file_path"])

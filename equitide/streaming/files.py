@@ -15,10 +15,14 @@ from equitide.ingest.gate import PRICE_GATE, STATEMENT_GATE, Gate
 from equitide.operators.keys import union_all
 from equitide.sources.store import JOB_LOG, Snapshot, Store, Table, Transaction
 from equitide.sources.tables import PRICE_KEY
+from equitide.sources.uploads import with_bodies
 from equitide.streaming.runner import start
 
 RAW_PRICES = Table("staging.raw_prices")
-GATED_LOADS = {PRICE_GATE: staging.load_gated_prices, STATEMENT_GATE: staging.load_financials}
+GATED_LOADS = {
+    PRICE_GATE: staging.load_checked_prices,
+    STATEMENT_GATE: staging.load_checked_financials,
+}
 
 
 def gate_stream(
@@ -31,6 +35,8 @@ def gate_stream(
     """
 
     def route(run: Transaction, batch: DataFrame) -> None:
+        batch = with_bodies(batch)
+
         def route_feed(gate: Gate) -> None:
             if gate.check(run, batch, as_of or run.started_at.date()):
                 GATED_LOADS[gate](run, gate.accepted(run, batch))
@@ -66,6 +72,6 @@ def bookmark_stream(uploads: DataFrame, store: Store, every: str | None = None)
     }
 
     def stage(run: Transaction, batch: DataFrame) -> None:
-        staging.stage_files(run, batch, feeds.PRICES, RAW_PRICES, derived=derived)
+        staging.stage_files(run, with_bodies(batch), feeds.PRICES, RAW_PRICES, derived=derived)
 
     return start(uploads, store, job_name, stage, every)

@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from equitide.market.records import current_prices
-from equitide.research.returns import price_history, with_returns
+from equitide.research.returns import HORIZONS, price_history, with_returns
 from equitide.sources.store import Store, Table, Transaction
 from equitide.sources.tables import PRICE_KEY
 from equitide.streaming.runner import start
+from equitide.warehouse.increments import changes_of
 from equitide.warehouse.vault import STATEMENT_VAULT
 
 LIVE_RETURNS = Table("presentation.live_returns", "price_date")
@@ -32,16 +33,18 @@ def returns_stream(deliveries: DataFrame, store: Store, every: str | None = None
 def update_returns(run: Transaction, batch: DataFrame) -> None:
     """Take a batch of price deliveries into the stored closes and returns.
 
-    A late day shifts the rows that later returns count back over, so the histories of the batch's
-    securities are recomputed. Only rows that come out different are written back.
+    A late day shifts the rows that later returns count back over, so each security is recomputed
+    from its earliest date in the batch. Only rows that come out different are written back.
     """
     closes = current_prices(batch).select(*PRICE_KEY, "row_id", "close_price")
     if not run.has(LIVE_RETURNS):
         run.replace(LIVE_RETURNS, with_returns(closes, LIVE_HORIZONS, "close_price"))
         return
+    if not (changes := changes_of(closes, "price_date")):
+        return
 
     state = F.struct("row_id", *LIVE_HORIZONS)
-    stored = run.read(LIVE_RETURNS).join(batch.select("security_id").distinct(), "security_id")
+    stored = changes.with_lead_in(run, LIVE_RETURNS, max(map(HORIZONS.get, LIVE_HORIZONS)))
     candidates = stored.select(*closes.columns, state.alias("_stored")).unionByName(
         closes, allowMissingColumns=True
     )
@@ -50,5 +53,5 @@ def update_returns(run: Transaction, batch: DataFrame) -> None:
     is_superseded = F.lead("price_date").over(in_order).eqNullSafe(F.col("price_date"))
     winners = candidates.withColumn("_superseded", is_superseded).where(~F.col("_superseded"))
     recomputed = with_returns(winners, LIVE_HORIZONS, "close_price")
-    changed = recomputed.where(~state.eqNullSafe(F.col("_stored")))
+    changed = changes.among(recomputed, "price_date").where(~state.eqNullSafe(F.col("_stored")))
     run.upsert(LIVE_RETURNS, changed.drop("_stored", "_superseded"), PRICE_KEY)

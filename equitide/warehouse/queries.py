@@ -269,17 +269,11 @@ def key_skew_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def table_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rows, files and bytes of every input table that has rows."""
+    """Rows, files and bytes of every input table."""
     market = Market(spark, data_dir)
     return upkeep.table_sizes({name: market[name] for name in SCHEMAS})
 
 
-def date_clustering_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much of each large table a one-day read touches, and how urgently it needs clustering."""
-    market = Market(spark, data_dir)
-    return by_table({t: upkeep.date_clustering(market[t], day) for t, day in LARGE_TABLES.items()})
-
-
 def storage_tiers(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many rows of each large table are hot, warm or cold by their age."""
     market = Market(spark, data_dir)

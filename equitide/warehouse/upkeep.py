@@ -4,16 +4,19 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from dataclasses import dataclass
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from equitide.functions.calendar import across_calendar
 from equitide.functions.logic import first_label
 from equitide.functions.numeric import percent, ratio
+from equitide.ingest.staging import STAGED_FLOWS
 from equitide.operators.keys import by_table
-from equitide.sources.store import Table, Transaction
+from equitide.sources.folders import files_of
+from equitide.sources.store import JOB_LOG, Table, Transaction
+from equitide.warehouse.facts import PRICE_FACT
+from equitide.warehouse.vault import METRIC_VAULT
 
 CLUSTERED_PRICES = Table(
     "integration.price_history", "price_date", clustered_by=("price_date", "security_id", "row_id")
@@ -45,7 +48,11 @@ class Retention:
         return Table(f"archive.{self.table_name}")
 
     def cutoff(self, as_of: date) -> Column:
-        return (F.lit(as_of) - F.expr(f"INTERVAL {self.period}")).cast("date")
+        return _cutoff(as_of, self.period)
+
+
+def _cutoff(as_of: date, period: str) -> Column:
+    return (F.lit(as_of) - F.expr(f"INTERVAL {period}")).cast("date")
 
 
 RETENTION = (
@@ -54,6 +61,29 @@ RETENTION = (
     Retention("presentation", "daily_prices", "price_date", "5 YEARS"),
     Retention("audit", "query_audit_log", "query_timestamp", "7 YEARS", "query_id"),
 )
+# The same periods for a lasting store. The vaults that facts are rebuilt from never expire.
+STORED_RETENTION = (
+    (STAGED_FLOWS, "load_timestamp", "7 DAYS"),
+    (METRIC_VAULT, "reporting_period_end", "2 YEARS"),
+    (PRICE_FACT, "price_date", "5 YEARS"),
+    (JOB_LOG, "start_time", "7 YEARS"),
+)
+
+
+def expire(run: Transaction, table: Table, dated_by: str, period: str, as_of: date) -> int:
+    """Move a stored table's expired rows to ``archive``, and return their number.
+
+    If the table is split by that date, only the part with the cutoff in it is rewritten.
+    """
+    last_expired = run.spark.range(1).select(_cutoff(as_of, period)).first()[0] - timedelta(1)
+    archive, day = Table(f"archive.{table.name.replace('.', '_')}"), F.col(dated_by).cast("date")
+    if table.split_by == dated_by:
+        expired = run.read_between(table, None, last_expired)
+        if count := run.append(archive, expired):
+            run.replace_between(table, expired.limit(0), None, last_expired)
+    elif count := run.append(archive, run.read(table).where(day <= last_expired)):
+        run.replace(table, run.read(table).where(day.isNull() | (day > last_expired)))
+    return count
 
 
 def prune(run: Transaction, rows: DataFrame, policy: Retention, as_of: date) -> DataFrame:
@@ -146,49 +176,15 @@ def key_skew(tables: Mapping[str, DataFrame], key: str = "security_id") -> DataF
 
 def table_sizes(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Rows, files and bytes of tables read straight from files. No data column is read."""
-    file = ["_metadata.file_path", "_metadata.file_size"]
-    files = by_table({name: rows.groupBy(*file).count() for name, rows in tables.items()})
-    return files.groupBy("table_name").agg(
-        F.sum("count").alias("row_count"),
-        F.count("*").alias("file_count"),
-        F.sum("file_size").alias("total_bytes"),
-        ratio(F.sum("file_size"), F.sum("count")).alias("bytes_per_row"),
-    )
-
 
-def date_clustering(rows: DataFrame, dated_by: str, block_rows: int = 1_000) -> DataFrame:
-    """One row on how well a table read straight from files is ordered by date.
-
-    A reader skips a block of rows whose dates all lie before or after the day it wants.
-    ``blocks_read_pct`` is the share it cannot skip, on average over the days that have rows.
-    """
-    day = F.col(dated_by)
-    block = F.floor(F.col("_metadata.row_index") / block_rows)
-    blocks = (
-        rows.where(day.isNotNull())
-        .groupBy("_metadata.file_path", block)
-        .agg(F.min(day).alias("opens"), F.date_add(F.max(day), 1).alias("closes"))
-    )
-    edges = blocks.selectExpr("stack(2, opens, 1, closes, -1) AS (day, step)", "false AS has_rows")
-    days = rows.where(day.isNotNull()).select(day, F.lit(0), F.lit(True))
-    step, share = F.col("step"), F.col("blocks_read_pct")
-    # In a table of few blocks, even the one block that a day needs is a large share.
-    advice = {"OK": F.col("blocks_per_day") < 2, "HIGH": share > 20, "MEDIUM": share > 10}
-    return (
-        edges.union(days)
-        .groupBy("day")
-        .agg(
-            F.sum(F.sum(step)).over(across_calendar("day")).alias("open_blocks"),
-            F.count_if(step > 0).alias("opened"),
-            F.bool_or("has_rows").alias("has_rows"),
-        )
-        .agg(
-            F.zeroifnull(F.sum("opened")).alias("block_count"),
-            F.avg(F.when(F.col("has_rows"), F.col("open_blocks"))).alias("blocks_per_day"),
+    def sized(rows: DataFrame) -> DataFrame:
+        files = files_of(rows).agg(
+            F.count("*").alias("file_count"), F.zeroifnull(F.sum("length")).alias("total_bytes")
         )
-        .withColumn("blocks_read_pct", percent("blocks_per_day", "block_count"))
-        .withColumn("advice", first_label(advice, "OK"))
-    )
+        return files.select(rows.agg(F.count("*")).scalar().alias("row_count"), "*")
+
+    sizes = by_table({name: sized(rows) for name, rows in tables.items()})
+    return sizes.withColumn("bytes_per_row", ratio("total_bytes", "row_count"))
 
 
 def storage_tiers(rows: DataFrame, dated_by: str, as_of: date) -> DataFrame:

@@ -119,3 +119,24 @@ def test_catalog_lookups_work_from_sql(spark, sample):
     assert ask("may_query('presentation', 'no_such_table')") == [False]
     assert "dim_security" in ask("joins_of('fact_daily_prices')")
     assert ask("columns_for_term('Gross Receipts')") == ["revenue"]
+
+
+def test_joins_are_held_to_the_registry_and_every_finding_gets_a_fix(market_of):
+    allowed = [{"child_table": "b", "is_valid": True}, {"child_table": "c", "is_valid": False}]
+    registry = [{"table_name": "a", "relationships": allowed}, *({"table_name": n} for n in "bc")]
+    texts = [
+        "SELECT 1 FROM b JOIN layer.A USING (k) JOIN a again USING (k)",
+        "SELECT 1 FROM a JOIN c USING (k)",
+        "SELECT lead(k) OVER w FROM c JOIN b USING (k)",
+        "SELECT 1 FROM dim_security",
+    ]
+    market = market_of(
+        metadata_registry=registry, query_audit_log=[{"query_text": text} for text in texts]
+    )
+    found = sql_checks.fix_suggestions(market["query_audit_log"], market["metadata_registry"])
+    assert values(found, *found.columns) == [
+        (2, "JOIN_NOT_ALLOWED", True, "Query c on its own."),
+        (3, "JOIN_NOT_ALLOWED", True, "Join b only to a."),
+        (3, "LEAD", False, sql_checks.FIXES["LEAD"]),
+        (4, "MISSING_FILTER", True, "Filter dim_security on valid_from or valid_to."),
+    ]

@@ -134,8 +134,10 @@ def test_exported_quotes_are_price_files(spark, store, sample):
 
 
 def test_loading_macro_twice_gives_the_same_table(store, sample):
+    loaded = []
     for _ in range(2):
         with store.transaction("macro") as run:
             reshaping.load_macro(run, sample["landing_files"])
-    first, second = (store.snapshot(version).read(reshaping.STAGED_MACRO) for version in (1, 2))
+        loaded.append(store.read(reshaping.STAGED_MACRO))
+    first, second = loaded
     assert_same_rows(second, first)

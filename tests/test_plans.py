@@ -11,6 +11,7 @@ from equitide.plans import end_to_end, metered_load, views
 from equitide.research import screens
 from equitide.sources.store import JOB_LOG
 from equitide.warehouse.facts import PRICE_FACT
+from equitide.warehouse.integration import PRICES, STATEMENTS
 from tests.building import (
     PRICE_HEADER,
     STATEMENT_HEADER,
@@ -69,7 +70,7 @@ def test_a_failed_stage_is_retried_alone_and_a_second_run_changes_nothing(
         )
 
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(end_to_end, "refresh_adjustments", fail)
+        patch.setattr(end_to_end, "update_adjustments", fail)
         publish()
     assert not store.snapshot().has(PRICE_FACT)
 
@@ -81,12 +82,12 @@ def test_a_failed_stage_is_retried_alone_and_a_second_run_changes_nothing(
         *("gate S", "stage S", "vault S", "adjust F", "adjust S", "publish S")
     ]
 
-    versions = end_to_end.ALL_PRICES.versions(store.snapshot())
+    versions = PRICES.vault.versions(store.snapshot())
     replaced = versions.where("security_id = 'A' AND price_date = '2024-06-28'")
     assert values(replaced, "close_price") == [1, 105, 110]
     publish()
     assert published() == expected
-    assert end_to_end.ALL_PRICES.versions(store.snapshot()).inputFiles() == versions.inputFiles()
+    assert PRICES.vault.versions(store.snapshot()).inputFiles() == versions.inputFiles()
 
 
 def test_an_uploaded_statement_replaces_the_loaded_one_which_stays_in_the_vault(store, market):
@@ -94,7 +95,7 @@ def test_an_uploaded_statement_replaces_the_loaded_one_which_stays_in_the_vault(
     end_to_end.publish_statements(store, market, market["landing_files"], TODAY, ["stage", "vault"])
 
     assert values(store.read(end_to_end.FILING_RATIOS), "net_margin_pct", "roe_pct") == [(25, 12.5)]
-    versions = end_to_end.ALL_STATEMENTS.versions(store.snapshot())
+    versions = STATEMENTS.vault.versions(store.snapshot())
     assert values(versions, "revenue", "is_current") == [(100, False), (200, True)]
 
 

@@ -14,8 +14,10 @@ from pyspark.sql import functions as F
 from equitide.functions.fields import parse_field
 from equitide.ingest import feeds
 from equitide.sources.csv_feeds import CsvFeed, Field
+from equitide.sources.large_csv import LARGE_FILE_SETTING, splittable_files
+from equitide.sources.loose_files import is_reachable, write_files
 from equitide.sources.tables import SCHEMAS
-from equitide.sources.uploads import can_write_files, read_uploads, write_files
+from equitide.sources.uploads import HiddenUploads, feed_files, read_uploads
 from tests.building import upload, values
 from tests.comparing import assert_same_rows
 
@@ -100,22 +102,57 @@ def test_only_one_whole_payload_with_a_list_is_readable(market_of):
     }
 
 
+def test_repeated_keys_spoil_no_payload_and_an_object_is_no_text(market_of):
+    body = '{"data": [{"symbol": "A", "meta": {"x": 1, "x": 2}}, {"symbol": {"x": 1}}]}'
+    quotes = feeds.QUOTES.records(market_of(landing_files=[upload("q", body)])["landing_files"])
+    assert values(quotes, "position", "security_id") == [(0, "A"), (1, None)]
+
+
+def test_large_files_are_read_in_several_tasks_and_give_the_same_rows(
+    spark, market_of, configure, tmp_path
+):
+    lines = [f'{n},"say ""{n}"", é",\\,surplus'[: 3 if n % 7 == 0 else None] for n in range(10, 99)]
+    bodies = {
+        "plain": "\N{ZERO WIDTH NO-BREAK SPACE}" + "\r\n".join(["b,a,c", *lines, "", '"", x,']),
+        "other header": "\n".join(['c,"a"', *lines]),
+        "multiline": "\n".join(["a,b", *lines, '"line\nbreak",1']),
+        "no rows": "a,b" + "\n" * 2_000,
+    }
+    notices = [upload(f"texts/{name}.csv", body) for name, body in bodies.items()]
+    notices = market_of(landing_files=notices)["landing_files"]
+    write_files(notices, str(tmp_path / "landing zone"))
+    configure({LARGE_FILE_SETTING: 1_000, "spark.sql.files.maxPartitionBytes": 600})
+
+    files = feed_files(read_uploads(spark, str(tmp_path / "landing zone")), "texts")
+    assert set(splittable_files(files)) == {("b", "a", "c"), ("c", "a")}
+    assert_same_rows(*[TEXTS.records(rows).drop("received_at") for rows in (files, notices)])
+
+
+def test_files_that_only_spark_could_read_but_hides_are_reported(spark, monkeypatch, tmp_path):
+    monkeypatch.setattr("equitide.sources.uploads.is_reachable", lambda _: False)
+    (tmp_path / "seen.csv").write_text("a")
+    assert values(read_uploads(spark, str(tmp_path)), "body") == ["a"]
+    (tmp_path / "_hidden.csv").write_text("a")
+    with pytest.raises(HiddenUploads):
+        read_uploads(spark, str(tmp_path))
+
+
 def test_a_folder_of_files_reads_like_the_table_it_was_written_from(
     spark, sample, market_of, tmp_path
 ):
     oddly_named = market_of(landing_files=[upload("prices/a b/ü%20.csv", "x")])["landing_files"]
-    notices = sample["landing_files"].where("body != ''").distinct().unionByName(oddly_named)
+    notices = sample["landing_files"].dropna(subset="body").distinct().unionByName(oddly_named)
     write_files(notices, str(tmp_path / "landing zone"))
 
     found = read_uploads(spark, str(tmp_path / "landing zone"), "raw/prices/")
     expected = notices.where("file_path LIKE 'raw/prices/%'")
-    assert_same_rows(found.drop("received_at"), expected.drop("received_at"))
+    assert_same_rows(found.select("file_path", "body"), expected.drop("received_at"))
     assert read_uploads(spark, str(tmp_path / "landing zone"), "raw/unused/").count() == 0
 
 
 def test_loose_files_are_written_only_where_pyarrow_can_go():
-    assert can_write_files(SimpleNamespace(location="file:/some where/ü%20"))
-    assert not can_write_files(SimpleNamespace(location="madeup://cluster/store"))
+    assert is_reachable(SimpleNamespace(location="file:/some where/ü%20"))
+    assert not is_reachable(SimpleNamespace(location="madeup://cluster/store"))
 
 
 def test_no_file_is_written_outside_its_folder(market_of, tmp_path):

@@ -55,7 +55,7 @@ def test_a_table_can_be_rewritten_from_itself_while_it_is_being_read(filled):
     with filled.transaction("double") as run:
         run.replace(MONTHLY, run.read(MONTHLY).withColumn("n", F.col("n") * 2))
     assert values(filled.read(MONTHLY), "n") == [2, 4, 6, 8]
-    assert values(earlier, "n") == values(filled.snapshot(1).read(MONTHLY), "n") == [1, 2, 3, 4]
+    assert values(earlier, "n") == [1, 2, 3, 4]
 
 
 def test_a_range_is_replaced_exactly_and_other_months_keep_their_files(filled, rows):
@@ -109,13 +109,17 @@ def test_rows_of_another_shape_are_refused(filled, rows):
         run.append(MONTHLY, rows(("2024-01-01", 1.5)))
 
 
-def test_appends_of_concurrent_jobs_are_all_kept(spark, store, rows):
+def test_appends_of_concurrent_jobs_are_all_kept_when_refused_ones_run_again(spark, store, rows):
     def append(number: int) -> None:
-        with store.transaction("append") as run:
-            run.append(PLAIN, rows(("2024-01-01", number)))
+        try:
+            with store.transaction("append") as run:
+                run.append(PLAIN, rows(("2024-01-01", number)))
+        except ConflictError:
+            append(number)
 
     for_each(spark, append, range(6))
     assert values(store.read(PLAIN), "n") == list(range(6))
+    assert store.snapshot().version == 6
 
 
 def test_a_job_whose_input_changed_meanwhile_does_not_commit(filled, rows):

@@ -10,7 +10,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from equitide.ingest.gate import DEAD_LETTERS
-from equitide.ingest.staging import STAGED_FINANCIALS, STAGED_PRICES
+from equitide.ingest.staging import CHECKED_FINANCIALS, CHECKED_PRICES
 from equitide.sources.uploads import stream_uploads
 from equitide.streaming import alarms, files, market
 from equitide.streaming.runner import stream_table
@@ -54,7 +54,7 @@ def test_the_gate_handles_a_file_once_however_often_its_notice_comes(store, deli
         ("prices", "QUARANTINE"),
         ("prices", "STAGING"),
     ]
-    for table in (STAGED_PRICES, STAGED_FINANCIALS, DEAD_LETTERS):
+    for table in (CHECKED_PRICES, CHECKED_FINANCIALS, DEAD_LETTERS):
         assert store.read(table).count() == 1
 
 
@@ -73,6 +73,23 @@ def test_each_run_finds_only_new_files_even_if_they_look_old(spark, store, tmp_p
     assert staged == [("2024-01-15", 1), ("2024-01-16", 2)]
 
 
+def test_no_file_of_a_folder_is_lost_for_its_name_or_size(spark, store, tmp_path):
+    folder, names = tmp_path / "landing/raw/prices", ("_a.csv", ".b.csv", "c_10:30.csv")
+    folder.mkdir(parents=True)
+    (folder / "empty.csv").touch()
+    for name in names:
+        (folder / name).write_text(f"{PRICE_HEADER}\nA,2024-01-15,1,2,1,2,5\n")
+    for stream in (files.gate_stream, files.bookmark_stream):
+        stream(stream_uploads(spark, str(tmp_path / "landing")), store).awaitTermination()
+
+    paths = sorted(f"raw/prices/{name}" for name in names)
+    assert values(files.destinations(store.snapshot()), "file_path", "destination") == [
+        *[(path, "STAGING") for path in sorted(paths)],
+        ("raw/prices/empty.csv", "QUARANTINE"),
+    ]
+    assert values(store.read(files.RAW_PRICES), "source_file") == paths
+
+
 @pytest.mark.parametrize("committed", [False, True], ids=["before the commit", "after the commit"])
 def test_a_stop_during_a_batch_neither_loses_nor_repeats_it(store, deliver, monkeypatch, committed):
     commit = store._commit
@@ -135,3 +152,26 @@ def test_late_points_raise_and_clear_an_alarm_across_a_month_end(store, deliver)
     assert alarming_after(cpu("2024-05-31 23:50", 90), cpu("2024-06-01 00:00", 90)) == []
     assert alarming_after(gap, gap) == ["2024-06-01"]
     assert alarming_after(gap, cpu("2024-05-31 23:55", 70)) == []
+
+
+def test_failures_alarm_after_two_windows_of_queries_or_one_of_loads(store, deliver):
+    def query(minute: int, status: str, milliseconds: int | None = None) -> dict:
+        timed = {"query_timestamp": f"2024-06-01 10:{minute:02}", "execution_time_ms": milliseconds}
+        return {"query_status": status, **timed}
+
+    queries = [query(1, "FAILED"), query(14, "SUCCESS", 6_000), query(15, "TIMEOUT", 5_000)]
+    stage = {"job_name": "prices", "start_time": "2024-06-01 10:07", "status": "FAILED"}
+    points = alarms.failure_points(
+        deliver("query_audit_log", *queries), deliver("etl_job_metrics", stage, stage)
+    )
+    alarms.FAILURE_ALARMS.stream(points, store).awaitTermination()
+
+    states = alarms.FAILURE_ALARMS.states(store.snapshot())
+    columns = ("alarm_name", "window_start", "metric_value", "is_breach", "in_alarm")
+    assert values(states, *columns) == [
+        ("JOB_FAILURE", "2024-06-01 10:05:00", 1, True, True),
+        ("QUERY_FAILURE_RATE", "2024-06-01 10:00:00", 50, True, False),
+        ("QUERY_FAILURE_RATE", "2024-06-01 10:15:00", 100, True, True),
+        ("QUERY_LATENCY", "2024-06-01 10:10:00", 6_000, True, False),
+        ("QUERY_LATENCY", "2024-06-01 10:15:00", 5_000, False, False),
+    ]

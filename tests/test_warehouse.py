@@ -9,9 +9,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from equitide.research.analyst_functions import stock_screen
+from equitide.sources.store import Table
 from equitide.warehouse import adjustments, dimensions, facts, queries, reloads, upkeep, vault
 from equitide.warehouse.date_dimension import date_dimension
 from equitide.warehouse.vault import STATEMENT_VAULT
+from equitide.warehouse.stored_market import StoredMarket
 from tests.building import action, listing, price, statement, values, write_tables
 from tests.comparing import assert_matches_sql, assert_same_rows
 from tests.odd_data import OddData
@@ -58,11 +60,13 @@ def test_a_replayed_batch_makes_no_commit(store, corrections, merge):
 def test_incomplete_bars_are_set_aside_once_and_other_months_are_not_rewritten(store, market_of):
     bars = [price("A", "2024-01-05", 1), price("A", None, 2), price("A", "2024-02-05", 3)]
     deliveries = market_of(daily_prices=bars)["daily_prices"]
+    files = []
     for batch in ("row_id <= 2", "row_id >= 2"):
         with store.transaction("merge") as run:
             vault.merge_prices(run, deliveries.where(batch))
+        files.append(store.read(vault.PRICE_VAULT.table).inputFiles())
 
-    first, second = (store.snapshot(n).read(vault.PRICE_VAULT.table).inputFiles() for n in (1, 2))
+    first, second = files
     assert set(first) < set(second)
     assert values(store.read(vault.INCOMPLETE_BARS), "row_id") == [2]
 
@@ -158,7 +162,7 @@ def test_readjusting_equals_a_full_recomputation(store, market_of):
 def test_research_gives_the_same_answers_from_the_stored_adjustments(store, sample):
     with store.transaction("adjust") as run:
         adjustments.refresh_adjustments(run, sample.prices, sample["corporate_actions"])
-    stored = adjustments.StoredMarket(store.snapshot(), sample.data_dir)
+    stored = StoredMarket(store.snapshot(), sample.data_dir)
 
     screened = stock_screen(stored, date(2023, 3, 31), min_roe=5)
     assert not any("daily_prices" in path for path in screened.inputFiles())
@@ -197,16 +201,19 @@ def test_a_month_of_the_clustered_table_is_sorted_and_read_alone(store, sample):
         assert order == sorted(order)
 
 
-@pytest.mark.parametrize("step, advice", [(1, "OK"), (11, "HIGH")])
-def test_scattered_dates_call_for_clustering(market_of, step, advice):
-    days = [1 + number * step % 20 for number in range(20)]
-    bars = [price("A", date(2024, 1, day), 1) for day in days] + [price("A", None, 1)]
-    blocks = list(zip(days[::2], days[1::2]))
-    touched = [sum(min(block) <= day <= max(block) for block in blocks) for day in days]
+def test_retention_archives_stored_rows_and_rewrites_only_the_boundary_month(store, market_of):
+    days = ("2019-01-05", "2019-06-29", "2019-06-30", "2019-07-01", None)
+    table = Table("presentation.bars", "price_date")
+    with store.transaction("fill") as run:
+        run.replace(table, market_of(daily_prices=[price("A", d, 1) for d in days])["daily_prices"])
+    files = set(store.read(table).inputFiles())
 
-    report = upkeep.date_clustering(market_of(daily_prices=bars)["daily_prices"], "price_date", 2)
-    expected = (10, sum(touched) / len(days), advice)
-    assert values(report, "block_count", "blocks_per_day", "advice") == [expected]
+    for expected in (2, 0):
+        with store.transaction("expire") as run:
+            assert upkeep.expire(run, table, "price_date", "5 YEARS", date(2024, 6, 30)) == expected
+    assert values(store.read(table), "price_date") == [None, "2019-06-30", "2019-07-01"]
+    assert values(store.read(Table("archive.presentation_bars")), "price_date") == list(days[:2])
+    assert len(files & set(store.read(table).inputFiles())) == 2
 
 
 def test_compaction_rewrites_only_scattered_parts(store, market_of):
@@ -239,6 +246,11 @@ def test_pruning_again_removes_nothing_and_archives_nothing_twice(store, market_
     assert values(store.read(policy.archive), "price_date") == ["2019-06-29"]
 
 
+def test_table_sizes_cover_empty_tables(spark, market_of):
+    sizes = queries.table_sizes(spark, market_of(daily_prices=[price("A", None, 1)]).data_dir)
+    assert values(sizes, "row_count", "file_count") == [(0, 1)] * 11 + [(1, 1)]
+
+
 def test_table_sizes_are_those_on_disk(spark, sample, data_root):
     sizes = values(
         queries.table_sizes(spark, sample.data_dir), "table_name", "row_count", "total_bytes"

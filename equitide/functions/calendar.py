@@ -5,11 +5,13 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import date, timedelta
 
-from pyspark.sql import Column, Window, WindowSpec
+from pyspark.sql import Column, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 # National holidays on which the exchange is closed every year, as (month, day).
 HOLIDAYS = ((1, 26), (8, 15), (10, 2))
+# Further days off, such as movable feasts, as ISO dates separated by commas.
+HOLIDAYS_SETTING = "spark.equitide.holidays"
 FISCAL_YEAR_START_MONTH = 4
 CALENDAR_START = date(2000, 1, 1)
 CALENDAR_END = date(2030, 12, 31)
@@ -20,9 +22,11 @@ def is_weekend(day: Column) -> Column:
 
 
 def is_trading_day(day: Column) -> Column:
-    """Whether the day is a weekday other than a holiday."""
+    """Whether the day is a weekday other than a fixed holiday or one that the session names."""
     month_and_day = F.month(day) * 100 + F.dayofmonth(day)
-    return ~is_weekend(day) & ~month_and_day.isin([m * 100 + d for m, d in HOLIDAYS])
+    is_open = ~is_weekend(day) & ~month_and_day.isin([m * 100 + d for m, d in HOLIDAYS])
+    named = SparkSession.active().conf.get(HOLIDAYS_SETTING, "").replace(",", " ").split()
+    return is_open & ~day.isin([date.fromisoformat(text) for text in named]) if named else is_open
 
 
 def last_trading_day_of_month(day: Column) -> Column:

@@ -73,6 +73,15 @@ class TableFunction:
         inputs = {name: self.views[name](tables) for name in self.view_names}
         return tables.spark.sql(body, args=dict(call.arguments), **inputs)
 
+    def for_one(self, name: str, parameter: str, column: str) -> TableFunction:
+        """This function for one value of ``column``, which comes first among the arguments.
+
+        The test is a plain equality, so a LATERAL call becomes a join on that column.
+        """
+        body = f"SELECT * FROM ({self.body}) WHERE {column} = :{parameter}"
+        parameters = [Parameter(parameter, "STRING"), *self.parameters]
+        return TableFunction(name, parameters, body, self.views)
+
     def definition(self) -> str:
         """The statement that makes this a SQL function over temporary views of the same names."""
         body = self._with_parameters(lambda parameter: parameter.checked_in(self.name))

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException, PySparkException
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -32,6 +33,8 @@ RULE_LOG = Table("control.data_quality_rule_details")
 SUMMARY_LOG = Table("control.data_quality_results")
 LOAD_SEQUENCE_COLUMNS = ("row_id", "line_number")
 STATUS_COUNTS = {"passed": PASS, "failed": FAIL, "warnings": WARNING, "errors": ERROR}
+# The SQLSTATE classes of bad values and of errors that an expression raises itself.
+DATA_ERROR_CLASSES = ("22", "P0")
 
 
 @dataclass(frozen=True)
@@ -45,14 +48,16 @@ class Outcome:
 def evaluate(rows: DataFrame, rules: Sequence[Rule], scope: Sequence[str] = ()) -> Outcome:
     """Check all rows, each value of ``scope`` on its own.
 
-    The rules run together. Only if that fails is each tried alone; those that cannot run get the
-    status ERROR, and the others go on.
+    The rules run together. Only if one is at fault is each tried alone; those that cannot run get
+    the status ERROR, and the others go on. A failure of the cluster is raised at once.
     """
     if not rules or len({rule.name for rule in rules}) < len(rules):
         raise ValueError("At least one rule is needed, and each must have its own name")
     try:
         return _evaluate(rows, rules, scope, errors={})
-    except Exception:
+    except PySparkException as failure:
+        if not _is_fault_of_rule(failure):
+            raise
         errors = {rule.name: error for rule in rules if (error := _error_of(rule, rows, scope))}
         if not errors:
             raise
@@ -116,10 +121,17 @@ def _by_rule(texts: dict[str, str]) -> Column:
     return F.coalesce(*choices, F.lit(None).cast("string"))
 
 
+def _is_fault_of_rule(error: PySparkException) -> bool:
+    is_about_data = (error.getSqlState() or "").startswith(DATA_ERROR_CLASSES)
+    return is_about_data or isinstance(error, AnalysisException)
+
+
 def _error_of(rule: Rule, rows: DataFrame, scope: Sequence[str]) -> str | None:
     try:
         _evaluate(rows, [rule], scope, errors={})
-    except Exception as error:
+    except PySparkException as error:
+        if not _is_fault_of_rule(error):
+            raise
         return f"{type(error).__name__}: {error}".splitlines()[0]
     return None
 

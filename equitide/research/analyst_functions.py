@@ -8,7 +8,7 @@ From SQL, after ``register_all(market)``::
 
     SELECT * FROM stock_screen(DATE '2024-06-30', min_roe => 15, sectors => array('Technology'))
 
-A null security or index stands for all of them.
+A function for one security or index has a twin named ``all_...`` that covers all of them.
 """
 
 from __future__ import annotations
@@ -20,7 +20,7 @@ from equitide.functions.numeric import NOISE
 from equitide.functions.table_function import Parameter, TableFunction, register
 from equitide.market import Market
 from equitide.operators.quantiles import MARGIN, SKETCH_ACCURACY
-from equitide.research import fundamentals, indices, macro, returns, sectors
+from equitide.research import indices, macro, returns, sectors
 from equitide.sources.tables import STATEMENT_AMOUNTS
 
 
@@ -38,7 +38,8 @@ VIEWS = {
     "v_sector_changes": lambda market: sectors.sector_changes(market.adjusted, market.master),
     "v_flows": lambda market: market.flows,
     "v_statement_deliveries": lambda market: market["quarterly_financials"],
-    "v_latest_fundamentals": lambda market: fundamentals.latest_trends(market.statements),
+    "v_master_deliveries": lambda market: market["security_master"],
+    "v_rolling_returns": lambda market: market.known(returns.rolling_returns(market.adjusted)),
     "v_index_spells": lambda market: market["index_constituents"],
     "v_index_membership": lambda market: indices.membership(
         market["index_constituents"], market.snapshots
@@ -46,24 +47,23 @@ VIEWS = {
     "v_known_indicators": lambda market: macro.known_values(market["macro_indicators"]),
 }
 
-index_constituents_as_of = TableFunction(
-    "index_constituents_as_of",
-    [Parameter("index", "STRING"), Parameter("as_of", "DATE")],
+all_index_constituents_as_of = TableFunction(
+    "all_index_constituents_as_of",
+    [Parameter("as_of", "DATE")],
     """
-    -- The members of an index on a date, as they were described then. Securities that were
+    -- The members of each index on a date, as they were described then. Securities that were
     -- delisted later are included.
     SELECT index_name, security_id, security_name, sector, min(effective_date) AS effective_date
     FROM {v_index_membership}
-    WHERE (:index IS NULL OR index_name = :index)
-      AND valid_from <= :as_of AND (valid_to IS NULL OR valid_to > :as_of)
+    WHERE valid_from <= :as_of AND (valid_to IS NULL OR valid_to > :as_of)
     GROUP BY index_name, security_id, security_name, sector
     """,
     VIEWS,
 )
 
-financials_as_of = TableFunction(
-    "financials_as_of",
-    [Parameter("as_of", "DATE"), Parameter("security", "STRING", None)],
+all_financials_as_of = TableFunction(
+    "all_financials_as_of",
+    [Parameter("as_of", "DATE")],
     """
     -- The statement vault as it stood at the start of a day. Filings loaded later are absent,
     -- even if they were public, and later corrections do not show.
@@ -74,8 +74,7 @@ financials_as_of = TableFunction(
             PARTITION BY security_id, reporting_period_end, publication_date
             ORDER BY load_timestamp DESC, row_id DESC) AS recency
         FROM {v_statement_deliveries}
-        WHERE publication_date <= :as_of AND load_timestamp <= CAST(:as_of AS TIMESTAMP_NTZ)
-          AND (:security IS NULL OR security_id = :security))
+        WHERE publication_date <= :as_of AND load_timestamp <= CAST(:as_of AS TIMESTAMP_NTZ))
     WHERE recency = 1
     """,
     VIEWS,
@@ -87,10 +86,9 @@ _METRIC_BRANCHES = " ".join(
     for amount in STATEMENT_AMOUNTS
 )
 
-financial_metric_series = TableFunction(
-    "financial_metric_series",
+all_financial_metric_series = TableFunction(
+    "all_financial_metric_series",
     [
-        Parameter("security", "STRING"),
         Parameter("metrics", "STRING", choices=STATEMENT_AMOUNTS),
         Parameter("start_date", "DATE"),
         Parameter("end_date", "DATE"),
@@ -104,7 +102,7 @@ financial_metric_series = TableFunction(
         SELECT *, if(:latest_only, NULL, publication_date) AS shown_version
         FROM {{v_statement_deliveries}}
         WHERE reporting_period_end BETWEEN :start_date AND :end_date
-          AND publication_date <= :as_of AND (:security IS NULL OR security_id = :security)),
+          AND publication_date <= :as_of),
     versions AS (
         SELECT *, row_number() OVER (
             PARTITION BY security_id, reporting_period_end, shown_version
@@ -119,10 +117,9 @@ financial_metric_series = TableFunction(
     VIEWS,
 )
 
-revenue_cagr = TableFunction(
-    "revenue_cagr",
+all_revenue_cagr = TableFunction(
+    "all_revenue_cagr",
     [
-        Parameter("security", "STRING"),
         Parameter("years", "INT"),
         Parameter("as_of", "DATE"),
         Parameter("index", "STRING", None),
@@ -159,15 +156,13 @@ revenue_cagr = TableFunction(
            END AS cagr_pct,
            coalesce(in_index, false) AS in_index
     FROM {v_securities} LEFT JOIN spans USING (security_id) LEFT JOIN members USING (security_id)
-    WHERE :security IS NULL OR security_id = :security
     """,
     VIEWS,
 )
 
-price_series = TableFunction(
-    "price_series",
+all_price_series = TableFunction(
+    "all_price_series",
     [
-        Parameter("security", "STRING"),
         Parameter("start_date", "DATE"),
         Parameter("end_date", "DATE"),
         Parameter("bases", "STRING", "ADJUSTED", choices=("ADJUSTED", "UNADJUSTED")),
@@ -178,8 +173,7 @@ price_series = TableFunction(
         SELECT *, if(basis = 'ADJUSTED', cumulative_factor, 1D) AS factor
         FROM {v_adjusted_prices} JOIN (SELECT security_id FROM {v_securities}) USING (security_id)
         LATERAL VIEW explode(array_distinct(split(:bases, ','))) AS basis
-        WHERE price_date BETWEEN :start_date AND :end_date
-          AND (:security IS NULL OR security_id = :security))
+        WHERE price_date BETWEEN :start_date AND :end_date)
     SELECT security_id, basis, price_date,
            open_price * factor AS open_price, high_price * factor AS high_price,
            low_price * factor AS low_price, close_price * factor AS close_price,
@@ -199,15 +193,41 @@ stock_screen = TableFunction(
         Parameter("min_revenue_growth", "DOUBLE", None),
         Parameter("min_return_6m", "DOUBLE", None),
         Parameter("sectors", "ARRAY<STRING>", None),
+        Parameter("known_on", "DATE", None),
     ],
     """
     -- The hundred best six-month returns among the securities that meet every criterion given.
-    -- Each security is measured on its own latest statement, so late reporters stay in.
-    WITH latest_day AS (
+    -- Each security is measured on its own latest statement, so late reporters stay in. Statements
+    -- and master rows count up to known_on, which by default is prices_through.
+    WITH listed AS (
+        SELECT * FROM (
+            SELECT *, row_number() OVER (
+                PARTITION BY security_id ORDER BY snapshot_date DESC, row_id DESC) AS recency
+            FROM {v_master_deliveries} WHERE snapshot_date <= nvl(:known_on, :prices_through))
+        WHERE recency = 1),
+    versions AS (
+        SELECT *, row_number() OVER (
+            PARTITION BY security_id, reporting_period_end
+            ORDER BY publication_date DESC, row_id DESC) AS recency
+        FROM {v_statement_deliveries} WHERE publication_date <= nvl(:known_on, :prices_through)),
+    trends AS (
+        SELECT *, lag(revenue, 4) OVER history AS old_revenue,
+               lead(reporting_period_end) OVER history AS next_period
+        FROM versions WHERE recency = 1
+        WINDOW history AS (PARTITION BY security_id ORDER BY reporting_period_end)),
+    fundamentals AS (
+        SELECT security_id, total_equity,
+               if(total_equity > 0, double(10000 * net_income) / double(100 * total_equity), NULL)
+                   AS roe_pct,
+               if(old_revenue > 0,
+                  double(10000 * (revenue - old_revenue)) / double(100 * old_revenue), NULL)
+                   AS revenue_growth_pct
+        FROM trends WHERE next_period IS NULL),
+    latest_day AS (
         SELECT max(last_date) AS market_date
         FROM (SELECT security_id, max(price_date) AS last_date
               FROM {v_prices} WHERE price_date <= :prices_through GROUP BY security_id)
-        JOIN {v_securities} USING (security_id)),
+        JOIN listed USING (security_id)),
     last_prices AS (
         SELECT security_id, close_price,
                if(market_date IS NULL, NULL, return_6m_pct) AS return_6m_pct
@@ -217,9 +237,9 @@ stock_screen = TableFunction(
     measures AS (
         SELECT security_id, security_name, sector,
                if(delisting_date IS NULL, double(close_price * total_equity), NULL) AS market_cap,
-               roe_pct, revenue_yoy_growth_pct AS revenue_growth_pct, return_6m_pct
-        FROM {v_securities}
-        LEFT JOIN {v_latest_fundamentals} USING (security_id)
+               roe_pct, revenue_growth_pct, return_6m_pct
+        FROM listed
+        LEFT JOIN fundamentals USING (security_id)
         LEFT JOIN last_prices USING (security_id))
     SELECT *
     FROM measures
@@ -248,7 +268,7 @@ fii_flow_during_drawdowns = TableFunction(
     -- threshold below its peak. The level is the mean adjusted close of the current members.
     WITH members AS (
         SELECT DISTINCT security_id FROM {v_index_spells}
-        WHERE (:index IS NULL OR index_name = :index) AND is_current),
+        WHERE index_name = :index AND is_current),
     levels AS (
         SELECT price_date, avg(adjusted_close) AS level
         FROM {v_adjusted_prices} LEFT SEMI JOIN members USING (security_id)
@@ -330,7 +350,34 @@ sector_performance_when = TableFunction(
     VIEWS,
 )
 
+recent_returns = TableFunction(
+    "recent_returns",
+    [Parameter("security", "STRING"), Parameter("as_of", "DATE"), Parameter("days", "INT", 30)],
+    """
+    -- One security's closes and returns over the last days, newest first.
+    SELECT * FROM {v_rolling_returns}
+    WHERE security_id = :security AND price_date BETWEEN date_sub(:as_of, :days) AND :as_of
+    ORDER BY price_date DESC
+    """,
+    VIEWS,
+)
+
+_SECURITY = ("security", "security_id")
+financials_as_of = all_financials_as_of.for_one("financials_as_of", *_SECURITY)
+financial_metric_series = all_financial_metric_series.for_one("financial_metric_series", *_SECURITY)
+revenue_cagr = all_revenue_cagr.for_one("revenue_cagr", *_SECURITY)
+price_series = all_price_series.for_one("price_series", *_SECURITY)
+index_constituents_as_of = all_index_constituents_as_of.for_one(
+    "index_constituents_as_of", "index", "index_name"
+)
+
 ALL = (
+    all_index_constituents_as_of,
+    all_financials_as_of,
+    all_financial_metric_series,
+    all_revenue_cagr,
+    all_price_series,
+    recent_returns,
     index_constituents_as_of,
     financials_as_of,
     financial_metric_series,

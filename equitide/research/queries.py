@@ -54,8 +54,8 @@ def monthly_price_bars(spark: SparkSession, data_dir: str) -> DataFrame:
 def price_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """The last year's daily bars of all known securities, both adjusted and as traded."""
     market = Market(spark, data_dir)
-    return analyst_functions.price_series(
-        market, None, date(2023, 7, 1), AS_OF, "ADJUSTED,UNADJUSTED"
+    return analyst_functions.all_price_series(
+        market, date(2023, 7, 1), AS_OF, "ADJUSTED,UNADJUSTED"
     )
 
 
@@ -91,14 +91,13 @@ def known_then_vs_now(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def financials_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     """The statement vault exactly as it stood on the morning of 15 January 2024."""
-    return analyst_functions.financials_as_of(Market(spark, data_dir), date(2024, 1, 15))
+    return analyst_functions.all_financials_as_of(Market(spark, data_dir), date(2024, 1, 15))
 
 
 def financial_metric_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue, EBITDA and net income of 2020 to 2023 as known at the start of 2024."""
-    return analyst_functions.financial_metric_series(
+    return analyst_functions.all_financial_metric_series(
         Market(spark, data_dir),
-        security=None,
         metrics="revenue,ebitda,net_income",
         start_date=date(2020, 1, 1),
         end_date=date(2023, 12, 31),
@@ -108,8 +107,8 @@ def financial_metric_series(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def revenue_cagr(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten-year revenue growth as known at the start of 2024, marking the broad index's members."""
-    return analyst_functions.revenue_cagr(
-        Market(spark, data_dir), security=None, years=10, as_of=date(2024, 1, 1), index="APEX_BROAD"
+    return analyst_functions.all_revenue_cagr(
+        Market(spark, data_dir), years=10, as_of=date(2024, 1, 1), index="APEX_BROAD"
     )
 
 
@@ -202,6 +201,7 @@ def stock_screen(spark: SparkSession, data_dir: str) -> DataFrame:
         min_revenue_growth=10,
         min_return_6m=5,
         sectors=["Technology", "Financial Services"],
+        known_on=date.max,
     )
 
 

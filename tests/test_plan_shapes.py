@@ -57,11 +57,26 @@ def test_a_series_reads_only_its_security_range_and_metric(sample):
     assert "GreaterThanOrEqual(price_date,2024-01-01)" in scan
 
     metric = plan_of(
-        analyst_functions.financial_metric_series(sample, None, "ebitda", *days, days[1])
+        analyst_functions.all_financial_metric_series(sample, "ebitda", *days, days[1])
     )
     assert "ebitda:decimal" in metric and "revenue" not in metric
 
 
+def test_a_lateral_call_is_a_join_on_the_security(spark, sample, configure):
+    configure(NOTHING_IS_SMALL)
+    analyst_functions.register_all(sample)
+    day = "DATE '2024-01-31'"
+    for call in (
+        f"price_series(m.security_id, {day}, {day})",
+        f"revenue_cagr(m.security_id, 5, {day})",
+        f"financial_metric_series(m.security_id, 'ebit', DATE '2023-01-01', {day}, {day})",
+        f"financials_as_of(m.security_id, {day})",
+    ):
+        members = f"index_constituents_as_of('APEX_LEADERS', {day}) m"
+        plan = plan_of(spark.sql(f"SELECT * FROM {members}, LATERAL {call}"))
+        assert not re.search("Cartesian|NestedLoop", plan), call
+
+
 def test_adaptive_execution_can_split_a_hot_key_of_a_keyed_lookup(spark, configure):
     configure(
         {

@@ -148,7 +148,9 @@ def registered(sample):
     "function, arguments",
     [
         (functions.index_constituents_as_of, ["APEX_BROAD", NEW_YEAR]),
-        (functions.financials_as_of, [NEW_YEAR]),
+        (functions.all_financials_as_of, [NEW_YEAR]),
+        (functions.financials_as_of, ["ZORVANTEX", NEW_YEAR]),
+        (functions.recent_returns, ["ZORVANTEX", AS_OF]),
         (
             functions.financial_metric_series,
             ["ZORVANTEX", "ebit", date(2020, 1, 1), AS_OF, NEW_YEAR],

@@ -32,11 +32,11 @@ def nl_glossary_matches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def nl_request_answers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each request translated into checked and costed SQL, answered, and explained."""
+    """Each request translated into checked and costed SQL, explained, with all its result rows."""
     market = Market(spark, data_dir)
     with Store.temporary(spark).transaction("nl_request_answers") as run:
         answers.answer_requests(run, market["query_audit_log"], market)
-    return run.read(answers.ANSWERS)
+    return answers.answers_with_results(run)
 
 
 def nl_intent_classifier(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, timedelta
 
 import pytest
 from pyspark.sql import functions as F
@@ -12,10 +12,8 @@ from equitide.functions.calendar import midnight
 from equitide.language import answers, intent_model, queries
 from equitide.language.requests import request_texts
 from equitide.market import Market
-from equitide.plans.views import ROLLING_RETURNS
-from equitide.research.returns import rolling_returns
 from equitide.warehouse import dimensions, facts
-from tests.building import values
+from tests.building import listing, price, statement, values
 from tests.comparing import assert_same_rows
 
 QUESTIONS = (
@@ -26,7 +24,27 @@ QUESTIONS = (
     "companies with ROE > 7.5",
     "stocks with high ROE and positive momentum",
     "midcap stocks with improving margins",
+    "add up foreign buying per sector",
+    "top 3 by company size among the members of apex_broad",
+    "gearing of energy versus the rest",
 )
+TABLES = (
+    "dim_security",
+    "dim_index_constituents",
+    "fact_daily_prices",
+    "fact_quarterly_financials",
+)
+REVENUE = {"column_name": "revenue", "business_term": "Revenue", "synonyms": "Sales"}
+
+
+def registered(name: str, joins: tuple[str, ...] = TABLES, **more) -> dict:
+    return {
+        "table_name": name,
+        "is_queryable": True,
+        "column_list": [REVENUE],
+        "relationships": [{"child_table": other, "is_valid": True} for other in joins],
+        **more,
+    }
 
 
 @pytest.fixture
@@ -45,7 +63,8 @@ def test_answering_all_at_once_equals_running_each_generated_statement(spark, st
         dimensions.build_security_dimension(run, sample["security_master"])
         dimensions.build_index_dimension(run, sample["index_constituents"])
         facts.load_statement_fact(run, sample.filings, None, None)
-        run.replace(ROLLING_RETURNS, sample.known(rolling_returns(sample.adjusted)))
+        facts.load_price_fact(run, sample["daily_prices"], sample["corporate_actions"], None, None)
+        facts.load_flow_fact(run, sample.flows, None, None)
     store.snapshot().register_views()
 
     answered = {row.question_id: row for row in store.read(answers.ANSWERS).collect()}
@@ -55,35 +74,79 @@ def test_answering_all_at_once_equals_running_each_generated_statement(spark, st
     )
 
     assert len(answered) == 2 * len(QUESTIONS)
-    assert {row.subject for row in answered.values()} == {
-        "APEX_MID",
-        "ZORVANTEX",
-        "Technology",
-        "MIDCAP",
-        None,
-    }
+    routes = {"CONSTITUENTS", "SCREEN", "AGGREGATE", "TREND", "COMPARE"}
+    assert {row.route for row in answered.values()} == routes
     for key, answer in answered.items():
         assert answer.status == "ANSWERED" and answer.result_count == len(expected[key]) > 0
         assert_same_rows([row[1:] for row in results if row.question_id == key], expected[key])
         assert f"as known on {answer.as_of_date}: {answer.result_count} rows" in answer.explanation
 
 
-def test_forbidden_costly_and_unclear_requests_are_not_run(store, market_of, asked):
+def test_every_part_of_a_request_is_honoured(store, market_of, asked):
+    names = ["X", "Y", *(f"S{number}" for number in range(148))]
+    days = [date(2022, 12, 30), *(date(2023, 6, 30) - timedelta(back) for back in range(126))]
+    market = market_of(
+        metadata_registry=[registered(name) for name in TABLES],
+        security_master=[listing(name) for name in names],
+        daily_prices=[price(name, day, day.year) for name in names for day in days],
+        index_constituents=[
+            {"index_name": "APEX_LEADERS", "security_id": "Y", "effective_date": "2020-01-01"}
+        ],
+        quarterly_financials=[
+            statement("X", "2022-09-30", "2022-11-01", 10, total_equity=4, total_liabilities=2),
+            statement("Y", "2022-09-30", "2022-11-01", 20),
+            statement("Y", "2023-03-31", "2023-05-01", 25, total_equity=4, total_liabilities=4),
+            statement("X", "2023-03-31", "2023-07-01", 99),
+        ],
+    )
+    today, gain = "2023-06-30", round(100 / 2022, 9)
+    expected = {
+        "companies with positive momentum": [(name, today, gain) for name in sorted(names)],
+        "count companies with positive momentum": [("ALL", today, 150)],
+        "plot revenue over time for APEX_LEADERS": [
+            *[("ALL", "2022-12-30", 20), ("ALL", "2023-03-31", 20), ("ALL", today, 25)]
+        ],
+        "the path of sales since 2023": [("ALL", "2023-03-31", 30), ("ALL", today, 35)],
+        "is X ahead of Y in revenue": [("X", today, 10), ("Y", today, 25)],
+        "revenue of stocks with low gearing": [("X", today, 10)],
+        "top 1 by revenue": [("Y", today, 25)],
+        "bottom 1 by revenue": [("X", today, 10)],
+        "average revenue": [("ALL", today, 17.5)],
+    }
+    refused = {
+        "revenue of stocks without low gearing": ["without"],
+        "X vs NOBODY: revenue": ["nobody"],
+        "top 5 by revenue since 2022": ["a ranking of totals", "a ranking over time"],
+    }
+    with store.transaction("answer") as run:
+        answers.answer_requests(run, asked(*expected, *refused, as_of_date=today), market)
+
+    rows = answers.answers_with_results(store.snapshot())
+    found = values(rows.where("row_kind = 'RESULT'"), "query_id", "item", "item_date", "value")
+    assert found == [(n, *row) for n, own in enumerate(expected.values(), 1) for row in own]
+    unsupported = rows.where("status = 'UNSUPPORTED'")
+    assert dict(values(unsupported, "nl_query", "not_understood")) == refused
+
+
+@pytest.mark.parametrize(
+    "membership, objection",
+    [([], "NOT_QUERYABLE"), ([registered("dim_index_constituents", ())], "JOIN_NOT_ALLOWED")],
+)
+def test_forbidden_costly_and_unclear_requests_are_not_run(
+    store, market_of, asked, membership, objection
+):
     registry = [
-        {"table_name": "dim_security", "is_queryable": True},
-        {
-            "table_name": "fact_quarterly_financials",
-            "is_queryable": True,
-            "row_count_estimate": 10**10,
-        },
+        *membership,
+        registered("dim_security", TABLES[2:]),
+        *(registered(name, TABLES[2:], row_count_estimate=10**10) for name in TABLES[2:]),
     ]
-    log = asked("members of apex_mid", "revenue of everyone", "sing me a song", "stocks with soul")
+    log = asked("members of apex_mid", "total revenue", "sing me a song", "stocks with soul")
     with store.transaction("answer") as run:
         answers.answer_requests(run, log, market_of(metadata_registry=registry))
 
     outcomes = store.read(answers.ANSWERS)
     assert values(outcomes, "query_id", "status", "objections", "result_count") == [
-        (1, "REJECTED", ["NOT_QUERYABLE"], None),
+        (1, "REJECTED", [objection], None),
         (2, "REJECTED", ["TOO_COSTLY"], None),
         (3, "UNSUPPORTED", None, None),
         (4, "UNSUPPORTED", None, None),

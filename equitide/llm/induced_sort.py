@@ -8,7 +8,8 @@ between them and recursing on the names.
 A pass writes into no buckets. It pops suffix tuples from a disk-backed priority queue and pushes
 each one's predecessor, with the length of the prefix that it shares with the tuple pushed before
 it. Tuples move in bulk: as many at once as none of their predecessors could overtake. Every array
-that grows with the text belongs to the workspace and is gone through in blocks.
+that grows with the text belongs to the workspace and is gone through in blocks. The recursion ends
+once the names are few enough to be sorted in memory.
 """
 
 from __future__ import annotations
@@ -26,6 +27,9 @@ COMMON_HALF, RUN_HALF = 6, 7
 NO_PREDECESSOR = 2**31 - 1
 MAX_SYMBOLS = 2**30 - 1
 MAX_CAP = 2**15 - 2
+# Sorting in memory packs three numbers of this many bits into one, and is given so much room.
+RANK_BITS = 21
+BYTES_PER_SYMBOL_IN_MEMORY = 192
 
 # Suffixes in order: positions, prefixes in common with the suffix before, and opening runs.
 Suffixes = tuple[np.ndarray, np.ndarray, np.ndarray]
@@ -40,11 +44,8 @@ def suffix_array(
     """
     if len(text) > MAX_SYMBOLS or not 0 < cap <= MAX_CAP:
         raise ValueError(f"At most {MAX_SYMBOLS} symbols and a cap of 1 to {MAX_CAP} fit a tuple")
-    if len(text) == alphabet and _all_different(text, space):
-        positions = space.zeros(len(text), np.int32)
-        for block in space.blocks(len(text)):
-            positions[text[block]] = np.arange(block.start, block.stop)
-        return positions, space.zeros(len(text), np.int16)
+    if len(text) <= min(max(space.memory_bytes // BYTES_PER_SYMBOL_IN_MEMORY, 1), 1 << RANK_BITS):
+        return _sort_in_memory(text, cap)
 
     valleys = _valleys(text, space)
     names, distinct = _name_substrings(text, alphabet, valleys, space)
@@ -52,11 +53,32 @@ def suffix_array(
     return _induce_all(text, alphabet, seeds, cap, space)
 
 
-def _all_different(text: np.ndarray, space: Workspace) -> bool:
-    seen = space.zeros(len(text), bool)
-    for block in space.blocks(len(text)):
-        seen[text[block]] = True
-    return bool(seen.all())
+def _sort_in_memory(text: np.ndarray, cap: int) -> tuple[np.ndarray, np.ndarray]:
+    """Prefix doubling: suffixes that are still tied are sorted by the ranks of their two halves."""
+    order, ranks, by_span = stable_order(text), np.zeros(len(text), np.int32), {}
+    tied, keys, span = np.arange(len(text)), text.take(order), 1
+    while len(tied):
+        heads = np.concatenate([[True], keys[1:] != keys[:-1], [True]])
+        ranks[order.take(tied)] = np.maximum.accumulate(tied * heads[:-1])
+        if span <= cap:
+            by_span[span] = ranks.copy()
+        tied = tied[~(heads[:-1] & heads[1:])]
+        starts = order.take(tied)
+        keys = ranks.take(starts).astype(np.int64)
+        for part in (ranks[span:].take(starts), starts):
+            keys <<= RANK_BITS
+            keys |= part
+        keys.sort()
+        order[tied] = keys & ((1 << RANK_BITS) - 1)
+        keys >>= RANK_BITS
+        span *= 2
+
+    before, own = order[:-1].copy(), order[1:].copy()
+    for span, ranks in reversed(by_span.items()):
+        step = span * (ranks.take(before) == ranks.take(own))
+        before += step
+        own += step
+    return order.astype(np.int32), np.append(0, np.minimum(own - order[1:], cap)).astype(np.int16)
 
 
 def _valleys(text: np.ndarray, space: Workspace) -> np.ndarray:
@@ -80,7 +102,8 @@ def _matching(text: np.ndarray, one: np.ndarray, other: np.ndarray, most: np.nda
     lengths = np.zeros(len(one), np.int32)
     open_pairs, done = np.flatnonzero(most > 0), 0
     while len(open_pairs):
-        steps = np.arange(done, done + max(1, min(done, len(one) // (8 * len(open_pairs)))))[:, None]
+        width = max(1, min(done, len(one) // (8 * len(open_pairs))))
+        steps = np.arange(done, done + width)[:, None]
         left, right = (text.take(at[open_pairs] + steps, mode="clip") for at in (one, other))
         agree = left == right if len(steps) == 1 else np.logical_and.accumulate(left == right)
         lengths[open_pairs] = done + agree.sum(axis=0)
@@ -168,16 +191,10 @@ class _Pass:
         for positions, common, runs in seeds:
             self.queue.push(self._tuples(self._priorities(positions) + 1, positions, common, runs))
 
-        size, count, window = len(self.text), 0, self.space.block
+        size, count = len(self.text), 0
         positions = self.space.zeros(size, np.int32)
         common, runs = (self.space.zeros(size + 1, np.int16) for _ in range(2))
-        while len(front := self.queue.front()[:window]):
-            overtaken = front[1:, PRIORITY] > np.minimum.accumulate(front[:-1, NEXT_PRIORITY])
-            lot = front[: 1 + overtaken.searchsorted(True)]
-            window = max(4 * len(lot), window // 2, 64)
-            self.queue.pop(len(lot))
-            self._push_predecessors(lot)
-
+        for lot in self._lots():
             kept = lot if self.falling else lot.compress(lot[:, PRIORITY] & 1 == 0, axis=0)
             places = slice(count, count := count + len(kept))
             positions[places] = kept[:, POSITION]
@@ -186,6 +203,47 @@ class _Pass:
                 common[places], runs[places] = halves[:, COMMON_HALF], halves[:, RUN_HALF]
         return positions[:count][::-1], common[1 : count + 1][::-1], runs[:count][::-1]
 
+    def _lots(self) -> Iterator[np.ndarray]:
+        """Pop all tuples in order, pushing their predecessors."""
+        window = self.space.block
+        while len(front := self.queue.front()[:window]):
+            overtaken = front[1:, PRIORITY] > np.minimum.accumulate(front[:-1, NEXT_PRIORITY])
+            lot = front[: 1 + overtaken.searchsorted(True)]
+            window = max(4 * len(lot), window // 2, 64)
+            self.queue.pop(len(lot))
+            predecessors = self._predecessors(lot)
+            yield lot
+            if len(predecessors) and predecessors[0, NEXT_PRIORITY] == lot[-1, PRIORITY]:
+                yield from self._walk_runs(predecessors)
+            self.queue.push(predecessors)
+
+    def _walk_runs(self, predecessors: np.ndarray) -> Iterator[np.ndarray]:
+        """Move the tuples that are next in line up a run of their symbol, many steps at once.
+
+        Through the queue they would only take turns, one step per lot.
+        """
+        priority = predecessors[0, PRIORITY]
+        walkers = predecessors[: np.count_nonzero(predecessors[:, PRIORITY] == priority)]
+        waiting, positions = self.queue.front()[:1, PRIORITY], walkers[:, POSITION].copy()
+        if (walkers[:, NEXT_PRIORITY] != priority).any() or (waiting == priority).any():
+            return
+        steps = np.arange(min(self.space.block // len(walkers) + 1, positions.min()) + 1)[:, None]
+        in_run = (self.text.take(positions - steps) == self.text[positions[0]]).all(axis=1)
+        steps = steps[np.logical_and.accumulate(in_run)]
+
+        common, runs = (walkers.view(np.int16)[:, half] + steps for half in (COMMON_HALF, RUN_HALF))
+        if self.cap:
+            # What was popped since the last walker's successor lies between the first two turns.
+            between = self.last_within.searchsorted(self.last_pusher[priority >> 1], "right")
+            common[1:, 0] -= max(common[0, 0] - between, 0)
+        common, runs = (np.minimum(grown, self.cap).ravel() for grown in (common, runs))
+        rows = self._tuples(priority, (positions - steps).ravel(), common, runs)
+        passed, walkers[:] = rows[: -len(walkers)], rows[-len(walkers) :]
+        if self.cap:
+            self._note_popped(passed)
+            self.last_pusher[priority >> 1] = self.popped
+        yield passed
+
     def _priorities(self, positions: np.ndarray) -> np.ndarray:
         symbols = self.text.take(positions).astype(np.int32, copy=False)
         return 2 * (self.alphabet - 1 - symbols if self.falling else symbols)
@@ -200,7 +258,7 @@ class _Pass:
         halves[:, COMMON_HALF], halves[:, RUN_HALF] = common, runs
         return rows
 
-    def _push_predecessors(self, lot: np.ndarray) -> None:
+    def _predecessors(self, lot: np.ndarray) -> np.ndarray:
         pushers = (lot[:, NEXT_PRIORITY] != NO_PREDECESSOR).nonzero()[0]
         pushers = pushers.take(stable_order(lot[:, NEXT_PRIORITY][pushers]))
         rows = lot.take(pushers, axis=0)
@@ -209,7 +267,7 @@ class _Pass:
             common = self._common_prefixes(lot, pushers, priorities >> 1)
             runs = (priorities == rows[:, PRIORITY]) * rows.view(np.int16)[:, RUN_HALF]
             runs = np.minimum(runs + 1, self.cap)
-        self.queue.push(self._tuples(priorities, rows[:, POSITION] - 1, common, runs))
+        return self._tuples(priorities, rows[:, POSITION] - 1, common, runs)
 
     def _common_prefixes(self, lot: np.ndarray, pushers: np.ndarray, symbols: np.ndarray):
         """What each predecessor shares with the last one that starts with the same symbol.
@@ -234,7 +292,11 @@ class _Pass:
         least[fresh] = np.minimum(least[fresh], before_lot)
 
         self.last_pusher[symbols] = pushers + (self.popped + 1)
-        self.last_within[common[:-1]] = np.arange(self.popped + 1, self.popped + 1 + len(lot))
+        self._note_popped(lot)
+        return np.minimum(least + 1, self.cap)
+
+    def _note_popped(self, lot: np.ndarray) -> None:
+        ranks = np.arange(self.popped + 1, self.popped + 1 + len(lot), dtype=np.int32)
+        self.last_within[lot.view(np.int16)[:, COMMON_HALF]] = ranks
         np.maximum.accumulate(self.last_within, out=self.last_within)
         self.popped, self.last_popped = self.popped + len(lot), lot[-1:]
-        return np.minimum(least + 1, self.cap)

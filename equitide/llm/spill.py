@@ -10,6 +10,8 @@ from bisect import bisect_left
 
 import numpy as np
 
+MAX_BLOCK = 6_144
+BLOCKS_PER_RUN = 6
 MAX_RUNS = 32
 SAMPLES = 32
 
@@ -18,11 +20,13 @@ class Workspace:
     """Hands out arrays: in memory up to ``memory_bytes`` in all, then as files in ``folder``.
 
     The files have no names and vanish with their arrays, also if the task is killed. Without a
-    folder everything stays in memory. ``block`` is the number of items to work on at once.
+    folder everything stays in memory. ``block`` is the number of items to work on at once, few
+    enough for the processor's cache.
     """
 
     def __init__(self, folder: str | None, memory_bytes: int):
-        self.block = min(max(memory_bytes >> 9, SAMPLES), 1 << 15)
+        self.memory_bytes = memory_bytes
+        self.block = min(max(memory_bytes >> 9, SAMPLES), MAX_BLOCK)
         self.spilled_bytes = 0
         self._folder, self._free_bytes = folder, memory_bytes
 
@@ -90,10 +94,14 @@ class SpillQueue:
             front[places] = rows[:urgent].view(record)[:, 0]
             front[older] = self._front.view(record)[:, 0]
             self._front = front.view(np.int32).reshape(-1, self._width)
+            if len(front) > BLOCKS_PER_RUN * self._space.block:
+                # Rows of the front are older than their equals elsewhere.
+                self._add_run(0, self._front)
+                self._front, self._limit = self._front[:0], -1
         if urgent < len(rows):
             self._arrivals.append(rows[urgent:])
             self._arrived += len(rows) - urgent
-            if self._arrived >= 4 * self._space.block:
+            if self._arrived >= BLOCKS_PER_RUN * self._space.block:
                 self._write_run()
 
     def front(self) -> np.ndarray:
@@ -109,12 +117,13 @@ class SpillQueue:
         self._front = self._front[count:]
 
     def _write_run(self) -> None:
-        if not self._arrivals:
-            return
-        run = self._space.zeros((self._arrived, self._width), np.int32)
-        run[:] = _merged(self._arrivals)
-        self._runs.append(run)
-        self._arrivals, self._arrived = [], 0
+        if self._arrivals:
+            self._add_run(len(self._runs), _merged(self._arrivals))
+            self._arrivals, self._arrived = [], 0
+
+    def _add_run(self, place: int, rows: np.ndarray) -> None:
+        self._runs.insert(place, self._space.zeros(rows.shape, np.int32))
+        self._runs[place][:] = rows
         if len(self._runs) > MAX_RUNS:
             self._merge_short_runs()
 

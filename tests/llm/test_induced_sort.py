@@ -21,11 +21,14 @@ def assert_sorted(text: bytes, cap: int, positions: np.ndarray, common: np.ndarr
         assert shared == len(commonprefix([text[before : before + cap], text[own : own + cap]]))
 
 
-@settings(max_examples=150, deadline=None, database=None, derandomize=True)
-@given(st.text("abc", max_size=40), st.integers(1, 4), st.text("abz"), st.sampled_from([1, 5, 400]))
-def test_suffixes_and_common_prefixes_are_right(period, times, ending, cap):
-    text = (period * times + ending).encode() + b"\0"
-    found = suffix_array(np.frombuffer(text, np.uint8), 256, cap, Workspace(None, 0))
+RUNS = st.lists(st.builds(str.__mul__, st.sampled_from("abc"), st.sampled_from([1, 1, 2, 5, 40])))
+
+
+@settings(max_examples=200, deadline=None, database=None, derandomize=True)
+@given(RUNS, st.integers(1, 4), RUNS, st.sampled_from([1, 5, 400]), st.sampled_from([0, 2_000]))
+def test_suffixes_and_common_prefixes_are_right(period, times, ending, cap, memory_bytes):
+    text = "".join(period * times + ending).encode() + b"\0"
+    found = suffix_array(np.frombuffer(text, np.uint8), 256, cap, Workspace(None, memory_bytes))
     assert_sorted(text, cap, *found)
 
 

@@ -69,16 +69,15 @@ def tune(shared: dict[int, int], miss_rate: float) -> tuple[list[int], list[int
             bits += 1
         bin_bits.append(bits)
         needed += [
-            _sure_collisions(partition, bits, fitting[items], miss_rate) if items in fitting else None
-            for items in range(PARTITIONS)
+            _sure_collisions(partition, bits, fitting[n], miss_rate) if n in fitting else None
+            for n in range(PARTITIONS)
         ]
     return bin_bits, needed
 
 
 def _constants(values: list[int | None]) -> Column:
-    return F.expr(f"array({', '.join('NULL' if v is None else str(v) for v in values)})").cast(
-        "array<int>"
-    )
+    listed = ", ".join("NULL" if value is None else str(value) for value in values)
+    return F.expr(f"array({listed})").cast("array<int>")
 
 
 def _signatures(documents: DataFrame, width: int, bin_bits: list[int]) -> DataFrame:
@@ -137,7 +136,8 @@ def _matches(
 
     texts = documents.select(*row_key(), "doc_id", "text")
     texts = texts.join(join_side(suspects), ROW_KEY, "left_semi")
-    found = texts.select(*ROW_KEY, "doc_id", F.explode(shingles("text", shingle_words)).alias("shingle"))
+    own_shingles = F.explode(shingles("text", shingle_words)).alias("shingle")
+    found = texts.select(*ROW_KEY, "doc_id", own_shingles)
     found = found.join(join_side(items, 2 * F.octet_length(F.to_json("shingle"))), "shingle")
     return (
         found.groupBy(*ROW_KEY, "doc_id", *ITEM_KEY)

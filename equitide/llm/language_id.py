@@ -114,7 +114,7 @@ class Lattice:
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """Languages in alphabetical order, their priors, and log probabilities by piece and language."""
+    """Languages in alphabetical order, priors, and log probabilities by piece and language."""
 
     trie: PieceTrie
     languages: list[str]
@@ -208,7 +208,8 @@ def _expected_counts(words: DataFrame, trie: PieceTrie, log_probs: np.ndarray) -
             for start, end in ranges_by_size(byte_lengths(batch["word"]), LATTICE_CELLS):
                 lattice = Lattice(trie, batch["word"][start:end])
                 chances = lattice.edge_posteriors(log_probs[:, language])
-                counts += np.bincount(lattice.piece, chances * uses[start + lattice.word], trie.size)
+                edge_uses = chances * uses[start + lattice.word]
+                counts += np.bincount(lattice.piece, edge_uses, trie.size)
             pieces = np.flatnonzero(counts)
             cells = pieces * log_probs.shape[1] + language
             yield pa.record_batch({"cell": cells, "uses": counts[pieces]})

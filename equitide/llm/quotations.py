@@ -90,8 +90,8 @@ def _hashed_passages(messages: DataFrame) -> DataFrame:
         )
 
     runs = messages.select(*MESSAGE_KEY, F.posexplode(passages(F.col("text"))).alias("at", "run"))
-    hashed = checkpoint(runs.select(*MESSAGE_KEY, "at", "run.level", let(marked, units).alias("units")))
-    sized = hashed.withColumn("size", F.get("units", 0)["weight"])
+    hashed = runs.select(*MESSAGE_KEY, "at", "run.level", let(marked, units).alias("units"))
+    sized = checkpoint(hashed).withColumn("size", F.get("units", 0)["weight"])
     return sized.select(*MESSAGE_KEY, "at", "level", "size", F.inline("units"))
 
 
@@ -184,7 +184,7 @@ def thread_messages(messages: DataFrame, min_share: float = 0.5) -> DataFrame:
 
     Returns them with ``text`` free of quotes, and with ``position``, ``depth``, ``reply_to`` (a
     turn) and ``quotes`` (level and turn of each original). A quote is traced to the earlier message
-    that first wrote most of it, if that is ``min_share`` of it; on a tie to the later one. A message
+    that first wrote most of it, if that is ``min_share`` of it; on a tie to the later. A message
     replies to the original of its outermost traced quote, again the latest of several, or else to
     the message before it. Replies follow what they answer, older ones first.
 

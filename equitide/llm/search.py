@@ -190,7 +190,7 @@ def search(
     """``query_id``, ``rank``, ``doc_id`` and ``score`` of the ``k`` best documents for each query.
 
     Queries have ``query_id`` and ``text``. Every distinct term of the whole text counts once, with
-    the weight ``ln(1 + (N - n + 0.5) / (n + 0.5))``. Equal scores rank by ``doc_id``. Only documents
+    weight ``ln(1 + (N - n + 0.5) / (n + 0.5))``. Equal scores rank by ``doc_id``. Only documents
     that share a term are returned, so a null or empty query has no rows. Rows that share a
     ``query_id`` are one query, and those without one are left out.
     """
@@ -201,7 +201,8 @@ def search(
     task = partial(_search_shards, k=k, documents=index.documents, words=index.words, k1=k1, b=b)
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("units"), "doc_id"))
 
-    best = queries.sparkSession.range(0).selectExpr("id query_id", "id doc_id", "id units", "0 rank")
+    no_rows = queries.sparkSession.range(0)
+    best = no_rows.selectExpr("id AS query_id", "id AS doc_id", "id AS units", "0 AS rank")
     for wave in index.waves:
         floors = best.where(F.col("rank") == k).select("query_id", "units")
         query = F.struct("query_id", "terms", F.coalesce("units", F.lit(0)).alias("floor"))

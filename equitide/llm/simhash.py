@@ -118,11 +118,13 @@ def _cut_pages(
 
 def _page_pairs(pages: DataFrame, max_distance: int) -> DataFrame:
     """Each page with itself, and with each later one that shares a prefix and has a near root."""
-    ends = pages.select("bit_order", F.explode("prefixes").alias("prefix"), "page", "mask", "pattern")
+    prefix = F.explode("prefixes").alias("prefix")
+    ends = pages.select("bit_order", prefix, "page", "mask", "pattern")
     others = ends.toDF("bit_order", "prefix", "other_page", "other_mask", "other_pattern")
     distance = F.expr("bit_count((pattern ^ other_pattern) & mask & other_mask)")
     pairs = ends.join(others, ["bit_order", "prefix"]).where(F.col("page") <= F.col("other_page"))
-    return pairs.where(distance <= max_distance).select("bit_order", "page", "other_page").distinct()
+    near = pairs.where(distance <= max_distance)
+    return near.select("bit_order", "page", "other_page").distinct()
 
 
 def _search_pages(
@@ -144,7 +146,7 @@ def _search_pages(
 def link_fingerprints(
     fingerprints: DataFrame, max_distance: int = 4, page_size: int = 10_000
 ) -> DataFrame:
-    """Links that connect all values of ``fingerprint`` within ``max_distance`` bits of each other."""
+    """Links that connect any two values of ``fingerprint`` within ``max_distance`` bits."""
     distinct, count = checkpoint_counted(fingerprints.select("fingerprint").distinct())
     orders, prefix_bits = _bit_orders(count, max_distance)
     codes = distinct.select(F.posexplode(F.array(orders)).alias("bit_order", "code"), "fingerprint")

@@ -2,11 +2,11 @@
 
 A *window* is a string of ``min_bytes`` bytes within one text. Equal windows must meet in one shard,
 so each is routed by its *anchor*: the least hash among its shorter substrings, which depends on its
-content alone. An anchor's *home* is one of the texts that have it. Consecutive windows with the same
+content alone. An anchor's *home* is one of the texts that have it. Adjacent windows with the same
 home travel as one *stretch*, so copies of a text gather without being cut to overlapping bits. A
 window whose anchor occurs nowhere else cannot repeat and stays behind.
 
-Equal stretches are sent once, with their number. Each shard then builds the suffix and LCP arrays of
+Equal stretches are sent once, with their number. Each shard builds the suffix and LCP arrays of
 its stretches by external induced sorting, and reads the repeated windows off them. A home too large
 for a shard, such as a passage in a third of all texts, is routed again by ever longer anchors, up
 to the whole window. The result is exact and does not depend on the sharding.
@@ -220,7 +220,7 @@ def _sort_in_shards(stretches: DataFrame, total_bytes: int, finder: _Finder) ->
 
 
 def _repeats(texts: DataFrame, finder: _Finder, grams: list[int], by_text: bool) -> DataFrame:
-    """``ROW_KEY``, ``start`` and ``end`` of repeats in texts (``ROW_KEY``, ``copies``, ``data``)."""
+    """``ROW_KEY``, ``start`` and ``end`` of repeats in ``data``, which has so many ``copies``."""
     stretch_key = F.struct(*row_key("home", "data")).alias("stretch")
     stretches = _stretches(texts, finder.window, grams[0], by_text)
     stretches = written(
@@ -284,7 +284,9 @@ def find_repeated_spans(
     grams = sorted({max(shortest, min_bytes - slack) for slack in (min_bytes, 15, 0)})
 
     texts = documents.where(F.octet_length("text") >= min_bytes).select(
-        *row_key(), F.lit(1).cast("long").alias("copies"), F.col("text").cast("binary").alias("data")
+        *row_key(),
+        F.lit(1).cast("long").alias("copies"),
+        F.col("text").cast("binary").alias("data"),
     )
     covered = _join_neighbours(
         F.sort_array(F.col("spans")),
@@ -300,7 +302,8 @@ def find_repeated_spans(
     found = keyed(documents.drop("spans")).join(
         join_side(spans, 40 * F.size("spans")), ROW_KEY, "left"
     )
-    return found.select("document.*", F.coalesce("spans", F.array().cast(SPANS_TYPE)).alias("spans"))
+    no_spans = F.array().cast(SPANS_TYPE)
+    return found.select("document.*", F.coalesce("spans", no_spans).alias("spans"))
 
 
 def kept_parts(text: Column, spans: Column) -> Column:

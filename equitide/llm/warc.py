@@ -112,7 +112,8 @@ def _derivatives(data: bytes | None, max_bytes: int) -> Iterator[dict]:
         metadata |= {"title": page.title, "links": page.links}
         yield conversion | {"problem": problem}
     content, sibling = json.dumps(metadata), conversion and conversion["record_id"]
-    yield _derived(response, "metadata", "application/json", content, sibling) | {"problem": problem}
+    description = _derived(response, "metadata", "application/json", content, sibling)
+    yield description | {"problem": problem}
 
 
 def _derive(batches: Iterator[pa.RecordBatch], max_bytes: int) -> Iterator[pa.RecordBatch]:

@@ -9,6 +9,8 @@ from dataclasses import dataclass, field
 
 CHUNK_SIZE = re.compile(rb"\s*([0-9a-fA-F]+)[^\n]*\n")
 CHARSET = re.compile(r"""charset\s*=\s*["']?([\w-]+)""", re.IGNORECASE)
+# How zlib is told each coding's framing. Servers send "deflate" both with a header and without.
+FRAMINGS = {"gzip": [31], "x-gzip": [31], "deflate": [15, -15]}
 
 # An unclosed comment or script runs to the end, and a tag holds no "<": matching is linear.
 HIDDEN = re.compile(
@@ -53,7 +55,7 @@ def decompress(payload: bytes, coding: str, max_bytes: int) -> bytes:
     """Undo a content coding. Raises ValueError if it is unknown, broken or unpacks to too much."""
     if coding in ("", "identity"):
         return payload
-    for framing in (32 + zlib.MAX_WBITS, -zlib.MAX_WBITS) * (coding in ("gzip", "x-gzip", "deflate")):
+    for framing in FRAMINGS.get(coding, ()):
         try:
             content = zlib.decompressobj(framing).decompress(payload, max_bytes + 1)
         except zlib.error:
@@ -71,7 +73,7 @@ def decode(content: bytes, content_type: str) -> str:
         text = content.decode(named[1] if named else "utf-8", "replace")
     except (LookupError, UnicodeError):
         text = content.decode("utf-8", "replace")
-    return text.removeprefix("﻿")
+    return text.removeprefix("\N{ZERO WIDTH NO-BREAK SPACE}")
 
 
 def read_html(markup: str) -> Page:

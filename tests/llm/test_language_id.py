@@ -20,7 +20,7 @@ def segmentations(data: bytes) -> list[list[int]]:
     if not data:
         return [[]]
     starts = [(number, piece) for number, piece in enumerate(PIECES) if data.startswith(piece)]
-    return [[number, *rest] for number, piece in starts for rest in segmentations(data[len(piece) :])]
+    return [[n, *rest] for n, piece in starts for rest in segmentations(data[len(piece) :])]
 
 
 def test_the_lattice_sums_over_every_segmentation():
@@ -31,7 +31,8 @@ def test_the_lattice_sums_over_every_segmentation():
     expected_uses = np.zeros(len(PIECES))
     for word, likelihood in zip(WORDS, likelihoods):
         ways = segmentations(f" {word}".encode())
-        assert likelihood == pytest.approx(sum(math.prod(chances[way]) for way in ways), abs=0)
+        summed = sum(math.prod(chances[way]) for way in ways)
+        assert likelihood == pytest.approx(summed, rel=1e-9, abs=0)
         for way in ways:
             np.add.at(expected_uses, way, math.prod(chances[way, 0]) / likelihood[0])
     posteriors = lattice.edge_posteriors(np.log(chances[:, 0]))

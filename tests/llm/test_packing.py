@@ -38,7 +38,8 @@ def test_each_piece_goes_to_the_tightest_compatible_bin():
         ]
         chosen, offset = bins.place(size, source, cluster)
         if fitting:
-            assert chosen in fitting and room[chosen] == min(room[n] for n in fitting) == 50 - offset
+            assert chosen in fitting
+            assert room[chosen] == min(room[number] for number in fitting) == 50 - offset
         else:
             assert (chosen, offset) == (len(contents), 0)
             contents.append([])

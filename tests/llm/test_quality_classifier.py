@@ -31,7 +31,8 @@ def features_of(text: str | None) -> list[int]:
 def test_features_are_sets_that_do_not_reach_into_other_texts():
     texts = ["ka mo ka mo", None, "", "Ri!"]
     [(features, offsets)] = ngram_sets(pa.array(texts))
-    assert [part.tolist() for part in np.split(features, offsets[1:-1])] == [*map(features_of, texts)]
+    together = [part.tolist() for part in np.split(features, offsets[1:-1])]
+    assert together == [features_of(text) for text in texts]
     # Two words, two pairs, and one shape each of one, two and three tokens.
     assert len(features_of(texts[0])) == 7
 
@@ -49,7 +50,8 @@ def test_held_out_texts_are_told_apart_and_ratios_count_all_examples(spark):
     examples = [*map(example, range(80)), (80, None)]
     labels = [(number, number % 2) for number, _ in examples]
     ignored = [labels[0], (None, 1), (100, None), (101, 7), (102, 0), (102, 1)]
-    unseen = [*map(example, range(100, 140)), example(101), (141, prose(1, 100_000))]
+    very_long = " ".join(example(number)[1] for number in range(1_001, 6_000, 2))
+    unseen = [*map(example, range(100, 140)), example(101), (141, very_long)]
     documents = with_clashes(frame(spark, [*examples, *unseen, (None, ""), (None, None)]))
     model = train_quality_model(documents, frame(spark, labels + ignored, LABELS), fit_rows=50)
 

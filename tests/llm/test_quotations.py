@@ -26,7 +26,8 @@ THREAD = [
 @pytest.fixture(scope="module")
 def threaded(spark):
     rows = [(1, turn, "user", text) for turn, text in enumerate(THREAD)]
-    rows += [rows[1], (2, 0, "user", "> Try a gas kiln.\n> Later words."), (2, 1, None, "Later words.")]
+    rows += [rows[1], (2, 0, "user", "> Try a gas kiln.\n> Later words.")]
+    rows += [(2, 1, None, "Later words.")]
     rows += [(None, None, "user", None), (None, 0, "user", ""), (None, 0, "assistant", "Tied.")]
     rows += [(3, 0, "user", LONG_TEXT), (3, 1, "user", "Same."), (3, 2, "user", "Same.")]
     rows += [(3, 3, "user", "> Same."), (3, 4, "user", ">" + LONG_TEXT.replace("\n", "\n>"))]
@@ -72,7 +73,8 @@ def test_a_hot_conversation_is_ordered_as_by_recursion(spark, tiny_tasks):
         rows.append((1, turn, "user", f"> {prose(parent, 6)}\n{prose(turn, 6)}"))
 
     def walk(turn: int, depth: int) -> list[tuple]:
-        return [(turn, depth), *(pair for reply in replies[turn] for pair in walk(reply, depth + 1))]
+        below = [pair for reply in replies[turn] for pair in walk(reply, depth + 1)]
+        return [(turn, depth), *below]
 
     found = rows_of(thread_messages(frame(spark, rows, MESSAGES)), "position", "turn", "depth")
     assert found == [(place, *pair) for place, pair in enumerate(walk(0, 1), start=1)]

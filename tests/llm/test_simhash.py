@@ -86,7 +86,8 @@ def corpus() -> list[tuple]:
     others = [(30 + n, prose(n, 1 + n)) for n in range(8)]
     blank = [(50, None), (51, ""), (None, " \t\n")]
     spelled = [(60, "Ab\x0bÉ\x1cc\xa0d"), (61, "aB É\x1cc\xa0D"), (62, "ab é\x1cc\xa0d")]
-    odd = [(None, base), (None, "alone"), others[5], copies[3], (31, "same id"), (70, "to " * 70_000)]
+    odd = [(None, base), (None, "alone"), others[5], copies[3], (31, "same id")]
+    odd.append((70, "to " * 70_000))
     return copies + others + blank + spelled + odd
 
 

@@ -26,7 +26,7 @@ line<br>1 < 2</p><A title="a > b" HREF='/x?a=1&amp;b=2'>link</A><img src=i.png><
 PAGE_TEXT = "Café & more\nOne bold line\n1 < 2\nlink"
 
 
-def response(name: str, payload: bytes, *headers: str, body: bytes | None = None, **fields) -> bytes:
+def response(name: str, payload: bytes, *headers: str, body: bytes = b"", **fields) -> bytes:
     block = "\r\n".join(["HTTP/1.1 200 OK", *headers, "", ""]).encode() + (body or payload)
     usual = {
         "WARC-Type": "response",
@@ -46,7 +46,7 @@ def derived(spark) -> dict:
     codings = ("Content-Encoding: gzip", "Transfer-Encoding: chunked")
     records = [
         response("page", PAGE.encode(), "Content-Type: text/html", "X-A: 1", "X-A: 2\r\n folded"),
-        response("coded", packed, "Content-Type: text/html; charset=latin-1", *codings, body=chunks),
+        response("coded", packed, "Content-Type: text/html; charset=latin1", *codings, body=chunks),
         response("long", b"<p>word</p>" * 100_000),
         response("image", b"\x89\xff", "Content-Type: image/png"),
         response("broken", b"not packed", "Content-Encoding: gzip"),

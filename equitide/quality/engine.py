@@ -20,6 +20,7 @@ from equitide.quality.rules import (
     FAIL,
     PASS,
     WARNING,
+    DuplicateCheck,
     GroupRule,
     RowRule,
     Rule,
@@ -182,29 +183,40 @@ def _findings(rows: DataFrame, rules: Sequence[Rule], scope: Sequence[str]) -> D
     found = [_breaking(rows if by_row else rows.limit(0), by_row)]
 
     in_series = [rule for rule in rules if isinstance(rule, SeriesRule)]
+    in_groups = [rule for rule in rules if isinstance(rule, GroupRule)]
     for dated_by in sorted({rule.dated_by for rule in in_series}):
         sharing = [rule for rule in in_series if rule.dated_by == dated_by]
-        found.append(_series_findings(rows, sharing, scope))
-
-    for rule in rules:
-        if isinstance(rule, GroupRule):
-            found.append(rule.broken_rows(rows, scope).withColumn("rule_name", F.lit(rule.name)))
+        # Rows that repeat a security and date are neighbours in this sort, and need no other pass.
+        repeats = [
+            rule
+            for rule in in_groups
+            if isinstance(rule, DuplicateCheck) and set(rule.keys) == {"security_id", dated_by}
+        ]
+        in_groups = [rule for rule in in_groups if rule not in repeats]
+        found.append(_series_findings(rows, sharing, repeats, scope))
+
+    for rule in in_groups:
+        found.append(rule.broken_rows(rows, scope).withColumn("rule_name", F.lit(rule.name)))
     return union_all(part.select(*rows.columns, "rule_name") for part in found)
 
 
 def _series_findings(
-    rows: DataFrame, rules: Sequence[SeriesRule], scope: Sequence[str]
+    rows: DataFrame, rules: Sequence[SeriesRule], repeats: Sequence[Rule], scope: Sequence[str]
 ) -> DataFrame:
     dated_by = rules[0].dated_by
     sequence = [name for name in LOAD_SEQUENCE_COLUMNS if name in rows.columns]
-    compared = F.struct(*sorted({rule.compared for rule in rules}))
+    compared = F.struct(*sorted({dated_by, *(rule.compared for rule in rules)}))
+    day = F.col(dated_by)
     paired = in_ordered_groups(
         rows.where(~any_null(["security_id", dated_by])),
         [*scope, "security_id"],
         [dated_by, *sequence],
-        lambda part, series: series.annotate(part, previous=compared),
+        lambda part, series: series.annotate(part, previous=compared, following=day),
     )
-    found = _breaking(paired, {r.name: r.is_broken(F.col("_previous")[r.compared]) for r in rules})
+    previous = F.col("_previous")
+    is_repeated = (previous[dated_by] == day) | (F.col("_following") == day)
+    broken = {rule.name: rule.is_broken(previous[rule.compared]) for rule in rules}
+    found = _breaking(paired, broken | {rule.name: is_repeated for rule in repeats})
     for rule in rules:
         if (excused := rule.excused()) is not None:
             excused = excused.withColumn("rule_name", F.lit(rule.name))

@@ -77,10 +77,11 @@ def test_an_invalid_file_is_quarantined_unchanged_and_reported_once(store, uploa
 
 
 def test_the_dead_letter_holds_the_file_where_no_copy_can_be_written(store, uploads, monkeypatch):
-    monkeypatch.setattr("equitide.ingest.gate.can_write_files", lambda _: False)
+    monkeypatch.setattr("equitide.ingest.gate.is_reachable", lambda _: False)
     with store.transaction("gate") as run:
         PRICE_GATE.check(run, uploads(BAD), TODAY)
     assert values(store.read(DEAD_LETTERS), "body", "quarantine_path") == [(BAD["body"], None)]
+    assert "No copy can be written" in values(store.read(ALERTS), "message")[0]
 
 
 def test_prices_load_in_full_at_first_and_then_only_past_the_mark(store, uploads):

@@ -87,7 +87,7 @@ def test_every_part_of_a_request_is_honoured(store, market_of, asked):
     days = [date(2022, 12, 30), *(date(2023, 6, 30) - timedelta(back) for back in range(126))]
     market = market_of(
         metadata_registry=[registered(name) for name in TABLES],
-        security_master=[listing(name) for name in names],
+        security_master=[listing(name) for name in (*names, "HALTED")],
         daily_prices=[price(name, day, day.year) for name in names for day in days],
         index_constituents=[
             {"index_name": "APEX_LEADERS", "security_id": "Y", "effective_date": "2020-01-01"}
@@ -111,6 +111,7 @@ def test_every_part_of_a_request_is_honoured(store, market_of, asked):
         "revenue of stocks with low gearing": [("X", today, 10)],
         "top 1 by revenue": [("Y", today, 25)],
         "bottom 1 by revenue": [("X", today, 10)],
+        "X vs HALTED: revenue": [("X", today, 10)],
         "average revenue": [("ALL", today, 17.5)],
     }
     refused = {
@@ -126,6 +127,8 @@ def test_every_part_of_a_request_is_honoured(store, market_of, asked):
     assert found == [(n, *row) for n, own in enumerate(expected.values(), 1) for row in own]
     unsupported = rows.where("status = 'UNSUPPORTED'")
     assert dict(values(unsupported, "nl_query", "not_understood")) == refused
+    [remark] = values(rows.where("nl_query LIKE '%HALTED%'"), "explanation")
+    assert "HALTED did not trade then" in remark
 
 
 @pytest.mark.parametrize(
@@ -138,7 +141,7 @@ def test_forbidden_costly_and_unclear_requests_are_not_run(
     registry = [
         *membership,
         registered("dim_security", TABLES[2:]),
-        *(registered(name, TABLES[2:], row_count_estimate=10**10) for name in TABLES[2:]),
+        *(registered(name, TABLES[2:], row_count_estimate=10**13) for name in TABLES[2:]),
     ]
     log = asked("members of apex_mid", "total revenue", "sing me a song", "stocks with soul")
     with store.transaction("answer") as run:

@@ -4,8 +4,7 @@ from __future__ import annotations
 
 import base64
 import os
-from collections.abc import Iterator
-from functools import lru_cache
+from collections.abc import Callable, Iterator
 from pathlib import Path
 
 import numpy as np
@@ -14,7 +13,7 @@ import tiktoken
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-from equitide.llm.batches import Tokens, joined_bytes, sums_between
+from equitide.llm.batches import Tokens, byte_lengths, joined_bytes, ranges_by_size, sums_between
 
 FOLDER_VARIABLE = "TOKENIZER_DIR"
 MULTILINGUAL_FILE = "byte_bpe_multi_50k.tiktoken"
@@ -23,7 +22,8 @@ MULTILINGUAL_FILE = "byte_bpe_multi_50k.tiktoken"
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # Merging takes quadratic time, so a longer run of characters is encoded in parts of this length.
 LONGEST_RUN = 2_000
-CACHED_WORDS = 1 << 18
+BYTES_AT_ONCE = 4 << 20
+CACHED_CHARACTERS = 2 << 20
 
 
 def read_pieces(path: str | None = None) -> list[bytes]:
@@ -45,23 +45,33 @@ def _spaced_words(texts: pa.Array) -> pa.ListArray:
     return pa.ListArray.from_arrays(np.searchsorted(cuts, offsets), words)
 
 
-def _encoded(pieces: list[bytes], batches: Iterator[pa.Array]) -> Iterator[tuple[Tokens, list]]:
-    """Each batch as words, with the token ids of every distinct word."""
-    ranks = {piece: rank for rank, piece in enumerate(pieces)}
-    encoding = tiktoken.Encoding("given", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
+class _Encoder(dict):
+    """Gives for each word what ``keep`` makes of its token ids.
 
-    @lru_cache(CACHED_WORDS)
-    def encode_short(word: str) -> list[int]:
-        return encoding.encode_ordinary(word)
+    It remembers the first words it sees, among which are the frequent ones.
+    """
 
-    def encode_long(word: str) -> list[int]:
-        parts = (word[start : start + LONGEST_RUN] for start in range(0, len(word), LONGEST_RUN))
-        return [token for part in parts for token in encoding.encode_ordinary(part)]
+    def __init__(self, pieces: list[bytes], keep: Callable[[list[int]], object]):
+        ranks = {piece: rank for rank, piece in enumerate(pieces)}
+        bpe = tiktoken.Encoding("given", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
+        self._encode, self._keep, self._room = bpe.encode_ordinary, keep, CACHED_CHARACTERS
 
-    for texts in batches:
-        words = Tokens.of(texts, _spaced_words)
-        distinct = words.vocabulary.to_numpy(zero_copy_only=False)
-        yield words, [encode_short(w) if len(w) < 32 else encode_long(w) for w in distinct]
+    def __missing__(self, word: str) -> object:
+        tokens = []
+        for start in range(0, len(word), LONGEST_RUN):
+            tokens += self._encode(word[start : start + LONGEST_RUN])
+        kept = self._keep(tokens)
+        if len(word) <= self._room:
+            self[word], self._room = kept, self._room - len(word)
+        return kept
+
+    def words_of(self, batches: Iterator[pa.Array]) -> Iterator[tuple[Tokens, list]]:
+        """A few megabytes of texts at a time as words, with what is kept of each distinct one."""
+        for texts in batches:
+            for start, end in ranges_by_size(byte_lengths(texts), BYTES_AT_ONCE):
+                words = Tokens.of(texts[start:end], _spaced_words)
+                distinct = words.vocabulary.to_numpy(zero_copy_only=False)
+                yield words, [self[word] for word in distinct]
 
 
 class Tokenizer:
@@ -78,9 +88,8 @@ class Tokenizer:
 
         @F.arrow_udf("bigint")
         def count_tokens(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            for words, tokens in _encoded(pieces.value, batches):
-                sizes = np.fromiter(map(len, tokens), np.int32, len(tokens))
-                yield pa.array(sums_between(sizes[words.ids], words.offsets))
+            for words, sizes in _Encoder(pieces.value, len).words_of(batches):
+                yield pa.array(sums_between(np.array(sizes, np.int32)[words.ids], words.offsets))
 
         return count_tokens(F.make_valid_utf8(text))
 
@@ -90,7 +99,7 @@ class Tokenizer:
 
         @F.arrow_udf("array<int>")
         def encode_tokens(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            for words, tokens in _encoded(pieces.value, batches):
+            for words, tokens in _Encoder(pieces.value, tuple).words_of(batches):
                 texts = words.replaced(pa.array(tokens, pa.list_(pa.int32())))
                 yield pa.ListArray.from_arrays(texts.offsets, texts.vocabulary.take(texts.ids))
 

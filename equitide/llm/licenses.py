@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from equitide.llm.license_texts import known_texts
 from equitide.llm.rows import ROW_KEY, join_side, let, row_key
+from equitide.sources.folders import unescaped
 
 # A copyright line has a sign or a year, unlike a line of licence text that starts with the word.
 MARGIN = r"[^\p{L}\p{N}\n©(]*+"
@@ -75,6 +76,13 @@ def known_licenses(spark: SparkSession) -> DataFrame:
     return spark.createDataFrame(pa.table({"license": identifiers, "text": texts}))
 
 
+def read_catalogue(spark: SparkSession, folder: str) -> DataFrame:
+    """A catalogue from a folder of files named ``<license>.txt``, as SPDX publishes its list."""
+    files = spark.read.text(folder, wholetext=True, pathGlobFilter="*.txt")
+    name = F.regexp_replace(unescaped("_metadata.file_name"), r"\.txt\z", "")
+    return files.select(name.alias("license"), F.col("value").alias("text"))
+
+
 def scan_licenses(documents: DataFrame, catalogue: DataFrame | None = None) -> DataFrame:
     """Per document ``doc_id``, ``digest``, ``license`` and ``licenses``.
 

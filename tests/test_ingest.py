@@ -56,6 +56,45 @@ def test_price_verdicts_separate_errors_from_warnings(uploads):
     ]
 
 
+def test_each_price_fault_alone_stops_its_file(uploads):
+    lines = {
+        "NULL_FIELD": ",2024-01-16,10,12,9,11,500",
+        "FUTURE_DATE": "BBB,2024-06-02,10,12,9,11,500",
+        "OLD_DATE": "BBB,1899-01-16,10,12,9,11,500",
+        "NON_POSITIVE": "BBB,2024-01-16,0,12,9,11,500",
+        "CLOSE_OUTSIDE_RANGE": "BBB,2024-01-16,10,12,9,12.01,500",
+    }
+    files = [upload(f"prices/{code}", GOOD["body"], line) for code, line in lines.items()]
+    verdicts = PRICE_GATE.verdicts(uploads(*files), TODAY)
+    assert values(verdicts, "file_path", "record_count", "errors", "is_valid") == [
+        (f"raw/prices/{code}", 2, [code], False) for code in sorted(lines)
+    ]
+
+
+def test_a_date_stops_being_a_fault_on_the_day_itself(uploads):
+    files, lasting = uploads(BAD), {"CLOSE_OUTSIDE_RANGE", "HIGH_BELOW_LOW", "NON_POSITIVE"}
+    for day, passing in ((30, {"FUTURE_DATE"}), (31, set())):
+        [errors] = values(PRICE_GATE.verdicts(files, date(2025, 12, day)), "errors")
+        assert set(errors) == {"NULL_FIELD", *lasting, *passing}
+
+
+def test_balanced_statements_pass_and_each_fault_alone_stops_its_file(uploads):
+    keys = {
+        "NULL_KEY": "B,2023-12-31,",
+        "FUTURE_PERIOD": "B,2024-06-30,2024-07-20",
+        "OLD_PERIOD": "B,1899-12-31,1900-01-20",
+        "PUBLISHED_EARLY": "B,2023-12-31,2023-12-30",
+    }
+    amounts = "900,200,120,5000,3500,1500"
+    sound = upload("financials/sound", STATEMENT_HEADER, f"A,2023-12-31,2024-01-20,{amounts}")
+    files = [upload(f"financials/{c}", sound["body"], f"{k},{amounts}") for c, k in keys.items()]
+    verdicts = STATEMENT_GATE.verdicts(uploads(sound, *files), TODAY)
+    assert values(verdicts, *verdicts.columns) == [
+        *[(f"raw/financials/{code}", 2, [code], 0, 0, 0, 0, False) for code in sorted(keys)],
+        ("raw/financials/sound", 1, [], 0, 0, 0, 0, True),
+    ]
+
+
 def test_a_sheet_may_be_off_by_exactly_one_percent_either_way(uploads):
     lines = [f"A,2023-12-31,2024-01-20,1,1,1,100,{debt},40" for debt in (58.99, 59, 61, 61.01, "")]
     verdicts = STATEMENT_GATE.verdicts(

@@ -2,7 +2,8 @@
 
 The files lie in the ``sql`` folder of each query's package. They are written for clarity, not for
 scale, and the tests hold the Spark jobs to them. A first line ``-- uses: prices, master`` brings
-in shared relations from ``market/sql`` or from the same folder.
+in shared relations from ``market/sql`` or from the same folder, and ``research/rolling_returns``
+one from another package.
 """
 
 from __future__ import annotations
@@ -38,9 +39,11 @@ def _read(path: Path, relations: dict[str, str]) -> str:
     first_line, _, rest = text.partition("\n")
     if not first_line.startswith(USES):
         return text
-    for name in first_line.removeprefix(USES).replace(",", " ").split():
+    for used in first_line.removeprefix(USES).replace(",", " ").split():
+        package, _, name = used.rpartition("/")
         if name not in relations:
-            beside = path.with_name(f"{name}.sql")
+            folder = Path(__file__).parent / package / "sql" if package else path.parent
+            beside = folder / f"{name}.sql"
             body = _read(beside if beside.exists() else SHARED_FOLDER / beside.name, relations)
             relations[name] = body
     return rest

@@ -1,4 +1,4 @@
-"""Index membership through time, and a momentum strategy that respects it."""
+"""Index membership through time, and the index levels and momentum strategy that respect it."""
 
 from __future__ import annotations
 
@@ -9,9 +9,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from equitide.functions.calendar import across_calendar, covers, dates_covered
-from equitide.functions.numeric import percent_change
+from equitide.functions.numeric import NOISE, as_double, denoised
 from equitide.operators.keys import first_per_key
-from equitide.research.returns import HORIZONS, month_end_prices, price_history
+from equitide.research.returns import HORIZONS, monthly_holdings, price_history, with_daily_change
 
 MEMBER_KEY = ("index_name", "security_id")
 
@@ -65,6 +65,53 @@ def constituents_on(spells: DataFrame, snapshots: DataFrame, dates: Sequence[dat
     )
 
 
+def weight_periods(spells: DataFrame) -> DataFrame:
+    """Each member's positive weights over periods that do not overlap.
+
+    Where spells do overlap, the one that began last gives the weight, and of those the heaviest.
+    """
+    distinct = spells.groupBy(*MEMBER_KEY, "effective_date", "exit_date").agg(
+        F.max("weight").alias("weight")
+    )
+    edges = F.explode(F.array_compact(F.array("effective_date", "exit_date")))
+    timeline = Window.partitionBy(*MEMBER_KEY).orderBy("valid_from")
+    periods = (
+        distinct.select(*MEMBER_KEY, edges.alias("valid_from"))
+        .distinct()
+        .withColumn("valid_to", F.lead("valid_from").over(timeline))
+    )
+    return (
+        periods.join(distinct, list(MEMBER_KEY))
+        .where(covers("effective_date", "exit_date", F.col("valid_from")))
+        .groupBy(*periods.columns)
+        .agg(F.max(F.struct("effective_date", "weight"))["weight"].alias("weight"))
+        .where(F.col("weight") > 0)
+    )
+
+
+def daily_levels(adjusted: DataFrame, spells: DataFrame, max_move: float = 0.5) -> DataFrame:
+    """Every index's daily return and its level from 100, by the members and weights of each day.
+
+    A change beyond ``max_move`` either way is taken for a bad price and left out. Overlaps are
+    settled before spells meet prices, so the joined rows are summed without being shuffled.
+    """
+    change, weight = F.col("daily_change"), as_double("weight")
+    growth = F.product(1 + F.col("return_pct") / 100)
+    so_far = Window.partitionBy("index_name").orderBy("price_date")
+    return (
+        with_daily_change(adjusted)
+        .where(F.abs(change) <= max_move + NOISE)
+        .join(weight_periods(spells), "security_id")
+        .where(covers("valid_from", "valid_to", F.col("price_date")))
+        .groupBy("index_name", "price_date")
+        .agg(
+            F.count("*").alias("member_count"),
+            denoised(100 * F.sum(weight * change) / F.sum(weight)).alias("return_pct"),
+        )
+        .withColumn("index_level", 100 * growth.over(so_far))
+    )
+
+
 def momentum_backtest(
     adjusted: DataFrame, spells: DataFrame, index_name: str, start: date, end: date, size: int = 20
 ) -> DataFrame:
@@ -74,16 +121,10 @@ def momentum_backtest(
     too. A holding without a price in the following month earns nothing.
     """
     earlier = F.lag("adjusted_close", HORIZONS["return_6m_pct"]).over(price_history())
-    next_close = F.lead(F.struct("price_date", "adjusted_close")).over(price_history())
-    is_next_month = F.trunc("_next.price_date", "month") == F.date_add("rebalance_date", 1)
-    earning = F.when(is_next_month, percent_change("_next.adjusted_close", "adjusted_close"))
     candidates = (
-        month_end_prices(adjusted.withColumn("momentum", F.try_divide("adjusted_close", earlier)))
-        .withColumns({"rebalance_date": F.last_day("price_date"), "_next": next_close})
+        monthly_holdings(adjusted.withColumn("momentum", F.try_divide("adjusted_close", earlier)))
         .where(F.col("rebalance_date").between(start, end) & F.col("momentum").isNotNull())
-        .select(
-            "rebalance_date", "security_id", "momentum", earning.otherwise(0.0).alias("earning")
-        )
+        .select("rebalance_date", "security_id", "momentum", "earning")
     )
     members = spells.where(F.col("index_name") == index_name).select(
         F.col("security_id").alias("member_id"), "effective_date", "exit_date"

@@ -11,6 +11,7 @@ from equitide.market import Market
 from equitide.research import (
     analyst_functions,
     corporate_actions,
+    factors,
     fundamentals,
     indices,
     macro,
@@ -288,3 +289,16 @@ def equity_risk_premium(spark: SparkSession, data_dir: str) -> DataFrame:
 def macro_yoy_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """First print, latest revision and year-on-year change of the monthly indicators."""
     return macro.yoy_revisions(Market(spark, data_dir)["macro_indicators"])
+
+
+def index_daily_levels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every index's daily return and level, from the members and weights it had on each day."""
+    market = Market(spark, data_dir, through=AS_OF)
+    return indices.daily_levels(market.adjusted, market["index_constituents"])
+
+
+def factor_quintile_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly returns of the market's quintiles by value and by quality, as known at the time."""
+    market = Market(spark, data_dir, through=AS_OF)
+    first, last = date(2019, 1, 31), date(2024, 5, 31)
+    return factors.quintile_backtest(market.adjusted, market.filings, first, last)

@@ -166,3 +166,20 @@ def monthly_bars(adjusted: DataFrame) -> DataFrame:
         .withColumn("is_complete", has_last_day)
         .drop("_days")
     )
+
+
+def monthly_holdings(adjusted: DataFrame) -> DataFrame:
+    """Each security's last price of every month, and what holding it for the next one earned.
+
+    ``rebalance_date`` is the month's end. ``earning`` is in percent, and 0 without a price in the
+    following month.
+    """
+    next_close = F.lead(F.struct("price_date", "adjusted_close")).over(price_history())
+    is_next_month = F.trunc("_next.price_date", "month") == F.date_add("rebalance_date", 1)
+    earning = F.when(is_next_month, percent_change("_next.adjusted_close", "adjusted_close"))
+    return (
+        month_end_prices(adjusted)
+        .withColumns({"rebalance_date": F.last_day("price_date"), "_next": next_close})
+        .withColumn("earning", earning.otherwise(0.0))
+        .drop("_next")
+    )

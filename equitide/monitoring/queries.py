@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from equitide.dates import AS_OF
-from equitide.monitoring import costs, loads, workload
+from equitide.monitoring import costs, freshness, loads, workload
 from equitide.sources.tables import Tables
 
 MONTHLY_BUDGET_USD = 5_000
@@ -85,3 +85,8 @@ def cost_anomaly_detection(spark: SparkSession, data_dir: str) -> DataFrame:
 def budget_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Month-to-date platform spending by day, flagged once it passes 80% of the budget."""
     return costs.budget_use(Tables(spark, data_dir)["platform_metrics"], MONTHLY_BUDGET_USD)
+
+
+def feed_freshness_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long after their schedule each day's prices, flows and statements first arrived."""
+    return freshness.freshness(Tables(spark, data_dir))

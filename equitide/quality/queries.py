@@ -8,11 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from equitide.concurrency import for_each
-from equitide.dates import AS_OF
+from equitide.dates import AS_OF, UPLOADS_AS_OF
 from equitide.ingest import feeds
 from equitide.market import Market
 from equitide.operators.keys import by_table, matching
-from equitide.quality import audits, engine, suites
+from equitide.quality import audits, engine, review, suites
 from equitide.quality.outputs import quarantine
 from equitide.scratch import checkpoint
 from equitide.sources.store import Store
@@ -153,3 +153,10 @@ def dq_daily_record_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.daily_record_counts(
         market["daily_prices"], market.master, date(2019, 1, 1), AS_OF
     )
+
+
+def quarantine_review(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every quarantined price row with the delivery that resolved it, or how long it is open."""
+    with Store.temporary(spark).transaction("quarantine_review") as run:
+        review.update_register(run, Market(spark, data_dir)["daily_prices"], UPLOADS_AS_OF)
+    return review.aged_entries(run.read(review.REGISTER), UPLOADS_AS_OF)

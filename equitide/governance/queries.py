@@ -14,6 +14,17 @@ def query_temporal_lint(spark: SparkSession, data_dir: str) -> DataFrame:
     return sql_checks.temporal_lint(Tables(spark, data_dir)["query_audit_log"])
 
 
+def query_lint_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A fix for every look-ahead finding in the query log, as SQL where that is possible."""
+    return sql_checks.lint_suggestions(Tables(spark, data_dir)["query_audit_log"])
+
+
+def query_join_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every logged join checked against the allowed joins and their temporal constraints."""
+    tables = Tables(spark, data_dir)
+    return sql_checks.join_verdicts(tables["query_audit_log"], tables["metadata_registry"])
+
+
 def query_fix_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
     """How to mend each look-ahead finding and each disallowed join in the query log."""
     tables = Tables(spark, data_dir)

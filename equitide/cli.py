@@ -13,6 +13,7 @@ from equitide.catalog import ready_made_queries
 from equitide.governance import catalog_functions
 from equitide.jobs import JOBS, Call, MissingArgument
 from equitide.market import Market
+from equitide.plans import serving
 from equitide.research import analyst_functions
 from equitide.session import build_session
 from equitide.sources.store import Store
@@ -54,6 +55,9 @@ def _parser() -> argparse.ArgumentParser:
     job.add_argument(
         "--files-per-batch", type=int, help="the most new files a stream takes at once"
     )
+    days = {"nargs": "+", "default": (), "type": date.fromisoformat, "metavar": "DAY"}
+    job.add_argument("--closed", **days, help="holidays to enter in the calendar")
+    job.add_argument("--opened", **days, help="special sessions to enter in the calendar")
 
     query = commands.add_parser("query", help="run a ready-made query")
     query.set_defaults(command=_run_query)
@@ -81,6 +85,7 @@ def _list(_: argparse.Namespace) -> None:
 def _run_job(arguments: argparse.Namespace) -> None:
     job_name = arguments.job_name or arguments.name
     options = ("data", "landing", "as_of", "start", "end", "stages", "every", "files_per_batch")
+    options += ("closed", "opened")
     store = Store(build_session(job_name), arguments.store)
     call = Call(job_name, store, **{name: getattr(arguments, name) for name in options})
     if stream := JOBS[arguments.name](call):
@@ -103,6 +108,7 @@ def _run_sql(arguments: argparse.Namespace) -> None:
         catalog_functions.register_all(market)
     if stored:
         stored.register_views()
+        serving.register_all(stored)
     _deliver(spark.sql(arguments.statement), arguments.output)
 
 

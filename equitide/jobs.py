@@ -23,7 +23,7 @@ from equitide.language.intent_model import classify_requests
 from equitide.market import Market
 from equitide.market.records import usable_prices
 from equitide.plans import end_to_end, metered_load, views
-from equitide.quality import engine, suites
+from equitide.quality import engine, review, suites
 from equitide.sources.literals import utc_now
 from equitide.sources.store import Store, Transaction
 from equitide.sources.uploads import raw_prefix, read_uploads, stream_uploads
@@ -61,6 +61,8 @@ class Call:
     stages: Sequence[str] = ()
     every: str | None = None
     files_per_batch: int | None = None
+    closed: Sequence[date] = ()
+    opened: Sequence[date] = ()
 
     @property
     def today(self) -> date:
@@ -206,6 +208,12 @@ def check_quality(run: Transaction, call: Call) -> None:
         engine.check(run, source, call.loaded(source), suite, ["source_file"])
 
 
+@logged_job
+def review_quarantine(run: Transaction, call: Call) -> None:
+    """Register faulty price rows, and mark those that a later delivery has corrected."""
+    review.update_register(run, call.loaded("daily_prices"), call.today)
+
+
 @logged_job
 def merge_vaults(run: Transaction, call: Call) -> None:
     """Merge what was newly loaded or staged into the vault of each feed."""
@@ -238,6 +246,12 @@ def build_dimensions(run: Transaction, call: Call) -> None:
     dimensions.build_index_dimension(run, stored["index_constituents"])
 
 
+@logged_job
+def update_calendar(run: Transaction, call: Call) -> None:
+    """Close and open the given days in the date dimension. The job's name names the list."""
+    date_dimension.apply_list(run, call.closed, call.opened, call.job_name)
+
+
 @logged_job
 def apply_security_changes(run: Transaction, call: Call) -> None:
     """Merge the newest master rows into the stored security dimension."""

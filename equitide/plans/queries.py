@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from equitide.dates import AS_OF, UPLOADS_AS_OF
 from equitide.market import Market
 from equitide.operators.keys import union_all
-from equitide.plans import end_to_end, metered_load, views
+from equitide.plans import end_to_end, metered_load, serving, views
 from equitide.sources.literals import one_row
 from equitide.sources.store import Store
 from equitide.sources.tables import FILING_KEY, PRICE_KEY, Tables
@@ -67,3 +67,15 @@ def etl_stage_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     metered_load.load_prices_metered(store, inputs["daily_prices"], inputs["security_master"])
     metrics = store.read(metered_load.STAGE_METRICS)
     return metrics.drop("job_name", "job_run_id", "start_time", "status", "error_message")
+
+
+def index_member_factsheet(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ratios, returns, size and sector move of every index member, from the analyst tables."""
+    tables = serving.with_analyst_tables(Store.temporary(spark), Market(spark, data_dir), AS_OF)
+    return serving.all_member_factsheets(tables, AS_OF)
+
+
+def recent_returns_extract(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each security's last ninety days from the published returns table, numbered newest first."""
+    tables = serving.with_returns_table(Store.temporary(spark), Market(spark, data_dir))
+    return serving.all_returns_extracts(tables, AS_OF, days=90)

@@ -2,17 +2,33 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from equitide.functions import calendar
-from equitide.sources.literals import days_between
+from equitide.functions.logic import first_label
+from equitide.market.records import usable_prices
+from equitide.sources.literals import days_between, one_row
 from equitide.sources.store import Table, Transaction
 
 DIM_DATE = Table("presentation.dim_date")
 CALENDAR_SUMMARY = Table("control.calendar_summary")
+# Every list of holidays and special sessions that was applied, numbered in that order.
+CALENDAR_LISTS = Table("control.calendar_lists")
+LIST_SCHEMA = "list_name string, closed array<date>, opened array<date>"
+
+
+def _adjacent_trading_days() -> dict[str, Column]:
+    day = F.col("date_key")
+
+    def nearest(order: Column) -> Column:
+        passed = calendar.across_calendar(order).rowsBetween(Window.unboundedPreceding, -1)
+        return F.last(F.when(F.col("is_trading_day"), day), ignorenulls=True).over(passed)
+
+    return {"previous_trading_day": nearest(day.asc()), "next_trading_day": nearest(day.desc())}
 
 
 def date_dimension(
@@ -23,13 +39,9 @@ def date_dimension(
     is_month_end = day == F.last_day(day)
     # The same day in a year that starts when the fiscal year does.
     fiscal = F.add_months(day, 1 - calendar.FISCAL_YEAR_START_MONTH)
-
-    def nearest_trading_day(order: Column) -> Column:
-        passed = calendar.across_calendar(order).rowsBetween(Window.unboundedPreceding, -1)
-        return F.last(F.when(calendar.is_trading_day(day), day), ignorenulls=True).over(passed)
-
     priced = prices.select(F.col("price_date").alias("priced_on")).distinct()
     days = days_between(prices.sparkSession, start, end)
+    days = days.withColumn("is_trading_day", calendar.is_trading_day(day))
     return days.join(priced, day == F.col("priced_on"), "left").select(
         day,
         F.year(day).alias("year"),
@@ -42,15 +54,14 @@ def date_dimension(
         F.date_format(day, "MMMM").alias("month_name"),
         F.date_format(day, "EEEE").alias("day_name"),
         calendar.is_weekend(day).alias("is_weekend"),
-        calendar.is_trading_day(day).alias("is_trading_day"),
+        "is_trading_day",
         is_month_end.alias("is_month_end"),
         (is_month_end & (F.month(day) % 3 == 0)).alias("is_quarter_end"),
         (is_month_end & (F.month(day) == 12)).alias("is_year_end"),
         F.year(fiscal).alias("fiscal_year"),
         F.quarter(fiscal).alias("fiscal_quarter"),
         F.month(fiscal).alias("fiscal_month"),
-        nearest_trading_day(day.asc()).alias("previous_trading_day"),
-        nearest_trading_day(day.desc()).alias("next_trading_day"),
+        *[neighbour.alias(name) for name, neighbour in _adjacent_trading_days().items()],
         F.col("priced_on").isNotNull().alias("has_prices"),
     )
 
@@ -67,6 +78,69 @@ def calendar_summary(dimension: DataFrame) -> DataFrame:
 
 
 def build_date_dimension(run: Transaction, prices: DataFrame) -> None:
-    """Write the dimension, and the summary by which to check it."""
-    run.replace(DIM_DATE, date_dimension(prices))
+    """Write the dimension as the store's lists amend it, and the summary by which to check it."""
+    _write(run, date_dimension(prices))
+
+
+def apply_list(
+    run: Transaction, closed: Collection[date] = (), opened: Collection[date] = (), name: str = ""
+) -> None:
+    """Close and open days in the stored dimension, and keep the list for every later rebuild.
+
+    A later list overrules an earlier one. A list that was applied before changes nothing; to
+    restore its days after another has overruled them, give it a new ``name``.
+    """
+    if both := set(closed) & set(opened):
+        raise ValueError(f"Cannot both close and open {', '.join(map(str, sorted(both)))}")
+    days = {"closed": sorted(set(closed)), "opened": sorted(set(opened))}
+    entry, earlier = one_row(run.spark, LIST_SCHEMA, list_name=name, **days), 0
+    if run.has(CALENDAR_LISTS):
+        kept = run.read(CALENDAR_LISTS)
+        entry, earlier = entry.join(kept, entry.columns, "left_anti"), kept.count()
+    is_new = run.append(CALENDAR_LISTS, entry.withColumn("list_number", F.lit(earlier + 1)))
+    if is_new and run.has(DIM_DATE):
+        _write(run, run.read(DIM_DATE))
+
+
+def against_prices(dimension: DataFrame, deliveries: DataFrame, start: date, end: date) -> DataFrame:
+    """Each day's state beside the securities priced on it, flagged where the two disagree.
+
+    Only days from ``start`` through ``end`` are flagged. ``is_changed`` marks those that lists
+    have left in another state than the standing rules give them.
+    """
+    day, trading, priced = F.col("date_key"), F.col("is_trading_day"), F.zeroifnull("priced")
+    counts = usable_prices(deliveries).groupBy(F.col("price_date").alias("date_key"))
+    counts = counts.agg(F.count_distinct("security_id").alias("priced"))
+    mismatch = first_label(
+        {"NO_PRICES": trading & (priced == 0), "PRICES_ON_DAY_OFF": ~trading & (priced > 0)}
+    )
+    return dimension.join(counts, "date_key", "left").select(
+        day,
+        trading,
+        (trading != calendar.is_trading_day(day)).alias("is_changed"),
+        *_adjacent_trading_days(),
+        priced.alias("securities_priced"),
+        F.when(day.between(start, end), mismatch).alias("mismatch"),
+    )
+
+
+def _amended(dimension: DataFrame, lists: DataFrame) -> DataFrame:
+    is_opened = F.array_contains("opened", F.col("date_key"))
+    states = (
+        lists.withColumn("date_key", F.explode(F.concat("closed", "opened")))
+        .groupBy("date_key")
+        .agg(F.max_by(is_opened, "list_number").alias("is_opened"))
+    )
+    return (
+        dimension.join(states, "date_key", "left")
+        .withColumn("is_trading_day", F.coalesce("is_opened", "is_trading_day"))
+        .withColumns(_adjacent_trading_days())
+        .select(*dimension.columns)
+    )
+
+
+def _write(run: Transaction, dimension: DataFrame) -> None:
+    if run.has(CALENDAR_LISTS):
+        dimension = _amended(dimension, run.read(CALENDAR_LISTS))
+    run.replace(DIM_DATE, dimension)
     run.report(CALENDAR_SUMMARY, calendar_summary(run.read(DIM_DATE)))

@@ -33,6 +33,17 @@ from equitide.warehouse import (
 INCREMENT_START = date(2024, 1, 1)
 VALIDITY = ("valid_from", "valid_to", "is_current")
 
+# The exchange's notices in the order of their issue: the days each closes, and those it opens.
+CALENDAR_NOTICES = (
+    (
+        ("2021-03-17", "2022-04-21", "2023-11-09", "2024-03-25", "2024-11-01"),
+        ("2023-10-02", "2024-03-09"),
+    ),
+    (("2024-10-31",), ("2024-03-25",)),
+)
+# The first and the last session of the price history.
+PRICE_HISTORY = (date(2019, 1, 1), date(2024, 6, 28))
+
 # The tables that grow fastest, and the column that dates their rows.
 LARGE_TABLES = {
     "daily_prices": "price_date",
@@ -156,6 +167,18 @@ def dim_date_build(spark: SparkSession, data_dir: str) -> DataFrame:
     return run.read(date_dimension.DIM_DATE)
 
 
+def trading_calendar_update(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored calendar after the exchange's holiday notices, checked against the days traded."""
+    prices, store = Market(spark, data_dir)["daily_prices"], Store.temporary(spark)
+    with store.transaction("dim_date") as run:
+        date_dimension.build_date_dimension(run, prices)
+    for notice in CALENDAR_NOTICES:
+        closed, opened = ([date.fromisoformat(day) for day in days] for days in notice)
+        with store.job("update_calendar") as run:
+            date_dimension.apply_list(run, closed, opened)
+    return date_dimension.against_prices(run.read(date_dimension.DIM_DATE), prices, *PRICE_HISTORY)
+
+
 def trading_calendar_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per fiscal year, how many trading days have prices and how many days off have some too."""
     prices = Market(spark, data_dir)["daily_prices"]

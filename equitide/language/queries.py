@@ -39,6 +39,14 @@ def nl_request_answers(spark: SparkSession, data_dir: str) -> DataFrame:
     return answers.answers_with_results(run)
 
 
+def nl_metric_answers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All figures of each requested total, ranking, comparison or trend, or what was unclear."""
+    market = Market(spark, data_dir)
+    with Store.temporary(spark).transaction("nl_metric_answers") as run:
+        answers.answer_requests(run, market["query_audit_log"], market, answers.asks_for_metrics())
+    return answers.result_lines(run)
+
+
 def nl_intent_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Last week's requests classified by a model of the earlier ones. Its accuracy is logged."""
     log = Tables(spark, data_dir)["query_audit_log"]

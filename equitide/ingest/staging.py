@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from equitide.functions.flows import INSTITUTIONS, net_flows
 from equitide.functions.hashing import change_hash
-from equitide.functions.logic import any_null, holds, labels_where
+from equitide.functions.logic import any_null, first_label, holds, labels_where
 from equitide.ingest import feeds, marks
 from equitide.quality import conditions
 from equitide.scratch import checkpoint
@@ -33,7 +33,14 @@ STAGED_ACTIONS = Table("staging.corporate_actions")
 STAGED_CONSTITUENTS = Table("staging.index_constituents")
 
 # What a staging table holds beyond the feed's fields, its derived columns and ``source_file``.
-LINEAGE_COLUMNS = ("line_number", "received_at", "job_name", "run_id", "load_timestamp")
+LINEAGE_COLUMNS = (
+    "line_number",
+    "line_count",
+    "received_at",
+    "job_name",
+    "run_id",
+    "load_timestamp",
+)
 
 
 def ledger_of(table: Table) -> Table:
@@ -41,6 +48,29 @@ def ledger_of(table: Table) -> Table:
     return Table(f"{table.name}_files")
 
 
+def unusable_rows_of(table: Table) -> Table:
+    """The table of a staging table's rows that were set aside, each with its ``reason``."""
+    return Table(table.name.replace("staging.", "quarantine.unusable_"))
+
+
+def new_files(run: Transaction, uploads: DataFrame, feed: str, table: Table) -> DataFrame:
+    """The feed's files that the ledger of a staging table does not list."""
+    files, ledger = feed_files(uploads, feed), ledger_of(table)
+    return files.join(run.read(ledger), "file_path", "left_anti") if run.has(ledger) else files
+
+
+def set_aside(
+    run: Transaction, table: Table, rows: DataFrame, faults: Mapping[str, Column]
+) -> DataFrame:
+    """Quarantine, once, those of a staging table's ``rows`` that have a fault; return the rest."""
+    quarantine, reason = unusable_rows_of(table), first_label(faults)
+    unusable = rows.withColumn("reason", reason).where(F.isnotnull("reason"))
+    if run.has(quarantine):
+        unusable = unusable.subtract(run.read(quarantine).select(*unusable.columns))
+    run.append(quarantine, unusable)
+    return rows.where(reason.isNull())
+
+
 def stage_files(
     run: Transaction,
     uploads: DataFrame,
@@ -55,11 +85,7 @@ def stage_files(
 
     A file fails, and stages nothing, if one of the ``errors`` holds for any wanted row.
     """
-    ledger = ledger_of(table)
-    files = feed_files(uploads, feed.name)
-    if run.has(ledger):
-        files = files.join(run.read(ledger), "file_path", "left_anti")
-
+    ledger, files = ledger_of(table), new_files(run, uploads, feed.name, table)
     is_wanted = F.col("line_number").isNotNull() & (F.lit(True) if wanted is None else wanted)
     found = {code: F.bool_or(is_wanted & error) for code, error in (errors or {}).items()}
     records = checkpoint(feed.records(files).drop("in_header", "text"))

@@ -22,7 +22,7 @@ from equitide.language.answers import answer_requests
 from equitide.language.intent_model import classify_requests
 from equitide.market import Market
 from equitide.market.records import usable_prices
-from equitide.plans import end_to_end, metered_load, views
+from equitide.plans import daily_run, end_to_end, metered_load, views
 from equitide.quality import engine, review, suites
 from equitide.sources.literals import utc_now
 from equitide.sources.store import Store, Transaction
@@ -35,6 +35,7 @@ from equitide.warehouse import (
     dimensions,
     facts,
     integration,
+    membership,
     reloads,
     upkeep,
     vault,
@@ -70,7 +71,7 @@ class Call:
 
     @cached_property
     def inputs(self) -> Market:
-        return Market(self.store.spark, self._location("data"))
+        return Market(self.store.spark, self.location("data"))
 
     def loaded(self, table: str) -> DataFrame:
         """An input table's deliveries that were loaded from ``start`` through ``end``."""
@@ -80,21 +81,21 @@ class Call:
         return rows.where(loaded_at < midnight(self.end + timedelta(1))) if self.end else rows
 
     def ingest(self, entry_point: entry_points.Ingest) -> None:
-        landing, target = self._location("landing"), self.store.root.location
+        landing, target = self.location("landing"), self.store.root.location
         entry_point.run(self.store.spark, self.job_name, landing, target, self.today)
 
     def uploads(self, feed: str) -> DataFrame:
-        return read_uploads(self.store.spark, self._location("landing"), raw_prefix(feed))
+        return read_uploads(self.store.spark, self.location("landing"), raw_prefix(feed))
 
     def arriving_uploads(self) -> DataFrame:
-        landing = self._location("landing")
+        landing = self.location("landing")
         return stream_uploads(self.store.spark, landing, "raw/", self.files_per_batch)
 
     def arriving(self, table: str) -> DataFrame:
         folder = self.inputs.location(table)
         return stream_table(self.store.spark, table, folder, self.files_per_batch)
 
-    def _location(self, name: str) -> str:
+    def location(self, name: str) -> str:
         if not getattr(self, name):
             raise MissingArgument(f"{self.job_name} needs the {name} location")
         return getattr(self, name)
@@ -218,7 +219,7 @@ def review_quarantine(run: Transaction, call: Call) -> None:
 def merge_vaults(run: Transaction, call: Call) -> None:
     """Merge what was newly loaded or staged into the vault of each feed."""
     for feed in integration.FEEDS:
-        feed.merge(run, call.inputs)
+        feed.merge(run, call.inputs, call.today)
     statements = take_new_rows(run, vault.METRIC_VAULT.name, call.inputs["quarterly_financials"])
     if statements is not None:
         vault.close_out_metrics(run, statements)
@@ -243,7 +244,8 @@ def build_dimensions(run: Transaction, call: Call) -> None:
     date_dimension.build_date_dimension(run, stored["daily_prices"])
     dimensions.build_security_dimension(run, stored["security_master"])
     dimensions.build_sector_dimension(run, stored["security_master"])
-    dimensions.build_index_dimension(run, stored["index_constituents"])
+    spells = membership.with_uploads(run, call.inputs["index_constituents"])
+    dimensions.build_index_dimension(run, spells)
 
 
 @logged_job
@@ -293,7 +295,7 @@ def load_price_fact(run: Transaction, call: Call) -> None:
 @logged_job
 def load_statement_fact(run: Transaction, call: Call) -> None:
     """Replace a range of periods of the statement fact. Needs the dimensions."""
-    integration.STATEMENTS.merge(run, call.inputs)
+    integration.STATEMENTS.merge(run, call.inputs, call.today)
     facts.load_statement_fact(run, integration.STATEMENTS.vault.current(run), call.start, call.end)
 
 
@@ -318,6 +320,47 @@ def publish_statements(call: Call) -> None:
     end_to_end.publish_statements(call.store, call.inputs, uploads, call.today, call.stages)
 
 
+@job
+def publish_loaded_prices(call: Call) -> None:
+    """Update the price fact and returns for the prices and actions loaded through the end date."""
+    loaded_before = call.end and call.end + timedelta(1)
+    end_to_end.publish_loaded_prices(call.store, call.inputs, loaded_before, call.stages)
+
+
+@job
+def publish_actions(call: Call) -> None:
+    """Take uploads of corporate actions all the way to readjusted prices and returns."""
+    uploads = call.uploads(feeds.CORPORATE_ACTIONS.name)
+    end_to_end.publish_actions(call.store, call.inputs, uploads, call.stages)
+
+
+@job
+def publish_flows(call: Call) -> None:
+    """Take uploads of institutional flows all the way to the flow fact."""
+    end_to_end.publish_flows(call.store, call.inputs, call.uploads(feeds.FLOWS.name), call.stages)
+
+
+@job
+def publish_constituents(call: Call) -> None:
+    """Take uploaded index entries and exits all the way to the membership dimension."""
+    uploads = call.uploads(feeds.INDEX_CONSTITUENTS.name)
+    end_to_end.publish_constituents(call.store, call.inputs, uploads, call.stages)
+
+
+@job
+def publish_macro(call: Call) -> None:
+    """Take macro releases and uploads all the way to the macro fact, keeping every revision."""
+    uploads = call.uploads(feeds.MACRO_CSV.name)
+    end_to_end.publish_macro(call.store, call.inputs, uploads, call.stages)
+
+
+@job
+def run_warehouse(call: Call) -> None:
+    """Take the uploads of all feeds to the dimensions, the facts and the analyst tables."""
+    landing = call.location("landing")
+    daily_run.run_warehouse(call.store, call.inputs, landing, call.today, call.stages)
+
+
 @job
 def refresh_views(call: Call) -> None:
     """Rebuild the five precomputed analyst tables."""

@@ -2,17 +2,24 @@
 
 from __future__ import annotations
 
+from datetime import date
+from itertools import pairwise
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from equitide.dates import AS_OF, UPLOADS_AS_OF
+from equitide.functions.numeric import ratio
 from equitide.market import Market
 from equitide.operators.keys import union_all
-from equitide.plans import end_to_end, metered_load, serving, views
+from equitide.plans import daily_run, end_to_end, metered_load, serving, views
 from equitide.sources.literals import one_row
 from equitide.sources.store import Store
-from equitide.sources.tables import FILING_KEY, PRICE_KEY, Tables
-from equitide.warehouse import integration
+from equitide.sources.tables import FILING_KEY, FLOW_KEY, INSTITUTIONAL_AMOUNTS, PRICE_KEY, Tables
+from equitide.warehouse import dimensions, facts, integration, macro_fact, membership
+
+# The load cutoffs of five daily runs in a row; the last two see everything.
+RUN_CUTOFFS = (date(2024, 6, 27), date(2024, 6, 28), date(2024, 6, 29), None, None)
 
 
 def daily_prices_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,6 +59,81 @@ def financials_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def corporate_actions_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The published closes after uploaded corporate actions have readjusted the stored history."""
+    inputs, store = Tables(spark, data_dir), Store.temporary(spark)
+    end_to_end.publish_loaded_prices(store, inputs)
+    end_to_end.publish_actions(store, inputs, inputs["landing_files"])
+    tables = store.snapshot()
+    uploaded = (
+        integration.ACTIONS.vault.current(tables)
+        .where("from_upload")
+        .groupBy("security_id", "ex_date")
+        .count()
+        .groupBy("security_id")
+        .agg(F.collect_list(F.struct("ex_date", "count")).alias("ex_dates"))
+    )
+    later = F.filter("ex_dates", lambda day: day["ex_date"] > F.col("price_date"))
+    count = F.aggregate(later, F.lit(0).cast("long"), lambda total, day: total + day["count"])
+    published = tables.read(facts.PRICE_FACT).join(uploaded, "security_id", "left")
+    return published.select(
+        *PRICE_KEY,
+        "unadjusted_close",
+        ratio("close_price", "unadjusted_close").alias("cumulative_factor"),
+        "close_price",
+        F.zeroifnull(count).alias("uploaded_actions"),
+    )
+
+
+def flows_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The published flows and their nets after taking all flow uploads through the warehouse."""
+    inputs, store = Tables(spark, data_dir), Store.temporary(spark)
+    end_to_end.publish_flows(store, inputs, inputs["landing_files"])
+    tables = store.snapshot()
+    origins = integration.FLOWS.vault.current(tables).select(*FLOW_KEY, "from_upload")
+    nets = ("net_fii_flow", "net_dii_flow", "total_institutional_flow")
+    published = tables.read(facts.FLOW_FACT).join(origins, list(FLOW_KEY))
+    return published.select(*FLOW_KEY, *INSTITUTIONAL_AMOUNTS, *nets, "from_upload")
+
+
+def index_constituents_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored membership history after applying all uploaded entries and exits."""
+    inputs, store = Tables(spark, data_dir), Store.temporary(spark)
+    end_to_end.publish_constituents(store, inputs, inputs["landing_files"])
+    stays = store.read(dimensions.DIM_INDEX_CONSTITUENTS)
+    return stays.select(*membership.SPELL_KEY, "exit_date", "is_current", "from_upload")
+
+
+def macro_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The published first prints and revisions after taking in all macro releases and uploads."""
+    inputs, store = Tables(spark, data_dir), Store.temporary(spark)
+    end_to_end.publish_macro(store, inputs, inputs["landing_files"])
+    return store.read(macro_fact.MACRO_FACT).select(
+        *macro_fact.RELEASE_KEY, "indicator_value", "release_number", "superseded_on", "from_upload"
+    )
+
+
+def incremental_price_publish(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The published closes and returns that each of several daily runs inserted or updated."""
+    inputs, store = Tables(spark, data_dir), Store.temporary(spark)
+    snapshots = []
+    for cutoff in RUN_CUTOFFS:
+        end_to_end.publish_loaded_prices(store, inputs, cutoff)
+        snapshots.append(store.snapshot())
+    measures = ("close_price", "return_1d_pct", "return_3y_pct")
+    return union_all(
+        end_to_end.returns_changed(*pair, measures).select(F.lit(number).alias("run_number"), "*")
+        for number, pair in enumerate(pairwise(snapshots), start=1)
+    )
+
+
+def warehouse_daily_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly control totals of the published tables after running all feeds on one store."""
+    inputs, store = Tables(spark, data_dir), Store.temporary(spark)
+    daily_run.run_warehouse(store, inputs, inputs.location("landing_files"), UPLOADS_AS_OF)
+    return daily_run.control_totals(store.snapshot())
+
+
 def refresh_materialized_views(spark: SparkSession, data_dir: str) -> DataFrame:
     """The row count of each of the five analyst tables after rebuilding them in one run."""
     counts = views.refresh_views(Store.temporary(spark), Market(spark, data_dir), AS_OF)

@@ -23,10 +23,14 @@ def daily_aggregates(adjusted: DataFrame, master: DataFrame) -> DataFrame:
 
     Changes are ratios, not percent, as in the price fact.
     """
+    return aggregate_days(sector_changes(adjusted, master))
+
+
+def aggregate_days(changes: DataFrame) -> DataFrame:
+    """The same from prices that already have their ``daily_change`` and ``sector``."""
     day = F.col("price_date")
     return (
-        sector_changes(adjusted, master)
-        .where(day.between(CALENDAR_START, CALENDAR_END) & is_trading_day(day))
+        changes.where(day.between(CALENDAR_START, CALENDAR_END) & is_trading_day(day))
         .groupBy("price_date", "sector")
         .agg(
             F.count("*").alias("security_count"),

@@ -13,6 +13,7 @@ is overwritten or deleted. A store has one writer at a time: of two, the later c
 
 from __future__ import annotations
 
+import hashlib
 import json
 import logging
 import threading
@@ -146,6 +147,15 @@ class Snapshot:
         """The table's parts, and how many separate writes each is made of."""
         return Counter(map(_label, self._folders(table)))
 
+    def state_of(self, *tables: Table) -> str:
+        """A digest that changes whenever rows of one of the tables are written or removed."""
+        folders = [sorted(self._folders(table)) for table in tables]
+        return hashlib.sha256(json.dumps(folders).encode()).hexdigest()
+
+    def parts_changed_since(self, earlier: Snapshot, table: Table) -> set[str]:
+        """The table's parts that were written or removed after the ``earlier`` snapshot."""
+        return set(map(_label, set(self._folders(table)) ^ set(earlier._folders(table))))
+
     def register_views(self) -> None:
         """Make every table a temporary view ``layer_table``; published ones drop their layer."""
         for table in self.tables():

@@ -184,18 +184,19 @@ def build_sector_dimension(run: Transaction, deliveries: DataFrame) -> int:
     return run.replace(DIM_SECTOR, sector_dimension(master_snapshots(deliveries)))
 
 
-def index_dimension(spells: DataFrame, security_keys: DataFrame) -> DataFrame:
-    """The membership spells of known securities, with overlapping and adjoining ones merged.
+def stays(spells: DataFrame) -> DataFrame:
+    """Membership spells with the overlapping and adjoining ones merged.
 
-    No day is covered twice, so joining facts to it never multiplies them. ``is_current`` follows
-    from the dates and not from the provider's flag. The weight is that of the newest spell.
+    ``is_current`` follows from the dates and not from the provider's flag. The weight is that of
+    the newest spell. If spells tell whether they are ``from_upload``, a stay is when any of its is.
     """
+    origin = [F.bool_or(name).alias(name) for name in spells.columns if name == "from_upload"]
     member = ["index_name", "security_id"]
     ends = F.coalesce("exit_date", F.lit(date.max))
     starts = (
         spells.where(ends > F.col("effective_date"))
         .groupBy(*member, "effective_date")
-        .agg(F.max(ends).alias("ends"), F.max("weight").alias("weight"))
+        .agg(F.max(ends).alias("ends"), F.max("weight").alias("weight"), *origin)
     )
     history = Window.partitionBy(*member).orderBy("effective_date")
     covered_until = F.max("ends").over(history.rowsBetween(Window.unboundedPreceding, -1))
@@ -207,13 +208,20 @@ def index_dimension(spells: DataFrame, security_keys: DataFrame) -> DataFrame:
             F.min("effective_date").alias("effective_date"),
             F.nullif(F.max("ends"), F.lit(date.max)).alias("exit_date"),
             F.max_by("weight", "effective_date").alias("weight"),
+            *origin,
         )
-        .join(security_keys, "security_id")
-        .select(*member, "security_key", "effective_date", "exit_date", "weight")
+        .drop("stay")
         .withColumn("is_current", F.isnull("exit_date"))
     )
 
 
+def index_dimension(spells: DataFrame, security_keys: DataFrame) -> DataFrame:
+    """The stays of known securities. No day is covered twice, so a join never multiplies facts."""
+    merged, keys = stays(spells), ["index_name", "security_id", "security_key"]
+    others = [name for name in merged.columns if name not in keys]
+    return merged.join(security_keys, "security_id").select(*keys, *others)
+
+
 def build_index_dimension(run: Transaction, spells: DataFrame) -> int:
     """Rebuild the membership dimension against the stored security dimension."""
     return run.replace(DIM_INDEX_CONSTITUENTS, index_dimension(spells, current_keys(run)))

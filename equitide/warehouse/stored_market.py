@@ -8,15 +8,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from equitide.ingest.reshaping import STAGED_MACRO
-from equitide.ingest.staging import STAGED_CONSTITUENTS
 from equitide.market import Market
 from equitide.market.adjustment import adjusted_columns
-from equitide.operators.keys import first_per_key, without
 from equitide.sources.store import Snapshot
-from equitide.warehouse import integration
+from equitide.warehouse import integration, membership
 from equitide.warehouse.adjustments import PRICE_ADJUSTMENTS
+from equitide.warehouse.macro_fact import MACRO_FACT
 
-SPELL_KEY = ["index_name", "security_id", "effective_date"]
 VAULTS = {feed.source: feed.vault for feed in integration.FEEDS}
 
 
@@ -45,11 +43,10 @@ class StoredMarket(Market):
             # Within a key, version numbers order the rows as load sequence numbers do.
             sequences = dict.fromkeys(("row_id", "action_id"), F.col("version_number").cast("long"))
             return VAULTS[name].versions(tables).withColumns(sequences).select(*loaded.columns)
-        if name == "index_constituents" and tables.has(STAGED_CONSTITUENTS):
-            newest = [F.desc(column) for column in ("received_at", "source_file", "line_number")]
-            staged = tables.read(STAGED_CONSTITUENTS).dropna(subset=SPELL_KEY)
-            spells = first_per_key(staged, SPELL_KEY, newest)
-            return _extended(without(loaded, spells, SPELL_KEY), spells)
+        if name == "index_constituents":
+            return membership.with_uploads(tables, loaded).select(*loaded.columns)
+        if name == "macro_indicators" and tables.has(MACRO_FACT):
+            return tables.read(MACRO_FACT).select(*loaded.columns)
         if name == "macro_indicators" and tables.has(STAGED_MACRO):
             # An uploaded value is known from the day it arrived.
             known_on = F.col("received_at").cast("date")

@@ -102,7 +102,9 @@ def apply_list(
         _write(run, run.read(DIM_DATE))
 
 
-def against_prices(dimension: DataFrame, deliveries: DataFrame, start: date, end: date) -> DataFrame:
+def against_prices(
+    dimension: DataFrame, deliveries: DataFrame, start: date, end: date
+) -> DataFrame:
     """Each day's state beside the securities priced on it, flagged where the two disagree.
 
     Only days from ``start`` through ``end`` are flagged. ``is_changed`` marks those that lists

@@ -186,3 +186,24 @@ def test_training_copes_with_one_intent_or_none(asked, label, expected):
     model = intent_model.IntentModel.train(request_texts(asked("plot it", intent_label=label)))
     predictions = model.predict(request_texts(asked("a versus b")))
     assert values(predictions, "predicted_intent") == [expected]
+
+
+def test_metric_requests_get_all_their_figures_or_the_unclear_word(store, market_of, asked):
+    market = market_of(
+        metadata_registry=[registered(name) for name in TABLES],
+        security_master=[listing("X"), listing("Y")],
+        daily_prices=[price(name, "2024-05-31", 1) for name in "XY"],
+        quarterly_financials=[
+            statement("X", "2023-12-31", "2024-02-01", 10),
+            statement("Y", "2023-12-31", "2024-02-01", 20),
+            statement("X", "2024-03-31", "2024-06-02", 99),
+        ],
+    )
+    log = asked("total sales", "top 1 by revenue", "total zeal", "members of APEX_LEADERS")
+    with store.transaction("answer") as run:
+        answers.answer_requests(run, log, market, answers.asks_for_metrics())
+    assert values(answers.result_lines(run), "query_id", "item", "value", "not_understood") == [
+        (1, "ALL", 30, []),
+        (2, "Y", 20, []),
+        (3, None, None, ["zeal"]),
+    ]

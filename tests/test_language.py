@@ -15,6 +15,7 @@ from equitide.market import Market
 from equitide.warehouse import dimensions, facts
 from tests.building import listing, price, statement, values
 from tests.comparing import assert_same_rows
+from tests.measuring import rows_shuffled
 
 QUESTIONS = (
     "who are the members of apex_mid?",
@@ -207,3 +208,30 @@ def test_metric_requests_get_all_their_figures_or_the_unclear_word(store, market
         (2, "Y", 20, []),
         (3, None, None, ["zeal"]),
     ]
+
+
+def asked_daily(market_of, text: str, days: int, securities: int) -> Market:
+    """One request on each of several days, in a market whose securities are all in APEX_ALL."""
+    names = [f"S{number}" for number in range(securities)]
+    return market_of(
+        metadata_registry=[registered(name) for name in TABLES],
+        security_master=[listing(name) for name in names],
+        daily_prices=[price(name, "2023-01-02", 1) for name in names],
+        index_constituents=[
+            {"index_name": "APEX_ALL", "security_id": name, "effective_date": "2019-01-01"}
+            for name in names
+        ],
+        query_audit_log=[
+            {"nl_query": text, "as_of_date": date(2023, 1, 2) + timedelta(day)}
+            for day in range(days)
+        ],
+    )
+
+
+def test_long_lists_of_figures_are_stored_whole_without_a_shuffle(spark, store, market_of):
+    market = asked_daily(market_of, "stocks with the highest revenue", 200, 500)
+    with store.transaction("answer") as run:
+        log = market["query_audit_log"]
+        shuffled = rows_shuffled(spark, lambda: answers.answer_requests(run, log, market))
+    assert answers.result_lines(run).where("result_count = 500").count() == 100_000
+    assert shuffled < 50_000

@@ -235,3 +235,12 @@ def test_long_lists_of_figures_are_stored_whole_without_a_shuffle(spark, store,
         shuffled = rows_shuffled(spark, lambda: answers.answer_requests(run, log, market))
     assert answers.result_lines(run).where("result_count = 500").count() == 100_000
     assert shuffled < 50_000
+
+
+def test_long_lists_of_members_are_stored_whole_without_a_shuffle(spark, store, market_of):
+    market = asked_daily(market_of, "members of APEX_ALL", 200, 500)
+    with store.transaction("answer") as run:
+        log = market["query_audit_log"]
+        shuffled = rows_shuffled(spark, lambda: answers.answer_requests(run, log, market))
+    assert answers.answers_with_results(run).where("row_kind = 'RESULT'").count() == 100_000
+    assert shuffled < 50_000

@@ -79,3 +79,9 @@ def test_a_month_that_keeps_changing_is_rewritten_now_and_then(store, inputs):
         own = [100 + min(day, number) for day in range(31)]
         assert values(store.read(table), "volume") == [100] * 31 * 39 + own
         assert run.writes_per_part(table) == {"2024-01-01": number % MAX_WRITES_PER_PART + 1}
+
+
+def test_an_action_that_moves_no_price_is_not_published_again(store, inputs):
+    for cutoff in (CUTOFF, None):
+        end_to_end.publish_loaded_prices(store, inputs, cutoff, ["vault", "adjust"])
+    assert values(store.read(adjustments.UNPUBLISHED_PRICES.table), "security_id") == ["S0"]

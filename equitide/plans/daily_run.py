@@ -17,7 +17,7 @@ from equitide.concurrency import for_each, together
 from equitide.functions.numeric import as_double, denoised
 from equitide.ingest import feeds, reshaping, staging
 from equitide.ingest.gate import PRICE_GATE, STATEMENT_GATE
-from equitide.operators.keys import by_table, union_all
+from equitide.operators.keys import broadcast_if_small, by_table, union_all
 from equitide.plans import end_to_end, views
 from equitide.plans.stages import run_stages
 from equitide.sources.store import Snapshot, Store, Table, Transaction
@@ -94,7 +94,7 @@ def control_totals(tables: Snapshot) -> DataFrame:
     def traced(fact: Table, feed: integration.Feed) -> DataFrame:
         keys = list(feed.vault.keys)
         uploaded = feed.vault.current(tables).where("from_upload").select(*keys, "from_upload")
-        return tables.read(fact).join(uploaded, keys, "left")
+        return tables.read(fact).join(broadcast_if_small(uploaded, uploaded.count()), keys, "left")
 
     def monthly(rows: DataFrame, dated_by: str, summed: str | None = None) -> DataFrame:
         total = denoised(as_double(F.sum(summed))) if summed else as_double(F.lit(None))

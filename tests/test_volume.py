@@ -8,15 +8,16 @@ import pytest
 from pyspark.sql import functions as F
 
 from equitide.concurrency import together
-from equitide.plans import end_to_end
-from equitide.plans.views import ROLLING_RETURNS
+from equitide.plans import daily_run, end_to_end
+from equitide.plans.views import ROLLING_RETURNS, SECTOR_AGGREGATES
 from equitide.sources.store import MAX_WRITES_PER_PART, Snapshot, Store, Table
 from equitide.sources.tables import Tables
 from equitide.warehouse import adjustments
 from equitide.warehouse.facts import PRICE_FACT
 from equitide.warehouse.increments import changes_of
-from tests.building import action, listing, price, values, write_tables
+from tests.building import action, listing, price, upload, values, write_table, write_tables
 from tests.comparing import assert_same_rows
+from tests.measuring import rows_shuffled
 
 NAMES = [f"S{number}" for number in range(40)]
 DAYS = [date(2024, 1, 1) + timedelta(number) for number in range(91)]
@@ -85,3 +86,20 @@ def test_an_action_that_moves_no_price_is_not_published_again(store, inputs):
     for cutoff in (CUTOFF, None):
         end_to_end.publish_loaded_prices(store, inputs, cutoff, ["vault", "adjust"])
     assert values(store.read(adjustments.UNPUBLISHED_PRICES.table), "security_id") == ["S0"]
+
+
+def test_totals_cover_masked_months_and_leave_the_facts_in_place(
+    spark, store, inputs, configure, tmp_path
+):
+    header = "security_id,action_type,ex_date,adjustment_factor"
+    split = upload("corporate_actions/a.csv", header, "S2,SPLIT,2024-02-01,0.5")
+    for name, files in {"first.parquet": [], "second.parquet": [split]}.items():
+        write_table(tmp_path / name, "landing_files", files)
+        daily_run.run_warehouse(store, inputs, str(tmp_path / name), date(2024, 7, 31))
+    first_day = store.read(SECTOR_AGGREGATES).where("price_date = '2024-01-10'")
+    assert values(first_day, "security_count", "avg_close_price") == [(40, 110 * 39 / 40)]
+
+    configure({"spark.sql.autoBroadcastJoinThreshold": -1})
+    totals = daily_run.control_totals(store.snapshot())
+    assert rows_shuffled(spark, totals.collect) < ROWS / 10
+    assert sum(values(totals, "row_count")) == ROWS

@@ -103,3 +103,14 @@ def test_totals_cover_masked_months_and_leave_the_facts_in_place(
     totals = daily_run.control_totals(store.snapshot())
     assert rows_shuffled(spark, totals.collect) < ROWS / 10
     assert sum(values(totals, "row_count")) == ROWS
+
+
+def test_publishing_shuffles_the_bars_once_per_table(spark, store, inputs, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": -1})
+    end_to_end.publish_loaded_prices(store, inputs, only=["vault"])
+
+    def publish() -> None:
+        end_to_end.publish_loaded_prices(store, inputs, only=["adjust", "publish"])
+
+    assert rows_shuffled(spark, publish) < 2.5 * ROWS
+    assert store.read(PRICE_FACT).count() == store.read(ROLLING_RETURNS).count() == ROWS

@@ -15,6 +15,7 @@ from equitide.concurrency import for_each
 from equitide.dates import AS_OF, UPLOADS_AS_OF
 from equitide.functions.calendar import midnight
 from equitide.market import Market, records
+from equitide.market.adjustment import adjusted_columns
 from equitide.operators.keys import by_table, matching, union_all
 from equitide.scratch import checkpoint
 from equitide.sources.store import Snapshot, Store
@@ -104,7 +105,7 @@ def refresh_price_adjustments(spark: SparkSession, data_dir: str) -> DataFrame:
         *PRICE_KEY,
         F.col("close_price").alias("unadjusted_close"),
         "cumulative_factor",
-        *adjustments.adjusted_columns(),
+        *adjusted_columns(),
     )
 
 

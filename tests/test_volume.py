@@ -114,3 +114,13 @@ def test_publishing_shuffles_the_bars_once_per_table(spark, store, inputs, confi
 
     assert rows_shuffled(spark, publish) < 2.5 * ROWS
     assert store.read(PRICE_FACT).count() == store.read(ROLLING_RETURNS).count() == ROWS
+
+
+def test_readjusting_neither_shuffles_nor_copies_other_securities(spark, store, inputs, published):
+    notices, table = inputs["corporate_actions"], adjustments.PRICE_ADJUSTMENTS
+    with store.transaction("first") as run:
+        adjustments.refresh_adjustments(run, inputs["daily_prices"], notices.limit(0))
+    with store.transaction("update") as run:
+        shuffled = rows_shuffled(spark, lambda: adjustments.readjust(run, notices, notices))
+    assert shuffled < ROWS / 10 and run.counts == {table.name: 60}
+    assert_same_rows(store.read(table), published[2].read(table))

@@ -8,6 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from equitide.market.records import current_prices
 from equitide.research.returns import HORIZONS, price_history, with_returns
+from equitide.scratch import checkpoint
 from equitide.sources.store import Store, Table, Transaction
 from equitide.sources.tables import PRICE_KEY
 from equitide.streaming.runner import start
@@ -34,18 +35,17 @@ def update_returns(run: Transaction, batch: DataFrame) -> None:
     """Take a batch of price deliveries into the stored closes and returns.
 
     A late day shifts the rows that later returns count back over, so each security is recomputed
-    from its earliest date in the batch. Only rows that come out different are written back.
+    from its earliest date in the batch. Only its months that come out different are written back.
     """
     closes = current_prices(batch).select(*PRICE_KEY, "row_id", "close_price")
     if not run.has(LIVE_RETURNS):
-        run.replace(LIVE_RETURNS, with_returns(closes, LIVE_HORIZONS, "close_price"))
+        run.replace(LIVE_RETURNS, with_returns(closes, LIVE_HORIZONS, "close_price"), regroup=False)
         return
     if not (changes := changes_of(closes, "price_date")):
         return
 
-    state = F.struct("row_id", *LIVE_HORIZONS)
     stored = changes.with_lead_in(run, LIVE_RETURNS, max(map(HORIZONS.get, LIVE_HORIZONS)))
-    candidates = stored.select(*closes.columns, state.alias("_stored")).unionByName(
+    candidates = stored.select(*closes.columns, F.lit(True).alias("_stored")).unionByName(
         closes, allowMissingColumns=True
     )
     # A replayed row sorts before its stored twin, so the stored one wins and nothing differs.
@@ -53,5 +53,5 @@ def update_returns(run: Transaction, batch: DataFrame) -> None:
     is_superseded = F.lead("price_date").over(in_order).eqNullSafe(F.col("price_date"))
     winners = candidates.withColumn("_superseded", is_superseded).where(~F.col("_superseded"))
     recomputed = with_returns(winners, LIVE_HORIZONS, "close_price")
-    changed = changes.among(recomputed, "price_date").where(~state.eqNullSafe(F.col("_stored")))
-    run.upsert(LIVE_RETURNS, changed.drop("_stored", "_superseded"), PRICE_KEY)
+    affected = changes.among(recomputed.drop("_stored", "_superseded"), "price_date")
+    changes.write(run, LIVE_RETURNS, checkpoint(affected))

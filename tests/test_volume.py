@@ -12,6 +12,7 @@ from equitide.plans import daily_run, end_to_end
 from equitide.plans.views import ROLLING_RETURNS, SECTOR_AGGREGATES
 from equitide.sources.store import MAX_WRITES_PER_PART, Snapshot, Store, Table
 from equitide.sources.tables import Tables
+from equitide.streaming.market import LIVE_RETURNS, update_returns
 from equitide.warehouse import adjustments
 from equitide.warehouse.facts import PRICE_FACT
 from equitide.warehouse.increments import changes_of
@@ -124,3 +125,14 @@ def test_readjusting_neither_shuffles_nor_copies_other_securities(spark, store,
         shuffled = rows_shuffled(spark, lambda: adjustments.readjust(run, notices, notices))
     assert shuffled < ROWS / 10 and run.counts == {table.name: 60}
     assert_same_rows(store.read(table), published[2].read(table))
+
+
+def test_a_late_price_in_a_stream_writes_only_rows_of_its_security(spark, store, inputs, tmp_path):
+    prices, is_late = inputs["daily_prices"], F.expr("security_id = 'S0' AND day(price_date) = 31")
+    for batch in (~is_late, is_late):
+        with store.transaction("batch") as run:
+            update_returns(run, prices.where(batch))
+    assert set(values(run.written(LIVE_RETURNS), "security_id")) == {"S0"}
+    with Store(spark, str(tmp_path / "whole")).transaction("all") as whole:
+        update_returns(whole, prices)
+    assert_same_rows(store.read(LIVE_RETURNS), whole.read(LIVE_RETURNS))

@@ -13,7 +13,7 @@ from equitide.plans.views import ROLLING_RETURNS, SECTOR_AGGREGATES
 from equitide.sources.store import MAX_WRITES_PER_PART, Snapshot, Store, Table
 from equitide.sources.tables import Tables
 from equitide.streaming.market import LIVE_RETURNS, update_returns
-from equitide.warehouse import adjustments
+from equitide.warehouse import adjustments, vault
 from equitide.warehouse.facts import PRICE_FACT
 from equitide.warehouse.increments import changes_of
 from tests.building import action, listing, price, upload, values, write_table, write_tables
@@ -136,3 +136,10 @@ def test_a_late_price_in_a_stream_writes_only_rows_of_its_security(spark, store,
     with Store(spark, str(tmp_path / "whole")).transaction("all") as whole:
         update_returns(whole, prices)
     assert_same_rows(store.read(LIVE_RETURNS), whole.read(LIVE_RETURNS))
+
+
+def test_the_vault_shuffles_each_delivery_once(spark, store, inputs):
+    with store.transaction("merge") as run:
+        shuffled = rows_shuffled(spark, lambda: vault.merge_prices(run, inputs["daily_prices"]))
+    assert ROWS <= shuffled < 1.1 * ROWS
+    assert vault.PRICE_VAULT.current(run).count() == ROWS
